@@ -24,3 +24,8 @@ def named(**columns: Expression) -> list[Column]:
         F.expr(f"{value} AS {quoted(name)}") if isinstance(value, str) else value.alias(name)
         for name, value in columns.items()
     ]
+
+
+def all_known(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, Spark can push this down to the scan."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))

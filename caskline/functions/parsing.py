@@ -13,11 +13,13 @@ from caskline.functions.columns import quoted
 
 MONEY = "decimal(18,6)"
 
-_CODE = r"^ *+[0-9]{1,18}+(?:\.0++)? *+\z"
-_INTEGER = r"^ *+[+-]?[0-9]{1,19}+(?:\.0++)? *+\z"
-_AMOUNT = r"^[ $,]*+[+-]?[$,.]*+[0-9][0-9$,.]*+[ $,]*+\z"
-_MONTH_DAY_YEAR = r"^ *+[0-9]{1,2}+/[0-9]{1,2}+/(?!0000)[0-9]{2}(?:[0-9]{2})?+ *+\z"
-_YEAR_MONTH_DAY = r"^ *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *+\z"
+_CODE = r"^ *\d{1,18}(?:\.0+)? *\z"
+_INTEGER = r"^ *[+-]?\d{1,19}(?:\.0+)? *\z"
+_AMOUNT = r"^[ $,]*+[+-]?[$,.]*+\d[\d$,.]*+[ $,]*+\z"
+_MONTH_DAY_YEAR = r"^ *\d{1,2}/\d{1,2}/(?!0000)\d\d(?:\d\d)? *\z"
+_YEAR_MONTH_DAY = r"^ *(?!0000)\d{4}-\d\d-\d\d *\z"
+# Nearly all dates are of this century, without spaces. They take a path that costs half as much.
+_USUAL_DATE = r"^\d{1,2}/\d{1,2}/[0-5]\d\z"
 _FIRST_SHORT_YEAR_OF_1900S = "69"
 
 
@@ -48,10 +50,11 @@ def parse_date(name: str) -> Column:
     text = quoted(name)
     year = f"substring_index(rtrim({text}), '/', -1)"
     full_year = f"lpad({year}, 4, IF({year} >= '{_FIRST_SHORT_YEAR_OF_1900S}', '19', '20'))"
-    month_and_day = f"replace(substring_index(ltrim({text}), '/', 2), '/', '-')"
+    month_day = f"replace(substring_index({text}, '/', 2), '/', '-')"
     return F.expr(
         f"""try_cast(CASE
-                WHEN {text} RLIKE r'{_MONTH_DAY_YEAR}' THEN concat({full_year}, '-', {month_and_day})
+                WHEN {text} RLIKE r'{_USUAL_DATE}' THEN concat('20', substr({text}, -2), '-', {month_day})
+                WHEN {text} RLIKE r'{_MONTH_DAY_YEAR}' THEN concat({full_year}, '-', ltrim({month_day}))
                 WHEN {text} RLIKE r'{_YEAR_MONTH_DAY}' THEN {text}
             END AS DATE)"""
     )

@@ -59,7 +59,12 @@ def rule_book(rules: DataFrame) -> DataFrame:
 
 
 def with_rule_in_force(
-    sales: DataFrame, rules: DataFrame, *, check_price: bool, spread_by: str = "row_no", short_list: int = SHORT_RULE_LIST
+    sales: DataFrame,
+    rules: DataFrame,
+    *,
+    check_price: bool,
+    spread_by: str = "row_no",
+    short_list: int = SHORT_RULE_LIST,
 ) -> DataFrame:
     """Add ``rule``: of the rules whose dates, quantity and, if checked, price a sale meets, the one that wins.
 

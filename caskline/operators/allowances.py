@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskline.functions.aggregates import as_money_total, money_total, total
-from caskline.functions.columns import named
+from caskline.functions.columns import all_known, named
 from caskline.functions.dates import DateRange, month_start
 from caskline.functions.numeric import full_cases, ratio
 from caskline.operators.allowance_rules import RULE, with_rule_in_force
@@ -40,7 +40,7 @@ def qualifying_lines(lines: DataFrame, rules: DataFrame, period: DateRange) -> D
 
 def qualifying_sales(qualifying: DataFrame) -> DataFrame:
     """Group the ``qualifying_lines`` that a vendor can verify into sales; ``invoice_count`` counts their lines."""
-    return qualifying.dropna(subset=SALE_FIELDS).groupBy(*SALE_FIELDS).agg(F.count("*").alias("invoice_count"))
+    return qualifying.where(all_known(*SALE_FIELDS)).groupBy(*SALE_FIELDS).agg(F.count("*").alias("invoice_count"))
 
 
 def claims_by_first_rule(sales: DataFrame, rules: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def monthly_accrual(lines: DataFrame, rules: DataFrame) -> DataFrame:
 
 def net_margins(lines: DataFrame, rules: DataFrame, products: DataFrame, period: DateRange) -> DataFrame:
     """Each listed product's profit in the period, once the rebates that it earned are added back."""
-    costed = lines.where(period.contains()).dropna(subset=["extended_price", "extended_cost"])
+    costed = lines.where(period.contains()).where(all_known("extended_price", "extended_cost"))
     return (
         _with_earnings(costed, rules)
         .groupBy("part_code")

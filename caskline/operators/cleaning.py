@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caskline.functions.columns import named, quoted
 from caskline.functions.parsing import MONEY, is_blank, parse_code, parse_date, parse_money
 from caskline.operators.joins import join_lookup
 from caskline.operators.selection import first_per_key
@@ -57,24 +59,28 @@ CODE_POLICIES = {
 }
 
 
-def typed_line_columns() -> dict[str, Column]:
-    """The columns that typing replaces or adds.
+def type_invoice_lines(raw_lines: DataFrame) -> DataFrame:
+    """Read each line's date, code and amounts. No line is dropped, and other columns pass unchanged.
 
-    Fees, credits and mistyped codes all get a null ``part_code``; ``has_part_code`` and ``is_credit``
-    keep them apart.
+    Fees, credits and mistyped codes all get a null ``part_code``. The added columns ``has_part_code`` and
+    ``is_credit`` keep them apart.
     """
-    return {
-        "invoice_date": parse_date("invoice_date"),
-        "part_code": parse_code("part_code"),
-        **{name: parse_money(name) for name in AMOUNTS},
-        "has_part_code": ~is_blank("part_code"),
-        "is_credit": F.expr(f"part_code <=> '{CREDIT_MARK}'"),
-    }
+    marks = {"has_part_code": ~is_blank("part_code"), "is_credit": f"part_code <=> '{CREDIT_MARK}'"}
+    lines = parsed_once(raw_lines, "invoice_date", parse_date).select("*", *named(**marks))
+    lines = parsed_once(lines, "part_code", parse_code)
+    typed = lines.withColumns({name: parse_money(name) for name in AMOUNTS})
+    return typed.selectExpr(*map(quoted, raw_lines.columns), *marks)
 
 
-def type_invoice_lines(raw_lines: DataFrame) -> DataFrame:
-    """Read each line's date, code and amounts. No line is dropped, and other columns pass unchanged."""
-    return raw_lines.withColumns(typed_line_columns())
+def parsed_once(rows: DataFrame, name: str, parse: Callable[[str], Column]) -> DataFrame:
+    """Replace a text column by its parsed value, which becomes the last column.
+
+    Spark copies a column's expression into every filter and join condition on it, so a date range would
+    parse each date three times. Unpivoting one column changes no row, but keeps those filters above the
+    parsing. Other filters still reach the scan, and the column is still pruned if nothing uses it.
+    """
+    others = [quoted(column) for column in rows.columns if column != name]
+    return rows.withColumn(name, parse(name)).unpivot(others, name, "_parsed", name).drop("_parsed")
 
 
 def apply_code_policy(lines: DataFrame, policy: str) -> DataFrame:

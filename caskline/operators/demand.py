@@ -34,7 +34,6 @@ ORDER_RATE_WEEKS = 8
 YEAR_DAYS = 365
 
 RATE_WEEKS = {**TRAILING_RATES, "average_movement_month_ly": LAST_YEAR_WEEKS, "average_orders_week": ORDER_RATE_WEEKS}
-MOVEMENT_COLUMNS = (*RATE_WEEKS, "rolling_average", "tier")
 ACCOUNT_COLUMNS = ("key_account", "chain_line_count", "chain_last_order_date")
 
 # The order size profile, as aggregates over a product's tallies.
@@ -47,7 +46,6 @@ _ORDER_SIZES = {
     "most_qty_sold": "zeroifnull(max(qty_sold) FILTER (WHERE named_lines > 0))",
     "max_qty_account": "max_by(first_account, qty_sold) FILTER (WHERE named_lines > 0)",
 }
-ORDER_SIZE_COLUMNS = tuple(_ORDER_SIZES)
 
 # How the measures that need no tallies combine, from lines and from partial results alike.
 _COMBINED = {

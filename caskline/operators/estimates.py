@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskline.functions.columns import named
+from caskline.functions.columns import all_known, named
 from caskline.functions.dates import month_start
 from caskline.functions.text import mentions
 from caskline.operators.item_scores import decision, ten_point_score
@@ -56,7 +56,8 @@ def revenue_percentiles(totals: DataFrame, policy: SegmentPolicy) -> DataFrame:
     steps = totals.selectExpr(f"approx_percentile(double(total_revenue), array({shares}), {QUANTILE_ACCURACY})")
     return (
         totals.withColumns({"steps": steps.scalar(), "revenue": F.expr("double(total_revenue)")})
-        .selectExpr(*totals.columns, f"size(filter(steps, step -> step <= revenue)) / {PERCENTILE_STEPS} AS percentile_rank")
+        .withColumn("steps_reached", F.expr("size(filter(steps, step -> step <= revenue))"))
+        .selectExpr(*totals.columns, f"steps_reached / {PERCENTILE_STEPS} AS percentile_rank")
         .withColumn("decision", decision(ten_point_score("percentile_rank"), policy))
     )
 
@@ -68,7 +69,7 @@ def frequent_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
     """
     cut = 0.75 * share
     return (
-        lines.dropna(subset=["invoice_date", "part_code"])
+        lines.where(all_known("invoice_date", "part_code"))
         .groupBy(F.year("invoice_date").alias("sales_year"))
         .agg(*named(year_lines="count(*)", leaders=f"approx_top_k(part_code, {int(2 / cut)}, {FREQUENT_COUNTERS})"))
         .selectExpr("sales_year", "inline(leaders) AS (part_code, estimated_lines)", "year_lines")

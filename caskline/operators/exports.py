@@ -60,7 +60,8 @@ def audit_exports(export_lines: DataFrame, preamble: int = PREAMBLE_LINES) -> Da
         )
     )
     missing = ", ".join(
-        f"IF(array_contains(header, '{header}'), NULL, '{column}')" for column, header in sorted(INVOICE_HEADERS.items())
+        f"IF(array_contains(header, '{header}'), NULL, '{column}')"
+        for column, header in sorted(INVOICE_HEADERS.items())
     )
     unknown = F.filter("header", lambda name: ~name.isin("", *INVOICE_HEADERS.values()))
     return (

@@ -64,7 +64,8 @@ def _predict_batches(
         days, bounds = _days(weeks.values.field("ds")), weeks.offsets.to_numpy()
         starts = days[bounds[:-1]]
         lengths = (days[bounds[1:] - 1] - starts).astype(int) // 7 + 1
-        is_wanted = (starts <= np.datetime64(last_kept)) & (starts + 7 * (lengths + horizon - 1) >= np.datetime64(first_kept))
+        ends = starts + 7 * (lengths + horizon - 1)
+        is_wanted = (starts <= np.datetime64(last_kept)) & (ends >= np.datetime64(first_kept))
         for length in np.unique(lengths[is_wanted]):
             chosen = np.flatnonzero(is_wanted & (lengths == length))
             calendar = starts[chosen, None] + 7 * np.arange(length + horizon)

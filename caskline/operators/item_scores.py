@@ -76,7 +76,8 @@ def priority_scores(totals: DataFrame, policy: SegmentPolicy) -> DataFrame:
 
 def scored_listing(listing: DataFrame, scores: DataFrame) -> DataFrame:
     """The buyers' listing with each product's score and decision, which are null for unsold products."""
-    return listing.join(scores.select("part_code", "total_weighted_score", "normalized_score", "decision"), "part_code", "left")
+    added = ["total_weighted_score", "normalized_score", "decision"]
+    return listing.join(scores.select("part_code", *added), "part_code", "left").select(*listing.columns, *added)
 
 
 def ten_point_score(share: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,8 @@ from caskline.session import scratch_folder
 
 # Only this many of the busiest keys are salted. Adaptive execution splits whatever skew remains.
 _SALTED_KEYS = 1000
+# Pieces land on tasks by hash, so they must be well below a task's share for the load to even out.
+_PIECES_PER_TASK = 8
 # A stream cannot be inspected beforehand, so each of its keys is split this many ways.
 _STREAM_SALTS = 8
 
@@ -31,7 +35,7 @@ def join_lookup(
     The lookup is broadcast only if its size is within ``spark.sql.autoBroadcastJoinThreshold``. If its
     sources are too large to prove that, it is written out and measured, which costs far less than
     shuffling ``rows`` in vain. A lookup that really is large is joined by a shuffle, in which each hot
-    key is spread over all tasks.
+    key is salted in proportion to its share of the rows.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``spread_by`` names a column that
     varies within a key. ``keys_like`` is a cheaper frame in which the same keys are hot as in ``rows``.
@@ -48,12 +52,10 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), keys, how)
 
     if rows.isStreaming:
-        salts, is_hot = _STREAM_SALTS, F.lit(True)
+        salt_count = F.lit(_STREAM_SALTS)
     else:
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        is_hot = _is_hot_key(rows if keys_like is None else keys_like, keys, share=1 / salts)
+        salt_count = _salts_by_key(rows if keys_like is None else keys_like, keys)
     # The salt is a hash and not a random number, so a task that is run again sends its rows the same way.
-    salt_count = F.when(is_hot, salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salt_count))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -76,12 +78,18 @@ def join_covered_days(periods: DataFrame, days: DataFrame, key: str, day: str, s
     return join_lookup(periods, calendar, key, "inner").where(f"{day} BETWEEN {start} AND {end}")
 
 
-def _is_hot_key(rows: DataFrame, keys: list[str], share: float) -> Column:
-    """A test for the keys, null included, that hold about ``share`` of the rows or more."""
+def _salts_by_key(rows: DataFrame, keys: list[str]) -> Column:
+    """Into how many pieces to cut each key, null included, so that every piece is a small part of a task."""
     fingerprint = f"xxhash64({', '.join(keys)})"
     sketch = rows.agg(*named(rows="count(*)", busiest=f"approx_top_k({fingerprint}, {_SALTED_KEYS})")).first()
-    hot = [f"{key['item']}L" for key in sketch["busiest"] if key["count"] >= share * sketch["rows"] / 2]
-    return F.expr(f"{fingerprint} IN ({', '.join(hot)})" if hot else "false")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys_by_salts = defaultdict(list)
+    for key in sketch["busiest"]:
+        pieces = _PIECES_PER_TASK * tasks * key["count"] / sketch["rows"]
+        if pieces > 1:
+            keys_by_salts[2 ** math.ceil(math.log2(pieces))].append(f"{key['item']}L")
+    cases = [f"WHEN {fingerprint} IN ({', '.join(hot)}) THEN {salts}" for salts, hot in keys_by_salts.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1")
 
 
 def _written(rows: DataFrame) -> DataFrame:

@@ -47,7 +47,14 @@ class Clustering(NamedTuple):
     """From 0 to 1: how much nearer points are, on average, to their own centre than to the next."""
 
 
-def fit_kmeans(points: DataFrame, counts: Sequence[int], seed: int, tolerance: float = 0.001) -> list[Clustering]:
+class _Step(NamedTuple):
+    """The centres for a pass, and those of the pass before, against which moves are counted."""
+
+    centres: np.ndarray
+    earlier: np.ndarray | None
+
+
+def fit_kmeans(points: DataFrame, counts: Sequence[int], seed: int, tolerance: float = 1e-4) -> list[Clustering]:
     """One clustering for each of ``counts``, or none at all if there are no points.
 
     A clustering has fewer clusters than asked for only if there are fewer distinct points.
@@ -68,24 +75,22 @@ def refine(
 ) -> list[Clustering]:
     """Run Lloyd's algorithm from each of ``starts``, for at most ``passes`` passes.
 
-    A clustering is final once no more than ``tolerance`` of the points are nearer to another cluster's
-    mean than to their own. An empty cluster stays empty, unless ``spares`` offers places to restart it.
+    A clustering is final after a pass in which no more than ``tolerance`` of the points change cluster.
+    An empty cluster stays empty, unless ``spares`` offers places at which to restart it.
     """
     points = points.coalesce(points.sparkSession.sparkContext.defaultParallelism)
-    moving = dict(enumerate(starts))
+    steps = {index: _Step(centres, None) for index, centres in enumerate(starts)}
     latest: dict[int, Clustering] = {}
     for _ in range(passes):
-        steps = [(centres, latest[index].centres if index in latest else None) for index, centres in moving.items()]
-        for (index, centres), sums in zip(list(moving.items()), _pass(points, steps)):
-            if index in latest and sums[:, _MOVED].sum() <= tolerance * sums[:, _SIZE].sum():
-                if np.array_equal(sums[:, _SIZE] > 0, latest[index].sizes > 0):
-                    del moving[index]
-                    continue
-            latest[index] = _clustering(centres, sums)
-            moving[index] = latest[index].means if spares is None else _restart_empty(latest[index].means, spares)
-        if not moving:
+        for index, sums in zip(list(steps), _pass(points, list(steps.values()))):
+            clustering = latest[index] = _clustering(steps.pop(index).centres, sums)
+            must_restart = spares is not None and not clustering.sizes.all()
+            if must_restart or sums[:, _MOVED].sum() > tolerance * clustering.sizes.sum():
+                centres = _restart_empty(clustering.means, spares) if must_restart else clustering.means
+                steps[index] = _Step(centres, clustering.centres)
+        if not steps:
             break
-    return [latest[index] for index in range(len(starts))]
+    return list(latest.values())
 
 
 def cluster_means(points: DataFrame, cluster: str, count: int) -> np.ndarray:
@@ -110,16 +115,15 @@ def nearest_centre(coordinates: Sequence[str], centres: np.ndarray) -> Column:
     return F.array_position(listed, F.array_min(listed)).cast("int") - 1
 
 
-def _pass(points: DataFrame, steps: list[tuple[np.ndarray, np.ndarray | None]]) -> list[np.ndarray]:
-    """The per-cluster sums of each step, which is a set of centres and the set before it."""
-    task_sums = points.mapInArrow(partial(_sum_task, steps=steps), "sums array<double>").collect()
-    sums = np.sum([task.sums for task in task_sums], axis=0).reshape(-1, _COORDINATES + len(points.columns))
-    return np.split(sums, np.cumsum([len(centres) for centres, _ in steps])[:-1])
+def _pass(points: DataFrame, steps: list[_Step]) -> list[np.ndarray]:
+    """The per-cluster sums of each step, from one Spark job."""
+    ends = np.cumsum([len(centres) for centres, _ in steps])
+    by_task = points.mapInArrow(partial(_sum_task, steps=steps), "sums array<double>").collect()
+    sums = np.reshape(by_task, (-1, ends[-1], _COORDINATES + len(points.columns))).sum(axis=0)
+    return np.split(sums, ends[:-1])
 
 
-def _sum_task(
-    batches: Iterable[pa.RecordBatch], steps: list[tuple[np.ndarray, np.ndarray | None]]
-) -> Iterator[pa.RecordBatch]:
+def _sum_task(batches: Iterable[pa.RecordBatch], steps: list[_Step]) -> Iterator[pa.RecordBatch]:
     sums = [np.zeros((len(centres), _COORDINATES + centres.shape[1])) for centres, _ in steps]
     for batch in batches:
         places = np.column_stack(batch.columns)

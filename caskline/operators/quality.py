@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from caskline.functions.aggregates import as_money_total, money_total, total
 from caskline.functions.columns import as_column, named
 from caskline.functions.parsing import is_blank, parse_code
-from caskline.operators.cleaning import AMOUNTS, CODE_POLICIES, LINE_FIELDS, typed_line_columns
+from caskline.operators.cleaning import AMOUNTS, CODE_POLICIES, LINE_FIELDS, type_invoice_lines
 
 # By how much quantity times price may differ from the line's extension through rounding.
 EXTENSION_TOLERANCE = "0.01"
@@ -58,14 +58,8 @@ def check_invoice_lines(raw_lines: DataFrame) -> DataFrame:
 
     Returns, zero quantities and repeated lines are not faults.
     """
-    text = {name: F.col(name) for name in AMOUNTS}
-    lines = raw_lines.withColumns(
-        {
-            "stored": F.struct(*raw_lines.columns),
-            **{f"stored_{name}": column for name, column in text.items()},
-            **typed_line_columns(),
-        }
-    )
+    copies = named(stored="struct(*)", **{f"stored_{name}": name for name in AMOUNTS})
+    lines = type_invoice_lines(raw_lines.select("*", *copies))
     checks = {
         "no_invoice_number": is_blank("invoice_number"),
         "no_customer": is_blank("customer"),

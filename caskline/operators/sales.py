@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskline.functions.aggregates import as_money_total, last_known, money_total, total
-from caskline.functions.columns import named
+from caskline.functions.columns import all_known, named
 from caskline.functions.dates import DateRange, month_start
 from caskline.functions.numeric import ratio
 from caskline.operators.cleaning import LINE_FIELDS, apply_code_policy
@@ -89,7 +89,7 @@ def salesperson_scorecard(customers: DataFrame) -> DataFrame:
 
 def salesperson_spells(lines: DataFrame) -> DataFrame:
     """Who served each customer and when: one row per unbroken run of lines under one salesperson."""
-    served = lines.dropna(subset=["customer", "salesperson", "invoice_date"]).select(
+    served = lines.where(all_known("customer", "salesperson", "invoice_date")).select(
         "row_no",
         "customer",
         "salesperson",
@@ -123,7 +123,13 @@ def lost_placements(lines: DataFrame, products: DataFrame, as_of: date) -> DataF
     activity = placements.groupBy("customer").agg(F.bool_or(is_kept).alias("customer_active"))
     lost = placements.where("last_year_units > 0").where(~is_kept)
     return join_lookup(lost, activity, "customer", spread_by="part_code").select(
-        "customer", "part_code", "last_year_units", "last_year_revenue", "last_order_date", "customer_active", "in_stock"
+        "customer",
+        "part_code",
+        "last_year_units",
+        "last_year_revenue",
+        "last_order_date",
+        "customer_active",
+        "in_stock",
     )
 
 
@@ -131,7 +137,7 @@ def category_margins(lines: DataFrame, records: DataFrame) -> DataFrame:
     """Monthly units, revenue and gross margin by sub-category, with subtotals by category and month."""
     monthly = (
         apply_code_policy(lines, "purchasing")
-        .dropna(subset=["invoice_date", "extended_price", "extended_cost"])
+        .where(all_known("invoice_date", "extended_price", "extended_cost"))
         .groupBy("part_code", month_start().alias("month_start"))
         .agg(*named(units="sum(qty_sold)", revenue="sum(extended_price)", cost="sum(extended_cost)"))
     )
@@ -169,7 +175,12 @@ def top_accounts(lines: DataFrame, period: DateRange, count: int = 5) -> DataFra
         buyers, "part_code", "revenue", "customer", count, rank="account_rank", group_total="product_revenue"
     )
     return best.select(
-        "part_code", "account_rank", "customer", "units", "revenue", ratio("revenue", "product_revenue").alias("revenue_share")
+        "part_code",
+        "account_rank",
+        "customer",
+        "units",
+        "revenue",
+        ratio("revenue", "product_revenue").alias("revenue_share"),
     )
 
 

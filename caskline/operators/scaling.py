@@ -30,7 +30,8 @@ class Spread(NamedTuple):
 def measure_spreads(rows: DataFrame, names: Sequence[str]) -> dict[str, Spread]:
     """The ``Spread`` of each named column, from one pass over the rows."""
     summaries = [
-        f"struct(avg(double({name})) AS mean, IF(min({name}) < max({name}), stddev_pop({name}), 0) AS deviation) AS {name}"
+        f"""struct(avg(double({name})) AS mean,
+                   IF(min({name}) < max({name}), stddev_pop({name}), 0) AS deviation) AS {name}"""
         for name in names
     ]
     measured = rows.selectExpr(*summaries).first()

@@ -155,7 +155,8 @@ def segments_from_spend_bands(features: DataFrame, count: int) -> DataFrame:
         *SCORES.values(), f"{count} * (place - 1) DIV {max(scored.count(), 1)} AS band"
     )
     (settled,) = refine(scored.select(*SCORES.values()), [cluster_means(banded, "band", count)])
-    return scored.select("customer", nearest_centre(list(SCORES.values()), settled.centres).alias("cluster")).withColumn(
+    nearest = nearest_centre(list(SCORES.values()), settled.centres)
+    return scored.select("customer", nearest.alias("cluster")).withColumn(
         "cluster_size", F.get(F.lit(settled.sizes.tolist()), "cluster").cast("bigint")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskline.functions.aggregates import money_total, total
-from caskline.functions.columns import named
+from caskline.functions.columns import all_known, named
 from caskline.functions.dates import DateRange, week_ending
 from caskline.operators.cleaning import apply_code_policy
 
@@ -17,7 +17,7 @@ def revenue_by_week(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Merchandise revenue and line count of each week that has a line. It also runs on a stream."""
     return (
         apply_code_policy(lines, "purchasing")
-        .dropna(subset=[*keys, "invoice_date"])
+        .where(all_known(*keys, "invoice_date"))
         .groupBy(*keys, week_ending().alias("ds"))
         .agg(*named(y=money_total("extended_price"), line_count="count(*)"))
     )

@@ -118,7 +118,10 @@ def dead_stock(lines: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
     sales = (
         lines.where(DateRange(end=as_of).contains())
         .groupBy("part_code")
-        .agg(*named(units_52w=total("qty_sold", year.contains()), last_sale="max(IF(qty_sold > 0, invoice_date, NULL))"))
+        .agg(
+            total("qty_sold", year.contains()).alias("units_52w"),
+            F.expr("max(IF(qty_sold > 0, invoice_date, NULL))").alias("last_sale"),
+        )
     )
     kind = F.when(F.isnull("last_sale"), "never_sold").when(year.contains("last_sale"), "overstock").otherwise("dead")
     return (

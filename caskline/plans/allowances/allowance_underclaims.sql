@@ -9,5 +9,7 @@ FROM (
     WHERE rule_rank = 1 AND case_pack > 0
     GROUP BY part_code, da_amount
 )
-LEFT JOIN (SELECT part_code, sum(cases_sold) AS claimed FROM allowance_claim_report GROUP BY part_code) USING (part_code)
+LEFT JOIN (
+    SELECT part_code, sum(cases_sold) AS claimed FROM allowance_claim_report GROUP BY part_code
+) USING (part_code)
 WHERE missed_cases > 0

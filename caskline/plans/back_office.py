@@ -32,41 +32,42 @@ RUNS = "runs"
 
 
 class Job(NamedTuple):
+    """A function that publishes, and the output whose rows are counted afterwards."""
+
+    name: str
     publish: Callable[[SparkSession, Inputs, Settings, Outputs], DataFrame]
     output: str
 
-    @property
-    def name(self) -> str:
-        return self.publish.__name__
-
 
-TYPING = Job(invoices.clean_invoice_lines, invoices.TYPED_HISTORY)
+TYPING = Job("clean_invoice_lines", invoices.clean_invoice_lines, invoices.TYPED_HISTORY)
 
 # The jobs of a stage run side by side. The listing needs the register, and the last stage needs the listing
 # and the segments. Jobs after the first stage read the history that it has typed.
 STAGES = (
     (
         TYPING,
-        Job(invoices.consolidate_invoice_exports, invoices.CONSOLIDATED_EXPORTS),
-        Job(purchasing.vendor_status_register, purchasing.REGISTER),
+        Job("consolidate_invoice_exports", invoices.consolidate_invoice_exports, invoices.CONSOLIDATED),
+        Job("vendor_status_register", purchasing.vendor_status_register, purchasing.REGISTER),
     ),
     (
-        Job(purchasing.purchase_report, purchasing.LISTING),
-        Job(segments.customer_segmentation, segments.CUSTOMER_SEGMENTS),
-        Job(sales.sales_invoice_fact, sales.SALES_TABLE),
-        Job(sales.customer_sales_report, sales.SCORECARD_TABLE),
-        Job(stock.inventory_audit_sheet, stock.INVENTORY_TABLE),
-        Job(forecasts.revenue_forecast_report, forecasts.REVENUE_FORECAST_TABLE),
+        Job("purchase_report", partial(purchasing.purchase_report, merge_register=False), purchasing.LISTING),
+        Job("customer_segmentation", segments.customer_segmentation, segments.CUSTOMER_SEGMENTS),
+        Job("sales_invoice_fact", sales.sales_invoice_fact, sales.SALES_TABLE),
+        Job("customer_sales_report", sales.customer_sales_report, sales.SCORECARD_TABLE),
+        Job("inventory_audit_sheet", stock.inventory_audit_sheet, stock.INVENTORY_TABLE),
+        Job("revenue_forecast_report", forecasts.revenue_forecast_report, forecasts.REVENUE_FORECAST_TABLE),
     ),
     (
-        Job(allowances.allowance_claim_report, allowances.CLAIMS),
-        Job(segments.scored_product_listing, segments.SCORED_LISTING),
-        Job(forecasts.part_forecast_report, forecasts.PART_FORECAST_TABLE),
+        Job("allowance_claim_report", allowances.allowance_claim_report, allowances.CLAIMS),
+        Job("scored_product_listing", segments.scored_product_listing, segments.SCORED_LISTING),
+        Job("part_forecast_report", forecasts.part_forecast_report, forecasts.PART_FORECAST_TABLE),
     ),
 )
 
 
-def back_office_run(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: Target = None) -> DataFrame:
+def back_office_run(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: Target = None
+) -> DataFrame:
     """Publish every report, and return the number of rows read back from each job's output.
 
     All inputs are checked before any job starts. If the last run into this target had the same inputs and

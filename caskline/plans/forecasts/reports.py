@@ -29,7 +29,9 @@ SKIPPED_PRODUCTS = "part_forecast_skipped.csv"
 OUTLOOK_WEEKS = 12
 
 
-def weekly_revenue(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: Target = None) -> DataFrame:
+def weekly_revenue(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: Target = None
+) -> DataFrame:
     """Replace the CSV of company revenue per week, without gaps."""
     return _publish_weekly_revenue(Outputs.of(spark, target), series.revenue_by_week(Inputs.of(spark, source).lines))
 
@@ -122,7 +124,8 @@ def part_forecast_coverage(spark: SparkSession, source: Source, settings: Settin
     """Whether each product gets a forecast for the year and, if not, why."""
     inputs, policy = Inputs.of(spark, source, "invoice_lines", "stock_items"), settings.forecast
     history = _demand_history(spark, inputs, settings)
-    return unit_forecast.forecast_coverage(history, inputs.products, DateRange.calendar_year(policy.year), policy.horizon)
+    year = DateRange.calendar_year(policy.year)
+    return unit_forecast.forecast_coverage(history, inputs.products, year, policy.horizon)
 
 
 def part_forecast_matrix(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

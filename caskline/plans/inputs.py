@@ -13,7 +13,7 @@ from caskline.operators.cleaning import key_accounts, type_invoice_lines
 from caskline.operators.products import listed_products, product_records
 from caskline.operators.purchase_orders import type_open_orders
 from caskline.session import run_together
-from caskline.sources.tables import read_input
+from caskline.sources.tables import read_input, spread_over_cores
 
 
 class Inputs:
@@ -44,13 +44,18 @@ class Inputs:
     def with_history(self, lines: DataFrame) -> Inputs:
         """The same inputs, but with invoice lines that are typed already, so that date filters reach the files."""
         inputs = copy(self)
-        inputs.lines = lines
+        inputs.lines = inputs.spread_lines = lines
         return inputs
 
     @cached_property
     def lines(self) -> DataFrame:
         return type_invoice_lines(self.raw("invoice_lines"))
 
+    @cached_property
+    def spread_lines(self) -> DataFrame:
+        """``lines`` for the jobs that parse every field of every line, which is worth all the cores."""
+        return type_invoice_lines(spread_over_cores(self.raw("invoice_lines"), "row_no"))
+
     @cached_property
     def records(self) -> DataFrame:
         return product_records(self.raw("stock_items"))

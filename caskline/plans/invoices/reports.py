@@ -11,14 +11,16 @@ from caskline.functions.dates import DateRange, month_start
 from caskline.operators import cleaning, exports, history, quality
 from caskline.operators.selection import value_counts
 from caskline.plans.inputs import Inputs, Source
+from caskline.schemas import INVOICE_LINES
 from caskline.session import materialize, run_together
 from caskline.settings import DEFAULTS, Settings
 from caskline.sources.keyed_table import KeyedTable
 from caskline.sources.outputs import Outputs, Target
+from caskline.sources.tables import spread_over_cores
 
 log = logging.getLogger(__name__)
 
-CONSOLIDATED_EXPORTS = "consolidated_exports.tsv"
+CONSOLIDATED = "consolidated_exports.tsv"
 TYPED_HISTORY = "typed_invoice_lines"
 CHECKED_HISTORY = "checked_invoice_lines"
 MERGED_HISTORY = "merged_invoice_lines"
@@ -38,7 +40,7 @@ def consolidate_invoice_exports(
     headers = {**exports.INVOICE_HEADERS, **further}
     rows = exports.export_rows(lines, headers)
     printed = rows.toDF("(EXPORT FILE)", "(EXPORT LINE)", *headers.values())
-    published = Outputs.of(spark, target).replace(CONSOLIDATED_EXPORTS, printed)
+    published = Outputs.of(spark, target).replace(CONSOLIDATED, printed)
     log.info("Consolidated %d invoice lines", published.count())
     return published.toDF(*rows.columns).drop(*further)
 
@@ -57,7 +59,7 @@ def upsert_invoice_history(
     Export lines without an invoice number go to a reject table. Returns one row per stored invoice.
     """
     inputs, outputs = Inputs.of(spark, source, "invoice_lines", "invoice_exports"), Outputs.of(spark, target)
-    opening = history.opening_history(inputs.lines)
+    opening = history.opening_history(inputs.spread_lines)
     table = KeyedTable(outputs.editions(MERGED_HISTORY), opening.schema, ["invoice_number"], spread_by="row_no")
 
     def open_history() -> None:
@@ -78,9 +80,10 @@ def clean_invoice_lines(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: Target = None
 ) -> DataFrame:
     """Store the history typed and in a folder per month, so that later jobs neither parse nor read it all."""
-    lines = Inputs.of(spark, source).lines.withColumn("invoice_month", month_start())
+    lines = Inputs.of(spark, source).spread_lines.withColumn("invoice_month", month_start())
     # Rebalancing gathers each month into few files, yet splits a month that is too large for one task.
-    stored = Outputs.of(spark, target).replace(TYPED_HISTORY, lines.hint("rebalance", "invoice_month"), ["invoice_month"])
+    by_month = lines.hint("rebalance", "invoice_month")
+    stored = Outputs.of(spark, target).replace(TYPED_HISTORY, by_month, ["invoice_month"])
     return stored.select("row_no", *cleaning.LINE_FIELDS)
 
 
@@ -107,7 +110,7 @@ def quarantine_invoice_lines(
     One pass writes both tables, as the folders ``verdict=accepted`` and ``verdict=quarantined`` of one
     edition, so together they always hold each line exactly once.
     """
-    checked = quality.check_invoice_lines(Inputs.of(spark, source).raw("invoice_lines"))
+    checked = quality.check_invoice_lines(spread_over_cores(Inputs.of(spark, source).raw("invoice_lines"), "row_no"))
     judged = checked.withColumn("verdict", F.expr("IF(reasons IS NULL, 'accepted', 'quarantined')"))
     stored = Outputs.of(spark, target).replace(CHECKED_HISTORY, judged, ["verdict"])
     faults = stored.where("verdict = 'quarantined'").select("row_no", F.explode("reasons").alias("reason"))
@@ -115,9 +118,21 @@ def quarantine_invoice_lines(
     return faults
 
 
+def read_accepted_lines(outputs: Outputs) -> DataFrame:
+    """The typed lines that passed every check of ``quarantine_invoice_lines``."""
+    checked = outputs.read(CHECKED_HISTORY, f"{cleaning.TYPED_LINE_SCHEMA}, verdict string")
+    return checked.where("verdict = 'accepted'").drop("verdict")
+
+
+def read_quarantined_lines(outputs: Outputs) -> DataFrame:
+    """The lines that ``quarantine_invoice_lines`` set aside, as they were stored, with their ``reasons``."""
+    schema = f"stored {INVOICE_LINES.schema.simpleString()}, reasons array<string>, verdict string"
+    return outputs.read(CHECKED_HISTORY, schema).where("verdict = 'quarantined'").select("stored.*", "reasons")
+
+
 def repeated_invoice_lines(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Lines that are in the history more than once, and how much they inflate units and revenue."""
-    return quality.repeated_lines(Inputs.of(spark, source).lines)
+    return quality.repeated_lines(Inputs.of(spark, source).spread_lines)
 
 
 def part_code_policy_totals(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -21,6 +21,9 @@ LISTING = "product_listing.csv"
 LISTING_TABLE = "purchase_report"
 REGISTER = "vendor_status.csv"
 
+REGISTER_SCHEMA = """
+    part_code bigint, product_name string, status string, start_date date, end_date date, vs_notes string
+"""
 LISTING_SCHEMA = """
     tier int, vendor_code bigint, vendor_name string, priority_score bigint,
     part_code bigint, product_name string, case_pack bigint, category_name string, sub_category_name string,
@@ -47,17 +50,29 @@ _LISTING_INPUTS = ("invoice_lines", "open_pos", "po_history", "customer_list", "
 
 
 def purchase_report(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: Target = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    target: Target = None,
+    *,
+    merge_register: bool = True,
 ) -> DataFrame:
-    """The buyers' listing: what to reorder, how much and how urgently, with all that bears on the decision.
+    """The buyers' listing: what to reorder, how much and how urgently, with all that bears on it.
 
-    Replaces the availability register, the listing's table, and the listing CSV that later jobs read.
+    Replaces the listing's table and the listing CSV that later jobs read. It also replaces the availability
+    register, unless the caller has just done that and turns ``merge_register`` off.
     """
     inputs, outputs = Inputs.of(spark, source, *_LISTING_INPUTS), Outputs.of(spark, target)
+
+    def current_register() -> DataFrame:
+        if merge_register:
+            return vendor_status_register(spark, inputs, settings, outputs)
+        return outputs.read(REGISTER, REGISTER_SCHEMA)
+
     register, order_history, covered = run_together(
         spark,
         [
-            lambda: vendor_status_register(spark, inputs, settings, outputs),
+            current_register,
             lambda: po_history_fill(spark, inputs),
             lambda: _covered_products(inputs, settings, inputs.accounts),
         ],
@@ -93,7 +108,10 @@ def vendor_status_register(
     """
     inputs, outputs = Inputs.of(spark, source, *_REGISTER_INPUTS), Outputs.of(spark, target)
     edited = outputs.editions(REGISTER).current()
-    notes = read_delimited(spark, edited.path, VENDOR_STATUS, keep_empty_text=True) if edited else inputs.raw("vendor_status")
+    if edited:
+        notes = read_delimited(spark, edited.path, VENDOR_STATUS, keep_empty_text=True)
+    else:
+        notes = inputs.raw("vendor_status")
     return outputs.replace(REGISTER, products.status_register(notes, inputs.raw("monthly_specials"), inputs.products))
 
 
@@ -142,7 +160,13 @@ def key_account_chain_demand(spark: SparkSession, source: Source, settings: Sett
 def weeks_of_supply(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How many weeks each listed product's stock will last at typical, peak and recent demand."""
     return _covered_products(Inputs.of(spark, source, *_COVER_INPUTS), settings).select(
-        "part_code", "total_onhand", "weekly_demand", "weeks_remaining", "weeks_remaining_min", "weeks_remaining_avg", "trend"
+        "part_code",
+        "total_onhand",
+        "weekly_demand",
+        "weeks_remaining",
+        "weeks_remaining_min",
+        "weeks_remaining_avg",
+        "trend",
     )
 
 
@@ -150,7 +174,14 @@ def reorder_quantities(spark: SparkSession, source: Source, settings: Settings =
     """Which products to reorder today, and how many units in whole cases, to reach the target cover."""
     covered = _covered_products(Inputs.of(spark, source, *_COVER_INPUTS), settings)
     return replenishment.products_to_reorder(covered, settings.purchasing).select(
-        "part_code", "vendor_code", "product_name", "case_pack", "total_onhand", "weeks_remaining", "needed_units", "purchase_qty"
+        "part_code",
+        "vendor_code",
+        "product_name",
+        "case_pack",
+        "total_onhand",
+        "weeks_remaining",
+        "needed_units",
+        "purchase_qty",
     )
 
 

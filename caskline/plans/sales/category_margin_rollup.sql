@@ -1,5 +1,6 @@
 SELECT month_start,
-       CASE grouping(category_name, sub_category_name) WHEN 0 THEN 'sub_category' WHEN 1 THEN 'category' ELSE 'month' END
+       CASE grouping(category_name, sub_category_name) WHEN 0 THEN 'sub_category' WHEN 1 THEN 'category'
+            ELSE 'month' END
            AS grain,
        category_name, sub_category_name,
        coalesce(sum(qty_sold), 0)::BIGINT AS units,

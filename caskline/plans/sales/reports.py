@@ -19,7 +19,8 @@ def sales_invoice_fact(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: Target = None
 ) -> DataFrame:
     """Replace the table of typed lines, with each customer's history credited to their current salesperson."""
-    return Outputs.of(spark, target).replace_table(SALES_TABLE, sales.sales_fact(Inputs.of(spark, source).lines))
+    fact = sales.sales_fact(Inputs.of(spark, source).spread_lines)
+    return Outputs.of(spark, target).replace_table(SALES_TABLE, fact)
 
 
 def customer_sales_report(

@@ -28,7 +28,9 @@ SEGMENTS_SCHEMA = """customer string, purchase_frequency bigint, average_order_v
                      total_spent decimal(38,6), recency int, cluster int"""
 
 
-def customer_rfm(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: Target = None) -> DataFrame:
+def customer_rfm(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: Target = None
+) -> DataFrame:
     """Replace the CSV of each customer's frequency, mean line value, spend and recency."""
     return Outputs.of(spark, target).replace(CUSTOMER_FEATURES, _features(Inputs.of(spark, source), settings))
 

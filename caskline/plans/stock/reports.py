@@ -74,7 +74,8 @@ def lookup_list_codes(spark: SparkSession, source: Source, settings: Settings =
         **{name: (chains.where(F.col("list_name") == chain), "part_code") for name, chain in ASSORTMENTS.items()},
     }
     entries = [
-        rows.select(F.lit(name).alias("source"), parse_code(column).alias("code")) for name, (rows, column) in lists.items()
+        rows.select(F.lit(name).alias("source"), parse_code(column).alias("code"))
+        for name, (rows, column) in lists.items()
     ]
     return reduce(DataFrame.union, entries).dropna().groupBy("source", "code").agg(F.count("*").alias("times_listed"))
 

@@ -17,8 +17,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording a Python call site for every column expression triples the time to build a wide report.
+    # Recording a Python call site for every column expression slows down building a wide report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The product listing alone generates more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # HotSpot does not compile larger methods, so very wide stages are faster without fused code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 Result = TypeVar("Result")

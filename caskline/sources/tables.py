@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskline.filesystem import exists
+from caskline.filesystem import exists, size_setting, stored_bytes
 from caskline.operators.products import ASSORTMENTS
 from caskline.schemas import LAYOUTS, PRODUCT_LIST, InputError, Layout
 from caskline.sources.text import read_delimited, read_lines
@@ -44,6 +44,13 @@ def read_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return spark.read.schema(layout.schema).parquet(path)
 
 
+def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out a table that is too small to give every core a block. Larger tables are not shuffled."""
+    spark = rows.sparkSession
+    cores, block = spark.sparkContext.defaultParallelism, size_setting(spark, "spark.sql.files.openCostInBytes")
+    return rows.repartition(cores, key) if stored_bytes(rows) < cores * block else rows
+
+
 def _locate(spark: SparkSession, folder: str, name: str) -> str | None:
     candidates = (f"{folder}/{name}{suffix}" for suffix in SUFFIXES)
     return next((path for path in candidates if exists(spark, path)), None)

@@ -66,11 +66,12 @@ def read_delimited(
     null. ``row_no`` is the record's place among all records, unless the files carry their own.
     """
     separator = separator or layout.separator
+    fits_one_block = stored_bytes(spark.read.text(path)) <= size_setting(spark, "spark.sql.files.maxPartitionBytes")
     options = {
         "header": True,
         "sep": separator,
         "escape": '"',
-        "multiLine": not _can_split(spark, path, separator),
+        "multiLine": fits_one_block or not has_one_record_per_line(spark, path, separator),
         # People edit these files, which makes the checksums that Hadoop keeps beside local files stale.
         "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "fs.file.impl.disable.cache": True,
@@ -91,6 +92,16 @@ def read_delimited(
     return records.select(*layout.columns)
 
 
+def has_one_record_per_line(spark: SparkSession, path: str, separator: str) -> bool:
+    """Whether the files can be cut into blocks at any line end, rather than be read by one task each.
+
+    A line break inside quotes rules that out. So does a line of only tabs, which the block reader skips.
+    """
+    field = rf'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^{separator}]*+'
+    whole_record = rf"^(?![\x00-\x20]++\z){field}(?:[{separator}]{field})*+\z"
+    return spark.read.text(path).where(~F.col("value").rlike(whole_record)).isEmpty()
+
+
 def _match_headers(headers: list[str], layout: Layout, path: str) -> dict[str, str]:
     """The header that supplies each column."""
 
@@ -98,21 +109,10 @@ def _match_headers(headers: list[str], layout: Layout, path: str) -> dict[str, s
         return header.strip("\ufeff ").replace("_", " ").upper()
 
     present = {plain(header): header for header in reversed(headers)}
-    sources = {column: present.get(plain(column)) or present.get(plain(layout.header(column))) for column in layout.columns}
+    sources = {
+        column: present.get(plain(column)) or present.get(plain(layout.header(column))) for column in layout.columns
+    }
     missing = [layout.header(column) for column, header in sources.items() if not header and column != "row_no"]
     if missing:
         raise InputError(f"{path} lacks the headers {', '.join(missing)}; it has {', '.join(headers) or 'none'}")
     return {column: header for column, header in sources.items() if header}
-
-
-def _can_split(spark: SparkSession, path: str, separator: str) -> bool:
-    """Whether the files are large enough to be read in blocks, and have exactly one record per line.
-
-    A line break inside quotes rules that out. So does a line of only tabs, which the block reader would skip.
-    """
-    text = spark.read.text(path)
-    if stored_bytes(text) <= size_setting(spark, "spark.sql.files.maxPartitionBytes"):
-        return False
-    field = rf'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^{separator}]*+'
-    whole_record = rf"^(?![\x00-\x20]++\z){field}(?:[{separator}]{field})*+\z"
-    return text.where(~F.col("value").rlike(whole_record)).isEmpty()

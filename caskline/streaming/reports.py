@@ -30,12 +30,20 @@ def weekly_revenue(lines: DataFrame, outputs: Outputs) -> LiveReport:
 def customer_sales(lines: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> LiveReport:
     """Each customer's year-over-year totals and salesperson. An old line never takes an account back."""
     scorecard = sales.customer_scorecard(lines, settings.as_of).select(
-        "customer", "salesperson", "invoice_date", "extended_price", "year_to_date", "last_year_to_date", "difference_ytd"
+        "customer",
+        "salesperson",
+        "invoice_date",
+        "extended_price",
+        "year_to_date",
+        "last_year_to_date",
+        "difference_ytd",
     )
     return keep_aggregate(outputs, "live_customer_sales", scorecard, ["customer"])
 
 
-def reorder_alerts(lines: DataFrame, products: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> LiveReport:
+def reorder_alerts(
+    lines: DataFrame, products: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS
+) -> LiveReport:
     """The listed ``products`` to reorder. An alert is withdrawn when further sales change the picture."""
     products = materialize(products.select("part_code", "vendor_code", "case_pack", "total_onhand"))
 
@@ -44,7 +52,15 @@ def reorder_alerts(lines: DataFrame, products: DataFrame, outputs: Outputs, sett
         return replenishment.products_to_reorder(covered, settings.purchasing)
 
     tallies = demand.demand_tallies(lines, settings.as_of, settings.purchasing)
-    return keep_derived(outputs, "live_reorder_alerts", tallies, ["part_code", "qty_sold"], alerts, ALERT_SCHEMA, ["part_code"])
+    return keep_derived(
+        outputs,
+        "live_reorder_alerts",
+        details=tallies,
+        detail_keys=["part_code", "qty_sold"],
+        derive=alerts,
+        schema=ALERT_SCHEMA,
+        keys=["part_code"],
+    )
 
 
 def shelf_stock(lines: DataFrame, products: DataFrame, unposted_invoices: DataFrame, outputs: Outputs) -> LiveReport:
@@ -63,7 +79,13 @@ def shelf_stock(lines: DataFrame, products: DataFrame, unposted_invoices: DataFr
 
 def allowance_sales(lines: DataFrame, rules: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> LiveReport:
     """The claim period's sales that qualify under the ``listed_rules``. A line that is sent again counts once."""
-    qualifying = allowances.qualifying_lines(lines, materialize(rules.select("part_code", "da_qty")), settings.claim_period)
+    thresholds = materialize(rules.select("part_code", "da_qty"))
     return keep_derived(
-        outputs, "live_allowance_sales", qualifying, LINE_FIELDS, allowances.qualifying_sales, SALE_SCHEMA, allowances.SALE_FIELDS
+        outputs,
+        "live_allowance_sales",
+        details=allowances.qualifying_lines(lines, thresholds, settings.claim_period),
+        detail_keys=LINE_FIELDS,
+        derive=allowances.qualifying_sales,
+        schema=SALE_SCHEMA,
+        keys=allowances.SALE_FIELDS,
     )
