@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from caskline.functions.dates import DateRange
-from caskline.plans import back_office
+from caskline.plans import back_office, live
 from caskline.plans.allowances import reports as allowances
 from caskline.plans.forecasts import reports as forecasts
 from caskline.plans.inputs import Inputs
@@ -26,6 +26,7 @@ from caskline.schemas import LAYOUTS, InputError
 from caskline.session import build_session
 from caskline.settings import DEFAULTS, Settings
 from caskline.sources.outputs import Database, Outputs
+from caskline.streaming.live import LiveReport
 
 log = logging.getLogger(__name__)
 
@@ -36,31 +37,51 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
 }
+LIVE_REPORTS: dict[str, Callable[..., LiveReport]] = {
+    name: function for name, function in inspect.getmembers(live, inspect.isfunction) if name.startswith("live_")
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one report. Jobs publish their own outputs; any other report is published as a CSV of its name."""
+    """Run the report that the arguments name."""
     parser = build_parser()
     options = parser.parse_args(arguments)
+    if (options.report in LIVE_REPORTS) != bool(options.inbox):
+        parser.error("--inbox is needed for live reports, and only for them")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("caskline").setLevel(logging.INFO)
 
     spark = build_session()
     inputs = Inputs(spark, options.input, dict(options.path))
     outputs = Outputs(spark, options.output, options.table_prefix, _database(options))
-    if options.typed_history:
-        inputs = inputs.with_history(invoices.read_typed_history(outputs))
-    report, settings = REPORTS[options.report], settings_from(options)
     try:
-        if "target" in inspect.signature(report).parameters:
-            report(spark, inputs, settings, outputs)
-        else:
-            outputs.replace(f"{options.report}.csv", report(spark, inputs, settings))
-    except InputError as error:
+        if options.typed_history:
+            inputs = inputs.with_history(invoices.read_typed_history(outputs))
+        run = _run_live if options.inbox else _run_once
+        run(options, inputs, settings_from(options), outputs)
+    except (InputError, FileNotFoundError) as error:
         parser.exit(1, f"{error}\n")
     log.info("%s is published in %s", options.report, options.output)
 
 
+def _run_once(options: argparse.Namespace, inputs: Inputs, settings: Settings, outputs: Outputs) -> None:
+    """Jobs publish their own outputs; any other report is published as a CSV of its name."""
+    report = REPORTS[options.report]
+    if "target" in inspect.signature(report).parameters:
+        report(inputs.spark, inputs, settings, outputs)
+    else:
+        outputs.replace(f"{options.report}.csv", report(inputs.spark, inputs, settings))
+
+
+def _run_live(options: argparse.Namespace, inputs: Inputs, settings: Settings, outputs: Outputs) -> None:
+    """Keep watching the inbox, or catch up with it and publish the result as a table of the report's name."""
+    report = LIVE_REPORTS[options.report](options.inbox, inputs, settings, outputs)
+    if options.every:
+        report.start(processingTime=f"{options.every} seconds").awaitTermination()
+    else:
+        outputs.replace_table(options.report, report.catch_up())
+
+
 def settings_from(options: argparse.Namespace) -> Settings:
     """The settings of a command line. Years and the claim period follow the as-of date unless they are given."""
     as_of = options.as_of
@@ -101,20 +122,25 @@ def _input_path(text: str) -> tuple[str, str]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    listing = "\n".join(f"  {name:33}{inspect.getdoc(report).splitlines()[0]}" for name, report in REPORTS.items())
+    reports = REPORTS | LIVE_REPORTS
+    listing = "\n".join(f"  {name:33}{inspect.getdoc(report).splitlines()[0]}" for name, report in reports.items())
     parser = argparse.ArgumentParser(
         prog="caskline", epilog=f"reports:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
     day, buying, grouping, predicting = date.fromisoformat, DEFAULTS.purchasing, DEFAULTS.segments, DEFAULTS.forecast
 
     add = parser.add_argument
-    add("report", choices=REPORTS, metavar="REPORT", help="one of the reports below")
+    add("report", choices=reports, metavar="REPORT", help="one of the reports below")
     add("--input", required=True, help="folder of the input files")
     add("--output", required=True, help="folder to publish to")
     add("--as-of", required=True, type=day, help="report date, as YYYY-MM-DD")
     add("--path", action="append", default=[], type=_input_path, metavar="INPUT=PATH", help="an input kept elsewhere")
     add("--typed-history", action="store_true", help="read the lines that clean_invoice_lines has stored")
 
+    add = parser.add_argument_group("live reports").add_argument
+    add("--inbox", help="folder in which new files arrive")
+    add("--every", type=int, metavar="SECONDS", help="keep watching, instead of stopping once caught up")
+
     add = parser.add_argument_group("tables").add_argument
     add("--table-prefix", default="", help="put before every table name, for instance a schema")
     add("--jdbc-url", help="publish tables to this database instead of the catalog")

@@ -15,7 +15,7 @@ UNBOUNDED_BELOW = -100.0
 def round_half_even(value: Expression, decimals: int = 2) -> Column:
     """Scale a double, round ties to the even neighbour and scale back.
 
-    ``bround`` differs, because it rounds the decimal spelling of the double: for 1.015 it gives
+    ``bround`` differs, because it goes by the decimal spelling of the double: for 1.015 it gives
     1.02 where this gives 1.01. Adding zero turns minus zero into zero.
     """
     scale = 10.0**decimals

@@ -21,6 +21,7 @@ _YEAR_MONTH_DAY = r"^ *(?!0000)\d{4}-\d\d-\d\d *\z"
 # Nearly all dates are of this century, without spaces. They take a path that costs half as much.
 _USUAL_DATE = r"^\d{1,2}/\d{1,2}/[0-5]\d\z"
 _FIRST_SHORT_YEAR_OF_1900S = "69"
+_MOST_LISTED_YEARS = 4
 
 
 def is_blank(name: str) -> Column:
@@ -60,6 +61,21 @@ def parse_date(name: str) -> Column:
     )
 
 
+def may_be_in_years(name: str, first: int, last: int) -> Column:
+    """A test, far cheaper than ``parse_date``, that all printed dates of these years pass and few others do.
+
+    For a few years it is a list of prefixes and suffixes, by which Parquet can skip whole row groups.
+    """
+    text = quoted(name)
+    if last - first < _MOST_LISTED_YEARS:
+        years = [f"{year:04d}" for year in range(first, last + 1)]
+        patterns = [pattern for year in years for pattern in (f"%/{year[2:]}", f"%/{year}", f"{year}-%")]
+        return F.expr(" OR ".join(f"{text} LIKE '{pattern}'" for pattern in [*patterns, "% %"]))
+    if 2000 < first <= 2100:
+        return F.expr(f"substr({text}, -3) NOT BETWEEN '/00' AND '/{first - 2001:02d}'")
+    return F.lit(True)
+
+
 def _whole_number(name: str, pattern: str) -> Column:
     text = quoted(name)
     return F.expr(f"IF({text} RLIKE r'{pattern}', try_cast(substring_index({text}, '.', 1) AS BIGINT), NULL)")

@@ -111,7 +111,7 @@ def rule_overlaps(rules: DataFrame) -> DataFrame:
     starting = dated.selectExpr("part_code", "date_active AS overlap_start", "rule AS later")
     running = join_covered_days(dated, starting, "part_code", "overlap_start", "date_active", "expiration")
     return (
-        join_lookup(running, starting, ["part_code", "overlap_start"], "inner")
+        join_lookup(running, starting, ["part_code", "overlap_start"], "inner", costly=True)
         .where("rule.date_active < overlap_start OR rule.row_no < later.row_no")
         .select(
             *named(

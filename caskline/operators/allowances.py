@@ -13,7 +13,7 @@ from caskline.functions.columns import all_known, named
 from caskline.functions.dates import DateRange, month_start
 from caskline.functions.numeric import full_cases, ratio
 from caskline.operators.allowance_rules import RULE, with_rule_in_force
-from caskline.operators.cleaning import LINE_FIELDS
+from caskline.operators.cleaning import LINE_FIELDS, dated_within
 from caskline.operators.joins import join_lookup
 from caskline.operators.selection import first_per_key
 from caskline.session import materialize
@@ -31,7 +31,7 @@ def qualifying_lines(lines: DataFrame, rules: DataFrame, period: DateRange) -> D
     """
     thresholds = rules.groupBy("part_code").agg(F.min("da_qty").alias("least_qty"))
     return (
-        join_lookup(lines.where(period.contains()), thresholds, "part_code", "inner")
+        join_lookup(dated_within(lines, period), thresholds, "part_code", "inner")
         .where("qty_sold >= least_qty")
         .groupBy(*LINE_FIELDS)
         .agg(F.count("*").alias("copies"))
@@ -46,22 +46,24 @@ def qualifying_sales(qualifying: DataFrame) -> DataFrame:
 def claims_by_first_rule(sales: DataFrame, rules: DataFrame) -> DataFrame:
     """Claim lines priced by the product's first rule in the file, whichever rule let the sale qualify."""
     first_rules = rules.groupBy("part_code").agg(*named(rule=f"min_by({RULE}, row_no)"))
-    return _priced(join_lookup(_claimed_sales(sales), first_rules, "part_code", spread_by="invoice_number"))
+    claimed = _claimed_sales(sales)
+    return _priced(join_lookup(claimed, first_rules, "part_code", spread_by="invoice_number", costly=True))
 
 
 def claims_by_effective_rule(sales: DataFrame, rules: DataFrame) -> DataFrame:
     """Claim lines priced by the rule in force for the sale or, failing that, by the product's newest."""
     rules = materialize(rules)
     newest = rules.groupBy("part_code").agg(*named(newest_rule=f"max({RULE})"))
-    claimed = join_lookup(_claimed_sales(sales), newest, "part_code", spread_by="invoice_number")
+    claimed = materialize(_claimed_sales(sales))
     ruled = with_rule_in_force(claimed, rules, check_price=False, spread_by="invoice_number")
+    ruled = join_lookup(ruled, newest, "part_code", spread_by="invoice_number", keys_like=claimed)
     return _priced(ruled.withColumn("rule", F.coalesce("rule", "newest_rule")))
 
 
 def claim_report(claims: DataFrame, vendor_index: DataFrame, period: DateRange) -> DataFrame:
     """The ``claims_by_first_rule`` as they are sent out, with the period and the vendor's name."""
     names = first_per_key(vendor_index, "vendor_code").select("vendor_code", "vendor_name")
-    return join_lookup(claims, names, "vendor_code", spread_by="invoice_number").selectExpr(
+    return join_lookup(claims, names, "vendor_code", spread_by="invoice_number", costly=True).selectExpr(
         f"DATE '{period.start}' AS start_date",
         f"DATE '{period.end}' AS end_date",
         "vendor_code",
@@ -136,7 +138,7 @@ def monthly_accrual(lines: DataFrame, rules: DataFrame) -> DataFrame:
 
 def net_margins(lines: DataFrame, rules: DataFrame, products: DataFrame, period: DateRange) -> DataFrame:
     """Each listed product's profit in the period, once the rebates that it earned are added back."""
-    costed = lines.where(period.contains()).where(all_known("extended_price", "extended_cost"))
+    costed = dated_within(lines, period).where(all_known("extended_price", "extended_cost"))
     return (
         _with_earnings(costed, rules)
         .groupBy("part_code")

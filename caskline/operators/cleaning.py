@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskline.functions.columns import named, quoted
-from caskline.functions.parsing import MONEY, is_blank, parse_code, parse_date, parse_money
+from caskline.functions.dates import DateRange
+from caskline.functions.parsing import MONEY, is_blank, may_be_in_years, parse_code, parse_date, parse_money
 from caskline.operators.joins import join_lookup
 from caskline.operators.selection import first_per_key
 
@@ -40,6 +41,8 @@ CREDIT_MARK = "DA"
 FEE_CODE = 9999
 CREDIT_CODE = 99999
 
+_PRINTED_DATE = "printed_date"
+
 
 class CodePolicy(NamedTuple):
     """How a report treats blank and unreadable product codes, as SQL over typed lines."""
@@ -83,6 +86,18 @@ def parsed_once(rows: DataFrame, name: str, parse: Callable[[str], Column]) -> D
     return rows.withColumn(name, parse(name)).unpivot(others, name, "_parsed", name).drop("_parsed")
 
 
+def with_printed_date(raw_lines: DataFrame) -> DataFrame:
+    """Keep a copy of the date as text beside the typed lines, which speeds up ``dated_within``."""
+    return raw_lines.withColumn(_PRINTED_DATE, F.col("invoice_date"))
+
+
+def dated_within(lines: DataFrame, period: DateRange) -> DataFrame:
+    """The lines of a period. If they still have their printed date, other years are dropped unparsed."""
+    if _PRINTED_DATE in lines.columns:
+        lines = lines.where(may_be_in_years(_PRINTED_DATE, period.start.year, period.end.year))
+    return lines.where(period.contains())
+
+
 def apply_code_policy(lines: DataFrame, policy: str) -> DataFrame:
     """The lines, and their codes, as one of the ``CODE_POLICIES`` sees them."""
     keeps, code = CODE_POLICIES[policy]

@@ -17,6 +17,7 @@ from caskline.functions.columns import named
 from caskline.functions.dates import DateRange, days_before
 from caskline.functions.numeric import round_half_even
 from caskline.functions.text import mentions
+from caskline.operators.cleaning import dated_within
 from caskline.operators.joins import join_lookup
 from caskline.settings import PurchasingPolicy
 
@@ -56,14 +57,15 @@ _COMBINED = {
 
 def movement_rates(lines: DataFrame, as_of: date) -> DataFrame:
     """Weekly rates, order frequency and velocity tier of each product with a line in the last year."""
-    recent = lines.where(DateRange.trailing_days(as_of, YEAR_DAYS).contains()).where("part_code IS NOT NULL")
+    recent = dated_within(lines, DateRange.trailing_days(as_of, YEAR_DAYS)).where("part_code IS NOT NULL")
     sums = {name: F.sum(measure) for name, measure in _movement_measures(as_of).items()}
     return _with_rates(recent.groupBy("part_code").agg(*named(**sums)), RATE_WEEKS)
 
 
 def order_size_profile(lines: DataFrame, as_of: date, policy: PurchasingPolicy) -> DataFrame:
     """The typical, smallest and largest line quantity of each product, and who placed the largest."""
-    sized = lines.where(_shows_order_size(as_of, policy)).where("part_code IS NOT NULL")
+    recent = dated_within(lines, DateRange.trailing_weeks(as_of, policy.order_size_weeks))
+    sized = recent.where(_shows_order_size(as_of, policy)).where("part_code IS NOT NULL")
     return _tally(sized.withColumn("is_sized", F.lit(True))).groupBy("part_code").agg(*named(**_ORDER_SIZES))
 
 
@@ -71,7 +73,7 @@ def account_demand(
     lines: DataFrame, as_of: date, policy: PurchasingPolicy, accounts: DataFrame | None = None
 ) -> DataFrame:
     """How many recent lines of each product came from the key ``accounts`` and from the main chain."""
-    recent = lines.where(is_account_demand(as_of, policy)).where("part_code IS NOT NULL")
+    recent = account_orders(lines, as_of, policy).where("part_code IS NOT NULL")
     measures = _mark_key_accounts(recent, accounts).withColumns(_account_measures(F.lit(True), policy))
     return measures.groupBy("part_code").agg(*named(**{name: _COMBINED[name] for name in ACCOUNT_COLUMNS}))
 
@@ -81,11 +83,11 @@ def demand_tallies(
 ) -> DataFrame:
     """Every demand measure per product and line quantity. It is one aggregate, so it also runs on a stream."""
     days = max(YEAR_DAYS, 7 * policy.order_size_weeks, 7 * policy.account_weeks)
-    recent = lines.where(DateRange.trailing_days(as_of, days).contains()).where("part_code IS NOT NULL")
+    recent = dated_within(lines, DateRange.trailing_days(as_of, days)).where("part_code IS NOT NULL")
     measures = _mark_key_accounts(recent, accounts).withColumns(
         {
             **_movement_measures(as_of),
-            **_account_measures(is_account_demand(as_of, policy), policy),
+            **_account_measures(_is_account_order(as_of, policy), policy),
             "is_sized": _shows_order_size(as_of, policy),
         }
     )
@@ -106,7 +108,7 @@ def tier_history(lines: DataFrame, as_of: date, reports: int = 52) -> DataFrame:
     windows = {name: TRAILING_RATES[name] for name in ROLLING_RATES}
     longest = max(windows.values())
     weekly = (
-        lines.where(DateRange.trailing_weeks(as_of, reports + longest - 1).contains())
+        dated_within(lines, DateRange.trailing_weeks(as_of, reports + longest - 1))
         .where("part_code IS NOT NULL")
         .groupBy("part_code", (days_before(as_of, "invoice_date") / 7).cast("int").alias("weeks_back"))
         .agg(F.sum("qty_sold").alias("units"))
@@ -141,8 +143,13 @@ def velocity_tier(rate: str = "rolling_average") -> Column:
     )
 
 
-def is_account_demand(as_of: date, policy: PurchasingPolicy) -> Column:
-    """Whether a line is a recent order of an account, as opposed to an old line or a house sale."""
+def account_orders(lines: DataFrame, as_of: date, policy: PurchasingPolicy) -> DataFrame:
+    """The recent lines that accounts ordered, which leaves out house sales."""
+    recent = dated_within(lines, DateRange.trailing_weeks(as_of, policy.account_weeks))
+    return recent.where(_is_account_order(as_of, policy))
+
+
+def _is_account_order(as_of: date, policy: PurchasingPolicy) -> Column:
     recent = DateRange.trailing_weeks(as_of, policy.account_weeks).contains()
     return recent & ~mentions("salesperson", policy.house_desk)
 

@@ -34,7 +34,8 @@ def export_rows(
 
 def further_headers(export_lines: DataFrame, preamble: int = PREAMBLE_LINES) -> list[str]:
     """The named headers, in upper case, that are none of the invoice columns."""
-    names = _file_headers(export_lines, preamble).select(F.explode("header").alias("name")).distinct()
+    # For a plain explode Spark infers a filter on the array, and would split every data line to apply it.
+    names = _file_headers(export_lines, preamble).select(F.explode_outer("header").alias("name")).distinct()
     unknown = names.where(~F.col("name").isin("", *INVOICE_HEADERS.values())).head(MOST_FURTHER_HEADERS + 1)
     if len(unknown) > MOST_FURTHER_HEADERS:
         raise InputError(f"The exports have over {MOST_FURTHER_HEADERS} unknown headers on line {preamble + 1}")

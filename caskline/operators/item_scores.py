@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskline.functions.aggregates import money_total, total
-from caskline.functions.columns import named
+from caskline.functions.columns import all_known, named
 from caskline.functions.dates import DateRange
 from caskline.functions.numeric import ratio, round_half_even
+from caskline.operators.cleaning import dated_within
 from caskline.operators.joins import join_lookup
 from caskline.operators.ordering import with_percentile_rank
 from caskline.operators.scaling import with_share_of_range
@@ -18,8 +19,7 @@ from caskline.settings import SegmentPolicy
 
 def scored_lines(lines: DataFrame, policy: SegmentPolicy) -> DataFrame:
     """The lines that count for a product's score: recent ones, of a known product and customer."""
-    recent = lines.where("customer IS NOT NULL").where(DateRange.since_year(policy.first_year).contains())
-    return recent.where("part_code IS NOT NULL")
+    return dated_within(lines, DateRange.since_year(policy.first_year)).where(all_known("customer", "part_code"))
 
 
 def segment_sales(lines: DataFrame, segments: DataFrame, policy: SegmentPolicy) -> DataFrame:
@@ -74,6 +74,19 @@ def priority_scores(totals: DataFrame, policy: SegmentPolicy) -> DataFrame:
     return with_decision(linear, "total_weighted_score", policy)
 
 
+def decision_summary(scores: DataFrame) -> DataFrame:
+    """How many products each decision covers, the largest group first, with their revenue and score range."""
+    summary = scores.groupBy("decision").agg(
+        *named(
+            products="count(*)",
+            total_revenue=money_total("total_revenue"),
+            lowest_score="min(normalized_score)",
+            highest_score="max(normalized_score)",
+        )
+    )
+    return summary.orderBy(F.desc("products"), "decision")
+
+
 def scored_listing(listing: DataFrame, scores: DataFrame) -> DataFrame:
     """The buyers' listing with each product's score and decision, which are null for unsold products."""
     added = ["total_weighted_score", "normalized_score", "decision"]

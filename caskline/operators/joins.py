@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from caskline.filesystem import size_setting, stored_bytes
 from caskline.functions.columns import named
-from caskline.session import scratch_folder
+from caskline.session import materialize, scratch_folder
 
 # Only this many of the busiest keys are salted. Adaptive execution splits whatever skew remains.
 _SALTED_KEYS = 1000
@@ -28,6 +28,7 @@ def join_lookup(
     how: str = "left",
     *,
     spread_by: str = "row_no",
+    costly: bool = False,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` that is no larger than what it is read from.
@@ -37,28 +38,30 @@ def join_lookup(
     shuffling ``rows`` in vain. A lookup that really is large is joined by a shuffle, in which each hot
     key is salted in proportion to its share of the rows.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``spread_by`` names a column that
-    varies within a key. ``keys_like`` is a cheaper frame in which the same keys are hot as in ``rows``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``spread_by`` names a column that varies
+    within a key. Finding the hot keys takes a pass over the keys of ``rows``. If they are the ``costly``
+    result of earlier joins or aggregates, they are materialized for it. If that would be too much to
+    store, ``keys_like`` names a cheaper frame in which the same keys are hot.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined as {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
     limit = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     size = stored_bytes(lookup)
-    if 0 < limit < size:
+    if size > limit:
         lookup = _written(lookup)
         size = stored_bytes(lookup)
     if size <= limit:
         return rows.join(F.broadcast(lookup), keys, how)
 
+    if how in ("inner", "left_semi"):
+        rows = rows.where(_within_key_range(lookup, keys[0]))
     if rows.isStreaming:
-        salt_count = F.lit(_STREAM_SALTS)
-    else:
-        salt_count = _salts_by_key(rows if keys_like is None else keys_like, keys)
-    # The salt is a hash and not a random number, so a task that is run again sends its rows the same way.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salt_count))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        return _join_salted(rows, lookup, keys, how, F.lit(_STREAM_SALTS), spread_by)
+    if costly:
+        rows = materialize(rows)
+    salts = _salts_by_key(rows if keys_like is None else keys_like, keys)
+    return _join_salted(rows, lookup, keys, how, salts, spread_by)
 
 
 def join_all(first: DataFrame, others: Sequence[DataFrame], on: str, how: str = "left") -> DataFrame:
@@ -78,6 +81,15 @@ def join_covered_days(periods: DataFrame, days: DataFrame, key: str, day: str, s
     return join_lookup(periods, calendar, key, "inner").where(f"{day} BETWEEN {start} AND {end}")
 
 
+def _join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, salts: Column, spread_by: str
+) -> DataFrame:
+    # The salt is a hash and not a random number, so a task that is run again sends its rows the same way.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def _salts_by_key(rows: DataFrame, keys: list[str]) -> Column:
     """Into how many pieces to cut each key, null included, so that every piece is a small part of a task."""
     fingerprint = f"xxhash64({', '.join(keys)})"
@@ -92,6 +104,12 @@ def _salts_by_key(rows: DataFrame, keys: list[str]) -> Column:
     return F.expr(f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1")
 
 
+def _within_key_range(lookup: DataFrame, key: str) -> Column:
+    """Rows outside this range cannot match. For a list of recent invoices, that is nearly all of the history."""
+    least, greatest = lookup.agg(F.min(key), F.max(key)).first()
+    return F.col(key).between(least, greatest)
+
+
 def _written(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "lookup")
     rows.write.parquet(folder)

@@ -7,22 +7,40 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caskline.functions.aggregates import as_money_total, last_known, money_total, total
+from caskline.functions.aggregates import as_money_total, first_known, last_known, money_total, total
 from caskline.functions.columns import all_known, named
 from caskline.functions.dates import DateRange, month_start
 from caskline.functions.numeric import ratio
-from caskline.operators.cleaning import LINE_FIELDS, apply_code_policy
+from caskline.operators.cleaning import LINE_FIELDS, apply_code_policy, dated_within
 from caskline.operators.joins import join_lookup
 from caskline.operators.ordering import collapse_runs, rank_values
 from caskline.operators.selection import top_per_group
 from caskline.session import materialize
 
+# Structs order nulls first, so an undated line never takes an account from a dated one.
+_LINE_ORDER = "struct(invoice_date, row_no)"
+
 
 def current_salespeople(lines: DataFrame) -> DataFrame:
     """Each customer's salesperson: the one on their latest line that names any."""
     return lines.where("customer IS NOT NULL").groupBy("customer").agg(_current_salesperson().alias("salesperson"))
 
 
+def account_list(lines: DataFrame) -> DataFrame:
+    """Each customer with their current salesperson, the one who opened the account, and since when it is open."""
+    return (
+        lines.where("customer IS NOT NULL")
+        .groupBy("customer")
+        .agg(
+            *named(
+                salesperson=_current_salesperson(),
+                first_salesperson=first_known("salesperson", "struct(invoice_date IS NULL, invoice_date, row_no)"),
+                first_order_date="min(invoice_date)",
+            )
+        )
+    )
+
+
 def sales_fact(lines: DataFrame) -> DataFrame:
     """Every line that has a customer, credited to the salesperson who holds that account today."""
     sales = apply_code_policy(lines, "sales").where("customer IS NOT NULL")
@@ -106,7 +124,7 @@ def lost_placements(lines: DataFrame, products: DataFrame, as_of: date) -> DataF
     """Listed products that a customer had bought by this date last year, but has not bought this year."""
     this_year = DateRange.year_to_date(as_of)
     last_year = this_year.year_earlier()
-    purchases = lines.where("customer IS NOT NULL AND qty_sold > 0").where(DateRange(last_year.start, as_of).contains())
+    purchases = dated_within(lines, DateRange(last_year.start, as_of)).where("customer IS NOT NULL AND qty_sold > 0")
     stock = products.selectExpr("part_code", "total_onhand > 0 AS in_stock")
     placements = materialize(
         join_lookup(purchases, stock, "part_code", "inner")
@@ -134,7 +152,10 @@ def lost_placements(lines: DataFrame, products: DataFrame, as_of: date) -> DataF
 
 
 def category_margins(lines: DataFrame, records: DataFrame) -> DataFrame:
-    """Monthly units, revenue and gross margin by sub-category, with subtotals by category and month."""
+    """Monthly units, revenue and gross margin by sub-category, with subtotals by category and month.
+
+    Lines are summed per product and month before they meet the categories, so no product is hot in the join.
+    """
     monthly = (
         apply_code_policy(lines, "purchasing")
         .where(all_known("invoice_date", "extended_price", "extended_cost"))
@@ -144,7 +165,7 @@ def category_margins(lines: DataFrame, records: DataFrame) -> DataFrame:
     levels = ["month_start", "category_name", "sub_category_name"]
     categories = records.select("part_code", *levels[1:])
     return (
-        join_lookup(monthly, categories, "part_code", spread_by="month_start")
+        monthly.join(categories, "part_code", "left")
         .groupingSets([levels, levels[:2], levels[:1]], *levels)
         .agg(
             *named(
@@ -164,9 +185,8 @@ def category_margins(lines: DataFrame, records: DataFrame) -> DataFrame:
 def top_accounts(lines: DataFrame, period: DateRange, count: int = 5) -> DataFrame:
     """Each product's biggest buyers in the period, with their share of what all its net buyers spent."""
     buyers = (
-        lines.where("customer IS NOT NULL")
-        .where(period.contains())
-        .where("part_code IS NOT NULL")
+        dated_within(lines, period)
+        .where(all_known("customer", "part_code"))
         .groupBy("part_code", "customer")
         .agg(*named(units=total("qty_sold"), revenue=money_total("extended_price")))
         .where("revenue > 0")
@@ -185,5 +205,4 @@ def top_accounts(lines: DataFrame, period: DateRange, count: int = 5) -> DataFra
 
 
 def _current_salesperson() -> Column:
-    # Structs order nulls first, so an undated line never takes an account from a dated one.
-    return last_known("salesperson", "struct(invoice_date, row_no)")
+    return last_known("salesperson", _LINE_ORDER)

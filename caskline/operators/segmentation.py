@@ -15,7 +15,7 @@ from caskline.functions.aggregates import money_total
 from caskline.functions.columns import named
 from caskline.functions.dates import DateRange, days_before
 from caskline.functions.numeric import ratio
-from caskline.operators.cleaning import apply_code_policy
+from caskline.operators.cleaning import apply_code_policy, dated_within
 from caskline.operators.kmeans import Clustering, cluster_means, fit_kmeans, nearest_centre, refine
 from caskline.operators.ordering import number_rows
 from caskline.operators.scaling import Spread, measure_spreads
@@ -46,9 +46,8 @@ _CURVE_SCHEMA = pa.schema(
 def customer_features(lines: DataFrame, period: DateRange, as_of: date) -> DataFrame:
     """Line count, mean line value, spend and days since the last line, per customer. It also runs on a stream."""
     return (
-        apply_code_policy(lines, "purchasing")
+        apply_code_policy(dated_within(lines, period), "purchasing")
         .where("customer IS NOT NULL")
-        .where(period.contains())
         .groupBy("customer")
         .agg(
             *named(

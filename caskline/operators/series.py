@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from caskline.functions.aggregates import money_total, total
 from caskline.functions.columns import all_known, named
 from caskline.functions.dates import DateRange, week_ending
-from caskline.operators.cleaning import apply_code_policy
+from caskline.operators.cleaning import apply_code_policy, dated_within
+from caskline.session import materialize
 
 
 def revenue_by_week(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -26,7 +27,7 @@ def revenue_by_week(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def units_by_week(lines: DataFrame, period: DateRange) -> DataFrame:
     """Net units of each product in each week in which it has a line."""
     return (
-        apply_code_policy(lines.where(period.contains()), "forecast")
+        apply_code_policy(dated_within(lines, period), "forecast")
         .groupBy("part_code", week_ending().alias("ds"))
         .agg(total("qty_sold").alias("y"))
     )
@@ -57,7 +58,8 @@ def changed_weeks(stored: DataFrame, added: DataFrame, key: str) -> DataFrame:
 
     Only the series that ``added`` touches are worked on. ``change`` is ``inserted`` or ``updated``.
     """
-    touched = stored.join(added.select(key).distinct(), key, "left_semi").select(key, "ds", "y")
+    added = materialize(added)
+    touched = materialize(stored.join(added.select(key).distinct(), key, "left_semi").select(key, "ds", "y"))
     merged = touched.unionByName(added).groupBy(key, "ds").agg(F.sum("y").alias("y"))
     return (
         fill_weeks(merged, [key])

@@ -11,7 +11,7 @@ from caskline.functions.aggregates import as_money_total, last_known, total
 from caskline.functions.columns import named
 from caskline.functions.dates import DateRange
 from caskline.functions.parsing import parse_code, parse_money
-from caskline.operators.demand import account_demand, is_account_demand
+from caskline.operators.demand import account_demand, account_orders
 from caskline.operators.joins import join_lookup
 from caskline.operators.ordering import number_rows
 from caskline.operators.products import PRICES, with_part_code
@@ -157,10 +157,12 @@ def key_account_stockouts(
         .selectExpr("part_code", "zeroifnull(on_order) AS on_order")
     )
     contacts = current_salespeople(lines).join(accounts, "customer", "left_semi")
-    orders = lines.where("qty_sold > 0").where(is_account_demand(as_of, policy)).drop("salesperson")
-    missed = join_lookup(orders, sold_out, "part_code", "inner")
+    orders = account_orders(lines, as_of, policy).where("qty_sold > 0")
+    missed = join_lookup(
+        orders.select("row_no", "customer", "part_code", "invoice_date", "qty_sold"), sold_out, "part_code", "inner"
+    )
     return (
-        join_lookup(missed, contacts, "customer", "inner", keys_like=orders)
+        join_lookup(missed, contacts, "customer", "inner", costly=True)
         .groupBy("customer", "part_code", "salesperson", "on_order")
         .agg(*named(units="sum(qty_sold)", last_order_date="max(invoice_date)"))
         .select("customer", "part_code", "units", "last_order_date", "salesperson", "on_order")

@@ -9,7 +9,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from caskline.operators.allowance_rules import type_rules
-from caskline.operators.cleaning import key_accounts, type_invoice_lines
+from caskline.operators.cleaning import key_accounts, type_invoice_lines, with_printed_date
 from caskline.operators.products import listed_products, product_records
 from caskline.operators.purchase_orders import type_open_orders
 from caskline.session import run_together
@@ -49,7 +49,7 @@ class Inputs:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return type_invoice_lines(self.raw("invoice_lines"))
+        return type_invoice_lines(with_printed_date(self.raw("invoice_lines")))
 
     @cached_property
     def spread_lines(self) -> DataFrame:

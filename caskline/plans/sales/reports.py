@@ -32,8 +32,8 @@ def customer_sales_report(
 
 
 def current_salesperson(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """The account list: who looks after each customer today."""
-    return sales.current_salespeople(Inputs.of(spark, source).lines)
+    """The account list: who looks after each customer today, and who opened the account when."""
+    return sales.account_list(Inputs.of(spark, source).lines)
 
 
 def salesperson_scorecard(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

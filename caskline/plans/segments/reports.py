@@ -100,6 +100,12 @@ def item_priority_scores(spark: SparkSession, source: Source, settings: Settings
     return scores
 
 
+def assortment_decision_summary(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """What is at stake in each keep-or-reduce decision: products, revenue and the range of their scores."""
+    totals = _weighted_totals(spark, source, settings)
+    return item_scores.decision_summary(item_scores.with_decision(totals, "total_weighted_score", settings.segments))
+
+
 def top_priority_items(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The five products that matter most to the valuable segments."""
     best_first = [F.desc("total_weighted_score"), F.asc("part_code")]

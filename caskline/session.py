@@ -17,6 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down building a wide report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The product listing alone generates more classes than the 100 that Spark keeps by default.

@@ -13,7 +13,14 @@ from caskline.session import scratch_folder
 from caskline.sources.editions import Edition, Editions
 from caskline.sources.text import KEEP_EMPTY_TEXT
 
-_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Standard CSV quoting, with text kept exactly as it is.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 @dataclass(frozen=True)
@@ -69,7 +76,8 @@ class Outputs:
         table = self.table_prefix + name
         if self.database:
             return self._copy_to_database(self._read(name, edition, rows.schema), table)
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", args={"table": table})
+        if self.spark.catalog.tableExists(table):
+            self._drop_published_table(table)
         return self.spark.catalog.createTable(table, path=edition.path, source="parquet", schema=rows.schema)
 
     def _read(self, name: str, edition: Edition, schema: StructType | str | None) -> DataFrame:
@@ -78,6 +86,12 @@ class Outputs:
             options.update(KEEP_EMPTY_TEXT, multiLine=True, enforceSchema=False, mode="FAILFAST")
         return self.spark.read.load(edition.path, _format(name), schema, **options)
 
+    def _drop_published_table(self, table: str) -> None:
+        # Published tables only point at an edition. Dropping any other kind could destroy someone's data.
+        if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise RuntimeError(f"{table} exists and is not a published table; drop it or choose another prefix")
+        self.spark.sql("DROP TABLE IDENTIFIER(:table)", args={"table": table})
+
     def _copy_to_database(self, rows: DataFrame, table: str) -> DataFrame:
         url, properties = self.database.url, dict(self.database.properties)
         rows.write.jdbc(url, table, mode="overwrite", properties=properties)
@@ -97,4 +111,4 @@ def _format(name: str) -> str:
 
 
 def _options(name: str) -> dict[str, object]:
-    return {**_CSV, "sep": "\t" if name.endswith(".tsv") else ","} if _format(name) == "csv" else {}
+    return {**CSV_OPTIONS, "sep": "\t" if name.endswith(".tsv") else ","} if _format(name) == "csv" else {}

@@ -14,9 +14,9 @@ from caskline.operators.joins import join_lookup
 from caskline.schemas import FLAG, NUMBER, InputError, Layout
 from caskline.session import materialize
 
-# Spark takes quoted empty text for null unless it is told that null is spelled some other way. This is a
-# Unicode noncharacter, which no text contains.
-KEEP_EMPTY_TEXT = {"nullValue": "\uffff"}
+# Spark takes quoted empty text for null unless it is told that null is spelled some other way. This spelling
+# is set in Unicode noncharacters, so no real text equals it.
+KEEP_EMPTY_TEXT = {"nullValue": "\uffffnull\uffff"}
 
 
 def with_origin(scan: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from caskline.sources.outputs import Outputs
 from caskline.sources.text import numbered_lines, with_origin
 from caskline.streaming.live import EVERY_FILE, LiveReport
 
-INGESTED_EXPORTS = "ingested_exports"
+INGESTED_EXPORTS = "live/exports"
 _SCHEMA = "file_name string, line_no bigint, " + ", ".join(f"{column} string" for column in INVOICE_HEADERS)
 
 

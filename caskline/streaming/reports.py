@@ -24,7 +24,7 @@ SALE_SCHEMA = """invoice_number string, customer string, part_code bigint, produ
 
 def weekly_revenue(lines: DataFrame, outputs: Outputs) -> LiveReport:
     """Revenue and line count per week. A late line corrects the week that it belongs to."""
-    return keep_aggregate(outputs, "live_weekly_revenue", series.revenue_by_week(lines), ["ds"])
+    return keep_aggregate(outputs, "live/weekly_revenue", series.revenue_by_week(lines), ["ds"])
 
 
 def customer_sales(lines: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> LiveReport:
@@ -38,7 +38,7 @@ def customer_sales(lines: DataFrame, outputs: Outputs, settings: Settings = DEFA
         "last_year_to_date",
         "difference_ytd",
     )
-    return keep_aggregate(outputs, "live_customer_sales", scorecard, ["customer"])
+    return keep_aggregate(outputs, "live/customer_sales", scorecard, ["customer"])
 
 
 def reorder_alerts(
@@ -54,7 +54,7 @@ def reorder_alerts(
     tallies = demand.demand_tallies(lines, settings.as_of, settings.purchasing)
     return keep_derived(
         outputs,
-        "live_reorder_alerts",
+        "live/reorder_alerts",
         details=tallies,
         detail_keys=["part_code", "qty_sold"],
         derive=alerts,
@@ -65,7 +65,7 @@ def reorder_alerts(
 
 def shelf_stock(lines: DataFrame, products: DataFrame, unposted_invoices: DataFrame, outputs: Outputs) -> LiveReport:
     """What is left of each listed product as the lines of unposted invoices arrive."""
-    name = "live_shelf_stock"
+    name = "live/shelf_stock"
     products = materialize(products.select("part_code", "total_onhand"))
     table = KeyedTable(outputs.editions(name), StructType.fromDDL(SHELF_SCHEMA), ["part_code"])
     unposted = stock.unposted_quantities(lines, unposted_invoices).select("part_code", "up_qty")
@@ -82,7 +82,7 @@ def allowance_sales(lines: DataFrame, rules: DataFrame, outputs: Outputs, settin
     thresholds = materialize(rules.select("part_code", "da_qty"))
     return keep_derived(
         outputs,
-        "live_allowance_sales",
+        "live/allowance_sales",
         details=allowances.qualifying_lines(lines, thresholds, settings.claim_period),
         detail_keys=LINE_FIELDS,
         derive=allowances.qualifying_sales,

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caskline.operators.series import changed_weeks
+from caskline.operators.series import changed_weeks, fill_weeks
 from caskline.operators.unit_forecast import demand_history
-from caskline.session import materialize
 from caskline.settings import DEFAULTS, Settings
 from caskline.sources.keyed_table import KeyedTable
 from caskline.sources.outputs import Outputs
+from caskline.streaming.live import LiveReport
 
-WEEKLY_DEMAND = "weekly_part_demand"
+WEEKLY_DEMAND = "live/weekly_demand"
 _SCHEMA = "part_code bigint, ds date, y bigint, change string, changed_by string"
 
 
@@ -24,9 +24,28 @@ def merge_load(lines: DataFrame, load: str, outputs: Outputs, settings: Settings
     """
     if not load:
         raise ValueError("A load needs a name, by which a repeated merge is recognized")
-    table = KeyedTable(outputs.editions(WEEKLY_DEMAND), StructType.fromDDL(_SCHEMA), ["part_code", "ds"])
+    table = _table(outputs)
     if not table.has_load(load):
-        added = materialize(demand_history(lines, settings.forecast))
-        table.upsert(changed_weeks(table.read(), added, "part_code").withColumn("changed_by", F.lit(load)), load=load)
+        added = demand_history(lines, settings.forecast)
+        if table.exists():
+            changes = changed_weeks(table.read(), added, "part_code")
+        else:
+            changes = fill_weeks(added, ["part_code"]).withColumn("change", F.lit("inserted"))
+        table.upsert(changes.withColumn("changed_by", F.lit(load)), load=load)
     change = F.when(F.col("changed_by") == load, F.col("change")).otherwise("unchanged")
     return table.read().select("part_code", "ds", "y", change.alias("change"))
+
+
+def weekly_demand(lines: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> LiveReport:
+    """Merge each batch of a stream of lines as one load."""
+    return LiveReport(
+        outputs,
+        WEEKLY_DEMAND,
+        changes=lines.select("invoice_date", "part_code", "qty_sold"),
+        store=lambda batch, batch_id: merge_load(batch, f"batch-{batch_id}", outputs, settings),
+        read=lambda: _table(outputs).read().select("part_code", "ds", "y"),
+    )
+
+
+def _table(outputs: Outputs) -> KeyedTable:
+    return KeyedTable(outputs.editions(WEEKLY_DEMAND), StructType.fromDDL(_SCHEMA), ["part_code", "ds"])

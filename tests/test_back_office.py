@@ -84,6 +84,16 @@ def test_the_command_line_publishes_a_report_from_the_typed_history(spark, tiny,
     assert expected and dict(published.collect()) == expected
 
 
+def test_the_command_line_catches_a_live_report_up_and_publishes_it(spark, tiny, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{tiny}/invoice_lines.parquet", tmp_path / "inbox")
+    folders = ["--input", tiny, "--inbox", str(tmp_path / "inbox"), "--output", str(tmp_path / "out")]
+    cli.main(["live_reorder_alerts", *folders, "--as-of", "2025-08-06", "--table-prefix", "from_cli_"])
+    alerts = spark.table("from_cli_live_reorder_alerts").select("part_code", "purchase_qty")
+    expected = {row["part_code"]: row["purchase_qty"] for row in sql_records(tiny, "reorder_quantities")}
+    assert dict(alerts.collect()) == expected
+
+
 def test_the_command_line_names_a_missing_input(spark, tmp_path, capsys):
     with pytest.raises(SystemExit) as stopped:
         cli.main(["listed_products", "--input", str(tmp_path), "--output", str(tmp_path), "--as-of", "2025-08-06"])

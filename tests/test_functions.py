@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from caskline.functions.aggregates import first_known, last_known, money_total, total
 from caskline.functions.dates import DateRange, days_before, last_full_week, sunday_of, week_ending
 from caskline.functions.numeric import cases_to_cover, clip_lower, full_cases, ratio_with_markers, round_half_even
-from caskline.functions.parsing import is_blank, parse_code, parse_date, parse_integer, parse_money
+from caskline.functions.parsing import is_blank, may_be_in_years, parse_code, parse_date, parse_integer, parse_money
 from caskline.functions.text import is_one_of, mentions, split_tab_separated
 
 few_batches = settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -96,6 +96,16 @@ def test_every_spelling_of_a_date_reads_back(spark, days):
     assert evaluate(spark, parse_date("x"), spellings) == [day for day in days for _ in range(4)]
 
 
+@pytest.mark.parametrize(("first", "last"), [(2025, 2025), (1999, 2001), (2025, 9999), (2001, 9999), (1, 2025)])
+def test_the_quick_year_test_never_drops_a_date_of_those_years(spark, first, last):
+    years = [*range(1960, 2130), 25, 9999]
+    spellings = [text for y in years for text in (f"1/25/{y % 100:02d}", f"1/2/{y:04d}", f"{y:04d}-01-25")]
+    texts = [padding.format(text) for text in spellings for padding in ("{}", " {}", "{} ")]
+    passes = evaluate(spark, may_be_in_years("x", first, last), texts)
+    assert all(kept for kept, day in zip(passes, evaluate(spark, parse_date("x"), texts)) if first <= day.year <= last)
+    assert first != 2025 or not passes[texts.index("1/25/24")]
+
+
 def test_rounding_is_numpys_and_never_gives_minus_zero(spark):
     values = [1.015, 0.625, -0.001, *(np.arange(-400, 400) / 8 / 3), *(np.arange(2000) / 1000)]
     rounded = evaluate(spark, round_half_even("x"), values, pa.float64())

@@ -6,6 +6,7 @@ import pytest
 
 from caskline.functions.dates import DateRange
 from caskline.operators import exports
+from caskline.operators.cleaning import type_invoice_lines
 from caskline.plans.inputs import Inputs
 from caskline.plans.invoices import reports
 from caskline.plans.statements import statement
@@ -48,6 +49,16 @@ def test_the_consolidated_history_keeps_named_columns_and_serves_as_invoice_line
     assert_same_rows(history.select("part_code", "qty_sold").collect(), [("5", -2), ("6", None)])
 
 
+def test_further_columns_may_have_any_header(spark, tables):
+    names = [" ", "A`B", "A\rB", "P.O. #", 'SAY "HI"', "_C0"]
+    files = export_lines("a", "\t".join([*names, "PART#"]), "\t".join(map(str, range(7))))
+    outputs = Outputs.of(spark, None)
+    returned = reports.consolidate_invoice_exports(spark, tables(invoice_exports=files), target=outputs)
+    assert [row.part_code for row in returned.collect()] == ["6"]
+    published = outputs.read(reports.CONSOLIDATED).first()
+    assert [published[name] for name in names] == list("012345")
+
+
 def test_a_flood_of_unknown_headers_stops_the_job(spark, tables):
     header = "\t".join(f"field {number}" for number in range(exports.MOST_FURTHER_HEADERS + 1))
     with pytest.raises(InputError, match="unknown headers"):
@@ -65,12 +76,12 @@ def test_a_period_of_the_typed_history_opens_only_its_months(spark, tiny):
 def test_accepted_and_quarantined_lines_together_are_the_input(spark, rough):
     outputs = Outputs.of(spark, None)
     faulty = {row.row_no for row in reports.quarantine_invoice_lines(spark, rough, target=outputs).collect()}
-    inputs = Inputs(spark, rough)
+    raw = Inputs(spark, rough).raw("invoice_lines")
     quarantined = reports.read_quarantined_lines(outputs).drop("reasons").collect()
     accepted = reports.read_accepted_lines(outputs).collect()
     assert accepted and quarantined
-    assert_same_rows(quarantined, [row for row in inputs.raw("invoice_lines").collect() if row.row_no in faulty])
-    assert_same_rows(accepted, [row for row in inputs.lines.collect() if row.row_no not in faulty])
+    assert_same_rows(quarantined, [row for row in raw.collect() if row.row_no in faulty])
+    assert_same_rows(accepted, [row for row in type_invoice_lines(raw).collect() if row.row_no not in faulty])
 
 
 @pytest.mark.parametrize("order", [["ab"], ["a", "b", "b"], ["b", "a"]], ids=["at once", "in turn", "out of order"])

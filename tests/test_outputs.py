@@ -63,6 +63,13 @@ def test_a_table_is_replaced_with_its_columns_but_not_by_a_failed_run(spark, out
     assert [row.asDict() for row in spark.table(outputs.table_prefix + "report").collect()] == [{"name": " é "}]
 
 
+def test_a_table_that_owns_its_data_is_never_dropped(spark, outputs):
+    spark.range(3).write.saveAsTable(outputs.table_prefix + "report")
+    with pytest.raises(RuntimeError, match="not a published table"):
+        outputs.replace_table("report", spark.range(1))
+    assert spark.table(outputs.table_prefix + "report").count() == 3
+
+
 @pytest.mark.parametrize("copies", [1, 2], ids=["clean copy", "task committed twice"])
 def test_with_a_connection_tables_are_overwritten_there_and_counted(spark, tmp_path, monkeypatch, copies):
     # No database runs here: Spark's JDBC calls are replaced, and the address and password are made up.

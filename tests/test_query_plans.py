@@ -47,6 +47,10 @@ def test_filters_on_stored_text_reach_the_scan(spark, sample):
     assert "IsNotNull(vendor_code)" in pushed and "Not(EqualTo(part_code,))" in pushed
 
 
+def test_the_years_of_a_period_reach_the_scan_of_printed_dates(spark, sample):
+    assert "StringEndsWith(invoice_date,/25)" in plan_of(REPORTS["top_accounts_per_product"](spark, sample))
+
+
 def test_date_filters_reach_the_scan_of_the_typed_history(spark, tiny):
     outputs = Outputs.of(spark, None)
     REPORTS["clean_invoice_lines"](spark, tiny, target=outputs)

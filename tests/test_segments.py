@@ -212,6 +212,15 @@ def test_scores_weight_revenue_by_segment(scores, segment_lines):
         assert row.decision == ("Keep" if ranked[part] >= 4 else "Reduce")
 
 
+def test_the_decision_summary_puts_the_larger_group_first(spark, sample, scores):
+    expected = []
+    for decision, count in Counter(row.decision for row in scores.values()).most_common():
+        rows = [row for row in scores.values() if row.decision == decision]
+        spread = [extreme(row.normalized_score for row in rows) for extreme in (min, max)]
+        expected.append((decision, count, sum(row.total_revenue for row in rows), *spread))
+    assert [tuple(row) for row in reports.assortment_decision_summary(spark, sample).collect()] == expected
+
+
 def test_the_top_items_are_the_five_highest_scores(spark, sample, scores):
     best = sorted(scores.values(), key=lambda row: (-row.total_weighted_score, row.part_code))[:5]
     expected = [

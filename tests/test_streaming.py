@@ -3,7 +3,6 @@
 from dataclasses import replace
 from datetime import date, timedelta
 
-import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +17,7 @@ from caskline.streaming import reports
 from caskline.streaming.exports import ingest_exports
 from caskline.streaming.live import read_line_stream
 from caskline.streaming.segments import customer_segments
-from caskline.streaming.weekly_demand import merge_load
+from caskline.streaming.weekly_demand import merge_load, weekly_demand
 from tests.rough_data import rough_tables
 from tests.support import AS_OF, assert_matches_sql, assert_same_rows, item, line, write_export_files
 
@@ -131,7 +130,7 @@ def test_segments_follow_the_customers_without_being_seeded_again(inbox, outputs
     crash_after_storing(report)
     segments = report.catch_up()
     assert_matches_report(segments.drop("cluster"), tables(invoice_lines=early + late), "customer_rfm")
-    assert np.all([row.customer.startswith(f"{row.cluster}-") for row in segments.collect()])
+    assert all(row.customer.startswith(f"{row.cluster}-") for row in segments.collect())
 
 
 def test_a_late_load_changes_old_weeks_and_stretches_series_once(spark, outputs, tables):
@@ -153,8 +152,6 @@ def test_a_late_load_changes_old_weeks_and_stretches_series_once(spark, outputs,
         assert_same_rows(merged.selectExpr("part_code", "day(ds)", "y", "change").collect(), expected)
 
 
-def test_loads_add_up_to_the_whole_history(spark, outputs, rough):
-    lines = Inputs(spark, rough).lines
-    for number in range(3):
-        merged = merge_load(lines.where(f"pmod(row_no, 3) = {number}"), f"load-{number}", outputs)
-    assert_matches_sql(merged.drop("change"), rough, statement("weekly_part_demand"))
+def test_weekly_demand(inbox, outputs, rough):
+    result = feed_with_a_crash(weekly_demand(inbox.lines, outputs), inbox, rough)
+    assert_matches_report(result, rough, "weekly_part_demand")
