@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from caskline.filesystem import qualified
 from caskline.session import scratch_folder
 from caskline.sources.editions import Edition, Editions
 from caskline.sources.text import KEEP_EMPTY_TEXT
@@ -78,7 +79,9 @@ class Outputs:
             return self._copy_to_database(self._read(name, edition, rows.schema), table)
         if self.spark.catalog.tableExists(table):
             self._drop_published_table(table)
-        return self.spark.catalog.createTable(table, path=edition.path, source="parquet", schema=rows.schema)
+        # The catalog would take a relative path to lie inside its warehouse.
+        location = qualified(self.spark, edition.path)
+        return self.spark.catalog.createTable(table, path=location, source="parquet", schema=rows.schema)
 
     def _read(self, name: str, edition: Edition, schema: StructType | str | None) -> DataFrame:
         options = _options(name)

@@ -1,6 +1,7 @@
 """Publishing: editions, tables, upserts and the shared folder."""
 
 import itertools
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -63,6 +64,12 @@ def test_a_table_is_replaced_with_its_columns_but_not_by_a_failed_run(spark, out
     assert [row.asDict() for row in spark.table(outputs.table_prefix + "report").collect()] == [{"name": " é "}]
 
 
+def test_a_table_finds_its_rows_under_a_relative_folder_with_spaces(spark, outputs, tmp_path):
+    nearby = Outputs(spark, os.path.relpath(tmp_path / "week 32"), outputs.table_prefix)
+    for rows in (3, 2):
+        assert nearby.replace_table("report", spark.range(rows)).count() == nearby.read("report").count() == rows
+
+
 def test_a_table_that_owns_its_data_is_never_dropped(spark, outputs):
     spark.range(3).write.saveAsTable(outputs.table_prefix + "report")
     with pytest.raises(RuntimeError, match="not a published table"):
