@@ -41,6 +41,8 @@ CREDIT_MARK = "DA"
 FEE_CODE = 9999
 CREDIT_CODE = 99999
 
+# Optional columns of typed lines, which only serve to find a period faster.
+MONTH_FOLDER = "invoice_month"
 _PRINTED_DATE = "printed_date"
 
 
@@ -92,7 +94,13 @@ def with_printed_date(raw_lines: DataFrame) -> DataFrame:
 
 
 def dated_within(lines: DataFrame, period: DateRange) -> DataFrame:
-    """The lines of a period. If they still have their printed date, other years are dropped unparsed."""
+    """The lines of a period.
+
+    Of lines stored by month, only the period's folders are opened. Of lines that still have their printed
+    date, other years are dropped unparsed.
+    """
+    if MONTH_FOLDER in lines.columns:
+        lines = lines.where(DateRange(period.start.replace(day=1), period.end).contains(MONTH_FOLDER))
     if _PRINTED_DATE in lines.columns:
         lines = lines.where(may_be_in_years(_PRINTED_DATE, period.start.year, period.end.year))
     return lines.where(period.contains())

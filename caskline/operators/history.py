@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from caskline.functions.aggregates import money_total
 from caskline.functions.columns import named
 from caskline.functions.parsing import parse_integer
-from caskline.operators.cleaning import type_invoice_lines
+from caskline.operators.cleaning import LINE_FIELDS, type_invoice_lines
 from caskline.operators.joins import join_lookup
 
 
 def opening_history(lines: DataFrame) -> DataFrame:
     """The booked lines in their stored form."""
-    return lines.selectExpr("*", "string(NULL) AS source_file", "true AS was_booked")
+    typed = ("row_no", *LINE_FIELDS, "has_part_code", "is_credit")
+    return lines.selectExpr(*typed, "string(NULL) AS source_file", "true AS was_booked")
 
 
 def replacement_lines(history: DataFrame, export_rows: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def join_lookup(
     on: str | Sequence[str],
     how: str = "left",
     *,
-    spread_by: str = "row_no",
+    spread_by: str | None = "row_no",
     costly: bool = False,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
@@ -39,9 +39,9 @@ def join_lookup(
     key is salted in proportion to its share of the rows.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``spread_by`` names a column that varies
-    within a key. Finding the hot keys takes a pass over the keys of ``rows``. If they are the ``costly``
-    result of earlier joins or aggregates, they are materialized for it. If that would be too much to
-    store, ``keys_like`` names a cheaper frame in which the same keys are hot.
+    within a key; it is ``None`` where no key can be hot. Finding the hot keys takes a pass over ``rows``.
+    If they are the ``costly`` result of earlier joins or aggregates, they are materialized for it. If that
+    would be too much to store, ``keys_like`` names a cheaper frame in which the same keys are hot.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined as {how!r}")
@@ -56,6 +56,8 @@ def join_lookup(
 
     if how in ("inner", "left_semi"):
         rows = rows.where(_within_key_range(lookup, keys[0]))
+    if spread_by is None:
+        return rows.join(lookup, keys, how)
     if rows.isStreaming:
         return _join_salted(rows, lookup, keys, how, F.lit(_STREAM_SALTS), spread_by)
     if costly:

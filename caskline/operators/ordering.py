@@ -1,12 +1,12 @@
 """Running calculations over a whole table, or over groups too large for one task.
 
 A plain window sends a group to a single task. Here the rows are range-partitioned into consecutive
-slices of about equal size. Each slice is worked on alone, and then corrected by what the slices before
-it hand on. That hand-over is a window over one summary row per slice, so its size is bounded by the
-number of partitions and not by the data.
+slices of about equal size, and each slice is worked on alone. A group that crosses a border is then
+corrected by what the earlier slices hand on. At most one group crosses each border, so the corrections are
+as few as the partitions, however large the data.
 
-Spark picks the slice borders from a sample. The per-slice results are therefore materialized, so that
-the summary and the rows it corrects are sure to have been cut alike.
+Spark picks the borders from a sample. The per-slice results are therefore materialized, so that the
+corrections and the rows they apply to are sure to have been cut alike.
 """
 
 from __future__ import annotations
@@ -35,9 +35,10 @@ def running_total(
     handed_on = (
         local.groupBy(*_SLICE_KEYS)
         .agg(F.sum("_value").alias("_value"))
-        .select(*_SLICE_KEYS, F.zeroifnull(F.sum("_value").over(_earlier_slices())).alias("_before"))
+        .select(*_SLICE_KEYS, F.sum("_value").over(_earlier_slices()).alias("_before"))
+        .where("_before IS NOT NULL")
     )
-    return local.join(handed_on, _SLICE_KEYS).select(*rows.columns, *named(**{name: f"{name} + _before"}))
+    return _with_corrections(local, handed_on).select(*rows.columns, *named(**{name: f"{name} + zeroifnull(_before)"}))
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -78,7 +79,7 @@ def forward_fill(rows: DataFrame, columns: Sequence[str], order: str = "row_no")
         .select(*_SLICE_KEYS, *[F.last(name, True).over(earlier).alias(f"_before_{name}") for name in columns])
     )
     filled = {name: F.expr(f"coalesce({name}, _before_{name})") for name in columns}
-    return local.join(handed_on, _SLICE_KEYS).withColumns(filled).select(*rows.columns)
+    return _with_corrections(local, handed_on).withColumns(filled).select(*rows.columns)
 
 
 def collapse_runs(
@@ -95,37 +96,44 @@ def collapse_runs(
     """
     combined = [combine(name).alias(name) for name, combine in measures.items()]
     in_slice, across = _in_slice(order), _across_slices()
+    starts_piece = ~F.col(value).eqNullSafe(F.lag(value).over(in_slice))
     pieces = materialize(
         _slice(rows, within, order)
-        .withColumn("_starts", ~F.col(value).eqNullSafe(F.lag(value).over(in_slice)))
-        .withColumn("_piece", F.count_if("_starts").over(_so_far(in_slice)))
+        .withColumns({"_starts_piece": starts_piece, "_ends_slice": F.lead(value).over(in_slice).isNull()})
+        .withColumn("_piece", F.count_if("_starts_piece").over(_so_far(in_slice)))
         .groupBy(*_SLICE_KEYS, "_piece", *within, value)
-        .agg(*combined)
+        .agg(*combined, F.bool_or("_ends_slice").alias("_ends_slice"))
     )
     edges = pieces.groupBy(*_SLICE_KEYS).agg(
         *named(_pieces="max(_piece)", _opens=f"min_by({value}, _piece)", _closes=f"max_by({value}, _piece)")
     )
     continues_a_run = F.col("_opens").eqNullSafe(F.lag("_closes").over(across)).cast("int")
-    handed_on = edges.withColumn("_new_runs", F.col("_pieces") - continues_a_run).select(
-        *_SLICE_KEYS,
-        *named(
-            _before=F.sum("_new_runs").over(_so_far(across)) - F.col("_pieces"),
-            _last_piece=F.when(F.lead("_slice").over(across).isNull(), F.col("_pieces")),
-        ),
+    handed_on = (
+        edges.withColumn("_new_runs", F.col("_pieces") - continues_a_run)
+        .select(
+            *_SLICE_KEYS,
+            (F.sum("_new_runs").over(_so_far(across)) - F.col("_pieces")).alias("_before"),
+            F.lead("_slice").over(across).alias("_next_slice"),
+        )
+        .where("_before > 0 OR _next_slice IS NOT NULL")
     )
     return (
-        pieces.join(handed_on, _SLICE_KEYS)
-        .groupBy(*within, *named(run_no="_before + _piece"), value)
-        .agg(*combined, *named(is_last_run="bool_or(_piece <=> _last_piece)"))
+        _with_corrections(pieces, handed_on)
+        .groupBy(*within, *named(run_no="zeroifnull(_before) + _piece"), value)
+        .agg(*combined, *named(is_last_run="bool_or(_ends_slice AND _next_slice IS NULL)"))
     )
 
 
 def _slice(rows: DataFrame, within: Sequence[str], order: Order) -> DataFrame:
-    # As a struct, a group with a null key still joins to its own summary.
+    # As a struct, a group with a null key still joins to its own correction.
     group = F.struct(*within) if within else F.lit(0)
     return rows.repartitionByRange(*within, *order).withColumns({"_group": group, "_slice": F.spark_partition_id()})
 
 
+def _with_corrections(local: DataFrame, handed_on: DataFrame) -> DataFrame:
+    return join_lookup(local, handed_on, _SLICE_KEYS, spread_by=None)
+
+
 def _in_slice(order: Order) -> WindowSpec:
     return Window.partitionBy(*_SLICE_KEYS).orderBy(*order)
 

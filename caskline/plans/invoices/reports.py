@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskline.functions.dates import DateRange, month_start
+from caskline.functions.dates import month_start
 from caskline.operators import cleaning, exports, history, quality
 from caskline.operators.selection import value_counts
 from caskline.plans.inputs import Inputs, Source
@@ -80,20 +80,16 @@ def clean_invoice_lines(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: Target = None
 ) -> DataFrame:
     """Store the history typed and in a folder per month, so that later jobs neither parse nor read it all."""
-    lines = Inputs.of(spark, source).spread_lines.withColumn("invoice_month", month_start())
+    lines = Inputs.of(spark, source).spread_lines.withColumn(cleaning.MONTH_FOLDER, month_start())
     # Rebalancing gathers each month into few files, yet splits a month that is too large for one task.
-    by_month = lines.hint("rebalance", "invoice_month")
-    stored = Outputs.of(spark, target).replace(TYPED_HISTORY, by_month, ["invoice_month"])
+    by_month = lines.hint("rebalance", cleaning.MONTH_FOLDER)
+    stored = Outputs.of(spark, target).replace(TYPED_HISTORY, by_month, [cleaning.MONTH_FOLDER])
     return stored.select("row_no", *cleaning.LINE_FIELDS)
 
 
-def read_typed_history(outputs: Outputs, period: DateRange | None = None) -> DataFrame:
-    """The lines that ``clean_invoice_lines`` stored. With a period, only the folders of its months are opened."""
-    lines = outputs.read(TYPED_HISTORY, f"{cleaning.TYPED_LINE_SCHEMA}, invoice_month date")
-    if period:
-        months = DateRange(period.start.replace(day=1), period.end)
-        lines = lines.where(months.contains("invoice_month") & period.contains())
-    return lines.drop("invoice_month")
+def read_typed_history(outputs: Outputs) -> DataFrame:
+    """The lines that ``clean_invoice_lines`` stored. Reports on them open only the months that they need."""
+    return outputs.read(TYPED_HISTORY, f"{cleaning.TYPED_LINE_SCHEMA}, {cleaning.MONTH_FOLDER} date")
 
 
 def enrich_invoice_lines(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -58,7 +58,10 @@ class ForecastPolicy:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything that a report depends on besides its input files."""
+    """Everything that a report depends on besides its input files.
+
+    The claim period and the policies' years are set on their own; only the command line derives them from ``as_of``.
+    """
 
     as_of: date = date(2025, 8, 6)
     claim_period: DateRange = DateRange(date(2025, 6, 1), date(2025, 6, 30))

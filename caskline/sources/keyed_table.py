@@ -49,11 +49,7 @@ class KeyedTable:
         rows = self._scan(editions)
         if len(editions) > 1:
             newest = self._scan(editions[1:]).groupBy("_key").agg(F.max("_edition").alias("_newest"))
-            if self.spread_by:
-                rows = join_lookup(rows, newest, "_key", spread_by=self.spread_by)
-            else:
-                rows = rows.join(newest, "_key", "left")
-            rows = rows.where("_edition >= zeroifnull(_newest)")
+            rows = join_lookup(rows, newest, "_key", spread_by=self.spread_by).where("_edition >= zeroifnull(_newest)")
         return self._present(rows)
 
     def exists(self) -> bool:

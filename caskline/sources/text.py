@@ -39,7 +39,7 @@ def number_records(tagged: DataFrame, name: str, *, per_file: bool) -> DataFrame
         .agg(*named(records="count(*)", last_read="max(_read_order)"))
         .select("_file", "_block", (F.sum("records").over(up_to_block) - F.col("last_read")).alias("_offset"))
     )
-    numbered = join_lookup(rows, offsets, ["_file", "_block"], "inner", spread_by="_read_order")
+    numbered = join_lookup(rows, offsets, ["_file", "_block"], spread_by=None)
     return numbered.selectExpr(*map(quoted, tagged.columns), f"_read_order + _offset AS {name}")
 
 
@@ -52,7 +52,7 @@ def numbered_lines(tagged: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of a folder or glob of text files, with its file and number. Only line feeds end a line."""
+    """Every line of a folder of text files, with its file's name and its number. Only line feeds end a line."""
     return numbered_lines(with_origin(spark.read.text(path, lineSep="\n")))
 
 

@@ -15,13 +15,13 @@ from caskline.sources.keyed_table import KeyedTable
 from caskline.sources.outputs import Outputs
 
 # By default Spark ignores a file whose modification time is a week older than that of the newest.
-EVERY_FILE = {"maxFileAge": "36500d", "recursiveFileLookup": True}
+EVERY_FILE = {"maxFileAge": "36500d"}
 
 
 def read_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Typed invoice lines from the Parquet files that arrive in ``folder``, in the layout of ``invoice_lines``."""
     reader = spark.readStream.schema(INVOICE_LINES.schema).option("maxFilesPerTrigger", files_per_batch)
-    return type_invoice_lines(reader.options(**EVERY_FILE).parquet(folder))
+    return type_invoice_lines(reader.options(**EVERY_FILE).parquet(folder, recursiveFileLookup=True))
 
 
 @dataclass(frozen=True)

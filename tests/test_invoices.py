@@ -6,7 +6,7 @@ import pytest
 
 from caskline.functions.dates import DateRange
 from caskline.operators import exports
-from caskline.operators.cleaning import type_invoice_lines
+from caskline.operators.cleaning import dated_within, type_invoice_lines
 from caskline.plans.inputs import Inputs
 from caskline.plans.invoices import reports
 from caskline.plans.statements import statement
@@ -68,7 +68,7 @@ def test_a_flood_of_unknown_headers_stops_the_job(spark, tables):
 def test_a_period_of_the_typed_history_opens_only_its_months(spark, tiny):
     outputs, period = Outputs.of(spark, None), DateRange(date(2025, 6, 10), date(2025, 7, 5))
     everything = reports.clean_invoice_lines(spark, tiny, target=outputs)
-    part = reports.read_typed_history(outputs, period)
+    part = dated_within(reports.read_typed_history(outputs), period)
     assert "PartitionFilters: [isnotnull(invoice_month" in plan_of(part)
     assert_same_rows(part.select(everything.columns).collect(), everything.where(period.contains()).collect())
 

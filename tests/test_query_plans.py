@@ -56,6 +56,7 @@ def test_date_filters_reach_the_scan_of_the_typed_history(spark, tiny):
     REPORTS["clean_invoice_lines"](spark, tiny, target=outputs)
     plan = plan_of(REPORTS["movement_rates"](spark, Inputs(spark, tiny).with_history(read_typed_history(outputs))))
     assert "GreaterThanOrEqual(invoice_date,2024-08-07)" in plan and "RLIKE" not in plan
+    assert re.search(r"PartitionFilters: \[.*invoice_month#\d+ >= 2024-08-01", plan)
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,6 @@
 """Every report that has a ``.sql`` file beside it returns exactly the rows of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 import caskline.plans
 from caskline.cli import REPORTS
 from caskline.plans.statements import statement
-from tests.support import assert_matches_sql
+from tests.support import LARGE_DATA_SETTINGS, assert_same_rows, configured, run_sql
 
 STATED = sorted({path.stem for path in Path(caskline.plans.__file__).parent.rglob("*.sql")} & set(REPORTS))
 
@@ -15,23 +16,43 @@ STATED = sorted({path.stem for path in Path(caskline.plans.__file__).parent.rglo
 TOLERANCES = {"customer_rfm_standardized": 1e-9}
 
 
-def check(spark, folder, name):
-    assert_matches_sql(REPORTS[name](spark, folder), folder, statement(name), TOLERANCES.get(name, 0.0))
+def run_reports(spark, folder, names):
+    """Run small reports side by side. Each result, or failure, is kept for the test of that report."""
 
+    def run(name):
+        report = REPORTS[name](spark, folder)
+        return report.columns, report.collect()
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample(spark, sample, name):
-    check(spark, sample, name)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module", params=[("sample", {}), ("rough", LARGE_DATA_SETTINGS)], ids=["sample", "rough"])
+def results(spark, request):
+    """The sample takes the paths for small data, and the rough tables those for large data."""
+    data, settings = request.param
+    folder = request.getfixturevalue(data)
+    with configured(spark, settings):
+        return folder, run_reports(spark, folder, STATED)
+
+
+@pytest.fixture(scope="module")
+def results_of_nothing(spark, empty):
+    return run_reports(spark, empty, REPORTS)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_rough_tables_by_the_paths_for_large_data(spark, rough, as_if_large, name):
-    check(spark, rough, name)
+def test_a_report_equals_its_statement(results, name):
+    folder, reports = results
+    (columns, rows), (stated_columns, stated_rows) = reports[name].result(), run_sql(folder, statement(name))
+    assert columns == stated_columns
+    assert stated_rows
+    assert_same_rows(rows, stated_rows, TOLERANCES.get(name, 0.0))
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_empty_tables_give_empty_reports(spark, empty, name):
-    rows = REPORTS[name](spark, empty).collect()
+def test_empty_tables_give_empty_reports(results_of_nothing, name):
+    _, rows = results_of_nothing[name].result()
     if name == "part_code_policy_totals":
         assert [tuple(row)[1:] for row in rows] == [(0, 0, 0, 0, 0)] * 4
     elif name == "back_office_run":
