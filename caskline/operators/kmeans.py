@@ -1,9 +1,9 @@
 """K-means over all rows of a table of standardized points.
 
-MLlib's estimator cannot start from given centres, fits one cluster count per run, and its result moves
-with the partitioning. Segmentation needs all three, so Lloyd's algorithm is run here as a series of Spark
-passes. Each pass moves any number of candidate clusterings at once, and each task returns only one row
-of per-cluster sums.
+Segmentation must start from given centres, fit many cluster counts at once, and give the same result
+however its input is partitioned. MLlib's estimator offers none of these, so Lloyd's algorithm is run here as
+a series of Spark passes. Each pass moves all candidate clusterings, and each task returns only one row of
+per-cluster sums.
 
 Centres are arrays with a row per cluster; the row of an empty cluster is infinite, so it attracts no point.
 """
@@ -26,7 +26,8 @@ MOST_PASSES = 300
 SEEDING_POINTS = 2048
 SEEDING_ATTEMPTS = 10
 
-# Coordinates are added up as multiples of this. Such sums are exact, so they do not depend on row order.
+# Coordinates are added up as multiples of this. Such sums do not depend on row order while they stay below
+# two million, and beyond that only in their last digit.
 _GRID = 2.0**-32
 # What a pass adds up for each cluster, ahead of the coordinates.
 _SIZE, _MOVED, _ERROR, _SEPARATION, _COORDINATES = range(5)

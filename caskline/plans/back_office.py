@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable
 from functools import partial, reduce
@@ -22,7 +21,7 @@ from caskline.plans.segments import reports as segments
 from caskline.plans.stock import reports as stock
 from caskline.schemas import LAYOUTS
 from caskline.session import run_together
-from caskline.settings import DEFAULTS, Settings
+from caskline.settings import DEFAULTS, Settings, fingerprint
 from caskline.sources.editions import COMPLETE, Edition
 from caskline.sources.outputs import Outputs, Target
 
@@ -100,7 +99,7 @@ def back_office_run(
 
 def _open_run(inputs: Inputs, settings: Settings, outputs: Outputs) -> Edition:
     """The folder in which this run records its finished jobs: a new one, or that of the run it resumes."""
-    request = hashlib.sha256(repr((inputs.folder, sorted(inputs.paths.items()), settings)).encode()).hexdigest()[:16]
+    request = fingerprint(inputs.folder, sorted(inputs.paths.items()), settings)
     runs = outputs.editions(RUNS)
     latest = max(runs.started(), default=None)
     if latest and latest.label == request and latest != runs.current():

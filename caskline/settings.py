@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from datetime import date
 
@@ -71,3 +72,8 @@ class Settings:
 
 
 DEFAULTS = Settings()
+
+
+def fingerprint(*values: object) -> str:
+    """A short name for some settings, which tells whether earlier work was done under the same ones."""
+    return hashlib.sha256(repr(values).encode()).hexdigest()[:12]

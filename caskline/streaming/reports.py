@@ -1,6 +1,8 @@
 """Live versions of the batch reports. ``lines`` is a stream of typed lines, as from ``read_line_stream``.
 
-However the lines are batched, ordered or interrupted, each ends up equal to its batch report.
+However the lines are batched, ordered or interrupted, each ends up equal to its batch report. The other
+tables are taken to be fixed. Running totals only hold for the settings under which they were added up, so
+each report keeps them in a folder named after those, and starts again from the first line under new ones.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql.types import StructType
 from caskline.operators import allowances, demand, replenishment, sales, series, stock
 from caskline.operators.cleaning import LINE_FIELDS
 from caskline.session import materialize
-from caskline.settings import DEFAULTS, Settings
+from caskline.settings import DEFAULTS, Settings, fingerprint
 from caskline.sources.keyed_table import KeyedTable
 from caskline.sources.outputs import Outputs
 from caskline.streaming.live import LiveReport, keep_aggregate, keep_derived
@@ -38,7 +40,7 @@ def customer_sales(lines: DataFrame, outputs: Outputs, settings: Settings = DEFA
         "last_year_to_date",
         "difference_ytd",
     )
-    return keep_aggregate(outputs, "live/customer_sales", scorecard, ["customer"])
+    return keep_aggregate(outputs, f"live/customer_sales/{settings.as_of}", scorecard, ["customer"])
 
 
 def reorder_alerts(
@@ -54,7 +56,7 @@ def reorder_alerts(
     tallies = demand.demand_tallies(lines, settings.as_of, settings.purchasing)
     return keep_derived(
         outputs,
-        "live/reorder_alerts",
+        f"live/reorder_alerts/{settings.as_of}-{fingerprint(settings.purchasing)}",
         details=tallies,
         detail_keys=["part_code", "qty_sold"],
         derive=alerts,
@@ -82,7 +84,7 @@ def allowance_sales(lines: DataFrame, rules: DataFrame, outputs: Outputs, settin
     thresholds = materialize(rules.select("part_code", "da_qty"))
     return keep_derived(
         outputs,
-        "live/allowance_sales",
+        f"live/allowance_sales/{settings.claim_period.start}-to-{settings.claim_period.end}",
         details=allowances.qualifying_lines(lines, thresholds, settings.claim_period),
         detail_keys=LINE_FIELDS,
         derive=allowances.qualifying_sales,

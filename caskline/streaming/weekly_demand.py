@@ -13,7 +13,6 @@ from caskline.sources.keyed_table import KeyedTable
 from caskline.sources.outputs import Outputs
 from caskline.streaming.live import LiveReport
 
-WEEKLY_DEMAND = "live/weekly_demand"
 _SCHEMA = "part_code bigint, ds date, y bigint, change string, changed_by string"
 
 
@@ -24,7 +23,7 @@ def merge_load(lines: DataFrame, load: str, outputs: Outputs, settings: Settings
     """
     if not load:
         raise ValueError("A load needs a name, by which a repeated merge is recognized")
-    table = _table(outputs)
+    table = _table(outputs, settings)
     if not table.has_load(load):
         added = demand_history(lines, settings.forecast)
         if table.exists():
@@ -40,12 +39,16 @@ def weekly_demand(lines: DataFrame, outputs: Outputs, settings: Settings = DEFAU
     """Merge each batch of a stream of lines as one load."""
     return LiveReport(
         outputs,
-        WEEKLY_DEMAND,
+        _name(settings),
         changes=lines.select("invoice_date", "part_code", "qty_sold"),
         store=lambda batch, batch_id: merge_load(batch, f"batch-{batch_id}", outputs, settings),
-        read=lambda: _table(outputs).read().select("part_code", "ds", "y"),
+        read=lambda: _table(outputs, settings).read().select("part_code", "ds", "y"),
     )
 
 
-def _table(outputs: Outputs) -> KeyedTable:
-    return KeyedTable(outputs.editions(WEEKLY_DEMAND), StructType.fromDDL(_SCHEMA), ["part_code", "ds"])
+def _name(settings: Settings) -> str:
+    return f"live/weekly_demand/from-{settings.forecast.first_year}"
+
+
+def _table(outputs: Outputs, settings: Settings) -> KeyedTable:
+    return KeyedTable(outputs.editions(_name(settings)), StructType.fromDDL(_SCHEMA), ["part_code", "ds"])

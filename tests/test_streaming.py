@@ -12,6 +12,7 @@ from caskline.operators.allowance_rules import listed_rules
 from caskline.operators.segmentation import SegmentModel
 from caskline.plans.inputs import Inputs
 from caskline.plans.statements import statement
+from caskline.settings import DEFAULTS
 from caskline.sources.outputs import Outputs
 from caskline.streaming import reports
 from caskline.streaming.exports import ingest_exports
@@ -77,6 +78,13 @@ def test_customer_sales(inbox, outputs, rough):
     assert_matches_report(result, rough, "customer_sales_report")
 
 
+def test_totals_are_not_carried_over_to_another_report_date(inbox, outputs, tables):
+    inbox.receive(tables(invoice_lines=[line("2025-08-06", amount=1), line("2025-08-07", amount=2)]))
+    for as_of, expected in {date(2025, 8, 6): 1, date(2025, 8, 13): 3}.items():
+        report = reports.customer_sales(inbox.lines, outputs, replace(DEFAULTS, as_of=as_of))
+        assert report.catch_up().first().year_to_date == expected
+
+
 def test_reorder_alerts(spark, inbox, outputs, rough):
     report = reports.reorder_alerts(inbox.lines, Inputs(spark, rough).products, outputs)
     assert_matches_report(feed_with_a_crash(report, inbox, rough), rough, "reorder_quantities")
