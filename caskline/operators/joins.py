@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from caskline.filesystem import size_setting, stored_bytes
 from caskline.functions.columns import named
-from caskline.session import materialize, scratch_folder
+from caskline.session import materialize, scratch_folder, shuffle_tasks
 
 # Only this many of the busiest keys are salted. Adaptive execution splits whatever skew remains.
 _SALTED_KEYS = 1000
@@ -80,7 +80,9 @@ def join_covered_days(periods: DataFrame, days: DataFrame, key: str, day: str, s
     however many rows fall on it, so the work per period is bounded by the calendar.
     """
     calendar = days.select(key, day).distinct()
-    return join_lookup(periods, calendar, key, "inner").where(f"{day} BETWEEN {start} AND {end}")
+    # Few periods can turn into many rows, so they are dealt out over all tasks beforehand.
+    dealt = periods.repartition(shuffle_tasks(periods), "row_no")
+    return join_lookup(dealt, calendar, key, "inner").where(f"{day} BETWEEN {start} AND {end}")
 
 
 def _join_salted(
@@ -96,7 +98,7 @@ def _salts_by_key(rows: DataFrame, keys: list[str]) -> Column:
     """Into how many pieces to cut each key, null included, so that every piece is a small part of a task."""
     fingerprint = f"xxhash64({', '.join(keys)})"
     sketch = rows.agg(*named(rows="count(*)", busiest=f"approx_top_k({fingerprint}, {_SALTED_KEYS})")).first()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows)
     keys_by_salts = defaultdict(list)
     for key in sketch["busiest"]:
         pieces = _PIECES_PER_TASK * tasks * key["count"] / sketch["rows"]

@@ -16,14 +16,17 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from caskline.filesystem import stored_bytes
 from caskline.functions.aggregates import last_known
 from caskline.functions.columns import Expression, as_column, named
 from caskline.operators.joins import join_lookup
-from caskline.session import materialize
+from caskline.session import materialize, shuffle_tasks
 
 Order = Sequence[Column | str]
 
 _SLICE_KEYS = ["_group", "_slice"]
+# A small input is not cut finer than this, once every core has a slice.
+_SMALLEST_SLICE_BYTES = 4 * 2**20
 
 
 def running_total(
@@ -125,9 +128,16 @@ def collapse_runs(
 
 
 def _slice(rows: DataFrame, within: Sequence[str], order: Order) -> DataFrame:
+    """Cut the rows into slices. Each gets a task of its own, where hashing would put several on one."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    slices = min(shuffle_tasks(rows), max(cores, stored_bytes(rows) // _SMALLEST_SLICE_BYTES))
     # As a struct, a group with a null key still joins to its own correction.
     group = F.struct(*within) if within else F.lit(0)
-    return rows.repartitionByRange(*within, *order).withColumns({"_group": group, "_slice": F.spark_partition_id()})
+    return (
+        rows.repartitionByRange(slices, *within, *order)
+        .withColumns({"_group": group, "_slice": F.spark_partition_id()})
+        .repartitionById(slices, "_slice")
+    )
 
 
 def _with_corrections(local: DataFrame, handed_on: DataFrame) -> DataFrame:

@@ -117,6 +117,7 @@ def product_listing(
             "status": F.ifnull("status", "trend"),
             "start_date": F.ifnull("start_date", F.lit(as_of)),
             "end_date": F.ifnull("end_date", F.lit(as_of)),
+            "last_purchase_qty": F.zeroifnull("last_purchase_qty"),
             "qty_sold": F.col("sum_qty_sold"),
             "order_entry": F.lit(""),
         }

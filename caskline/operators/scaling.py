@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # Sums of doubles differ in their last digits with the order of the rows. Keeping this many digits of a
 # deviation, and as many decimals of its mean, gives the same scores however the input is partitioned.
 _STABLE_DIGITS = 12
+# Doubles this close, such as 0.1 and 0.3 / 3, are one value. Scaling would blow their difference up.
+_ROUNDING_NOISE = 1e-15
 
 
 class Spread(NamedTuple):
@@ -31,7 +33,8 @@ def measure_spreads(rows: DataFrame, names: Sequence[str]) -> dict[str, Spread]:
     """The ``Spread`` of each named column, from one pass over the rows."""
     summaries = [
         f"""struct(avg(double({name})) AS mean,
-                   IF(min({name}) < max({name}), stddev_pop({name}), 0) AS deviation) AS {name}"""
+                   IF(max({name}) - min({name}) > {_ROUNDING_NOISE} * abs(max({name})), stddev_pop({name}), 0)
+                       AS deviation) AS {name}"""
         for name in names
     ]
     measured = rows.selectExpr(*summaries).first()

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskline.functions.columns import named
+from caskline.session import shuffle_tasks
 
 
 def first_per_key(rows: DataFrame, key: str, order: str = "row_no") -> DataFrame:
@@ -37,7 +38,7 @@ def top_per_group(
     A group is first ranked in shards, one per task, and only the winners of the shards meet, so no task
     sorts all of a large group. ``tie_break`` is a column that is unique within a group.
     """
-    shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = shuffle_tasks(rows)
 
     def winners(candidates: DataFrame, amount: Column, *partition: Column | str) -> DataFrame:
         ranked = Window.partitionBy(*partition).orderBy(F.desc(value), tie_break)

@@ -24,7 +24,7 @@ SELECT coalesce(tier, 6) AS tier, listed.vendor_code, vendor_name, priority_scor
        coalesce(key_account, 0) AS key_account,
        coalesce(chain_line_count, 0) AS chain_line_count,
        chain_last_order_date, assortment_a, assortment_b,
-       date_last_po, last_po, last_purchase_qty, dealer, shipper,
+       date_last_po, last_po, coalesce(last_purchase_qty, 0) AS last_purchase_qty, dealer, shipper,
        '' AS order_entry
 FROM listed_products AS listed
 JOIN item_margins USING (part_code)

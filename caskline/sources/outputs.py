@@ -12,12 +12,12 @@ from pyspark.sql.types import StructType
 from caskline.filesystem import qualified
 from caskline.session import scratch_folder
 from caskline.sources.editions import Edition, Editions
-from caskline.sources.text import KEEP_EMPTY_TEXT
+from caskline.sources.text import KEEP_EMPTY_TEXT, QUOTING
 
-# Standard CSV quoting, with text kept exactly as it is.
+# Text is written exactly as it is, outer spaces included.
 CSV_OPTIONS = {
     "header": True,
-    "escape": '"',
+    **QUOTING,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -15,6 +15,7 @@ from caskline.sources.text import read_delimited, read_lines
 # How an input may be named, in order of preference. Without a suffix it is a folder of text files.
 SUFFIXES = (".parquet", ".tsv", ".txt", ".csv", "")
 _SEPARATORS = {".tsv": "\t", ".txt": "\t", ".csv": ","}
+_WIDER_TYPES = {"tinyint": "bigint", "smallint": "bigint", "int": "bigint"}
 
 
 def read_input(spark: SparkSession, folder: str, name: str, path: str | None = None) -> DataFrame:
@@ -33,14 +34,17 @@ def read_input(spark: SparkSession, folder: str, name: str, path: str | None = N
 
 
 def read_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read Parquet or delimited text, as the suffix of ``path`` says, and stop if a column is missing."""
+    """Read Parquet or delimited text, as the suffix of ``path`` says, and stop if a column is unusable."""
     if not path.endswith(".parquet"):
         return read_delimited(spark, path, layout, _SEPARATORS.get(path[-4:]))
-    # Under a declared schema, Spark would silently read a missing column as nulls.
-    stored = {name.lower() for name in spark.read.parquet(path).columns}
+    # Under a declared schema, Spark would read a missing column as nulls and fail on a wrong type half-way.
+    stored = {name.lower(): kind for name, kind in spark.read.parquet(path).dtypes}
     missing = [column for column in layout.columns if column not in stored]
     if missing:
         raise InputError(f"{path} lacks the columns {', '.join(missing)}")
+    for column, kind in layout.columns.items():
+        if _WIDER_TYPES.get(stored[column], stored[column]) != kind.simpleString():
+            raise InputError(f"{path} stores {column} as {stored[column]} instead of {kind.simpleString()}")
     return spark.read.schema(layout.schema).parquet(path)
 
 

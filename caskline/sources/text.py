@@ -14,6 +14,9 @@ from caskline.operators.joins import join_lookup
 from caskline.schemas import FLAG, NUMBER, InputError, Layout
 from caskline.session import materialize
 
+# Standard CSV quoting, in which a quote is doubled. Without the second option, Spark takes the NUL character
+# for an escape and drops it.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Spark takes quoted empty text for null unless it is told that null is spelled some other way. This spelling
 # is set in Unicode noncharacters, so no real text equals it.
 KEEP_EMPTY_TEXT = {"nullValue": "\uffffnull\uffff"}
@@ -70,7 +73,7 @@ def read_delimited(
     options = {
         "header": True,
         "sep": separator,
-        "escape": '"',
+        **QUOTING,
         "multiLine": fits_one_block or not has_one_record_per_line(spark, path, separator),
         # People edit these files, which makes the checksums that Hadoop keeps beside local files stale.
         "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",

@@ -26,7 +26,7 @@ def failing_rows(spark):
 
 @pytest.mark.parametrize("name", ["notes.csv", "notes.tsv"])
 def test_any_text_survives_a_delimited_output(spark, outputs, name):
-    pieces = ["", " ", "a", '"', ",", "\t", "\r", "\n", "\\", "#", "é", "\ufeff"]
+    pieces = ["", " ", "a", '"', ",", "\t", "\r", "\n", "\\", "#", "é", "\ufeff", "\x00"]
     texts = [None, *map("".join, itertools.product(pieces, repeat=3))]
     rows = [(content, place, content) for place, content in enumerate(texts)]
     published = outputs.replace(name, spark.createDataFrame(rows, "first string, place int, last string"))

@@ -68,6 +68,14 @@ def test_the_target_cover_and_the_date_are_settings(spark, worked_example):
     assert ordered(as_of=date(2026, 8, 6)) == []
 
 
+def test_no_number_is_missing_for_a_product_of_which_nothing_is_known(spark, tables):
+    bare = {"part_code": "1", "product_name": "New", "date_created": "8/1/25"}
+    listing = reports.purchase_report(spark, tables(stock_items=[bare]))
+    numbers = [name for name, kind in listing.dtypes if kind not in ("string", "date")]
+    expected = dict.fromkeys(numbers, 0) | {"part_code": 1, "case_pack": 12, "tier": 6}
+    assert listing.select(numbers).first().asDict() == expected
+
+
 def test_cover_and_priority_where_demand_or_stock_is_zero(spark, tables):
     before_the_month, before_the_order_rate = AS_OF - timedelta(40), AS_OF - timedelta(70)
     folder = tables(

@@ -36,11 +36,11 @@ def test_the_listing_is_the_same_from_printed_text_files(spark, tiny, tmp_path):
 @pytest.mark.parametrize("blocks", [{}, SMALL_BLOCKS], ids=["whole", "in blocks"])
 def test_byte_order_marks_and_all_line_ends_are_accepted(spark, tmp_path, line_end, blocks):
     numbers = [str(number) for number in range(1000, 1200)]
-    path = tmp_path / "unposted.txt"
-    path.write_bytes(line_end.join(["\ufeffORDER_NUMBER", *numbers]).encode())
+    for name, listed in {"a.txt": numbers[:120], "b.txt": numbers[120:]}.items():
+        (tmp_path / name).write_bytes(line_end.join(["\ufeffORDER_NUMBER", *listed]).encode())
     with configured(spark, blocks):
-        records = read_delimited(spark, str(path), UNPOSTED_INVOICES).collect()
-        assert sorted(row.invoice_number for row in records) == numbers
+        records = read_delimited(spark, str(tmp_path), UNPOSTED_INVOICES).collect()
+    assert sorted(row.invoice_number for row in records) == numbers
 
 
 @pytest.mark.parametrize(
@@ -82,16 +82,24 @@ def test_each_chain_may_send_a_list_of_its_own(spark, tmp_path):
     assert_same_rows(purchasing.assortment_flags(spark, str(tmp_path)).collect(), [(1, "A", None), (2, None, "B")])
 
 
+def test_narrow_integers_are_widened(spark, tmp_path):
+    vendors = {"row_no": pa.array([1], pa.int8()), "VENDOR_CODE": pa.array([7], pa.int32()), "vendor_name": ["Ash"]}
+    pq.write_table(pa.table(vendors), tmp_path / "vendor_index.parquet")
+    assert_same_rows(Inputs(spark, str(tmp_path)).raw("vendor_index").collect(), [(1, 7, "Ash")])
+
+
 def test_lines_keep_their_file_name_and_carriage_returns(spark, tmp_path):
     (tmp_path / "week 1+2 100%é.txt").write_bytes(b"a\rb\r\n\nlast")
     expected = [("week 1+2 100%é.txt", number, content) for number, content in enumerate(["a\rb\r", "", "last"], 1)]
     assert_same_rows(read_lines(spark, str(tmp_path)).collect(), expected)
 
 
-def test_a_missing_header_column_or_input_is_named(spark, tmp_path):
+def test_what_is_wrong_with_an_input_is_named(spark, tmp_path):
     write_delimited(tmp_path / "open_pos.txt", [("product#", "Product Name")], "\t")
     pq.write_table(pa.table({"row_no": [1], "customer": ["A"]}), tmp_path / "customer_list.parquet")
+    pq.write_table(pa.table({"invoice_number": [1.0]}), tmp_path / "unposted_invoices.parquet")
     messages = {
+        "unposted_invoices": "stores invoice_number as double instead of string",
         "open_pos": "lacks the headers P.O. REFERENCE, DATE ORDERED",
         "customer_list": "lacks the columns key_account",
         "stock_items": "has no stock_items",
