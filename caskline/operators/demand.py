@@ -1,6 +1,6 @@
 """How fast, in what quantities and to whom each product sells.
 
-All measures come from one scan of the last year's lines. Each line is turned into what it adds to every
+All measures come from one pass over the last year's lines. Each line is turned into what it adds to every
 measure; these add up per product and quantity (the *tallies*, from which the most common quantity can be
 read) and then per product. Spark prunes the measures that a report does not select.
 """
@@ -18,7 +18,7 @@ from caskline.functions.dates import DateRange, days_before
 from caskline.functions.numeric import round_half_even
 from caskline.functions.text import mentions
 from caskline.operators.cleaning import dated_within
-from caskline.operators.joins import join_lookup
+from caskline.operators.joins import fits_broadcast, join_lookup
 from caskline.settings import PurchasingPolicy
 
 # Units per week, by the number of trailing weeks that each rate averages.
@@ -84,7 +84,8 @@ def demand_tallies(
     """Every demand measure per product and line quantity. It is one aggregate, so it also runs on a stream."""
     days = max(YEAR_DAYS, 7 * policy.order_size_weeks, 7 * policy.account_weeks)
     recent = dated_within(lines, DateRange.trailing_days(as_of, days)).where("part_code IS NOT NULL")
-    measures = _mark_key_accounts(recent, accounts).withColumns(
+    marked = _mark_key_accounts(recent, accounts, DateRange.trailing_weeks(as_of, policy.account_weeks))
+    measures = marked.withColumns(
         {
             **_movement_measures(as_of),
             **_account_measures(_is_account_order(as_of, policy), policy),
@@ -182,10 +183,15 @@ def _account_measures(counts: Column, policy: PurchasingPolicy) -> dict[str, Col
     }
 
 
-def _mark_key_accounts(lines: DataFrame, accounts: DataFrame | None) -> DataFrame:
+def _mark_key_accounts(lines: DataFrame, accounts: DataFrame | None, counted: DateRange | None = None) -> DataFrame:
+    """Add the ``key_account`` marker, at least to the lines from the start of the ``counted`` period on."""
     if accounts is None:
         return lines.withColumn("key_account", F.lit(None))
-    return join_lookup(lines, accounts, "customer")
+    if counted is None or fits_broadcast(accounts):
+        return join_lookup(lines, accounts, "customer")
+    # The join may have to shuffle its lines, so the older ones, which are most of them, go around it.
+    older = dated_within(lines, DateRange(end=counted.start - timedelta(days=1)))
+    return join_lookup(dated_within(lines, counted), accounts, "customer").unionByName(older, allowMissingColumns=True)
 
 
 def _tally(lines: DataFrame, **further: str) -> DataFrame:

@@ -46,12 +46,9 @@ def join_lookup(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined as {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    limit = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    size = stored_bytes(lookup)
-    if size > limit:
+    if not fits_broadcast(lookup):
         lookup = _written(lookup)
-        size = stored_bytes(lookup)
-    if size <= limit:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
     if how in ("inner", "left_semi"):
@@ -66,6 +63,11 @@ def join_lookup(
     return _join_salted(rows, lookup, keys, how, salts, spread_by)
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether everything that ``lookup`` is read from is within the session's broadcast limit."""
+    return stored_bytes(lookup) <= size_setting(lookup.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+
+
 def join_all(first: DataFrame, others: Sequence[DataFrame], on: str, how: str = "left") -> DataFrame:
     """Put frames that each have at most one row per key side by side."""
     for other in others:

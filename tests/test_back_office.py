@@ -4,6 +4,7 @@ import shutil
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from caskline import cli
@@ -11,10 +12,11 @@ from caskline.functions.dates import DateRange
 from caskline.plans.back_office import STAGES, back_office_run
 from caskline.plans.forecasts.reports import PART_FORECAST_TABLE
 from caskline.plans.sales.reports import SALES_TABLE, SCORECARD_TABLE
+from caskline.plans.statements import statement
 from caskline.schemas import InputError
 from caskline.settings import DEFAULTS
 from caskline.sources.outputs import Outputs
-from tests.support import sql_records
+from tests.support import assert_matches_sql, sql_records, write_export_files
 
 
 class FailingOutputs(Outputs):
@@ -84,14 +86,31 @@ def test_the_command_line_publishes_a_report_from_the_typed_history(spark, tiny,
     assert expected and dict(published.collect()) == expected
 
 
-def test_the_command_line_catches_a_live_report_up_and_publishes_it(spark, tiny, tmp_path):
-    (tmp_path / "inbox").mkdir()
-    shutil.copy(f"{tiny}/invoice_lines.parquet", tmp_path / "inbox")
-    folders = ["--input", tiny, "--inbox", str(tmp_path / "inbox"), "--output", str(tmp_path / "out")]
-    cli.main(["live_reorder_alerts", *folders, "--as-of", "2025-08-06", "--table-prefix", "from_cli_"])
-    alerts = spark.table("from_cli_live_reorder_alerts").select("part_code", "purchase_qty")
-    expected = {row["part_code"]: row["purchase_qty"] for row in sql_records(tiny, "reorder_quantities")}
-    assert dict(alerts.collect()) == expected
+@pytest.mark.parametrize(
+    ("name", "stated_as", "columns"),
+    [
+        ("live_export_ingest", "consolidated_exports", "file_name, line_no, customer"),
+        ("live_weekly_revenue", "weekly_revenue", "sum(y) AS y"),
+        ("live_weekly_demand", "weekly_part_demand", "part_code, ds, y"),
+        ("live_customer_sales", "customer_sales_report", "customer, year_to_date"),
+        ("live_customer_segments", "customer_rfm", "customer, total_spent"),
+        ("live_reorder_alerts", "reorder_quantities", "part_code, purchase_qty"),
+        ("live_shelf_stock", "shelf_stock", "part_code, real_qty, oversold"),
+        ("live_allowance_sales", "allowance_qualifying_sales", "invoice_number, part_code, invoice_count"),
+    ],
+)
+def test_the_command_line_catches_a_live_report_up_and_publishes_it(spark, tiny, tmp_path, name, stated_as, columns):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    if name == "live_export_ingest":
+        write_export_files(inbox, pq.read_table(f"{tiny}/invoice_exports.parquet").sort_by("line_no").to_pylist())
+    else:
+        shutil.copy(f"{tiny}/invoice_lines.parquet", inbox)
+    folders = ["--input", tiny, "--inbox", str(inbox), "--output", str(tmp_path / "out")]
+    dates = ["--as-of", "2025-08-06", "--claim-period", "2025-06-01", "2025-06-30"]
+    cli.main([name, *folders, *dates, "--table-prefix", "from_cli_"])
+    published = spark.sql(f"SELECT {columns} FROM from_cli_{name}")
+    assert_matches_sql(published, tiny, f"SELECT {columns} FROM ({statement(stated_as)})")
 
 
 def test_the_command_line_names_a_missing_input(spark, tmp_path, capsys):

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from caskline.operators import series, stock
+from caskline.operators import series
 from caskline.operators.allowance_rules import listed_rules
 from caskline.operators.segmentation import SegmentModel
 from caskline.plans.inputs import Inputs
@@ -103,8 +103,7 @@ def test_shelf_stock_when_the_unposted_list_is_too_large_to_broadcast(spark, inb
     inputs = Inputs(spark, rough)
     unposted = inputs.raw("unposted_invoices")
     result = feed_with_a_crash(reports.shelf_stock(inbox.lines, inputs.products, unposted, outputs), inbox, rough)
-    in_one_go = stock.shelf_stock(stock.unposted_quantities(inputs.lines, unposted), inputs.products)
-    assert_same_rows(result.collect(), in_one_go.collect())
+    assert_matches_report(result, rough, "shelf_stock")
 
 
 def test_allowance_sales_count_lines_that_are_sent_again_once(spark, inbox, outputs, rough):
