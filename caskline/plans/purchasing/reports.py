@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from caskline.operators import demand, estimates, products, purchase_orders, replenishment
 from caskline.plans.inputs import Inputs, Source
 from caskline.schemas import VENDOR_STATUS
-from caskline.session import run_together
+from caskline.session import materialize, run_together
 from caskline.settings import DEFAULTS, Settings
 from caskline.sources.outputs import Outputs, Target
 from caskline.sources.text import read_delimited
@@ -69,18 +69,19 @@ def purchase_report(
             return vendor_status_register(spark, inputs, settings, outputs)
         return outputs.read(REGISTER, REGISTER_SCHEMA)
 
-    register, order_history, covered = run_together(
+    # The three costly parts are independent, and each comes down to a row per product.
+    register, last_purchases, covered = run_together(
         spark,
         [
             current_register,
-            lambda: po_history_fill(spark, inputs),
-            lambda: _covered_products(inputs, settings, inputs.accounts),
+            lambda: materialize(last_purchase_order(spark, inputs)),
+            lambda: materialize(_covered_products(inputs, settings, inputs.accounts)),
         ],
     )
     listing = replenishment.product_listing(
         covered,
         open_orders=inputs.open_orders,
-        last_purchases=purchase_orders.last_purchases(order_history),
+        last_purchases=last_purchases,
         assortments=assortment_flags(spark, inputs),
         register=register,
         as_of=settings.as_of,
@@ -109,6 +110,7 @@ def vendor_status_register(
     inputs, outputs = Inputs.of(spark, source, *_REGISTER_INPUTS), Outputs.of(spark, target)
     edited = outputs.editions(REGISTER).current()
     if edited:
+        log.info("Merging into the register published at %s", edited.path)
         notes = read_delimited(spark, edited.path, VENDOR_STATUS, keep_empty_text=True)
     else:
         notes = inputs.raw("vendor_status")
