@@ -1,6 +1,7 @@
 """Reading inputs from Parquet and from delimited text."""
 
 import csv
+from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -63,6 +64,16 @@ def test_a_record_of_only_empty_fields_keeps_its_number(spark, tmp_path):
     assert {row.row_no: row.part_code for row in records} == {1: None} | {n: str(n) for n in range(2, 50)}
 
 
+def test_open_orders_keep_their_place_in_the_report_and_only_blank_dates_get_the_placeholder(spark, tmp_path):
+    header = [OPEN_POS.header(column).title() for column in OPEN_POS.columns if column != "row_no"]
+    records = [("7.0", ""), ("", "1/2/25"), ("8", "soon"), ("7", "1/2/25")]
+    rows = [header, *([code, "Rosé", "007", ordered, 24, 12, 3, "a"] for code, ordered in records)]
+    write_delimited(tmp_path / "open_pos.txt", rows, "\t")
+    lines = purchasing.open_po_lines(spark, str(tmp_path)).select("record_no", "part_code", "active_po", "date_ordered")
+    expected = [(1, 7, "007", date(2001, 1, 1)), (3, 8, "007", None), (4, 7, "007", date(2025, 1, 2))]
+    assert_same_rows(lines.collect(), expected)
+
+
 def test_columns_are_found_by_header_and_bad_numbers_become_null(spark, tmp_path):
     rows = [("", "Vendor Name", "notes", "vendor_code"), (0, "Ash", "x", "7.0"), (1, "", "y", "seven"), (2, "Short")]
     records = read_delimited(spark, write_delimited(tmp_path / "vendors.csv", rows), VENDOR_INDEX)
