@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, and the folders above it. The file must not exist yet."""
+    system, location = _open(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def stored_bytes(rows: DataFrame) -> int:
     """The stored size of the files and checkpoints that ``rows`` reads. Finding it runs no job."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
