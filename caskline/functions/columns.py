@@ -26,6 +26,11 @@ def named(**columns: Expression) -> list[Column]:
     ]
 
 
+def evaluated_once(costly: Column) -> Column:
+    """The same value from a generator, which Spark neither copies into later filters nor moves into a join."""
+    return F.explode(F.array(costly))
+
+
 def all_known(*names: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, Spark can push this down to the scan."""
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
