@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from caskline.functions.columns import Expression, as_column
 
-# An opening quote, the content with its doubled quotes, and a closing quote if the line has one.
-_QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"?'
+# What stands between the quotes of a field, where a quote is doubled.
+_CONTENT = r'[^"]*+(?:""[^"]*+)*+'
+# An opening quote, the content, and a closing quote if the line has one.
+_QUOTED = f'"({_CONTENT})"?'
 
 
 def mentions(text: Expression, word: str, *, ignore_case: bool = False) -> Column:
@@ -27,16 +29,34 @@ def is_one_of(text: Expression, values: Sequence[str]) -> Column:
 
 
 def split_tab_separated(line: Expression) -> Column:
-    """The fields of one tab-separated line, however many there are, under CSV double-quote rules.
-
-    A quote is special only at the start of a field, so ``12" pipe`` is plain text.
-    """
+    """The fields of one tab-separated line, however many there are, under CSV double-quote rules."""
     text = as_column(line)
-    as_printed = F.regexp_extract_all(F.concat(F.lit("\t"), text), F.lit(rf"\t((?:{_QUOTED})?[^\t]*+)"), 1)
-    return F.when(text.contains('"'), F.transform(as_printed, _unquote)).otherwise(F.split(text, "\t"))
+    return F.when(text.contains('"'), F.transform(printed_fields(text, "\t"), unquoted)).otherwise(F.split(text, "\t"))
+
 
+def printed_fields(record: Column, separator: str) -> Column:
+    """The fields of a record with their quotes. A quote is special only at a field's start, unlike in ``12" pipe``."""
+    mark = re.escape(separator)
+    fields = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(f"{mark}((?:{_QUOTED})?[^{mark}]*+)"), 1)
+    return F.when(record.contains('"'), fields).otherwise(F.split(record, mark))
 
-def _unquote(field: Column) -> Column:
+
+def unquoted(field: Column) -> Column:
+    """The text that one of the ``printed_fields`` stands for."""
     inside = F.replace(F.regexp_extract(field, f"^{_QUOTED}", 1), F.lit('""'), F.lit('"'))
     after = F.regexp_replace(field, f"^{_QUOTED}", "")
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+
+
+def ends_inside_quotes(line: Column, separator: str) -> Column:
+    """Whether a line that starts a record leaves a quoted field open."""
+    mark = re.escape(separator)
+    field = f'(?:"{_CONTENT}"|(?!"))[^{mark}]*+'
+    return line.contains('"') & ~line.rlike(rf"^{field}(?:{mark}{field})*+\z")
+
+
+def has_runaway_quote(record: Column, separator: str) -> Column:
+    """Whether a field runs over a line break and then meets a quote that does not end it, as when one is missing."""
+    return F.exists(
+        printed_fields(record, separator), lambda field: field.rlike(r"[\r\n]") & ~field.rlike(rf'^"{_CONTENT}"\z')
+    )

@@ -12,16 +12,20 @@ from pyspark.sql.types import StructType
 from caskline.filesystem import qualified
 from caskline.session import scratch_folder
 from caskline.sources.editions import Edition, Editions
-from caskline.sources.text import KEEP_EMPTY_TEXT, QUOTING
 
 # Text is written exactly as it is, outer spaces included.
 CSV_OPTIONS = {
     "header": True,
-    **QUOTING,
+    # A quote is doubled. Without the second option, Spark takes the NUL character for an escape and drops it.
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Spark takes quoted empty text for null unless it is told that null is spelled some other way. This spelling
+# is set in Unicode noncharacters, so no real text equals it.
+_KEEP_EMPTY_TEXT = {"nullValue": "\uffffnull\uffff"}
 
 
 @dataclass(frozen=True)
@@ -56,17 +60,21 @@ class Outputs:
     def editions(self, name: str) -> Editions:
         return Editions(self.spark, f"{self.folder}/{name}")
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), label: str = "") -> DataFrame:
         """Make ``rows`` the current edition of an output, and return them as read back from it."""
         writer = rows.write.format(_format(name)).options(**_options(name)).partitionBy(*partition_by)
-        return self._read(name, self.editions(name).add(writer), rows.schema)
+        return self._read(name, self.editions(name).add(writer, label), rows.schema)
 
-    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """The current edition of an output. Without a schema, the columns of delimited text are strings."""
+    def current(self, name: str) -> Edition:
+        """The current edition of an output, which must have been published."""
         edition = self.editions(name).current()
         if edition is None:
             raise FileNotFoundError(f"{name} has not been published in {self.folder}")
-        return self._read(name, edition, schema)
+        return edition
+
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """The rows of the current edition. Without a schema, the columns of delimited text are strings."""
+        return self._read(name, self.current(name), schema)
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Drop and recreate a table, whose columns may have changed, and return it as read back.
@@ -86,7 +94,7 @@ class Outputs:
     def _read(self, name: str, edition: Edition, schema: StructType | str | None) -> DataFrame:
         options = _options(name)
         if _format(name) == "csv":
-            options.update(KEEP_EMPTY_TEXT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+            options.update(_KEEP_EMPTY_TEXT, multiLine=True, enforceSchema=False, mode="FAILFAST")
         return self.spark.read.load(edition.path, _format(name), schema, **options)
 
     def _drop_published_table(self, table: str) -> None:

@@ -2,120 +2,183 @@
 
 from __future__ import annotations
 
-import re
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caskline.filesystem import size_setting, stored_bytes
-from caskline.functions.columns import named, quoted
+from caskline.filesystem import qualified
+from caskline.functions.columns import evaluated_once, named
 from caskline.functions.parsing import parse_integer
-from caskline.operators.joins import join_lookup
+from caskline.functions.text import ends_inside_quotes, has_runaway_quote, printed_fields, unquoted
 from caskline.schemas import FLAG, NUMBER, InputError, Layout
 from caskline.session import materialize
+from caskline.sources.blocks import survey_blocks, with_block_values, with_origin, with_places
 
-# Standard CSV quoting, in which a quote is doubled. Without the second option, Spark takes the NUL character
-# for an escape and drops it.
-QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-# Spark takes quoted empty text for null unless it is told that null is spelled some other way. This spelling
-# is set in Unicode noncharacters, so no real text equals it.
-KEEP_EMPTY_TEXT = {"nullValue": "\uffffnull\uffff"}
+# People edit these files, which makes the checksums that Hadoop keeps beside local files stale.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
-def with_origin(scan: DataFrame) -> DataFrame:
-    """Tag the rows of a file scan, batch or streaming, with the file and the block that they come from."""
-    return scan.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _block")
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the text files in and below a folder, as ``numbered_lines``. Only line feeds end a line."""
+    return numbered_lines(with_origin(spark.read.text(path, lineSep="\n", recursiveFileLookup=True)), path)
+
+
+def numbered_lines(tagged: DataFrame, folder: str) -> DataFrame:
+    """A tagged text scan as ``file_name``, which is the path from ``folder`` on, ``line_no`` and ``line_text``."""
+    lines, depth, values = with_places(tagged), len(_steps(qualified(tagged.sparkSession, folder))), []
+    for file, blocks in survey_blocks(lines).items():
+        name, line_no = "/".join(_steps(unquote(file))[depth:] or _steps(unquote(file))[-1:]), 1
+        for block in blocks:
+            values.append((block["_block"], name, line_no - block.first))
+            line_no += block.rows
+    return with_block_values(lines, values, file_name=pa.string(), shift=pa.int64()).selectExpr(
+        "file_name", "_place + shift AS line_no", "value AS line_text"
+    )
 
 
-def number_records(tagged: DataFrame, name: str, *, per_file: bool) -> DataFrame:
-    """Number the rows of ``with_origin`` from 1 as they stand in each file, or in all files by path.
+def read_delimited(
+    spark: SparkSession, path: str, layout: Layout, separator: str | None = None, *, keep_empty_text: bool = False
+) -> DataFrame:
+    """Read one or more files with a common header into the layout's columns.
 
-    A task knows the order of the rows in its own blocks. Counting each block's rows gives its offset, in a
-    table with one row per block, so the rows themselves are never sorted or shuffled.
+    Headers match in any case, by a column's name or its printed header; other columns are ignored. Outside
+    quotes, each of CR, LF and CRLF ends a record, and empty lines and byte-order marks are skipped. A quote
+    that is never closed stops the job. Empty fields and unreadable numbers are null. ``row_no`` is the record's
+    place among all records, unless the files carry their own. None of this depends on the size of the files.
     """
-    rows = materialize(
-        tagged.selectExpr("*", f"IF({per_file}, _file, '') AS _run", "monotonically_increasing_id() AS _read_order")
+    separator = separator or layout.separator
+    lines = with_places(with_origin(spark.read.options(**_WITHOUT_CHECKSUMS).text(path)).where("value != ''"))
+    header = _header(lines, separator)
+    sources = _match_headers(header.names, layout, path)
+
+    is_header = (F.length("value") == len(header.value)) & (F.upper("value") == F.upper(F.lit(header.value)))
+    files = survey_blocks(
+        lines,
+        header=F.min(F.when(is_header, F.col("_place"))),
+        has_open_quote=F.bool_or(ends_inside_quotes(F.col("value"), separator)),
     )
-    up_to_block = Window.partitionBy("_run").orderBy("_file", "_block")
-    offsets = (
-        rows.groupBy("_run", "_file", "_block")
-        .agg(*named(records="count(*)", last_read="max(_read_order)"))
-        .select("_file", "_block", (F.sum("records").over(up_to_block) - F.col("last_read")).alias("_offset"))
+    for file, blocks in files.items():
+        if blocks[0].header != blocks[0].first:
+            raise InputError(f"The files in {path} differ in their headers; {unquote(file)} lacks {header.value!r}")
+    if any(block.has_open_quote for blocks in files.values() for block in blocks):
+        records = _records_across_lines(spark, path, separator)
+    else:
+        records = _records_of_lines(lines, files)
+
+    def text(place: int) -> Column:
+        field = F.get("fields", place)
+        return F.when(~field.isin([""] if keep_empty_text else ["", '""']), unquoted(field))
+
+    readers = {NUMBER: parse_integer, FLAG: lambda column: f"try_cast({column} AS BOOLEAN)"}
+    texts = {"row_no": "row_no"} | {column: text(place) for column, place in sources.items()}
+    typed = {"row_no": "row_no"} | {column: readers.get(layout.columns[column], F.col)(column) for column in sources}
+    fields = records.select("row_no", evaluated_once(printed_fields(F.col("value"), separator)).alias("fields"))
+    return fields.select(*named(**texts)).select(*named(**typed)).select(*layout.columns)
+
+
+def _header(lines: DataFrame, separator: str) -> Row:
+    """The first line of one of the files, and the ``names`` in it."""
+    columns = "value", F.transform(printed_fields(F.col("value"), separator), unquoted).alias("names")
+    return (
+        lines.where("_start = 0").select(*columns).first()
+        or lines.orderBy("_file", "_start", "_place").select(*columns).first()
+        or Row(value="", names=[])
     )
-    numbered = join_lookup(rows, offsets, ["_file", "_block"], spread_by=None)
-    return numbered.selectExpr(*map(quoted, tagged.columns), f"_read_order + _offset AS {name}")
 
 
-def numbered_lines(tagged: DataFrame) -> DataFrame:
-    """A tagged text scan as ``file_name``, ``line_no`` and ``line_text``."""
-    file_name = "url_decode(replace(substring_index(_file, '/', -1), '+', '%2B'))"
-    return number_records(tagged, "line_no", per_file=True).selectExpr(
-        f"{file_name} AS file_name", "line_no", "value AS line_text"
-    )
+def _records_of_lines(lines: DataFrame, files: dict[str, list[Row]]) -> DataFrame:
+    """Where no quoted field holds a line break, each line after its file's header is a record."""
+    values, last_row = [], 0
+    for blocks in files.values():
+        header_row, last_row = last_row, last_row - 1
+        for block in blocks:
+            values.append((block["_block"], last_row + 1 - block.first, header_row))
+            last_row += block.rows
+    numbered = with_block_values(lines, values, shift=pa.int64(), header_row=pa.int64())
+    return numbered.withColumn("row_no", F.expr("_place + shift")).where("row_no > header_row")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of a folder of text files, with its file's name and its number. Only line feeds end a line."""
-    return numbered_lines(with_origin(spark.read.text(path, lineSep="\n")))
+def _records_across_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """Put together the lines of each record, without giving up on reading blocks side by side.
+
+    A block does not know whether it starts inside quotes, so it is worked out both ways. Going through the blocks'
+    outcomes in order then tells which way was right.
+    """
+    lines = _lines_read_both_ways(spark, path, separator)
+    files = survey_blocks(lines, outcomes="max_by(ways, _place)")
+    values, last_row = [], 0
+    for file, blocks in files.items():
+        header_row, next_row, is_inside = last_row, last_row, False
+        for block in blocks:
+            values.append((block["_block"], int(is_inside), next_row, header_row))
+            outcome = block.outcomes[is_inside]
+            is_inside, next_row = outcome.is_inside, next_row + outcome.earlier_records + outcome.ends_record
+        if is_inside:
+            raise _unclosed_quote(file)
+        last_row = max(header_row, next_row - 1)
+
+    records = materialize(
+        with_block_values(lines, values, way=pa.int32(), shift=pa.int64(), header_row=pa.int64())
+        .withColumn("row_no", F.expr("ways[way].earlier_records + shift"))
+        .where("row_no > header_row AND (ways[way].is_inside OR ways[way].ends_record)")
+        .groupBy("_file", "row_no")
+        .agg(F.expr("array_join(sort_array(collect_list((_start, _place, line))).line, '') AS value"))
+        .withColumn("value", F.rtrim("value", F.lit("\r\n")))
+    )
+    if runaway := records.where(has_runaway_quote(F.col("value"), separator)).select("_file").first():
+        raise _unclosed_quote(runaway["_file"])
+    return records
 
 
-def read_delimited(
-    spark: SparkSession, path: str, layout: Layout, separator: str | None = None, *, keep_empty_text: bool = False
-) -> DataFrame:
-    """Read one or more files with a common header into the layout's columns.
+def _lines_read_both_ways(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """Each ``line`` with its line end, and in ``ways`` its state if its block starts outside or inside quotes.
 
-    Headers match in any case, by a column's name or its printed header; other columns are ignored.
-    Byte-order marks and any style of line end are accepted. Empty fields and unreadable numbers are
-    null. ``row_no`` is the record's place among all records, unless the files carry their own.
+    A line either settles whether a quote is open after it, or it keeps or flips what was before. So the state is that
+    of the last line that settled it, flipped as often as it has been since.
     """
-    separator = separator or layout.separator
-    fits_one_block = stored_bytes(spark.read.text(path)) <= size_setting(spark, "spark.sql.files.maxPartitionBytes")
-    options = {
-        "header": True,
-        "sep": separator,
-        **QUOTING,
-        "multiLine": fits_one_block or not has_one_record_per_line(spark, path, separator),
-        # People edit these files, which makes the checksums that Hadoop keeps beside local files stale.
-        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "fs.file.impl.disable.cache": True,
-        **(KEEP_EMPTY_TEXT if keep_empty_text else {}),
-    }
-    headers = spark.read.options(**options).csv(path).columns
-    sources = _match_headers(headers, layout, path)
-    # Spark can check that the files agree in their header only if it has no blank names.
-    has_blank_header = any(re.fullmatch(r"_c\d+", header) for header in headers)
-    as_text = ", ".join(f"{quoted(header)} string" for header in headers)
-    scan = spark.read.schema(as_text).options(**options, enforceSchema=has_blank_header).csv(path)
+    stretches = with_origin(spark.read.options(**_WITHOUT_CHECKSUMS).text(path, lineSep="\n"))
+    line = F.explode(F.regexp_extract_all(F.concat("value", F.lit("\n")), F.lit(r"[^\r\n]*+(?:\r\n?|\n)"), 0))
+    content = F.rtrim("line", F.lit("\r\n"))
+    in_block = Window.partitionBy("_block").orderBy("_place")
+    so_far, earlier = (in_block.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+
+    def way(starts_inside: bool) -> Column:
+        is_inside = F.coalesce("settled", F.lit(starts_inside)) != F.col("flipped")
+        ends_record = ~is_inside & (content != "")
+        earlier_records = F.count_if(ends_record).over(earlier)
+        return F.struct(*named(is_inside=is_inside, ends_record=ends_record, earlier_records=earlier_records))
+
+    return (
+        with_places(stretches.select("_file", "_start", line.alias("line")))
+        .withColumn("opens", ends_inside_quotes(content, separator))
+        .withColumn("stays_open", ends_inside_quotes(F.concat(F.lit('"'), content), separator))
+        .withColumn("flipped", F.count_if(F.expr("opens AND NOT stays_open")).over(so_far) % 2 == 1)
+        .withColumn("settled", F.last(F.expr("IF(opens = stays_open, opens != flipped, NULL)"), True).over(so_far))
+        .withColumn("ways", F.array(way(False), way(True)))
+    )
 
-    readers = {NUMBER: parse_integer, FLAG: lambda header: f"try_cast({quoted(header)} AS BOOLEAN)"}
-    fields = {column: readers.get(layout.columns[column], quoted)(header) for column, header in sources.items()}
-    records = with_origin(scan).select(*named(**fields), "_file", "_block")
-    if "row_no" in layout.columns and "row_no" not in sources:
-        records = number_records(records, "row_no", per_file=False)
-    return records.select(*layout.columns)
 
+def _unclosed_quote(file: str) -> InputError:
+    return InputError(f"{unquote(file)} has a quote that is not closed")
 
-def has_one_record_per_line(spark: SparkSession, path: str, separator: str) -> bool:
-    """Whether the files can be cut into blocks at any line end, rather than be read by one task each.
 
-    A line break inside quotes rules that out. So does a line of only tabs, which the block reader skips.
-    """
-    field = rf'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^{separator}]*+'
-    whole_record = rf"^(?![\x00-\x20]++\z){field}(?:[{separator}]{field})*+\z"
-    return spark.read.text(path).where(~F.col("value").rlike(whole_record)).isEmpty()
+def _steps(path: str) -> list[str]:
+    return [step for step in path.split("/") if step]
 
 
-def _match_headers(headers: list[str], layout: Layout, path: str) -> dict[str, str]:
-    """The header that supplies each column."""
+def _match_headers(headers: list[str], layout: Layout, path: str) -> dict[str, int]:
+    """The place of the header that supplies each column."""
 
     def plain(header: str) -> str:
         return header.strip("\ufeff ").replace("_", " ").upper()
 
-    present = {plain(header): header for header in reversed(headers)}
+    present = {plain(header): place for place, header in reversed(list(enumerate(headers)))}
     sources = {
-        column: present.get(plain(column)) or present.get(plain(layout.header(column))) for column in layout.columns
+        column: present.get(plain(column), present.get(plain(layout.header(column)))) for column in layout.columns
     }
-    missing = [layout.header(column) for column, header in sources.items() if not header and column != "row_no"]
+    missing = [layout.header(column) for column, place in sources.items() if place is None and column != "row_no"]
     if missing:
         raise InputError(f"{path} lacks the headers {', '.join(missing)}; it has {', '.join(headers) or 'none'}")
-    return {column: header for column, header in sources.items() if header}
+    return {column: place for column, place in sources.items() if place is not None}

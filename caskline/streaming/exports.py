@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from caskline.operators.exports import INVOICE_HEADERS, export_rows
+from caskline.sources.blocks import with_origin
 from caskline.sources.outputs import Outputs
-from caskline.sources.text import numbered_lines, with_origin
+from caskline.sources.text import numbered_lines
 from caskline.streaming.live import EVERY_FILE, LiveReport
 
 INGESTED_EXPORTS = "live/exports"
@@ -20,14 +21,18 @@ def ingest_exports(folder: str, outputs: Outputs, files_per_batch: int = 1000) -
     Files must appear whole, for instance by being written under a name that starts with a dot.
     """
     spark, batches = outputs.spark, outputs.editions(INGESTED_EXPORTS)
-    text = spark.readStream.options(**EVERY_FILE, maxFilesPerTrigger=files_per_batch).text(folder, lineSep="\n")
+    reader = spark.readStream.options(**EVERY_FILE, maxFilesPerTrigger=files_per_batch)
+    text = with_origin(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
 
     def store(arrived: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         if all(edition.label != label for edition in batches.complete()):
-            batches.add(export_rows(numbered_lines(arrived)).write.format("parquet"), label)
+            batches.add(export_rows(numbered_lines(arrived, folder)).write.format("parquet"), label)
 
-    def read() -> DataFrame:
-        return spark.read.schema(_SCHEMA).parquet(*[edition.path for edition in batches.complete()])
+    return LiveReport(outputs, INGESTED_EXPORTS, text, store, lambda: read_ingested_exports(outputs))
 
-    return LiveReport(outputs, INGESTED_EXPORTS, with_origin(text), store, read)
+
+def read_ingested_exports(outputs: Outputs) -> DataFrame:
+    """All the lines that ``ingest_exports`` has stored."""
+    batches = outputs.editions(INGESTED_EXPORTS).complete()
+    return outputs.spark.read.schema(_SCHEMA).parquet(*[edition.path for edition in batches])

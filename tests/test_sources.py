@@ -1,17 +1,20 @@
 """Reading inputs from Parquet and from delimited text."""
 
 import csv
+import random
 from datetime import date
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from caskline.plans.inputs import Inputs
 from caskline.plans.purchasing import reports as purchasing
 from caskline.plans.statements import statement
 from caskline.schemas import LAYOUTS, MONTHLY_SPECIALS, OPEN_POS, UNPOSTED_INVOICES, VENDOR_INDEX, InputError
-from caskline.sources import text
+from caskline.session import shared_folder
 from caskline.sources.text import read_delimited, read_lines
 from tests.support import assert_matches_sql, assert_same_rows, configured
 
@@ -24,12 +27,23 @@ def write_delimited(path, rows, separator=","):
     return str(path)
 
 
+def print_table(source, name, folder):
+    layout = LAYOUTS[name]
+    columns = [column for column in layout.columns if column != "row_no"]
+    rows = sorted(pq.read_table(f"{source}/{name}.parquet").to_pylist(), key=lambda row: row.get("row_no", 0))
+    printed = [map(layout.header, columns), *([row[column] for column in columns] for row in rows)]
+    write_delimited(folder / f"{name}.{'csv' if layout.separator == ',' else 'txt'}", printed, layout.separator)
+
+
+def read_specials(spark, path, content, block_bytes):
+    path.write_bytes(content.encode())
+    with configured(spark, {**SMALL_BLOCKS, "spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+        return read_delimited(spark, str(path), MONTHLY_SPECIALS)
+
+
 def test_the_listing_is_the_same_from_printed_text_files(spark, tiny, tmp_path):
-    for name, layout in LAYOUTS.items():
-        columns = [column for column in layout.columns if column != "row_no"]
-        rows = sorted(pq.read_table(f"{tiny}/{name}.parquet").to_pylist(), key=lambda row: row.get("row_no", 0))
-        printed = [map(layout.header, columns), *([row[column] for column in columns] for row in rows)]
-        write_delimited(tmp_path / f"{name}.{'csv' if layout.separator == ',' else 'txt'}", printed, layout.separator)
+    for name in LAYOUTS:
+        print_table(tiny, name, tmp_path)
     assert_matches_sql(purchasing.purchase_report(spark, str(tmp_path)), tiny, statement("purchase_report"))
 
 
@@ -44,14 +58,43 @@ def test_byte_order_marks_and_all_line_ends_are_accepted(spark, tmp_path, line_e
     assert sorted(row.invoice_number for row in records) == numbers
 
 
-@pytest.mark.parametrize(
-    ("status", "can_split"), [(' say "hi",\\ ', True), ("two\nlines", False)], ids=["one line each", "line breaks"]
-)
-def test_records_are_numbered_across_files_and_blocks(spark, tmp_path, status, can_split):
+@pytest.mark.parametrize("pieces", [['"', ",", "a", " "], ['"', ",", "a", "\r", "\n"]], ids=["one line", "line breaks"])
+@pytest.mark.parametrize("block_bytes", [41, 2**27])
+def test_mixed_line_ends_give_the_same_records_at_every_block_size(spark, tmp_path, pieces, block_bytes):
+    chance, content, expected = random.Random(1), "\r\npart_code,status\r", []
+    for number in range(1, 81):
+        status = "".join(chance.choices(pieces, k=120 if number == 40 else chance.randint(1, 5)))
+        line_end = chance.choice(["\r", "\n", "\r\n", "\n\n", "\r\r\n"])
+        content += '{}" pipe,"{}"{}'.format(number, status.replace('"', '""'), line_end)
+        expected.append((number, f'{number}" pipe', status))
+    assert_same_rows(read_specials(spark, tmp_path / "mixed.csv", content, block_bytes).collect(), expected)
+
+
+@pytest.mark.parametrize("rest", ["3,c\n", '3,c\n4,"d"\n'], ids=["to the end", "to the next quote"])
+def test_a_quote_that_is_not_closed_stops_the_job_and_names_the_file(spark, tmp_path, rest):
+    with pytest.raises(InputError, match="edited by hand.csv has a quote"):
+        read_specials(spark, tmp_path / "edited by hand.csv", f'part_code,status\n1,a\n2,"late\n{rest}', 12)
+
+
+def test_a_line_of_white_space_leaves_the_file_in_blocks(spark, tmp_path):
+    records = read_specials(spark, tmp_path / "spaces.csv", "part_code,status\n" + "1,abcdefg\n" * 40 + " \n", 100)
+    assert records.select(F.spark_partition_id()).distinct().count() >= 4
+    assert records.where("row_no = 41").first().part_code == " "
+
+
+def test_a_report_on_a_printed_history_stores_no_copy_of_it(spark, tiny, tmp_path):
+    print_table(tiny, "invoice_lines", tmp_path)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("*"))
+    assert_matches_sql(purchasing.movement_rates(spark, str(tmp_path)), tiny, statement("movement_rates"))
+    assert set(shared.rglob("*")) <= before
+
+
+@pytest.mark.parametrize("status", [' say "hi",\\ ', "two\nlines"], ids=["one line each", "line breaks"])
+def test_records_are_numbered_across_files_and_blocks(spark, tmp_path, status):
     for name, numbers in [("b.csv", range(61, 100)), ("a.csv", range(1, 61)), ("c.csv", [])]:
         write_delimited(tmp_path / name, [("Part_Code", "STATUS"), *((number, status) for number in numbers)])
     with configured(spark, SMALL_BLOCKS):
-        assert text.has_one_record_per_line(spark, str(tmp_path), ",") == can_split
         records = read_delimited(spark, str(tmp_path), MONTHLY_SPECIALS).collect()
     assert_same_rows(records, [(number, str(number), status) for number in range(1, 100)])
 
@@ -83,7 +126,7 @@ def test_columns_are_found_by_header_and_bad_numbers_become_null(spark, tmp_path
 def test_files_whose_headers_disagree_are_not_read_askew(spark, tmp_path):
     write_delimited(tmp_path / "a.csv", [("part_code", "status"), (1, "Close-out")])
     write_delimited(tmp_path / "b.csv", [("status", "part_code"), ("Close-out", 2)])
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(InputError, match="differ in their headers"):
         read_delimited(spark, str(tmp_path), MONTHLY_SPECIALS).collect()
 
 
