@@ -16,30 +16,25 @@ from caskline.functions.parsing import parse_date, parse_money
 from caskline.functions.text import split_tab_separated
 from caskline.operators.cleaning import LINE_FIELDS
 from caskline.operators.joins import join_lookup
-from caskline.schemas import INVOICE_LINES, InputError
+from caskline.schemas import INVOICE_LINES
 
 PREAMBLE_LINES = 6
 INVOICE_HEADERS = {column: INVOICE_LINES.header(column) for column in LINE_FIELDS}
 
-# More unknown headers than this mean that data lines are being taken for headers.
-MOST_FURTHER_HEADERS = 1000
-
 
 def export_rows(
     export_lines: DataFrame, headers: Mapping[str, str] = INVOICE_HEADERS, preamble: int = PREAMBLE_LINES
 ) -> DataFrame:
     """One row per data line, with a text column for each of ``headers``, matched by the file's own header."""
-    return _aligned(export_lines, headers, preamble).drop("_surplus_fields")
+    return _aligned(export_lines, headers, preamble).select("file_name", "line_no", *headers)
+
 
+def export_rows_in_full(export_lines: DataFrame, preamble: int = PREAMBLE_LINES) -> DataFrame:
+    """``export_rows`` and ``further_fields``: a JSON object of the values under any other named header, or null.
 
-def further_headers(export_lines: DataFrame, preamble: int = PREAMBLE_LINES) -> list[str]:
-    """The named headers, in upper case, that are none of the invoice columns."""
-    # For a plain explode Spark infers a filter on the array, and would split every data line to apply it.
-    names = _file_headers(export_lines, preamble).select(F.explode_outer("header").alias("name")).distinct()
-    unknown = names.where(~F.col("name").isin("", *INVOICE_HEADERS.values())).head(MOST_FURTHER_HEADERS + 1)
-    if len(unknown) > MOST_FURTHER_HEADERS:
-        raise InputError(f"The exports have over {MOST_FURTHER_HEADERS} unknown headers on line {preamble + 1}")
-    return sorted(header.name for header in unknown)
+    Headers are kept as data and not as columns, so there may be any number of them.
+    """
+    return _aligned(export_lines, INVOICE_HEADERS, preamble).drop("_surplus_fields")
 
 
 def audit_exports(export_lines: DataFrame, preamble: int = PREAMBLE_LINES) -> DataFrame:
@@ -88,11 +83,22 @@ def audit_exports(export_lines: DataFrame, preamble: int = PREAMBLE_LINES) -> Da
 def _aligned(export_lines: DataFrame, headers: Mapping[str, str], preamble: int) -> DataFrame:
     """Data lines with their fields picked by header. Positions are worked out once per file, not per line."""
     places = F.array(*[F.array_position("header", header).cast("int") for header in headers.values()])
-    layouts = _file_headers(export_lines, preamble).select("file_name", *named(places=places, width="size(header)"))
+    others = F.array_except("header", F.lit(["", *INVOICE_HEADERS.values()]))
+    further = F.map_from_arrays(others, F.transform(others, lambda name: F.array_position("header", name).cast("int")))
+    layouts = _file_headers(export_lines, preamble).select(
+        "file_name", *named(places=places, further=further, width="size(header)")
+    )
     data = export_lines.where(rf"line_no > {preamble + 1} AND line_text NOT IN ('', '\r')")
     picked = {column: f"nullif(get(fields, places[{index}] - 1), '')" for index, column in enumerate(headers)}
+    values = "map_filter(transform_values(further, (_, place) -> get(fields, place - 1)), (_, field) -> field != '')"
     return _with_fields(join_lookup(data, layouts, "file_name", "inner", spread_by="line_no")).select(
-        "file_name", "line_no", *named(**picked, _surplus_fields="size(fields) - width")
+        "file_name",
+        "line_no",
+        *named(
+            **picked,
+            further_fields=f"IF(size(further) > 0, nullif(to_json({values}), '{{}}'), NULL)",
+            _surplus_fields="size(fields) - width",
+        ),
     )
 
 

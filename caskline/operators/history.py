@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from caskline.functions.aggregates import money_total
 from caskline.functions.columns import named
 from caskline.functions.parsing import parse_integer
-from caskline.operators.cleaning import LINE_FIELDS, type_invoice_lines
+from caskline.operators.cleaning import LINE_FIELDS, TYPED_LINE_SCHEMA, type_invoice_lines
 from caskline.operators.joins import join_lookup
+from caskline.operators.ordering import number_rows, running_total
+
+STORED_LINE_SCHEMA = f"{TYPED_LINE_SCHEMA}, source_file string, was_booked boolean"
 
 
 def opening_history(lines: DataFrame) -> DataFrame:
@@ -29,11 +32,7 @@ def replacement_lines(history: DataFrame, export_rows: DataFrame) -> DataFrame:
     The latest export that holds an invoice supplies it, unless the stored version is from a later one
     still. So the order in which exports are merged, and how often, makes no difference.
     """
-    exported = type_invoice_lines(
-        export_rows.where("invoice_number IS NOT NULL")
-        .withColumnsRenamed({"file_name": "source_file", "line_no": "row_no"})
-        .withColumns({name: parse_integer(name) for name in ("vendor_code", "qty_sold")})
-    )
+    exported = _typed_exports(export_rows)
     offered = exported.selectExpr("invoice_number", "source_file", "false AS was_booked")
     stored = join_lookup(history, offered.select("invoice_number").distinct(), "invoice_number", "left_semi")
     latest = (
@@ -44,6 +43,33 @@ def replacement_lines(history: DataFrame, export_rows: DataFrame) -> DataFrame:
     return join_lookup(exported, latest, ["invoice_number", "source_file"], "inner").select(*history.columns)
 
 
+def exported_history(export_rows: DataFrame) -> DataFrame:
+    """The stored lines of a history that consists of exports alone: each invoice as its latest export has it."""
+    exported = _typed_exports(export_rows)
+    latest = exported.groupBy("invoice_number").agg(*named(source_file="max(source_file)", was_booked="false"))
+    return join_lookup(exported, latest, ["invoice_number", "source_file"], "inner")
+
+
+def in_booking_order(history: DataFrame) -> DataFrame:
+    """Stored lines as reports need them, with a unique ``row_no``: booked lines first, then export after export.
+
+    The numbers of each export are shifted past those before it, which moves no line. Only if they are so far apart
+    that this would overflow are the lines sorted and numbered anew.
+    """
+    files = history.groupBy("source_file").agg(
+        *named(last="CAST(max(row_no) AS DECIMAL(20))", span="CAST(max(row_no) AS DECIMAL(20)) - min(row_no) + 1")
+    )
+    shifts = running_total(files, "span", ["source_file"], "reach").selectExpr(
+        "struct(source_file) AS file", "try_cast(reach - last AS BIGINT) AS shift", "try_cast(reach AS BIGINT) AS reach"
+    )
+    if shifts.where("shift IS NULL OR reach IS NULL").isEmpty():
+        numbered = join_lookup(history.withColumn("file", F.struct("source_file")), shifts, "file")
+        numbered = numbered.withColumn("place", F.expr("row_no + shift"))
+    else:
+        numbered = number_rows(history, ["source_file", "row_no"], "place")
+    return numbered.withColumn("row_no", F.col("place")).select(*history.columns)
+
+
 def invoice_summary(history: DataFrame) -> DataFrame:
     """One row per numbered invoice of the stored history, saying what the exports did to it."""
     action = "CASE WHEN source_file IS NULL THEN 'kept' WHEN was_booked THEN 'replaced' ELSE 'inserted' END"
@@ -52,3 +78,11 @@ def invoice_summary(history: DataFrame) -> DataFrame:
         .groupBy("invoice_number", F.expr(action).alias("action"), "source_file")
         .agg(*named(line_count="count(*)", revenue=money_total("extended_price")))
     )
+
+
+def _typed_exports(export_rows: DataFrame) -> DataFrame:
+    return type_invoice_lines(
+        export_rows.where("invoice_number IS NOT NULL")
+        .withColumnsRenamed({"file_name": "source_file", "line_no": "row_no"})
+        .withColumns({name: parse_integer(name) for name in ("vendor_code", "qty_sold")})
+    )

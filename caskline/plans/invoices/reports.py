@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caskline.functions.dates import month_start
 from caskline.operators import cleaning, exports, history, quality
@@ -17,6 +18,7 @@ from caskline.settings import DEFAULTS, Settings
 from caskline.sources.keyed_table import KeyedTable
 from caskline.sources.outputs import Outputs, Target
 from caskline.sources.tables import spread_over_cores
+from caskline.sources.text import read_delimited
 
 log = logging.getLogger(__name__)
 
@@ -26,23 +28,27 @@ CHECKED_HISTORY = "checked_invoice_lines"
 MERGED_HISTORY = "merged_invoice_lines"
 REJECTED_EXPORT_LINES = "rejected_export_lines"
 
+FURTHER_FIELDS = "(FURTHER FIELDS)"
+
 
 def consolidate_invoice_exports(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: Target = None
 ) -> DataFrame:
     """Stack the export files into one tab-separated history, each aligned by its own header.
 
-    The history has the exports' printed headers, so it can serve as ``invoice_lines``. It also keeps any
-    further named columns, which are not returned. Nothing is parsed and no repeated line is dropped.
+    The history has the exports' printed headers, so it can serve as ``invoice_lines``. Its last column keeps the
+    values of any further named columns as JSON, and is not returned. Nothing is parsed and no repeated line is dropped.
     """
-    lines = Inputs.of(spark, source).raw("invoice_exports")
-    further = {f"further_{place}": header for place, header in enumerate(exports.further_headers(lines))}
-    headers = {**exports.INVOICE_HEADERS, **further}
-    rows = exports.export_rows(lines, headers)
-    printed = rows.toDF("(EXPORT FILE)", "(EXPORT LINE)", *headers.values())
+    rows = exports.export_rows_in_full(Inputs.of(spark, source).raw("invoice_exports"))
+    printed = rows.toDF("(EXPORT FILE)", "(EXPORT LINE)", *exports.INVOICE_HEADERS.values(), FURTHER_FIELDS)
     published = Outputs.of(spark, target).replace(CONSOLIDATED, printed)
     log.info("Consolidated %d invoice lines", published.count())
-    return published.toDF(*rows.columns).drop(*further)
+    return published.toDF(*rows.columns).drop("further_fields")
+
+
+def read_consolidated_history(outputs: Outputs) -> DataFrame:
+    """The lines that ``consolidate_invoice_exports`` stacked, typed. An invoice in two exports is there twice."""
+    return cleaning.type_invoice_lines(read_delimited(outputs.spark, outputs.current(CONSOLIDATED).path, INVOICE_LINES))
 
 
 def export_file_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -59,21 +65,33 @@ def upsert_invoice_history(
     Export lines without an invoice number go to a reject table. Returns one row per stored invoice.
     """
     inputs, outputs = Inputs.of(spark, source, "invoice_lines", "invoice_exports"), Outputs.of(spark, target)
-    opening = history.opening_history(inputs.spread_lines)
-    table = KeyedTable(outputs.editions(MERGED_HISTORY), opening.schema, ["invoice_number"], spread_by="row_no")
+    merge_exports(inputs, outputs)
+    return history.invoice_summary(_merged_table(outputs).read())
+
+
+def merge_exports(inputs: Inputs, outputs: Outputs) -> None:
+    """The work of ``upsert_invoice_history``. Stopping or repeating it never counts an invoice twice."""
+    table = _merged_table(outputs)
 
     def open_history() -> None:
         if not table.exists():
-            table.replace(opening)
+            table.replace(history.opening_history(inputs.spread_lines))
 
     def sort_out_exports() -> DataFrame:
         rows = materialize(exports.export_rows(inputs.raw("invoice_exports")))
         outputs.replace(REJECTED_EXPORT_LINES, rows.where("invoice_number IS NULL"))
         return rows
 
-    _, exported = run_together(spark, [open_history, sort_out_exports])
+    _, exported = run_together(inputs.spark, [open_history, sort_out_exports])
     table.upsert(history.replacement_lines(table.read(), exported))
-    return history.invoice_summary(table.read())
+
+
+def read_merged_history(outputs: Outputs) -> DataFrame:
+    """The lines that ``upsert_invoice_history`` has stored, ready for any report."""
+    table = _merged_table(outputs)
+    if not table.exists():
+        raise FileNotFoundError(f"No exports have been merged in {outputs.folder}")
+    return history.in_booking_order(table.read())
 
 
 def clean_invoice_lines(
@@ -140,3 +158,8 @@ def key_integrity_audit(spark: SparkSession, source: Source, settings: Settings
     """Keys that match no master row, and master keys that repeat, across all the back-office files."""
     inputs = Inputs.of(spark, source, *quality.LINKED_TABLES)
     return quality.key_problems({name: inputs.raw(name) for name in quality.LINKED_TABLES})
+
+
+def _merged_table(outputs: Outputs) -> KeyedTable:
+    schema = StructType.fromDDL(history.STORED_LINE_SCHEMA)
+    return KeyedTable(outputs.editions(MERGED_HISTORY), schema, ["invoice_number"], spread_by="row_no")
