@@ -1,8 +1,9 @@
 """The arithmetic of the forecast model, for a block of weekly series of equal length. It runs inside tasks.
 
 The model is that of Taylor and Letham, "Forecasting at Scale" (2018): a piecewise-linear trend, whose
-changes of slope have a Laplace prior so that only well-supported ones survive, plus yearly harmonics.
-Time is counted from a series' own first week, so all series of one length share their design matrix.
+changes of slope have a Laplace prior so that only well-supported ones survive, plus yearly harmonics, which
+likewise must stand out from the noise. Time is counted from a series' own first week, so all series of one
+length share their design matrix.
 """
 
 from __future__ import annotations
@@ -18,9 +19,15 @@ HARMONICS = 10
 YEAR_DAYS = 365.25
 SEASONAL_HISTORY_DAYS = 730
 BAND_COVERAGE = 0.8
+# Noise, or a single bulk order, gives a harmonic a strength of 2 on average, and this much once in twenty times.
+SIGNIFICANT_STRENGTH = 6.0
+# Predictions this close to half a unit are taken to be exactly that, so that they round the same way every time.
+ROUNDING_NOISE = 1e-9
 
 _REWEIGHTING_STEPS = 40
 _LEAST_PENALTY = 1e-9
+# The shares of its own fit that a unit forecast may keep, down to none.
+_TRUSTS = np.linspace(1, 0, 5)
 
 
 def fit_and_predict(history: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -37,18 +44,58 @@ def fit_and_predict(history: np.ndarray, horizon: int) -> tuple[np.ndarray, np.n
     scale[scale == 0] = 1
     scaled = history / scale
 
-    # The line and the seasons are not penalized, so they are projected out before the bends are chosen.
-    free = np.hstack([line, seasons])[:weeks]
-    solver = np.linalg.pinv(free)
-    changes = _slope_changes(scaled - scaled @ solver.T @ free.T, bends[:weeks] - free @ (solver @ bends[:weeks]))
-    weights = (scaled - changes @ bends[:weeks].T) @ solver.T
+    # A first fit, with the seasons left free, shows how strong each harmonic is against the noise.
+    yearly = np.zeros((len(history), weeks + horizon))
+    if seasons.size:
+        free = np.hstack([line, seasons])[:weeks]
+        weights, changes = _fit(scaled, free, bends[:weeks])
+        residuals = scaled - weights @ free.T - changes @ bends[:weeks].T
+        yearly = _shrunk_harmonics(weights, free, residuals) @ seasons.T
 
-    trend = weights[:, :2] @ line.T + changes @ bends.T
-    yearly = weights[:, 2:] @ seasons.T
+    weights, changes = _fit(scaled - yearly[:, :weeks], line[:weeks], bends[:weeks])
+    trend = weights @ line.T + changes @ bends.T
     half_width = _half_width(scaled - (trend + yearly)[:, :weeks], changes, time)
     return trend * scale, yearly * scale, half_width * scale
 
 
+def held_to_the_mean(
+    history: np.ndarray, trend: np.ndarray, yearly: np.ndarray, is_judged: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Move each unit forecast towards its series' mean, just until it fits the judged weeks no worse than that.
+
+    Both are compared as buyers get them, in whole units and not below zero.
+    """
+    mean, weeks = history.mean(axis=1, keepdims=True), history.shape[1]
+
+    def blend(trust: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+        return trust * trend + (1 - trust) * mean, trust * yearly
+
+    def error(trust: float) -> np.ndarray:
+        predicted = np.add(*blend(trust))[:, :weeks]
+        halves = np.rint(2 * predicted) / 2
+        units = np.maximum(np.rint(np.where(np.abs(predicted - halves) < ROUNDING_NOISE, halves, predicted)), 0)
+        return ((history - units) ** 2).sum(axis=1, where=is_judged)
+
+    errors = np.array([error(trust) for trust in _TRUSTS])
+    return blend(_TRUSTS[(errors <= errors[-1]).argmax(axis=0), None])
+
+
+def _fit(values: np.ndarray, free: np.ndarray, bends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of the ``free`` terms and the changes of slope. The former are projected out to find the latter."""
+    solver = np.linalg.pinv(free)
+    changes = _slope_changes(values - values @ solver.T @ free.T, bends - free @ (solver @ bends))
+    return (values - changes @ bends.T) @ solver.T, changes
+
+
+def _shrunk_harmonics(weights: np.ndarray, free: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """Breiman's garrote on each harmonic's sine and cosine: a weak pair is dropped, and a strong one hardly changes."""
+    noise = (residuals**2).sum(axis=1, keepdims=True) / (len(free) - free.shape[1])
+    sines, cosines = np.hsplit((weights**2 / np.diag(np.linalg.inv(free.T @ free)))[:, 2:], 2)
+    strength = sines + cosines
+    beyond_noise = np.maximum(strength - SIGNIFICANT_STRENGTH * noise, 0)
+    return weights[:, 2:] * np.tile(np.divide(beyond_noise, strength, out=beyond_noise, where=strength > 0), 2)
+
+
 def _bends(time: np.ndarray, weeks: int) -> np.ndarray:
     """One hinge for each week at which the slope may change, evenly spread over the early history."""
     last = max(int(weeks * CHANGEPOINT_RANGE) - 1, 0)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from datetime import date
 from functools import partial
 
 import numpy as np
@@ -25,25 +24,30 @@ SHORTEST_SERIES_WEEKS = 2
 ALL_WEEKS = DateRange()
 
 _COMPONENTS = ("trend", "yearly", "half_width")
+_Bounds = tuple[np.datetime64, np.datetime64]
 
 # The code that runs in tasks travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(additive_model)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def forecast_series(weekly: DataFrame, keys: Sequence[str], horizon: int, keep: DateRange = ALL_WEEKS) -> DataFrame:
+def forecast_series(
+    weekly: DataFrame, keys: Sequence[str], horizon: int, keep: DateRange = ALL_WEEKS, judged: DateRange | None = None
+) -> DataFrame:
     """Predict every week of each series, and ``horizon`` weeks after its own last one.
 
     ``weekly`` has one row per ``keys`` and week; missing weeks inside a series count as 0, and a series
     of one week is skipped. Only weeks within ``keep`` are returned. ``y`` is the actual value, null after
-    the history; ``yhat`` is ``trend`` plus ``yearly``, between ``yhat_lower`` and ``yhat_upper``.
+    the history; ``yhat`` is ``trend`` plus ``yearly``, between ``yhat_lower`` and ``yhat_upper``. Series of
+    units may name ``judged`` weeks, in which no fit is allowed to be worse than its series' mean.
     """
     series = pack_series(weekly, keys).where(f"size(weeks) >= {SHORTEST_SERIES_WEEKS}")
     schema = StructType(
         [StructField(name, weekly.schema[name].dataType) for name in (*keys, "ds", "y")]
         + [StructField(name, DoubleType()) for name in _COMPONENTS]
     )
-    predict = partial(_predict_batches, keys=list(keys), horizon=horizon, first_kept=keep.start, last_kept=keep.end)
+    periods = {"kept": _bounds(keep), "judged": judged and _bounds(judged)}
+    predict = partial(_predict_batches, keys=list(keys), horizon=horizon, **periods)
     return series.mapInArrow(predict, schema).selectExpr(
         *keys,
         "ds",
@@ -57,7 +61,7 @@ def forecast_series(weekly: DataFrame, keys: Sequence[str], horizon: int, keep:
 
 
 def _predict_batches(
-    batches: Iterable[pa.RecordBatch], keys: list[str], horizon: int, first_kept: date, last_kept: date
+    batches: Iterable[pa.RecordBatch], keys: list[str], horizon: int, kept: _Bounds, judged: _Bounds | None
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         weeks = batch["weeks"]
@@ -65,16 +69,15 @@ def _predict_batches(
         starts = days[bounds[:-1]]
         lengths = (days[bounds[1:] - 1] - starts).astype(int) // 7 + 1
         ends = starts + 7 * (lengths + horizon - 1)
-        is_wanted = (starts <= np.datetime64(last_kept)) & (ends >= np.datetime64(first_kept))
+        is_wanted = (starts <= kept[1]) & (ends >= kept[0])
         for length in np.unique(lengths[is_wanted]):
             chosen = np.flatnonzero(is_wanted & (lengths == length))
             calendar = starts[chosen, None] + 7 * np.arange(length + horizon)
-            is_kept = (calendar >= np.datetime64(first_kept)) & (calendar <= np.datetime64(last_kept))
-            yield _predict_block(batch.take(chosen), keys, calendar, is_kept, horizon)
+            yield _predict_block(batch.take(chosen), keys, calendar, horizon, kept, judged)
 
 
 def _predict_block(
-    block: pa.RecordBatch, keys: list[str], calendar: np.ndarray, is_kept: np.ndarray, horizon: int
+    block: pa.RecordBatch, keys: list[str], calendar: np.ndarray, horizon: int, kept: _Bounds, judged: _Bounds | None
 ) -> pa.RecordBatch:
     """Predict series of equal length. ``calendar`` has the date of each of their past and future weeks."""
     length = calendar.shape[1] - horizon
@@ -90,17 +93,28 @@ def _predict_block(
     source[series, week] = np.arange(len(amounts))
 
     history = actuals.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)[source[:, :length]]
-    components = additive_model.fit_and_predict(history, horizon)
+    trend, yearly, half_width = additive_model.fit_and_predict(history, horizon)
+    if judged:
+        trend, yearly = additive_model.held_to_the_mean(history, trend, yearly, _within(calendar[:, :length], judged))
+    is_kept = _within(calendar, kept)
     kept_series = np.nonzero(is_kept)[0]
     return pa.RecordBatch.from_pydict(
         {
             **{key: block[key].take(kept_series) for key in keys},
             "ds": calendar[is_kept],
             "y": actuals.take(source[is_kept]),
-            **{name: values[is_kept] for name, values in zip(_COMPONENTS, components)},
+            **{name: values[is_kept] for name, values in zip(_COMPONENTS, (trend, yearly, half_width))},
         }
     )
 
 
 def _days(dates: pa.Array) -> np.ndarray:
     return dates.to_numpy(zero_copy_only=False)
+
+
+def _bounds(period: DateRange) -> _Bounds:
+    return np.datetime64(period.start), np.datetime64(period.end)
+
+
+def _within(days: np.ndarray, bounds: _Bounds) -> np.ndarray:
+    return (days >= bounds[0]) & (days <= bounds[1])

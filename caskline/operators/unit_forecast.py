@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from caskline.functions.aggregates import total
 from caskline.functions.columns import named
 from caskline.functions.dates import WEEK, DateRange, sunday_of
-from caskline.functions.numeric import clip_lower, round_half_even
+from caskline.functions.numeric import clip_lower
+from caskline.operators.additive_model import ROUNDING_NOISE
 from caskline.operators.forecasting import SHORTEST_SERIES_WEEKS, forecast_series
 from caskline.operators.joins import join_all
 from caskline.operators.series import units_by_week
@@ -36,11 +37,16 @@ def demand_history(lines: DataFrame, policy: ForecastPolicy) -> DataFrame:
 
 
 def unit_forecast(history: DataFrame, period: DateRange, horizon: int) -> DataFrame:
-    """Each product's prediction for the period's weeks: ``yhat``, and ``forecasted_sales`` in whole units."""
-    # Shedding floating-point noise first lets a prediction of exactly half a unit round the same way every time.
-    whole_units = clip_lower(F.rint(round_half_even("yhat", 9))).cast("bigint")
-    return forecast_series(history, ["part_code"], horizon, period).select(
-        "part_code", "ds", *named(yhat=round_half_even("yhat", 9), forecasted_sales=whole_units)
+    """Each product's prediction for the period's weeks: ``yhat``, and ``forecasted_sales`` in whole units.
+
+    Over its fitted weeks of the period's year, no product's squared error exceeds that of predicting its mean.
+    """
+    halves = "rint(2 * yhat) / 2 + 0"
+    year = DateRange.calendar_year(period.start.year)
+    return (
+        forecast_series(history, ["part_code"], horizon, period, judged=year)
+        .select("part_code", "ds", *named(yhat=f"IF(abs(yhat - ({halves})) < {ROUNDING_NOISE}, {halves}, yhat)"))
+        .withColumn("forecasted_sales", clip_lower(F.rint("yhat")).cast("bigint"))
     )
 
 

@@ -22,6 +22,19 @@ def predict(history, horizon=52):
     return trend[0], yearly[0], half_width[0]
 
 
+def whole_units(values):
+    return np.maximum(np.rint(np.round(values, 6)), 0)
+
+
+def predict_units(weeks, horizon=52):
+    """The fit of a series by week, moved towards its mean by quarters until it is no worse than that in 2025."""
+    history, is_judged = np.array(list(weeks.values())), np.array([ds.year == 2025 for ds in weeks])
+    fitted = sum(predict(history, horizon)[:2])
+    blends = [trust * fitted + (1 - trust) * history.mean() for trust in (1, 0.75, 0.5, 0.25, 0)]
+    errors = [((history - whole_units(blend[: len(history)]))[is_judged] ** 2).sum() for blend in blends]
+    return next(blend for blend, error in zip(blends, errors) if error <= errors[-1])
+
+
 def column(rows, name):
     return np.array([row[name] for row in rows], dtype=float)
 
@@ -60,6 +73,11 @@ class TestModel:
         assert not predict(seasonal(105))[1].any()
         assert predict(seasonal(106))[1].any()
 
+    def test_a_bulk_order_is_no_season_but_a_wave_in_noise_is(self):
+        assert not predict([10] * 114 + [500] + [10] * 72)[1].any()
+        trend, yearly, _ = predict(seasonal(156) + np.random.default_rng(0).normal(0, 100, 156))
+        assert trend + yearly == pytest.approx(seasonal(208), abs=80)
+
     def test_a_change_of_slope_is_followed_but_noise_is_not(self):
         time, noise = np.arange(152), np.random.default_rng(0).normal(0, 5, 100)
         bent = 500 + 10 * time - 12 * np.maximum(time - 50, 0)
@@ -159,8 +177,8 @@ class TestUnits:
         expected = {}
         for part, weeks in series.items():
             if len(weeks) > 1:
-                for place, value in enumerate(sum(predict(list(weeks.values()))[:2])):
-                    expected[part, min(weeks) + timedelta(weeks=place)] = max(np.rint(value.round(6)), 0)
+                for place, value in enumerate(predict_units(weeks)):
+                    expected[part, min(weeks) + timedelta(weeks=place)] = whole_units(value)
         dated = {key: row.forecasted_sales for key, row in report.items() if row.ds}
         assert dated == {key: units for key, units in expected.items() if key[1].year == 2025}
 
@@ -170,6 +188,21 @@ class TestUnits:
         mean_error = sum((weeks[row.ds] - max(round(np.mean(list(weeks.values()))), 0)) ** 2 for row, weeks in fitted)
         assert model_error < mean_error
 
+    def test_no_product_fits_worse_than_its_mean_after_a_bulk_order_or_on_a_dozen_random_lines(self, spark, tables):
+        dice, lines = np.random.default_rng(4), weekly_lines([10] * 114 + [500] + [10] * 72)
+        for part in range(2, 400):
+            days = dice.integers(dice.choice([30, 400, 1300]), size=dice.integers(2, 13)).tolist()
+            lines += [line(date(2025, 8, 6) - timedelta(day), part, int(dice.integers(-6, 60))) for day in days]
+        folder = tables(invoice_lines=lines)
+        report, series = by_key(reports.part_forecast_report(spark, folder), "part_code", "ds"), defaultdict(dict)
+        for week in sql_records(folder, "weekly_part_demand"):
+            series[week["part_code"]][week["ds"]] = week["y"]
+        for part, weeks in series.items():
+            fitted = [(y, report[part, ds].forecasted_sales) for ds, y in weeks.items() if (part, ds) in report]
+            mean = whole_units(np.mean(list(weeks.values())))
+            assert sum((y - units) ** 2 for y, units in fitted) <= sum((y - mean) ** 2 for y, _ in fitted)
+        assert max(row.forecasted_sales for (part, _), row in report.items() if part == 1) <= 13
+
     def test_unlisted_and_unforecast_products_both_appear_and_skips_are_published(self, spark, tables):
         lines = [
             *weekly_lines([30, 20], part=1),
@@ -203,9 +236,9 @@ class TestUnits:
                 sold_weeks[sale["part_code"]].append(day + timedelta(6 - day.weekday()))
         for part, weeks in series.items():
             last = max(sold_weeks[part], default=date.min)
-            known = [y for ds, y in weeks.items() if ds <= last]
+            known = {ds: y for ds, y in weeks.items() if ds <= last}
             if len(known) > 1 and last >= date(2024, 8, 4):
-                forecast = np.maximum(sum(predict(known, (cutoff - last).days // 7 + 13)[:2])[-13:], 0).sum()
+                forecast = np.maximum(predict_units(known, (cutoff - last).days // 7 + 13)[-13:], 0).sum()
                 actual = sum(y for ds, y in weeks.items() if cutoff < ds <= date(2025, 8, 3))
                 baseline = sum(y for ds, y in weeks.items() if date(2025, 2, 10) <= ds <= cutoff) * 13 / 12
                 expected.append((part, actual, baseline, float(forecast), float(abs(forecast - actual))))
