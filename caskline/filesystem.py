@@ -25,6 +25,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def describe(spark: SparkSession, pattern: str) -> list[str]:
+    """The path, size and time of change of what matches a pattern and of what lies up to two levels below it."""
+    entries = []
+    for depth in range(3):
+        system, location = _open(spark, pattern + "/*" * depth)
+        # As one text, the listing takes a single call however many files there are.
+        listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(system.globStatus(location))
+        entries += re.findall(r"\b(?:path|length|modification_time)=[^;]*", listing)
+        if "isDirectory=true" not in listing:
+            break
+    return entries
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it, unless it is there already."""
     system, location = _open(spark, path)

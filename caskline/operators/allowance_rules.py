@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from caskline.functions.columns import named
 from caskline.functions.parsing import parse_code, parse_date, parse_money
-from caskline.operators.joins import join_covered_days, join_lookup
+from caskline.operators.joins import KeyCensus, join_covered_days, join_lookup
 from caskline.operators.ordering import number_rows
 from caskline.session import materialize
 
@@ -64,11 +64,13 @@ def with_rule_in_force(
     *,
     check_price: bool,
     spread_by: str = "row_no",
+    costly: bool = False,
     short_list: int = SHORT_RULE_LIST,
 ) -> DataFrame:
     """Add ``rule``: of the rules whose dates, quantity and, if checked, price a sale meets, the one that wins.
 
-    It is null if none does. No sale is ever paired with each rule of a product that has many.
+    It is null if none does. No sale is ever paired with each rule of a product that has many. ``spread_by``
+    and ``costly`` describe the sales, as for ``join_lookup``.
     """
     terms = ["part_code", "invoice_date", "qty_sold", *(["sold_for"] if check_price else [])]
     applies = "invoice_date >= rule.date_active AND invoice_date <= rule.expiration AND qty_sold >= rule.da_qty"
@@ -77,26 +79,29 @@ def with_rule_in_force(
 
     crowded = rules.groupBy("part_code").count().where(f"count > {short_list}").select("part_code")
     has_crowded = not crowded.isEmpty()
+    if has_crowded and costly:
+        sales, costly = materialize(sales), False
+    census = None if costly else KeyCensus(sales, "part_code", terms)
     few = join_lookup(rules, crowded, "part_code", "left_anti") if has_crowded else rules
     lists = few.groupBy("part_code").agg(*named(candidates=f"collect_list({RULE})"))
     ruled = (
-        join_lookup(sales, lists, "part_code", spread_by=spread_by)
+        join_lookup(sales, lists, "part_code", spread_by=spread_by, costly=costly, census=census)
         .withColumn("rule", F.expr(f"array_max(filter(candidates, rule -> {applies}))"))
         .drop("candidates")
     )
     if not has_crowded:
         return ruled
 
-    busy = join_lookup(sales, crowded, "part_code", "left_semi", spread_by=spread_by)
-    distinct_sales = materialize(busy.select(*terms).distinct())
+    busy = join_lookup(sales, crowded, "part_code", "left_semi", spread_by=spread_by, census=census)
+    distinct_sales = materialize(busy.select(*terms).distinct().withColumn("sale", F.xxhash64(*terms)))
     contenders = _daily_contenders(join_lookup(rules, crowded, "part_code", "left_semi"), distinct_sales, check_price)
     winners = (
-        distinct_sales.join(contenders, ["part_code", "invoice_date"])
+        join_lookup(distinct_sales, materialize(contenders), ["part_code", "invoice_date"], "inner", spread_by="sale")
         .where(applies)
         .groupBy(*terms)
         .agg(F.max("rule").alias("daily_rule"))
     )
-    ruled = join_lookup(ruled, winners, terms, spread_by=spread_by, keys_like=sales)
+    ruled = join_lookup(ruled, winners, terms, spread_by=spread_by, census=census)
     return ruled.withColumn("rule", F.coalesce("rule", "daily_rule")).drop("daily_rule")
 
 
@@ -129,6 +134,38 @@ def rule_overlaps(rules: DataFrame) -> DataFrame:
     )
 
 
+def rule_overlap_counts(rules: DataFrame) -> DataFrame:
+    """For each rule, how many of the ``rule_overlaps`` of each kind it has. No pair of rules is ever formed.
+
+    A rule overlaps those that start by its last day, less those that ended before its first. Both are running
+    counts over a calendar. They are taken three times: among all rules of the product, among those with the same
+    quantity, and among those with the same terms altogether. The differences give the kinds.
+    """
+    dated = rules.where("date_active <= expiration").withColumn("likeness", F.explode(F.lit([0, 1, 2])))
+    peers = """struct(part_code, likeness, IF(likeness > 0, da_qty, NULL) AS quantity,
+                      IF(likeness > 1, sell_price, NULL) AS price, IF(likeness > 1, da_amount, NULL) AS amount)"""
+    ends = "stack(2, date_active, true, expiration, false) AS (day, is_start)"
+    events = dated.selectExpr("row_no", f"{peers} AS peers", ends)
+    so_far = Window.partitionBy("peers").orderBy("day")
+    calendar = (
+        events.groupBy("peers", "day")
+        .agg(*named(starts="count_if(is_start)", stops="count_if(NOT is_start)"))
+        .select(
+            "peers",
+            "day",
+            *named(started=F.sum("starts").over(so_far), ended_before=F.sum("stops").over(so_far) - F.col("stops")),
+        )
+    )
+    alike = [f"sum(IF(is_start, -ended_before, started)) FILTER (WHERE peers.likeness = {n})" for n in range(3)]
+    return (
+        join_lookup(events, materialize(calendar), ["peers", "day"])
+        .groupBy("row_no", "peers.part_code")
+        .agg(
+            *named(tiered=f"{alike[0]} - {alike[1]}", conflicts=f"{alike[1]} - {alike[2]}", repeats=f"{alike[2]} - 1")
+        )
+    )
+
+
 def _daily_contenders(rules: DataFrame, sales: DataFrame, check_price: bool) -> DataFrame:
     """For each product and day of sale, the rules in force that could win a sale.
 

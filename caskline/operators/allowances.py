@@ -5,16 +5,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskline.functions.aggregates import as_money_total, money_total, total
-from caskline.functions.columns import all_known, named
+from caskline.functions.columns import Expression, all_known, named
 from caskline.functions.dates import DateRange, month_start
 from caskline.functions.numeric import full_cases, ratio
 from caskline.operators.allowance_rules import RULE, with_rule_in_force
 from caskline.operators.cleaning import LINE_FIELDS, dated_within
-from caskline.operators.joins import join_lookup
+from caskline.operators.joins import KeyCensus, join_lookup, mark_possible_matches
 from caskline.operators.selection import first_per_key
 from caskline.session import materialize
 
@@ -56,7 +58,7 @@ def claims_by_effective_rule(sales: DataFrame, rules: DataFrame) -> DataFrame:
     newest = rules.groupBy("part_code").agg(*named(newest_rule=f"max({RULE})"))
     claimed = materialize(_claimed_sales(sales))
     ruled = with_rule_in_force(claimed, rules, check_price=False, spread_by="invoice_number")
-    ruled = join_lookup(ruled, newest, "part_code", spread_by="invoice_number", keys_like=claimed)
+    ruled = join_lookup(ruled, newest, "part_code", spread_by="invoice_number", census=KeyCensus(claimed, "part_code"))
     return _priced(ruled.withColumn("rule", F.coalesce("rule", "newest_rule")))
 
 
@@ -129,24 +131,64 @@ def underclaims(qualifying: DataFrame, rules: DataFrame) -> DataFrame:
 def monthly_accrual(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """Rebates earned per vendor and month, under the rule in force on each sale."""
     return (
-        _with_earnings(lines, rules)
+        _sales_with_earnings(lines, rules, by={})
         .where("rule IS NOT NULL")
         .groupBy(*named(vendor_code="rule.vendor_code", month_start=month_start()))
-        .agg(*named(line_count="count(*)", cases_sold="sum(cases)", earned_total=money_total("earned")))
+        .agg(
+            *named(line_count="sum(lines)", cases_sold="sum(lines * cases)", earned_total=money_total("lines * earned"))
+        )
+    )
+
+
+def unfunded_discounts(lines: DataFrame, rules: DataFrame, products: DataFrame) -> DataFrame:
+    """What each salesperson gave away below list price per month, and how much of it no rebate paid back.
+
+    A line's rebate funds only that line's discount.
+    """
+    sold = lines.where(all_known("invoice_date", "base_price", "sold_for")).where("qty_sold > 0")
+    discounted = sold.withColumn("discount", F.expr("greatest(qty_sold * (base_price - sold_for), 0)"))
+    sales = _sales_with_earnings(
+        discounted,
+        rules,
+        by={
+            "product": "part_code",
+            "month_start": month_start(),
+            "salesperson": "salesperson",
+            "fundable": "IF(may_earn, discount, 0)",
+        },
+        discounted_lines="count_if(discount > 0)",
+        list_value="sum(qty_sold * base_price)",
+        discount_total="sum(discount)",
+    )
+    sums = named(
+        line_count="sum(line_count)",
+        discounted_lines="sum(discounted_lines)",
+        **{name: money_total(name) for name in ("list_value", "discount_total", "funded_total")},
+    )
+    funded = F.expr("lines * least(greatest(earned, 0), fundable)")
+    return (
+        sales.withColumns({"line_count": F.col("lines"), "funded_total": funded})
+        .groupBy("product", "month_start", "salesperson")
+        .agg(*sums)
+        .join(products.selectExpr("part_code AS product"), "product", "left_semi")
+        .groupBy("month_start", "salesperson")
+        .agg(*sums)
+        .withColumn("unfunded_total", as_money_total("discount_total - funded_total"))
     )
 
 
 def net_margins(lines: DataFrame, rules: DataFrame, products: DataFrame, period: DateRange) -> DataFrame:
     """Each listed product's profit in the period, once the rebates that it earned are added back."""
     costed = dated_within(lines, period).where(all_known("extended_price", "extended_cost"))
+    sums = {"revenue": "sum(extended_price)", "cost": "sum(extended_cost)"}
     return (
-        _with_earnings(costed, rules)
-        .groupBy("part_code")
+        _sales_with_earnings(costed, rules, by={"product": "part_code"}, **sums)
+        .groupBy(F.col("product").alias("part_code"))
         .agg(
             *named(
-                revenue=money_total("extended_price"),
-                gross_profit=as_money_total("sum(extended_price) - sum(extended_cost)"),
-                allowances=money_total("earned"),
+                revenue=money_total("revenue"),
+                gross_profit=money_total("revenue - cost"),
+                allowances=money_total("lines * earned"),
             )
         )
         .join(products.select("part_code"), "part_code")
@@ -178,9 +220,21 @@ def _priced(claims: DataFrame) -> DataFrame:
     )
 
 
-def _with_earnings(lines: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the ``rule`` that each line meets in full, its whole ``cases`` and what they ``earned``."""
-    ruled = with_rule_in_force(lines, materialize(rules.where("case_pack > 0")), check_price=True)
+def _sales_with_earnings(lines: DataFrame, rules: DataFrame, by: Mapping[str, Expression], **sums: str) -> DataFrame:
+    """Count the ``lines`` that agree in ``by`` and in all that rules look at, and only then let them meet the rules.
+
+    Each group gets the ``sums``, the ``rule`` that it meets in full, and per line its whole ``cases`` and what they
+    ``earned``. Lines of products that have no rule, as far as ``may_earn`` tells, are grouped by ``by`` alone.
+    """
+    rules = materialize(rules.where("case_pack > 0"))
+    terms = {name: f"IF(may_earn, {name}, NULL)" for name in ("part_code", "invoice_date", "qty_sold", "sold_for")}
+    sales = (
+        mark_possible_matches(lines, rules, "part_code", "may_earn")
+        .groupBy(*named(**by, **terms))
+        .agg(*named(lines="count(*)", **sums))
+        .withColumn("sale", F.xxhash64(*by, *terms))
+    )
+    ruled = with_rule_in_force(sales, rules, check_price=True, spread_by="sale", costly=True)
     return ruled.withColumn("cases", full_cases("qty_sold", "rule.case_pack")).withColumn(
         "earned", F.expr("cases * rule.da_amount")
     )

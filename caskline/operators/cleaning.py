@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from caskline.functions.columns import named, quoted
 from caskline.functions.dates import DateRange
 from caskline.functions.parsing import MONEY, is_blank, may_be_in_years, parse_code, parse_date, parse_money
-from caskline.operators.joins import join_lookup
+from caskline.operators.joins import KeyCensus, join_lookup
 from caskline.operators.selection import first_per_key
 
 AMOUNTS = ("base_price", "sold_for", "cost", "extended_price", "extended_cost", "total_gross_profit")
@@ -123,6 +123,7 @@ def enrich_invoice_lines(lines: DataFrame, accounts: DataFrame, records: DataFra
     merchandise = apply_code_policy(lines, "purchasing").select(
         "row_no", "invoice_number", "invoice_date", "customer", "salesperson", "part_code", "qty_sold", "extended_price"
     )
-    marked = join_lookup(merchandise, accounts, "customer")
-    described = join_lookup(marked, records.select("part_code", *attributes), "part_code", keys_like=merchandise)
+    census = KeyCensus(merchandise, "customer", "part_code")
+    marked = join_lookup(merchandise, accounts, "customer", census=census)
+    described = join_lookup(marked, records.select("part_code", *attributes), "part_code", census=census)
     return described.select(*merchandise.columns, "key_account", *attributes)

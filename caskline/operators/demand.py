@@ -1,12 +1,14 @@
 """How fast, in what quantities and to whom each product sells.
 
 All measures come from one pass over the last year's lines. Each line is turned into what it adds to every
-measure; these add up per product and quantity (the *tallies*, from which the most common quantity can be
-read) and then per product. Spark prunes the measures that a report does not select.
+measure. These add up per product, quantity and recent customer, which is where they meet the key accounts;
+then per product and quantity (the *tallies*, from which the most common quantity can be read); and then per
+product. Spark prunes the measures that a report does not select.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,11 +16,12 @@ from pyspark.sql import functions as F
 
 from caskline.functions.aggregates import total
 from caskline.functions.columns import named
-from caskline.functions.dates import DateRange, days_before
+from caskline.functions.dates import WEEK, DateRange, days_before
 from caskline.functions.numeric import round_half_even
 from caskline.functions.text import mentions
 from caskline.operators.cleaning import dated_within
-from caskline.operators.joins import fits_broadcast, join_lookup
+from caskline.operators.joins import join_lookup
+from caskline.session import materialize
 from caskline.settings import PurchasingPolicy
 
 # Units per week, by the number of trailing weeks that each rate averages.
@@ -66,7 +69,8 @@ def order_size_profile(lines: DataFrame, as_of: date, policy: PurchasingPolicy)
     """The typical, smallest and largest line quantity of each product, and who placed the largest."""
     recent = dated_within(lines, DateRange.trailing_weeks(as_of, policy.order_size_weeks))
     sized = recent.where(_shows_order_size(as_of, policy)).where("part_code IS NOT NULL")
-    return _tally(sized.withColumn("is_sized", F.lit(True))).groupBy("part_code").agg(*named(**_ORDER_SIZES))
+    by_customer = sized.groupBy("part_code", "qty_sold", "customer").agg(F.count("*").alias("sized_lines"))
+    return _tally(by_customer).groupBy("part_code").agg(*named(**_ORDER_SIZES))
 
 
 def account_demand(
@@ -74,25 +78,71 @@ def account_demand(
 ) -> DataFrame:
     """How many recent lines of each product came from the key ``accounts`` and from the main chain."""
     recent = account_orders(lines, as_of, policy).where("part_code IS NOT NULL")
-    measures = _mark_key_accounts(recent, accounts).withColumns(_account_measures(F.lit(True), policy))
-    return measures.groupBy("part_code").agg(*named(**{name: _COMBINED[name] for name in ACCOUNT_COLUMNS}))
+    combined = named(**{name: _COMBINED[name] for name in ACCOUNT_COLUMNS})
+    by_customer = recent.withColumns(_account_measures(F.lit(True), policy)).groupBy("part_code", "customer")
+    return _only_key_accounts_count(by_customer.agg(*combined), accounts).groupBy("part_code").agg(*combined)
 
 
 def demand_tallies(
     lines: DataFrame, as_of: date, policy: PurchasingPolicy, accounts: DataFrame | None = None
 ) -> DataFrame:
-    """Every demand measure per product and line quantity. It is one aggregate, so it also runs on a stream."""
+    """Every demand measure per product and line quantity. On a stream it is a single aggregate."""
     days = max(YEAR_DAYS, 7 * policy.order_size_weeks, 7 * policy.account_weeks)
     recent = dated_within(lines, DateRange.trailing_days(as_of, days)).where("part_code IS NOT NULL")
-    marked = _mark_key_accounts(recent, accounts, DateRange.trailing_weeks(as_of, policy.account_weeks))
-    measures = marked.withColumns(
+    is_order, is_sized = _is_account_order(as_of, policy), _shows_order_size(as_of, policy)
+    measures = recent.withColumns(
         {
             **_movement_measures(as_of),
-            **_account_measures(_is_account_order(as_of, policy), policy),
-            "is_sized": _shows_order_size(as_of, policy),
+            **_account_measures(is_order, policy),
+            "sized_lines": is_sized.cast("int"),
+            "customer": F.when(is_order | is_sized, F.col("customer")),
         }
     )
-    return _tally(measures, **_COMBINED)
+    if not lines.isStreaming:
+        # These sums have a fixed width, so Spark hashes the lines where the least name would make it sort them.
+        by_customer = measures.groupBy("part_code", "qty_sold", "customer")
+        measures = by_customer.agg(*named(sized_lines="sum(sized_lines)", **_COMBINED))
+    return _tally(_only_key_accounts_count(measures, accounts), **_COMBINED)
+
+
+def demand_around(lines: DataFrame, cutoffs: Sequence[date], policy: PurchasingPolicy) -> tuple[DataFrame, DataFrame]:
+    """For each cutoff (``as_of``) and product: its ``weekly_demand`` as it looked then, and what sold afterwards.
+
+    The second frame has a row per day of sale within the target cover, with that day's ``units`` and those
+    ``so_far``. Both come from one pass over the lines.
+    """
+    weeks_before = max(policy.order_size_weeks, ORDER_RATE_WEEKS)
+    period = DateRange(min(cutoffs) - weeks_before * WEEK, max(cutoffs) + policy.target_weeks * WEEK)
+    is_sized = ~mentions("salesperson", policy.bill_back_desk)
+    daily = materialize(
+        dated_within(lines, period)
+        .where("part_code IS NOT NULL")
+        .groupBy("part_code", "invoice_date", "qty_sold")
+        .agg(*named(units=total("qty_sold"), orders="count(invoice_number)", sized_lines=F.count_if(is_sized)))
+    )
+    aged = daily.withColumn("as_of", F.explode(F.lit(list(cutoffs)))).withColumn(
+        "age", F.datediff("as_of", "invoice_date")
+    )
+    order_rate = round_half_even(f"sum(orders) / {ORDER_RATE_WEEKS}")
+    before = (
+        aged.where(f"age BETWEEN 0 AND {7 * weeks_before - 1}")
+        .groupBy("as_of", "part_code", "qty_sold")
+        .agg(
+            *named(
+                sized_lines=total("sized_lines", f"age < {7 * policy.order_size_weeks}"),
+                orders=total("orders", f"age < {7 * ORDER_RATE_WEEKS}"),
+            )
+        )
+        .groupBy("as_of", "part_code")
+        .agg((F.expr(_ORDER_SIZES["most_common_qty_sold"]) * order_rate).alias("weekly_demand"))
+    )
+    after = (
+        aged.where(f"-age BETWEEN 1 AND {7 * policy.target_weeks}")
+        .groupBy("as_of", "part_code", "invoice_date")
+        .agg(F.sum("units").alias("units"))
+        .withColumn("so_far", F.sum("units").over(Window.partitionBy("as_of", "part_code").orderBy("invoice_date")))
+    )
+    return before, after
 
 
 def product_demand(tallies: DataFrame) -> DataFrame:
@@ -177,29 +227,26 @@ def _movement_measures(as_of: date) -> dict[str, Column]:
 def _account_measures(counts: Column, policy: PurchasingPolicy) -> dict[str, Column]:
     from_chain = counts & mentions("customer", policy.chain_name, ignore_case=True)
     return {
-        "key_account": (counts & F.isnotnull("key_account")).cast("int"),
+        "key_account": counts.cast("int"),
         "chain_line_count": from_chain.cast("int"),
         "chain_last_order_date": F.when(from_chain, F.col("invoice_date")),
     }
 
 
-def _mark_key_accounts(lines: DataFrame, accounts: DataFrame | None, counted: DateRange | None = None) -> DataFrame:
-    """Add the ``key_account`` marker, at least to the lines from the start of the ``counted`` period on."""
+def _only_key_accounts_count(by_customer: DataFrame, accounts: DataFrame | None) -> DataFrame:
+    """Set the ``key_account`` lines of all other customers to 0. These are sums, so no customer is hot."""
     if accounts is None:
-        return lines.withColumn("key_account", F.lit(None))
-    if counted is None or fits_broadcast(accounts):
-        return join_lookup(lines, accounts, "customer")
-    # The join may have to shuffle its lines, so the older ones, which are most of them, go around it.
-    older = dated_within(lines, DateRange(end=counted.start - timedelta(days=1)))
-    return join_lookup(dated_within(lines, counted), accounts, "customer").unionByName(older, allowMissingColumns=True)
+        return by_customer.withColumn("key_account", F.lit(0))
+    marked = join_lookup(by_customer, accounts.selectExpr("customer", "true AS is_key"), "customer", spread_by=None)
+    return marked.withColumn("key_account", F.expr("IF(is_key, key_account, 0)"))
 
 
-def _tally(lines: DataFrame, **further: str) -> DataFrame:
-    return lines.groupBy("part_code", "qty_sold").agg(
+def _tally(by_customer: DataFrame, **further: str) -> DataFrame:
+    return by_customer.groupBy("part_code", "qty_sold").agg(
         *named(
-            sized_lines="count_if(is_sized)",
-            named_lines="count_if(is_sized AND customer IS NOT NULL)",
-            first_account="min(IF(is_sized, customer, NULL))",
+            sized_lines="sum(sized_lines)",
+            named_lines="sum(IF(customer IS NULL, 0, sized_lines))",
+            first_account="min(IF(sized_lines > 0, customer, NULL))",
             **further,
         )
     )

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from caskline.filesystem import size_setting, stored_bytes
-from caskline.functions.columns import named
 from caskline.session import materialize, scratch_folder, shuffle_tasks
 
 # Only this many of the busiest keys are salted. Adaptive execution splits whatever skew remains.
@@ -19,6 +19,23 @@ _SALTED_KEYS = 1000
 _PIECES_PER_TASK = 8
 # A stream cannot be inspected beforehand, so each of its keys is split this many ways.
 _STREAM_SALTS = 8
+_KEY_SLOTS = 2**20
+
+
+class KeyCensus:
+    """The hot values of one or more keys of ``rows``, from a single pass that runs only if a join needs it."""
+
+    def __init__(self, rows: DataFrame, *keys: str | Sequence[str]) -> None:
+        self._rows, self._keys = rows, [_fingerprint(key) for key in keys]
+
+    def salts(self, key: Sequence[str]) -> Column:
+        *busiest, total = self._sketches
+        return _salts(key, busiest[self._keys.index(_fingerprint(key))], total, shuffle_tasks(self._rows))
+
+    @cached_property
+    def _sketches(self) -> Row:
+        sketches = [f"approx_top_k({key}, {_SALTED_KEYS})" for key in self._keys]
+        return self._rows.selectExpr(*sketches, "count(*)").first()
 
 
 def join_lookup(
@@ -29,7 +46,8 @@ def join_lookup(
     *,
     spread_by: str | None = "row_no",
     costly: bool = False,
-    keys_like: DataFrame | None = None,
+    census: KeyCensus | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` that is no larger than what it is read from.
 
@@ -41,7 +59,8 @@ def join_lookup(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``spread_by`` names a column that varies
     within a key; it is ``None`` where no key can be hot. Finding the hot keys takes a pass over ``rows``.
     If they are the ``costly`` result of earlier joins or aggregates, they are materialized for it. If that
-    would be too much to store, ``keys_like`` names a cheaper frame in which the same keys are hot.
+    would be too much to store, or several joins can share the pass, a ``census`` of a frame with the same hot keys
+    is used instead. No pass is needed if the lookup has the number of rows per key, in the column ``counted_in``.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined as {how!r}")
@@ -57,9 +76,12 @@ def join_lookup(
         return rows.join(lookup, keys, how)
     if rows.isStreaming:
         return _join_salted(rows, lookup, keys, how, F.lit(_STREAM_SALTS), spread_by)
-    if costly:
-        rows = materialize(rows)
-    salts = _salts_by_key(rows if keys_like is None else keys_like, keys)
+    if counted_in:
+        busiest = lookup.orderBy(F.desc(counted_in)).selectExpr(_fingerprint(keys), counted_in).head(_SALTED_KEYS)
+        salts = _salts(keys, busiest, lookup.agg(F.sum(counted_in)).first()[0], shuffle_tasks(rows))
+    else:
+        rows = materialize(rows) if costly else rows
+        salts = (census or KeyCensus(rows, keys)).salts(keys)
     return _join_salted(rows, lookup, keys, how, salts, spread_by)
 
 
@@ -68,6 +90,16 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return stored_bytes(lookup) <= size_setting(lookup.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
+def mark_possible_matches(rows: DataFrame, lookup: DataFrame, key: str, name: str) -> DataFrame:
+    """Add a column that is true for every row whose ``key`` is in ``lookup``, and null for most others.
+
+    Keys are hashed into a fixed number of slots, so at most a million numbers are broadcast, whatever the lookup.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(_KEY_SLOTS)).alias("_slot")
+    taken = lookup.select(slot).distinct().withColumn(name, F.lit(True))
+    return rows.select("*", slot).join(F.broadcast(taken), "_slot", "left").drop("_slot")
+
+
 def join_all(first: DataFrame, others: Sequence[DataFrame], on: str, how: str = "left") -> DataFrame:
     """Put frames that each have at most one row per key side by side."""
     for other in others:
@@ -96,20 +128,21 @@ def _join_salted(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _salts_by_key(rows: DataFrame, keys: list[str]) -> Column:
+def _salts(keys: Sequence[str], busiest: Iterable[tuple[int, int]], total: int, tasks: int) -> Column:
     """Into how many pieces to cut each key, null included, so that every piece is a small part of a task."""
-    fingerprint = f"xxhash64({', '.join(keys)})"
-    sketch = rows.agg(*named(rows="count(*)", busiest=f"approx_top_k({fingerprint}, {_SALTED_KEYS})")).first()
-    tasks = shuffle_tasks(rows)
     keys_by_salts = defaultdict(list)
-    for key in sketch["busiest"]:
-        pieces = _PIECES_PER_TASK * tasks * key["count"] / sketch["rows"]
+    for fingerprint, count in busiest:
+        pieces = _PIECES_PER_TASK * tasks * count / total
         if pieces > 1:
-            keys_by_salts[2 ** math.ceil(math.log2(pieces))].append(f"{key['item']}L")
-    cases = [f"WHEN {fingerprint} IN ({', '.join(hot)}) THEN {salts}" for salts, hot in keys_by_salts.items()]
+            keys_by_salts[2 ** math.ceil(math.log2(pieces))].append(f"{fingerprint}L")
+    cases = [f"WHEN {_fingerprint(keys)} IN ({', '.join(hot)}) THEN {salts}" for salts, hot in keys_by_salts.items()]
     return F.expr(f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1")
 
 
+def _fingerprint(key: str | Sequence[str]) -> str:
+    return f"xxhash64({key if isinstance(key, str) else ', '.join(key)})"
+
+
 def _within_key_range(lookup: DataFrame, key: str) -> Column:
     """Rows outside this range cannot match. For a list of recent invoices, that is nearly all of the history."""
     least, greatest = lookup.agg(F.min(key), F.max(key)).first()

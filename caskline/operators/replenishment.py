@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caskline.functions.aggregates import as_money_total, money_total
+from caskline.functions.aggregates import as_money_total, money_total, total
 from caskline.functions.columns import named
 from caskline.functions.numeric import UNBOUNDED_ABOVE, cases_to_cover, ratio_with_markers, round_half_even
 from caskline.operators.demand import velocity_tier
@@ -148,3 +149,22 @@ def purchase_plan(covered: DataFrame, open_orders: DataFrame, policy: Purchasing
     return join_lookup(numbered, totals, "vendor_code", spread_by="part_code").selectExpr(
         "part_code", "vendor_code", "int(order_line) AS order_line", *orders.columns[2:], "vendor_total"
     )
+
+
+def rule_backtest(
+    products: DataFrame, before: DataFrame, after: DataFrame, cutoffs: Sequence[date], policy: PurchasingPolicy
+) -> DataFrame:
+    """What the rule would have bought from zero stock at each cutoff, against the ``demand_around`` it."""
+    candidates = (
+        products.select("part_code", "case_pack", "date_created", F.explode(F.lit(list(cutoffs))).alias("as_of"))
+        .where("case_pack > 0 AND date_created <= as_of")
+        .join(before, ["as_of", "part_code"], "left")
+        .withColumns({"weekly_demand": F.zeroifnull("weekly_demand"), "weeks_remaining": F.lit(0)})
+    )
+    return (
+        with_order_quantity(candidates, policy)
+        .join(after, ["as_of", "part_code"], "left")
+        .groupBy("as_of", "part_code", "weekly_demand", F.col("purchase_qty").alias("target_units"))
+        .agg(*named(actual_units=total("units"), stockout_date="min(IF(so_far > purchase_qty, invoice_date, NULL))"))
+        .withColumn("units_left", F.expr("target_units - actual_units"))
+    )

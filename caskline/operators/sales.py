@@ -17,13 +17,14 @@ from caskline.operators.ordering import collapse_runs, rank_values
 from caskline.operators.selection import top_per_group
 from caskline.session import materialize
 
-# Structs order nulls first, so an undated line never takes an account from a dated one.
-_LINE_ORDER = "struct(invoice_date, row_no)"
+# Date, then row number, as one number, so that an undated line never takes an account from a dated one. Unlike a
+# struct or a name it has a fixed width, which lets Spark aggregate the lines without sorting them.
+_LINE_ORDER = "coalesce(unix_date(invoice_date), -9999999) * 100000000000000000000BD + row_no"
 
 
 def current_salespeople(lines: DataFrame) -> DataFrame:
-    """Each customer's salesperson: the one on their latest line that names any."""
-    return lines.where("customer IS NOT NULL").groupBy("customer").agg(_current_salesperson().alias("salesperson"))
+    """Each customer's salesperson, who is the one on their latest line that names any, and their ``account_lines``."""
+    return _per_customer(lines, account_lines=F.lit(1)).drop("invoice_date")
 
 
 def account_list(lines: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def account_list(lines: DataFrame) -> DataFrame:
         .groupBy("customer")
         .agg(
             *named(
-                salesperson=_current_salesperson(),
+                salesperson=last_known("salesperson", _LINE_ORDER),
                 first_salesperson=first_known("salesperson", "struct(invoice_date IS NULL, invoice_date, row_no)"),
                 first_order_date="min(invoice_date)",
             )
@@ -43,45 +44,69 @@ def account_list(lines: DataFrame) -> DataFrame:
 
 def sales_fact(lines: DataFrame) -> DataFrame:
     """Every line that has a customer, credited to the salesperson who holds that account today."""
-    sales = apply_code_policy(lines, "sales").where("customer IS NOT NULL")
-    credited = join_lookup(sales.drop("salesperson"), current_salespeople(lines), "customer")
+    sales = apply_code_policy(lines, "sales").where("customer IS NOT NULL").drop("salesperson")
+    credited = join_lookup(sales, current_salespeople(lines), "customer", counted_in="account_lines")
     return credited.selectExpr("row_no", *LINE_FIELDS, "'' AS status")
 
 
-def customer_scorecard(lines: DataFrame, as_of: date) -> DataFrame:
+def customer_scorecard(lines: DataFrame, as_of: date, **counted: Column) -> DataFrame:
     """Each customer's revenue this year and month against the same stretch of last year.
 
-    All periods are conditional sums of one aggregate, so it also runs on a stream.
+    All periods are conditional sums of one pass, which also runs on a stream. Each of ``counted`` adds a last
+    column with the number of lines that meet it.
     """
     year, month = DateRange.year_to_date(as_of), DateRange.month_to_date(as_of)
+    years = {
+        "year_to_date": year,
+        "last_year_to_date": year.year_earlier(),
+        "last_year_total": DateRange.calendar_year(as_of.year - 1),
+    }
+    months = {"current_month": month, "month_previous_year": month.year_earlier()}
+    revenues = {name: F.when(period.contains(), F.col("extended_price")) for name, period in (years | months).items()}
+    counts = {name: condition.cast("int") for name, condition in counted.items()}
+    amounts = {
+        **{name: as_money_total(F.zeroifnull(name)) for name in ("extended_price", *years)},
+        **{name: as_money_total(F.bround(F.zeroifnull(name), 2)) for name in months},
+    }
+    sums = _per_customer(lines, extended_price=F.col("extended_price"), **revenues, **counts)
+    return sums.withColumns(amounts).select(
+        *("customer", "extended_price", "invoice_date", "salesperson", *years, *months),
+        *named(
+            difference_ytd=as_money_total("year_to_date - last_year_to_date"),
+            difference_month=as_money_total("current_month - month_previous_year"),
+        ),
+        *counted,
+    )
 
-    def revenue(period: DateRange) -> Column:
-        return money_total("extended_price", period.contains())
 
-    def in_cents(amount: Column) -> Column:
-        return as_money_total(F.bround(amount, 2))
+def price_volume_bridge(lines: DataFrame, as_of: date) -> DataFrame:
+    """Split each customer's change in revenue, this year to date against last, into five effects that add up to it.
 
+    A product sold in both years has a volume effect, its change in units at the old mean price, and the rest is its
+    price effect. Other products were gained or lost. Returns, fees and credits make up the other effect.
+    """
+    new = DateRange.year_to_date(as_of)
+    periods = {"old": new.year_earlier().contains(), "new": new.contains()}
+    product = F.expr("IF(qty_sold > 0 AND extended_price IS NOT NULL, part_code, NULL)")
+    kind = """CASE WHEN product IS NULL THEN 'other' WHEN old_units = 0 THEN 'gained' WHEN new_units = 0 THEN 'lost'
+                   ELSE 'price' END"""
+    volume = "IF(kind = 'price', (new_units - old_units) * old_revenue / old_units, 0)"
+    effects = {
+        f"{name}_effect": money_total("change - volume", f"kind = '{name}'")
+        for name in ("price", "gained", "lost", "other")
+    }
     return (
-        lines.where("customer IS NOT NULL")
-        .groupBy("customer")
+        dated_within(lines, DateRange(new.year_earlier().start, as_of))
+        .where(F.isnotnull("customer") & (periods["old"] | periods["new"]))
+        .groupBy("customer", product.alias("product"))
         .agg(
-            *named(
-                extended_price=money_total("extended_price"),
-                invoice_date="max(invoice_date)",
-                salesperson=_current_salesperson(),
-                year_to_date=revenue(year),
-                last_year_to_date=revenue(year.year_earlier()),
-                last_year_total=revenue(DateRange.calendar_year(as_of.year - 1)),
-                current_month=in_cents(revenue(month)),
-                month_previous_year=in_cents(revenue(month.year_earlier())),
-            )
-        )
-        .withColumns(
-            {
-                "difference_ytd": as_money_total("year_to_date - last_year_to_date"),
-                "difference_month": as_money_total("current_month - month_previous_year"),
-            }
+            *named(**{f"{name}_units": total("qty_sold", period) for name, period in periods.items()}),
+            *named(**{f"{name}_revenue": money_total("extended_price", period) for name, period in periods.items()}),
         )
+        .withColumns({"kind": F.expr(kind), "change": F.expr("new_revenue - old_revenue")})
+        .withColumn("volume", as_money_total(volume))
+        .groupBy("customer")
+        .agg(*named(difference_ytd=money_total("change"), volume_effect=money_total("volume"), **effects))
     )
 
 
@@ -204,5 +229,12 @@ def top_accounts(lines: DataFrame, period: DateRange, count: int = 5) -> DataFra
     )
 
 
-def _current_salesperson() -> Column:
-    return last_known("salesperson", _LINE_ORDER)
+def _per_customer(lines: DataFrame, **addends: Column) -> DataFrame:
+    """Each customer's sums of the ``addends``, their latest ``invoice_date`` and their current ``salesperson``."""
+    combined = {name: f"sum({name})" for name in addends} | {"invoice_date": "max(invoice_date)"}
+    parts = lines.where("customer IS NOT NULL").select(
+        "customer", "salesperson", "invoice_date", *named(place=_LINE_ORDER, **addends)
+    )
+    if not lines.isStreaming:
+        parts = parts.groupBy("customer", "salesperson").agg(*named(**combined, place="max(place)"))
+    return parts.groupBy("customer").agg(*named(salesperson=last_known("salesperson", "place"), **combined))

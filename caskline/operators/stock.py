@@ -156,7 +156,7 @@ def key_account_stockouts(
         .join(units_on_the_way(open_orders), "part_code", "left")
         .selectExpr("part_code", "zeroifnull(on_order) AS on_order")
     )
-    contacts = current_salespeople(lines).join(accounts, "customer", "left_semi")
+    contacts = current_salespeople(lines).drop("account_lines").join(accounts, "customer", "left_semi")
     orders = account_orders(lines, as_of, policy).where("qty_sold > 0")
     missed = join_lookup(
         orders.select("row_no", "customer", "part_code", "invoice_date", "qty_sold"), sold_out, "part_code", "inner"

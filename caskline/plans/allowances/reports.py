@@ -72,11 +72,22 @@ def net_margin_after_allowances(spark: SparkSession, source: Source, settings: S
     return allowances.net_margins(inputs.lines, rules, inputs.products, DateRange.year_to_date(settings.as_of))
 
 
+def unfunded_discounts(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """What each salesperson gives away below list price every month, and how much of it no rebate pays back."""
+    inputs, rules = _with_listed_rules(spark, source)
+    return allowances.unfunded_discounts(inputs.lines, rules, inputs.products)
+
+
 def allowance_rule_overlaps(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Rules for one product that are valid at the same time, where the claim depends on their file order."""
     return allowance_rules.rule_overlaps(Inputs.of(spark, source).rules)
 
 
+def allowance_rule_overlap_counts(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many other rules each rule overlaps, by kind: one row per rule where the pairs would be too many."""
+    return allowance_rules.rule_overlap_counts(Inputs.of(spark, source).rules)
+
+
 def allowance_rule_book(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The rules as prepared for claims: listed products only, with the listing's case pack, in rank order."""
     inputs = Inputs.of(spark, source, "allowance_rules", "stock_items")

@@ -40,8 +40,8 @@ class Job(NamedTuple):
 
 TYPING = Job("clean_invoice_lines", invoices.clean_invoice_lines, invoices.TYPED_HISTORY)
 
-# The jobs of a stage run side by side. The listing needs the register, and the last stage needs the listing
-# and the segments. Jobs after the first stage read the history that it has typed.
+# The jobs of a stage run side by side. The listing needs the register, and the last stage needs the listing.
+# Jobs after the first stage read the history that it has typed.
 STAGES = (
     (
         TYPING,
@@ -87,7 +87,7 @@ def back_office_run(
     for stage in STAGES:
         run_together(spark, [partial(run_once, job, inputs) for job in stage])
         if TYPING in stage:
-            inputs = inputs.with_history(invoices.read_typed_history(outputs))
+            inputs = inputs.with_history(invoices.read_typed_history(outputs), is_copy=True)
     create_marker(spark, f"{run.path}/{COMPLETE}")
 
     def row_count(job: Job) -> DataFrame:
@@ -99,7 +99,7 @@ def back_office_run(
 
 def _open_run(inputs: Inputs, settings: Settings, outputs: Outputs) -> Edition:
     """The folder in which this run records its finished jobs: a new one, or that of the run it resumes."""
-    request = fingerprint(inputs.folder, sorted(inputs.paths.items()), settings)
+    request = fingerprint(inputs.version(*LAYOUTS), settings)
     runs = outputs.editions(RUNS)
     latest = max(runs.started(), default=None)
     if latest and latest.label == request and latest != runs.current():

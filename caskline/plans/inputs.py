@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from copy import copy
 from functools import cached_property, partial
@@ -13,7 +14,8 @@ from caskline.operators.cleaning import key_accounts, type_invoice_lines, with_p
 from caskline.operators.products import listed_products, product_records
 from caskline.operators.purchase_orders import type_open_orders
 from caskline.session import run_together
-from caskline.sources.tables import read_input, spread_over_cores
+from caskline.settings import fingerprint
+from caskline.sources.tables import describe_input, read_input, spread_over_cores
 
 
 class Inputs:
@@ -27,12 +29,15 @@ class Inputs:
         self.folder = folder
         self.paths = dict(paths or {})
         self._opened: dict[str, DataFrame] = {}
+        self._versions: dict[str, str] = {}
+        self._replaced: set[str] = set()
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source, *required: str) -> Inputs:
         """``source`` as inputs, with the ``required`` ones checked before any work starts."""
         inputs = source if isinstance(source, Inputs) else cls(spark, str(source))
-        run_together(spark, [partial(inputs.raw, name) for name in required if name not in inputs._opened])
+        unchecked = [name for name in required if name not in inputs._opened and name not in inputs._replaced]
+        run_together(spark, [partial(inputs.raw, name) for name in unchecked])
         return inputs
 
     def raw(self, name: str) -> DataFrame:
@@ -41,10 +46,22 @@ class Inputs:
             self._opened[name] = read_input(self.spark, self.folder, name, self.paths.get(name))
         return self._opened[name]
 
-    def with_history(self, lines: DataFrame) -> Inputs:
-        """The same inputs, but with invoice lines that are typed already, so that date filters reach the files."""
+    def version(self, *names: str) -> str:
+        """A short name for some inputs as they are now, which tells whether an output was made from them."""
+        for name in set(names) - set(self._versions):
+            self._versions[name] = fingerprint(describe_input(self.spark, self.folder, name, self.paths.get(name)))
+        return fingerprint(*(self._versions[name] for name in names))
+
+    def with_history(self, lines: DataFrame, *, is_copy: bool = False) -> Inputs:
+        """The same inputs, but with invoice lines that are typed already, such as a stored or merged history.
+
+        Unless they are a mere copy of ``invoice_lines``, no earlier output counts as made from them.
+        """
         inputs = copy(self)
         inputs.lines = inputs.spread_lines = lines
+        if not is_copy:
+            inputs._versions = self._versions | {"invoice_lines": uuid.uuid4().hex}
+            inputs._replaced = {"invoice_lines"}
         return inputs
 
     @cached_property

@@ -7,11 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from caskline.functions.dates import WEEK
 from caskline.operators import demand, estimates, products, purchase_orders, replenishment
 from caskline.plans.inputs import Inputs, Source
 from caskline.schemas import VENDOR_STATUS
 from caskline.session import materialize, run_together
-from caskline.settings import DEFAULTS, Settings
+from caskline.settings import DEFAULTS, Settings, fingerprint
 from caskline.sources.outputs import Outputs, Target
 from caskline.sources.text import read_delimited
 
@@ -21,6 +22,8 @@ LISTING = "product_listing.csv"
 LISTING_TABLE = "purchase_report"
 REGISTER = "vendor_status.csv"
 
+BACKTEST_CUTOFFS = 3
+
 REGISTER_SCHEMA = """
     part_code bigint, product_name string, status string, start_date date, end_date date, vs_notes string
 """
@@ -63,6 +66,7 @@ def purchase_report(
     register, unless the caller has just done that and turns ``merge_register`` off.
     """
     inputs, outputs = Inputs.of(spark, source, *_LISTING_INPUTS), Outputs.of(spark, target)
+    label = _listing_label(inputs, settings)
 
     def current_register() -> DataFrame:
         if merge_register:
@@ -88,14 +92,23 @@ def purchase_report(
         policy=settings.purchasing,
     )
     table = outputs.replace_table(LISTING_TABLE, listing.selectExpr(*StructType.fromDDL(LISTING_SCHEMA).names))
-    outputs.replace(LISTING, table)
+    outputs.replace(LISTING, table, label=label)
     return table
 
 
+def current_listing(inputs: Inputs, settings: Settings, outputs: Outputs) -> DataFrame:
+    """The published listing, which is first replaced unless it was made from these inputs and settings."""
+    edition = outputs.editions(LISTING).current()
+    if edition is None or edition.label != _listing_label(inputs, settings):
+        purchase_report(inputs.spark, inputs, settings, outputs)
+    return outputs.read(LISTING, LISTING_SCHEMA)
+
+
 def published_products(inputs: Inputs, outputs: Outputs) -> DataFrame:
-    """The listed products as the buyers last saw them or, before any listing is published, as they are now."""
-    if outputs.editions(LISTING).current() is None:
-        log.info("No listing is published in %s yet, so products are taken from the inventory", outputs.folder)
+    """The listed products, from the published listing if that was made from this inventory."""
+    edition = outputs.editions(LISTING).current()
+    if edition is None or not edition.label.startswith(inputs.version("stock_items")):
+        log.info("%s has no listing of this inventory, so products are taken from the inventory", outputs.folder)
         return inputs.products
     return outputs.read(LISTING, LISTING_SCHEMA).select(*products.PRODUCT_COLUMNS)
 
@@ -106,10 +119,11 @@ def vendor_status_register(
     """Merge the month's specials and newly listed products into the availability register, and replace it.
 
     The buyers edit the published register, so a run starts from that; ``vendor_status`` seeds the first.
+    A register whose path is given explicitly is used in any case.
     """
     inputs, outputs = Inputs.of(spark, source, *_REGISTER_INPUTS), Outputs.of(spark, target)
     edited = outputs.editions(REGISTER).current()
-    if edited:
+    if edited and "vendor_status" not in inputs.paths:
         log.info("Merging into the register published at %s", edited.path)
         notes = read_delimited(spark, edited.path, VENDOR_STATUS, keep_empty_text=True)
     else:
@@ -194,6 +208,14 @@ def reorder_priority(spark: SparkSession, source: Source, settings: Settings = D
     return replenishment.with_priority(covered, settings.purchasing).select("part_code", "priority_score")
 
 
+def reorder_rule_backtest(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether the cover that the reorder rule aimed at on earlier dates ran out or was left on the shelf."""
+    inputs, policy = Inputs.of(spark, source, *_COVER_INPUTS), settings.purchasing
+    cutoffs = [settings.as_of - back * policy.target_weeks * WEEK for back in range(BACKTEST_CUTOFFS, 0, -1)]
+    before, after = demand.demand_around(inputs.lines, cutoffs, policy)
+    return replenishment.rule_backtest(inputs.products, before, after, cutoffs, policy)
+
+
 def vendor_purchase_plan(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Draft purchase orders per vendor, net of the stock that is already on its way."""
     inputs = Inputs.of(spark, source, *_COVER_INPUTS, "customer_list", "open_pos")
@@ -242,6 +264,11 @@ def purchase_order_sell_through(spark: SparkSession, source: Source, settings: S
     return purchase_orders.sell_through(po_history_fill(spark, inputs), inputs.lines)
 
 
+def _listing_label(inputs: Inputs, settings: Settings) -> str:
+    everything = fingerprint(inputs.version(*_LISTING_INPUTS), settings.as_of, settings.purchasing)
+    return f"{inputs.version('stock_items')}-{everything}"
+
+
 def _covered_products(inputs: Inputs, settings: Settings, accounts: DataFrame | None = None) -> DataFrame:
     tallies = demand.demand_tallies(inputs.lines, settings.as_of, settings.purchasing, accounts)
     return replenishment.with_cover(inputs.products, demand.product_demand(tallies))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caskline.functions.dates import DateRange
-from caskline.operators import estimates, sales
+from caskline.operators import baskets, estimates, sales
 from caskline.plans.inputs import Inputs, Source
+from caskline.plans.invoices.reports import merge_exports, read_merged_history
 from caskline.settings import DEFAULTS, Settings
 from caskline.sources.outputs import Outputs, Target
 
@@ -31,6 +33,32 @@ def customer_sales_report(
     return Outputs.of(spark, target).replace_table(SCORECARD_TABLE, scorecard)
 
 
+def merged_history_scorecard(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: Target = None
+) -> DataFrame:
+    """Merge the exports into the stored history, and replace the customer scorecard from the result.
+
+    A new or corrected invoice counts exactly once, however often this is run or stopped.
+    """
+    inputs, outputs = Inputs.of(spark, source, "invoice_lines", "invoice_exports"), Outputs.of(spark, target)
+    merge_exports(inputs, outputs)
+    scorecard = sales.customer_scorecard(
+        read_merged_history(outputs), settings.as_of, line_count=F.lit(True), exported_lines=F.isnotnull("source_file")
+    )
+    return outputs.replace_table(SCORECARD_TABLE, scorecard)
+
+
+def price_volume_bridge(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """How much of each customer's change against last year came from prices, volume and products gained or lost."""
+    return sales.price_volume_bridge(Inputs.of(spark, source).lines, settings.as_of)
+
+
+def products_bought_together(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each listed product's five most frequent companions on an invoice, with confidence and lift."""
+    inputs = Inputs.of(spark, source, "invoice_lines", "stock_items")
+    return baskets.best_companions(baskets.basket_items(inputs.lines, inputs.products))
+
+
 def current_salesperson(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The account list: who looks after each customer today, and who opened the account when."""
     return sales.account_list(Inputs.of(spark, source).lines)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskline.filesystem import exists, size_setting, stored_bytes
+from caskline.filesystem import describe, exists, size_setting, stored_bytes
 from caskline.operators.products import ASSORTMENTS
 from caskline.schemas import LAYOUTS, PRODUCT_LIST, InputError, Layout
 from caskline.sources.text import read_delimited, read_lines
@@ -33,6 +33,13 @@ def read_input(spark: SparkSession, folder: str, name: str, path: str | None = N
     return read_table(spark, path, LAYOUTS[name])
 
 
+def describe_input(spark: SparkSession, folder: str, name: str, path: str | None = None) -> list[str]:
+    """The names, sizes and times of change of the files that ``read_input`` may read."""
+    names = [name, *ASSORTMENTS] if name == "chain_assortments" else [name]
+    paths = [path] if path else filter(None, (_locate(spark, folder, one) for one in names))
+    return [entry for one in paths for entry in describe(spark, one)]
+
+
 def read_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Read Parquet or delimited text, as the suffix of ``path`` says, and stop if a column is unusable."""
     if not path.endswith(".parquet"):

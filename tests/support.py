@@ -75,6 +75,13 @@ def item(part=1, on_hand=0, **fields):
     }
 
 
+def rule(**terms):
+    """A raw rebate rule that pays 5 a case on the first product all through 2025."""
+    validity = {"date_active": "2025-01-01", "expiration": "2025-12-31"}
+    usual = {"da_qty": 12, "da_amount": "5", "sell_price": "10.00", **validity}
+    return {"part_code": "1.0", "vendor_code": 7, "case_pack": "99", **usual, **terms}
+
+
 def weekly_lines(values, last_week=date(2025, 8, 3), **fields):
     """One line per week up to ``last_week``, with each value as its amount and, rounded, as its quantity."""
     first_week = last_week - timedelta(weeks=len(values) - 1)

@@ -1,17 +1,14 @@
 """Rebate claims on examples worked by hand, and the choice of rule against plain Python."""
 
+import itertools
+from collections import Counter
+
 import pytest
 
 from caskline.operators.allowance_rules import listed_rules, with_rule_in_force
 from caskline.plans.allowances import reports
 from caskline.plans.inputs import Inputs
-from tests.support import assert_same_rows, by_key, item, line
-
-
-def rule(**terms):
-    validity = {"date_active": "2025-01-01", "expiration": "2025-12-31"}
-    usual = {"da_qty": 12, "da_amount": "5", "sell_price": "10.00", **validity}
-    return {"part_code": "1.0", "vendor_code": 7, "case_pack": "99", **usual, **terms}
+from tests.support import assert_same_rows, by_key, item, line, rule
 
 
 def june_line(invoice, qty, price="9.50", **fields):
@@ -75,3 +72,15 @@ def test_both_ways_of_finding_the_rule_in_force_agree_with_trying_every_rule(spa
         applicable = [terms for terms in usable if applies(terms, sale)]
         winner = max(applicable, key=lambda terms: (terms.date_active, -terms.row_no), default=None)
         assert (sale.rule and sale.rule.row_no) == (winner and winner.row_no)
+
+
+def test_overlap_counts_agree_with_trying_every_pair_when_one_product_has_most_rules(spark, rough, as_if_large):
+    rules = Inputs(spark, rough).rules.where("date_active <= expiration").collect()
+    assert Counter(terms.part_code for terms in rules).most_common(1)[0][1] >= len(rules) / 3
+    expected = {terms.row_no: [terms.row_no, terms.part_code, 0, 0, 0] for terms in rules}
+    for one, other in itertools.permutations(rules, 2):
+        shares_a_day = max(one.date_active, other.date_active) <= min(one.expiration, other.expiration)
+        if one.part_code == other.part_code and shares_a_day:
+            is_repeat = (one.sell_price, one.da_amount) == (other.sell_price, other.da_amount)
+            expected[one.row_no][2 if one.da_qty != other.da_qty else 4 if is_repeat else 3] += 1
+    assert_same_rows(reports.allowance_rule_overlap_counts(spark, rough).collect(), list(expected.values()))

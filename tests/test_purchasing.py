@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from caskline.operators.demand import velocity_tier
+from caskline.plans.inputs import Inputs
 from caskline.plans.purchasing import reports
 from caskline.settings import DEFAULTS, PurchasingPolicy
 from caskline.sources.outputs import Outputs
@@ -167,3 +168,22 @@ def test_the_next_run_keeps_what_buyers_edit_in_the_register(spark, tables, tmp_
         published.write_text(published.read_text().replace("Close-out", '"Late, strike at the port"'))
     merged = reports.vendor_status_register(spark, folder, target=str(tmp_path))
     assert merged.first().status == "Late, strike at the port"
+
+
+def test_a_register_given_by_its_path_wins_over_the_published_one(spark, tables, tmp_path):
+    folder = tables(stock_items=[item(1)])
+    reports.vendor_status_register(spark, folder, target=str(tmp_path))
+    given = tables(vendor_status=[{"part_code": code, "product_name": "Rosé", "status": "Late"} for code in "12"])
+    inputs = Inputs(spark, folder, {"vendor_status": f"{given}/vendor_status.parquet"})
+    merged = reports.vendor_status_register(spark, inputs, target=str(tmp_path))
+    assert dict(merged.select("part_code", "status").collect()) == {1: "Late", 2: "Late"}
+
+
+def test_an_input_gets_a_new_version_only_when_its_files_change(spark, tmp_path):
+    (tmp_path / "stock_items").mkdir()
+    (tmp_path / "stock_items" / "monday.txt").write_text("before")
+    before = Inputs(spark, str(tmp_path)).version("stock_items")
+    (tmp_path / "open_pos.txt").write_text("another input")
+    assert Inputs(spark, str(tmp_path)).version("stock_items") == before
+    (tmp_path / "stock_items" / "monday.txt").write_text("and after")
+    assert Inputs(spark, str(tmp_path)).version("stock_items") != before

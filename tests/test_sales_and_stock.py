@@ -1,15 +1,19 @@
 """The sales and warehouse reports, on examples worked by hand."""
 
 import csv
+import random
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
+from caskline.operators.baskets import basket_items, best_companions
+from caskline.plans.inputs import Inputs
 from caskline.plans.purchasing import reports as purchasing
 from caskline.plans.sales import reports as sales
+from caskline.plans.statements import statement
 from caskline.plans.stock import reports as stock
 from caskline.settings import DEFAULTS
-from tests.support import assert_same_rows, item, line
+from tests.support import assert_matches_sql, assert_same_rows, item, line
 
 AMOUNTS = {"2025-08-06": 100, "2025-01-01": 50, "2024-08-06": 40, "2024-08-07": 30, "2025-08-07": 5}
 
@@ -70,3 +74,12 @@ def test_the_files_of_the_count_sheet_are_in_walking_order(spark, rough, tmp_pat
     printed = [int(row["sheet_line"]) for path in files for row in csv.DictReader(path.open(newline=""))]
     assert len(files) > 1
     assert printed == list(range(1, sheet.count() + 1))
+
+
+def test_large_baskets_count_in_full_without_being_paired(spark, tables):
+    chance = random.Random(7)
+    baskets = [chance.sample(range(1, 61), size) for size in (55, 30, 12, *chance.choices(range(1, 5), k=40))]
+    lines = [line(part=part, invoice_number=str(number)) for number, parts in enumerate(baskets) for part in parts]
+    inputs = Inputs(spark, tables(invoice_lines=lines, stock_items=[item(part) for part in range(1, 61)]))
+    companions = best_companions(basket_items(inputs.lines, inputs.products), ordinary_basket=10)
+    assert_matches_sql(companions, inputs.folder, statement("products_bought_together"))
