@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caskline.functions.aggregates import money_total, total
+from caskline.functions.aggregates import money_total
 from caskline.functions.columns import all_known, named
 from caskline.functions.dates import DateRange
 from caskline.functions.numeric import ratio, round_half_even
@@ -22,17 +22,18 @@ def scored_lines(lines: DataFrame, policy: SegmentPolicy) -> DataFrame:
     return dated_within(lines, DateRange.since_year(policy.first_year)).where(all_known("customer", "part_code"))
 
 
-def segment_sales(lines: DataFrame, segments: DataFrame, policy: SegmentPolicy) -> DataFrame:
-    """What each customer segment buys of each product."""
+def segment_sales(purchases: DataFrame, segments: DataFrame) -> DataFrame:
+    """What each customer segment buys of each product, from the ``segmentation.purchases`` that were segmented."""
+    clusters = segments.select("customer", "cluster")
     return (
-        join_lookup(scored_lines(lines, policy), segments.select("customer", "cluster"), "customer", "inner")
+        join_lookup(purchases.where("part_code IS NOT NULL"), clusters, "customer", spread_by="part_code")
         .groupBy("part_code", "cluster")
         .agg(
             *named(
-                line_count="count(*)",
-                total_quantity_sold=total("qty_sold"),
-                total_revenue=money_total("extended_price"),
-                average_order_value=ratio("sum(extended_price)", "count(extended_price)"),
+                line_count="sum(line_count)",
+                total_quantity_sold="sum(units)",
+                total_revenue=money_total("revenue"),
+                average_order_value=ratio("sum(revenue)", "sum(priced_lines)"),
             )
         )
     )
@@ -68,10 +69,12 @@ def with_decision(totals: DataFrame, value: str, policy: SegmentPolicy) -> DataF
 
 def priority_scores(totals: DataFrame, policy: SegmentPolicy) -> DataFrame:
     """The ``weighted_totals`` on a linear scale from 1 to 10, and with the decision by percentile."""
-    linear = with_share_of_range(materialize(totals), "total_weighted_score", "share").select(
-        *totals.columns, round_half_even(ten_point_score("share")).alias("minmax_score")
+    decided = materialize(with_decision(totals, "total_weighted_score", policy))
+    return with_share_of_range(decided, "total_weighted_score", "share").select(
+        *totals.columns,
+        round_half_even(ten_point_score("share")).alias("minmax_score"),
+        *decided.columns[len(totals.columns) :],
     )
-    return with_decision(linear, "total_weighted_score", policy)
 
 
 def decision_summary(scores: DataFrame) -> DataFrame:

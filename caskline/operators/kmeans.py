@@ -1,9 +1,9 @@
 """K-means over all rows of a table of standardized points.
 
 Segmentation must start from given centres, fit many cluster counts at once, and give the same result
-however its input is partitioned. MLlib's estimator offers none of these, so Lloyd's algorithm is run here as
-a series of Spark passes. Each pass moves all candidate clusterings, and each task returns only one row of
-per-cluster sums.
+however its input is partitioned. MLlib's estimator offers none of these, so seeding and Lloyd's algorithm are
+run here as a series of passes over all points. Each pass advances every candidate clustering, and each task
+returns only one row of sums and draws.
 
 Centres are arrays with a row per cluster; the row of an empty cluster is infinite, so it attracts no point.
 """
@@ -11,7 +11,8 @@ Centres are arrays with a row per cluster; the row of an empty cluster is infini
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -21,17 +22,27 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MOST_PASSES = 300
-# Starting centres are chosen on at most this many weighted points, whatever the size of the table.
-SEEDING_POINTS = 2048
-SEEDING_ATTEMPTS = 10
+ATTEMPTS = 10
+TOLERANCE = 1e-4
+# So few points, two megabytes of them, are fetched once and not visited by a job per pass. The passes are the same.
+FETCHED_POINTS = 2**16
 
-# Coordinates are added up as multiples of this. Such sums do not depend on row order while they stay below
+# Each new centre is the best of this many draws.
+_DRAWS = 4
+# Lloyd's algorithm ends by itself. This only guards against rounding making two clusterings take turns.
+_MOST_PASSES = 10_000
+# Values are added up as multiples of this. Such sums do not depend on row order while they stay below
 # two million, and beyond that only in their last digit.
 _GRID = 2.0**-32
 # What a pass adds up for each cluster, ahead of the coordinates.
 _SIZE, _MOVED, _ERROR, _SEPARATION, _COORDINATES = range(5)
 
+# Distinct points, with a row per axis, and how often each occurs.
+_Block = tuple[np.ndarray, np.ndarray]
+_Task = Callable[[Iterable[_Block]], np.ndarray]
+# Runs a task on every partition of the points, and returns their flattened results as rows.
+_RunPass = Callable[[_Task], np.ndarray]
+
 # The code that runs in tasks travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -55,43 +66,32 @@ class _Step(NamedTuple):
     earlier: np.ndarray | None
 
 
-def fit_kmeans(points: DataFrame, counts: Sequence[int], seed: int, tolerance: float = 1e-4) -> list[Clustering]:
+def fit_kmeans(points: DataFrame, counts: Sequence[int], seed: int, tolerance: float = TOLERANCE) -> list[Clustering]:
     """One clustering for each of ``counts``, or none at all if there are no points.
 
-    A clustering has fewer clusters than asked for only if there are fewer distinct points.
+    Of several attempts, each seeded and settled on all points, the one with the least error wins. A clustering
+    has fewer clusters than asked for only if there are fewer distinct points.
     """
-    places, weights = _seeding_points(points, seed, max(SEEDING_POINTS, *counts))
-    if not len(places):
-        return []
-    starts = [_choose_start(places, weights, min(count, len(places)), seed) for count in counts]
-    return refine(points, starts, tolerance, spares=places)
+    with _passes_over(points) as run_pass:
+        seeds = _seed(run_pass, len(points.columns), max(counts), seed)
+        if not seeds.size:
+            return []
+        starts = [attempt[:count] for count in counts for attempt in seeds]
+        settled = _settle(run_pass, starts, tolerance, spares=np.concatenate(seeds))
+    by_count = (settled[first : first + ATTEMPTS] for first in range(0, len(settled), ATTEMPTS))
+    return [min(attempts, key=lambda attempt: attempt.inertia) for attempts in by_count]
 
 
 def refine(
-    points: DataFrame,
-    starts: Sequence[np.ndarray],
-    tolerance: float = 0.0,
-    passes: int = MOST_PASSES,
-    spares: np.ndarray | None = None,
+    points: DataFrame, starts: Sequence[np.ndarray], tolerance: float = 0.0, spares: np.ndarray | None = None
 ) -> list[Clustering]:
-    """Run Lloyd's algorithm from each of ``starts``, for at most ``passes`` passes.
+    """Run Lloyd's algorithm from each of ``starts``.
 
     A clustering is final after a pass in which no more than ``tolerance`` of the points change cluster.
     An empty cluster stays empty, unless ``spares`` offers places at which to restart it.
     """
-    points = points.coalesce(points.sparkSession.sparkContext.defaultParallelism)
-    steps = {index: _Step(centres, None) for index, centres in enumerate(starts)}
-    latest: dict[int, Clustering] = {}
-    for _ in range(passes):
-        for index, sums in zip(list(steps), _pass(points, list(steps.values()))):
-            clustering = latest[index] = _clustering(steps.pop(index).centres, sums)
-            must_restart = spares is not None and not clustering.sizes.all()
-            if must_restart or sums[:, _MOVED].sum() > tolerance * clustering.sizes.sum():
-                centres = _restart_empty(clustering.means, spares) if must_restart else clustering.means
-                steps[index] = _Step(centres, clustering.centres)
-        if not steps:
-            break
-    return list(latest.values())
+    with _passes_over(points) as run_pass:
+        return _settle(run_pass, starts, tolerance, spares)
 
 
 def cluster_means(points: DataFrame, cluster: str, count: int) -> np.ndarray:
@@ -116,28 +116,113 @@ def nearest_centre(coordinates: Sequence[str], centres: np.ndarray) -> Column:
     return F.array_position(listed, F.array_min(listed)).cast("int") - 1
 
 
-def _pass(points: DataFrame, steps: list[_Step]) -> list[np.ndarray]:
-    """The per-cluster sums of each step, from one Spark job."""
-    ends = np.cumsum([len(centres) for centres, _ in steps])
-    by_task = points.mapInArrow(partial(_sum_task, steps=steps), "sums array<double>").collect()
-    sums = np.reshape(by_task, (-1, ends[-1], _COORDINATES + len(points.columns))).sum(axis=0)
-    return np.split(sums, ends[:-1])
+@contextmanager
+def _passes_over(points: DataFrame) -> Iterator[_RunPass]:
+    fetched = points.limit(FETCHED_POINTS + 1).toArrow()
+    if len(fetched) <= FETCHED_POINTS:
+        places, copies = np.unique(np.column_stack(fetched.columns) + 0.0, axis=0, return_counts=True)
+        blocks = [(places.T.copy(), copies.astype(float))] if len(places) else []
+        yield lambda task: task(blocks).reshape(1, -1)
+        return
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    distinct = points.groupBy(*points.columns).count().coalesce(cores).persist()
+    try:
+        yield lambda task: np.concatenate(distinct.mapInArrow(partial(_run_task, task), "_ array<double>").collect())
+    finally:
+        distinct.unpersist()
+
+
+def _run_task(task: _Task, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tables = (np.stack([column.to_numpy() for column in batch.columns]) for batch in batches if len(batch))
+    yield pa.RecordBatch.from_pydict({"_": [task((table[:-1], table[-1]) for table in tables).ravel()]})
+
+
+def _seed(run_pass: _RunPass, axes: int, count: int, seed: int) -> np.ndarray:
+    """Up to ``count`` centres for each attempt, by greedy k-means++ (Arthur and Vassilvitskii, 2007).
+
+    A pass measures the error that each option for the next centre would leave, and already draws the options
+    that would follow it. So every centre takes a single pass.
+    """
+    chosen, options = np.empty((ATTEMPTS, 0, axes)), np.full((ATTEMPTS, 1, axes), np.inf)
+    attempts = np.arange(ATTEMPTS)
+    for turn in range(count + 1):
+        salts = np.random.default_rng([seed, turn]).integers(2**64, size=(ATTEMPTS, _DRAWS, 1), dtype=np.uint64)
+        results = run_pass(partial(_draw_task, chosen=chosen, options=options, salts=salts))
+        results = results.reshape(-1, *options.shape[:2], _DRAWS, 2 + axes)
+        best = results[..., 0, 0].sum(axis=0).argmin(axis=1)
+        if turn:
+            chosen = np.concatenate([chosen, options[attempts, best, None]], axis=1)
+        by_task = results[:, attempts, best]
+        (drawn,) = np.take_along_axis(by_task, by_task[..., 1:2].argmin(axis=0, keepdims=True), axis=0)
+        if np.isinf(drawn[..., 1]).any():
+            break
+        options = drawn[..., 2:]
+    return chosen
+
+
+def _draw_task(blocks: Iterable[_Block], chosen: np.ndarray, options: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """Per attempt, option and draw: the option's error, and the time and place of the point that wins the draw.
+
+    Points race with exponential times, at a rate of their weighted squared gap to the centres. Their luck is a hash
+    of their place, so the winner does not depend on partitioning.
+    """
+    results = np.zeros((*options.shape[:2], _DRAWS, 2 + options.shape[2]))
+    results[..., 1] = np.inf
+    for places, weights in blocks:
+        for by_option, centres, candidates, salt in zip(results, chosen, options, salts):
+            luck, nearest = _exponentials(places, salt), _squared_distances(places, centres).min(axis=0, initial=np.inf)
+            for draws, gaps in zip(by_option, np.minimum(nearest, _squared_distances(places, candidates))):
+                rates = weights * np.where(np.isinf(gaps), 1, gaps)
+                times = np.divide(luck, rates, out=np.full_like(luck, np.inf), where=rates > 0)
+                leaders = np.column_stack([times.min(axis=1), places.T[times.argmin(axis=1)]])
+                draws[:, 0] += _on_grid(rates).sum()
+                draws[:, 1:] = np.where(leaders[:, :1] < draws[:, 1:2], leaders, draws[:, 1:])
+    return results
+
+
+def _exponentials(places: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """A standard exponential for each salt and place, from the mixing function of SplitMix64."""
+    state = salts
+    for axis in places.view(np.uint64):
+        state = state + axis
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            state = (state ^ state >> np.uint64(shift)) * np.uint64(factor)
+    return -np.log(((state >> np.uint64(12)) + 0.5) / 2**52)
+
+
+def _settle(
+    run_pass: _RunPass, starts: Sequence[np.ndarray], tolerance: float, spares: np.ndarray | None
+) -> list[Clustering]:
+    steps = {index: _Step(centres, None) for index, centres in enumerate(starts)}
+    latest: dict[int, Clustering] = {}
+    for _ in range(_MOST_PASSES):
+        ends = np.cumsum([len(step.centres) for step in steps.values()])
+        totals = run_pass(partial(_sum_task, steps=list(steps.values()))).sum(axis=0).reshape(ends[-1], -1)
+        for index, sums in zip(list(steps), np.split(totals, ends[:-1])):
+            clustering = latest[index] = _clustering(steps.pop(index).centres, sums)
+            must_restart = spares is not None and not clustering.sizes.all()
+            if must_restart or sums[:, _MOVED].sum() > tolerance * clustering.sizes.sum():
+                centres = _restart_empty(clustering.means, spares) if must_restart else clustering.means
+                steps[index] = _Step(centres, clustering.centres)
+        if not steps:
+            break
+    return list(latest.values())
 
 
-def _sum_task(batches: Iterable[pa.RecordBatch], steps: list[_Step]) -> Iterator[pa.RecordBatch]:
+def _sum_task(blocks: Iterable[_Block], steps: list[_Step]) -> np.ndarray:
     sums = [np.zeros((len(centres), _COORDINATES + centres.shape[1])) for centres, _ in steps]
-    for batch in batches:
-        places = np.column_stack(batch.columns)
-        on_grid = np.rint(places / _GRID) * _GRID
+    for places, weights in blocks:
+        weighted, everyone = _on_grid(places) * weights, np.arange(len(weights))
         for running, (centres, earlier) in zip(sums, steps):
             distances = _squared_distances(places, centres)
-            clusters = distances.argmin(axis=1)
-            moved = clusters != (-1 if earlier is None else _squared_distances(places, earlier).argmin(axis=1))
-            ranked = np.sort(distances, axis=1)
-            own, rival = ranked[:, 0], ranked[:, min(1, len(centres) - 1)]
+            clusters, own = distances.argmin(axis=0), distances.min(axis=0)
+            moved = clusters != (-1 if earlier is None else _squared_distances(places, earlier).argmin(axis=0))
+            distances[clusters, everyone] = np.inf if len(centres) > 1 else own
+            rival = distances.min(axis=0)
             separation = 1 - np.sqrt(np.divide(own, rival, out=np.ones_like(own), where=rival > 0))
-            running += _sum_by(clusters, len(centres), [np.ones_like(own), moved, own, separation, *on_grid.T])
-    yield pa.RecordBatch.from_pydict({"sums": [np.concatenate(sums).ravel()]})
+            measures = [weights, moved * weights, _on_grid(own) * weights, _on_grid(separation) * weights, *weighted]
+            running += np.column_stack([np.bincount(clusters, measure, len(centres)) for measure in measures])
+    return np.concatenate(sums)
 
 
 def _clustering(centres: np.ndarray, sums: np.ndarray) -> Clustering:
@@ -151,68 +236,21 @@ def _clustering(centres: np.ndarray, sums: np.ndarray) -> Clustering:
     )
 
 
-def _seeding_points(points: DataFrame, seed: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``limit`` distinct points, with weights that let them stand for all.
-
-    Far-out points decide the squared error, so they are favoured, as in the lightweight coresets of
-    Bachem, Lucic and Krause (2018). The draw is the priority sampling of Duffield, Lund and Thorup (2007),
-    on a hash of each point, which makes it a plain top-k that ignores partitioning.
-    """
-    names = points.columns
-    reach = " + ".join(f"{name} * {name}" for name in names)
-    luck = f"(shiftrightunsigned(xxhash64({seed}L, {', '.join(names)}), 11) + 1) / pow(2, 53)"
-    drawn = (
-        points.groupBy(*names)
-        .count()
-        .selectExpr("*", f"count * (1 + ({reach}) / {len(names)}) AS importance", f"importance / ({luck}) AS priority")
-        .orderBy(F.desc("priority"), *names)
-        .head(limit + 1)
-    )
-    table = np.array(drawn, dtype=float).reshape(-1, len(names) + 3)
-    threshold = table[limit, -1] if len(table) > limit else 0.0
-    copies, importance = table[:limit, -3], table[:limit, -2]
-    return table[:limit, : len(names)], copies * np.maximum(threshold / importance, 1)
-
-
-def _choose_start(places: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """The best of several k-means++ starts (Arthur and Vassilvitskii, 2007), settled on the seeding points."""
-    random = np.random.default_rng([seed, count])
-    attempts = []
-    for _ in range(SEEDING_ATTEMPTS):
-        centres = places[random.choice(len(places), 1, p=weights / weights.sum())]
-        while len(centres) < count:
-            gaps = _squared_distances(places, centres).min(axis=1)
-            candidates = places[random.choice(len(places), count, p=weights * gaps / (weights @ gaps))]
-            errors = weights @ np.minimum(gaps[:, None], _squared_distances(places, candidates))
-            centres = np.vstack([centres, candidates[errors.argmin()]])
-        attempts.append(_settle(places, weights, centres))
-    return min(attempts, key=lambda centres: weights @ _squared_distances(places, centres).min(axis=1))
-
-
-def _settle(places: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    weighted = [weights, *(places.T * weights)]
-    for _ in range(MOST_PASSES):
-        sums = _sum_by(_squared_distances(places, centres).argmin(axis=1), len(centres), weighted)
-        earlier, centres = centres, _restart_empty(_means(sums[:, 1:], sums[:, 0]), places)
-        if np.array_equal(earlier, centres):
-            break
-    return centres
-
-
 def _restart_empty(centres: np.ndarray, spares: np.ndarray) -> np.ndarray:
     """Move the centre of each empty cluster to the spare place that is worst served."""
     centres = centres.copy()
     for empty in np.flatnonzero(np.isinf(centres[:, 0])):
-        centres[empty] = spares[_squared_distances(spares, centres).min(axis=1).argmax()]
+        centres[empty] = spares[_squared_distances(spares.T, centres).min(axis=0).argmax()]
     return centres
 
 
 def _squared_distances(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return sum((places[:, [axis]] - centres[:, axis]) ** 2 for axis in range(places.shape[1]))
+    """With a row per centre and a column per point."""
+    return sum((along - at[:, None]) ** 2 for along, at in zip(places, centres.T))
 
 
-def _sum_by(clusters: np.ndarray, count: int, columns: Sequence[np.ndarray]) -> np.ndarray:
-    return np.column_stack([np.bincount(clusters, column, minlength=count) for column in columns])
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / _GRID) * _GRID
 
 
 def _means(sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -11,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskline.functions.aggregates import money_total
+from caskline.functions.aggregates import money_total, total
 from caskline.functions.columns import named
 from caskline.functions.dates import DateRange, days_before
 from caskline.functions.numeric import ratio
 from caskline.operators.cleaning import apply_code_policy, dated_within
-from caskline.operators.kmeans import Clustering, cluster_means, fit_kmeans, nearest_centre, refine
+from caskline.operators.kmeans import TOLERANCE, Clustering, cluster_means, fit_kmeans, nearest_centre, refine
 from caskline.operators.ordering import number_rows
 from caskline.operators.scaling import Spread, measure_spreads
 from caskline.session import materialize
@@ -45,19 +45,18 @@ _CURVE_SCHEMA = pa.schema(
 
 def customer_features(lines: DataFrame, period: DateRange, as_of: date) -> DataFrame:
     """Line count, mean line value, spend and days since the last line, per customer. It also runs on a stream."""
-    return (
-        apply_code_policy(dated_within(lines, period), "purchasing")
-        .where("customer IS NOT NULL")
-        .groupBy("customer")
-        .agg(
-            *named(
-                purchase_frequency="count(*)",
-                average_order_value=ratio("sum(extended_price)", "count(extended_price)"),
-                total_spent=money_total("extended_price"),
-                recency=days_before(as_of, "max(invoice_date)"),
-            )
-        )
-    )
+    return _as_features(_purchase_totals(lines, period, "customer"), as_of)
+
+
+def purchases(lines: DataFrame, period: DateRange) -> DataFrame:
+    """What each customer bought of each product: enough for their features, and for scoring the products too."""
+    return _purchase_totals(lines, period, "customer", "part_code")
+
+
+def features_of_purchases(bought: DataFrame, as_of: date) -> DataFrame:
+    """``customer_features`` from ``purchases``."""
+    sums = {name: f"sum({name})" for name in ("line_count", "priced_lines", "revenue")}
+    return _as_features(bought.groupBy("customer").agg(*named(**sums, last_date="max(last_date)")), as_of)
 
 
 def with_scores(features: DataFrame, spreads: Mapping[str, Spread] | None = None) -> DataFrame:
@@ -87,20 +86,24 @@ class SegmentModel:
         fitted = fit_kmeans(_points(features, spreads), [count], seed)
         return cls(spreads, _by_falling_spend(fitted[0])) if fitted else cls.empty()
 
-    def adapted_to(self, features: DataFrame, passes: int) -> SegmentModel:
-        """Carry the centres over to the scale of changed features, and let them follow for a few passes."""
+    def adapted_to(self, features: DataFrame) -> SegmentModel:
+        """Carry the centres over to the scale of changed features, and let them follow until they settle."""
         spreads = measure_spreads(features, FEATURES)
         old_mean, old_deviation = np.array([self.spreads[feature] for feature in FEATURES]).T
         mean, deviation = np.array([spreads[feature] for feature in FEATURES]).T
         offsets = self.centres * old_deviation + old_mean - mean
         start = np.divide(offsets, deviation, out=np.zeros_like(offsets), where=deviation > 0)
-        (followed,) = refine(_points(features, spreads), [start], passes=passes)
+        (followed,) = refine(_points(features, spreads), [start], TOLERANCE)
         return SegmentModel(spreads, _by_falling_spend(followed))
 
     def assign(self, features: DataFrame) -> DataFrame:
         """Add ``cluster``, the segment with the nearest centre."""
+        return self.score(features).select(*features.columns, "cluster")
+
+    def score(self, features: DataFrame) -> DataFrame:
+        """Add the z-scores on this model's scale, and the ``cluster`` that follows from them."""
         nearest = nearest_centre(list(SCORES.values()), self.centres)
-        return with_scores(features, self.spreads).select(*features.columns, nearest.alias("cluster"))
+        return with_scores(features, self.spreads).withColumn("cluster", nearest)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as one row per feature, in ``MODEL_SCHEMA``."""
@@ -181,6 +184,35 @@ def segment_migration(model: SegmentModel, current: DataFrame, prior: DataFrame)
     )
 
 
+def _purchase_totals(lines: DataFrame, period: DateRange, *keys: str) -> DataFrame:
+    return (
+        apply_code_policy(dated_within(lines, period), "purchasing")
+        .where("customer IS NOT NULL")
+        .groupBy(*keys)
+        .agg(
+            *named(
+                line_count="count(*)",
+                priced_lines="count(extended_price)",
+                units=total("qty_sold"),
+                revenue=money_total("extended_price"),
+                last_date="max(invoice_date)",
+            )
+        )
+    )
+
+
+def _as_features(totals: DataFrame, as_of: date) -> DataFrame:
+    return totals.select(
+        "customer",
+        *named(
+            purchase_frequency="line_count",
+            average_order_value=ratio("revenue", "priced_lines"),
+            total_spent="revenue",
+            recency=days_before(as_of, "last_date"),
+        ),
+    )
+
+
 def _points(features: DataFrame, spreads: Mapping[str, Spread] | None = None) -> DataFrame:
     return with_scores(features, spreads).select(*SCORES.values())
 

@@ -12,7 +12,7 @@ from caskline.operators import estimates, item_scores, segmentation
 from caskline.operators.segmentation import MODEL_SCHEMA, SegmentModel
 from caskline.operators.selection import top_rows, value_counts
 from caskline.plans.inputs import Inputs, Source
-from caskline.plans.purchasing.reports import LISTING, LISTING_SCHEMA, purchase_report
+from caskline.plans.purchasing.reports import current_listing
 from caskline.session import materialize, run_together
 from caskline.settings import DEFAULTS, Settings
 from caskline.sources.outputs import Outputs, Target
@@ -24,9 +24,6 @@ CUSTOMER_SEGMENTS = "customer_segments.csv"
 SEGMENT_MODEL = "segment_model"
 SCORED_LISTING = "scored_product_listing.csv"
 
-SEGMENTS_SCHEMA = """customer string, purchase_frequency bigint, average_order_value double,
-                     total_spent decimal(38,6), recency int, cluster int"""
-
 
 def customer_rfm(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: Target = None
@@ -48,6 +45,12 @@ def customer_segmentation(
     return Outputs.of(spark, target).replace(CUSTOMER_SEGMENTS, _segments(Inputs.of(spark, source), settings))
 
 
+def segment_feature_scores(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each customer's standardized features beside their segment, which shows what sets the segments apart."""
+    features = materialize(_features(Inputs.of(spark, source), settings))
+    return _model(features, settings).score(features).select("customer", *segmentation.SCORES.values(), "cluster")
+
+
 def segment_profile(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each segment's size and mean features."""
     return segmentation.segment_profile(_segments(Inputs.of(spark, source), settings))
@@ -76,7 +79,7 @@ def segment_migration(
     """Save this year's segment model, and apply it without refitting to the same stretch of last year."""
     inputs, outputs, policy = Inputs.of(spark, source), Outputs.of(spark, target), settings.segments
     current = materialize(_features(inputs, settings))
-    outputs.replace(SEGMENT_MODEL, SegmentModel.fit(current, policy.count, policy.seed).to_table(spark))
+    outputs.replace(SEGMENT_MODEL, _model(current, settings).to_table(spark))
     last_year = DateRange(DateRange.since_year(policy.first_year).start, settings.as_of).year_earlier()
     prior = segmentation.customer_features(inputs.lines, last_year, last_year.end)
     return segmentation.segment_migration(load_segment_model(outputs), current, prior)
@@ -89,13 +92,15 @@ def load_segment_model(outputs: Outputs) -> SegmentModel:
 
 def item_segment_sales(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """What each customer segment buys of each product."""
-    inputs = Inputs.of(spark, source)
-    return item_scores.segment_sales(inputs.lines, _segments(inputs, settings), settings.segments)
+    period = DateRange.since_year(settings.segments.first_year)
+    purchases = materialize(segmentation.purchases(Inputs.of(spark, source).lines, period))
+    features = materialize(segmentation.features_of_purchases(purchases, settings.as_of))
+    return item_scores.segment_sales(purchases, _model(features, settings).assign(features))
 
 
 def item_priority_scores(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every sold product's segment-weighted revenue as a score from 1 to 10, and whether to keep it."""
-    scores = materialize(item_scores.priority_scores(_weighted_totals(spark, source, settings), settings.segments))
+    scores = item_scores.priority_scores(_weighted_totals(spark, source, settings), settings.segments)
     log.info("Products by decision: %s", dict(value_counts(scores, "decision").collect()))
     return scores
 
@@ -119,17 +124,17 @@ def scored_product_listing(
 ) -> DataFrame:
     """Replace the CSV of the buyers' listing with each product's score and keep-or-reduce decision.
 
-    It reads the published listing and segments, and first publishes whichever of them is missing.
+    The customers are segmented on the very lines that are scored, so none of them is missed. The published listing
+    is read if it comes from these inputs and settings, and is otherwise replaced first.
     """
-    inputs, outputs, policy = Inputs.of(spark, source), Outputs.of(spark, target), settings.segments
-    publishers = {
-        LISTING: lambda: purchase_report(spark, inputs, settings, outputs),
-        CUSTOMER_SEGMENTS: lambda: customer_segmentation(spark, inputs, settings, outputs),
-    }
-    run_together(spark, [publish for name, publish in publishers.items() if not outputs.editions(name).current()])
-    sales = item_scores.segment_sales(inputs.lines, outputs.read(CUSTOMER_SEGMENTS, SEGMENTS_SCHEMA), policy)
-    scores = item_scores.with_decision(item_scores.weighted_totals(sales, policy), "total_weighted_score", policy)
-    return outputs.replace(SCORED_LISTING, item_scores.scored_listing(outputs.read(LISTING, LISTING_SCHEMA), scores))
+    inputs, outputs = Inputs.of(spark, source), Outputs.of(spark, target)
+
+    def decide() -> DataFrame:
+        totals = _weighted_totals(spark, inputs, settings)
+        return item_scores.with_decision(totals, "total_weighted_score", settings.segments)
+
+    listing, scores = run_together(spark, [lambda: current_listing(inputs, settings, outputs), decide])
+    return outputs.replace(SCORED_LISTING, item_scores.scored_listing(listing, scores))
 
 
 def revenue_assortment_decisions(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -151,7 +156,11 @@ def _features(inputs: Inputs, settings: Settings) -> DataFrame:
 
 def _segments(inputs: Inputs, settings: Settings) -> DataFrame:
     features = materialize(_features(inputs, settings))
-    return SegmentModel.fit(features, settings.segments.count, settings.segments.seed).assign(features)
+    return _model(features, settings).assign(features)
+
+
+def _model(features: DataFrame, settings: Settings) -> SegmentModel:
+    return SegmentModel.fit(features, settings.segments.count, settings.segments.seed)
 
 
 def _weighted_totals(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:

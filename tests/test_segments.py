@@ -10,9 +10,10 @@ import pytest
 
 from caskline.operators import kmeans
 from caskline.operators.segmentation import FEATURES
+from caskline.plans.purchasing.reports import LISTING
 from caskline.plans.segments import reports
 from caskline.sources.outputs import Outputs
-from tests.support import AS_OF, assert_same_rows, by_key, configured, line, sql_records
+from tests.support import AS_OF, assert_same_rows, by_key, configured, item, line, sql_records
 
 
 def z_scores(rows, like=None):
@@ -84,8 +85,7 @@ def test_segments_do_not_depend_on_partitioning(spark, sample, segments, as_if_l
         assert_same_rows(reports.customer_segmentation(spark, sample).collect(), segments)
 
 
-def test_rare_far_groups_are_found_when_seeding_sees_only_a_few_points(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEEDING_POINTS", 100)
+def test_rare_far_groups_are_found(spark):
     planted = np.repeat(np.arange(4), [15_000, 5_000, 30, 3])
     noise = np.random.default_rng(0).normal(size=(len(planted), 2))
     places = np.array([[0, 0], [12, 0], [0, 100], [400, 400]])[planted] + noise
@@ -95,6 +95,33 @@ def test_rare_far_groups_are_found_when_seeding_sees_only_a_few_points(spark, mo
     assert fitted.inertia == pytest.approx(inertia(points, planted), rel=1e-6)
 
 
+def test_fifty_thousand_heavy_tailed_customers_are_clustered_well_and_settled(spark):
+    dice = np.random.default_rng(1)
+    lines, value = np.ceil(dice.pareto(1.5, 50_000)), dice.lognormal(4, 1, 50_000)
+    features = np.column_stack([lines, value, lines * value, dice.exponential(40, 50_000).round()])
+    points = (features - features.mean(axis=0)) / features.std(axis=0)
+    (fitted,) = kmeans.fit_kmeans(spark.createDataFrame(pd.DataFrame(points, columns=list("abcd"))), [5], seed=42)
+    clusters = nearest(points, fitted.centres)
+    assert np.mean(nearest(points, means(points, clusters, 5)) == clusters) >= 0.99
+    far_out = (points**2).sum(axis=1) / (points**2).sum()
+    starts = (nearest(points, dice.choice(points, 5, replace=False, p=far_out)) for _ in range(4))
+    assert inertia(points, clusters) <= 1.05 * min(inertia(points, lloyd(points, start, 5)) for start in starts)
+
+
+def test_passes_on_the_executors_give_exactly_the_fit_of_fetched_points(spark, monkeypatch):
+    dice = np.random.default_rng(2)
+    places = (dice.normal(size=(600, 2)) + 9 * dice.integers(3, size=(600, 1))).round(1)
+    points = spark.createDataFrame(pd.DataFrame(places, columns=["x", "y"]))
+    (fetched,) = kmeans.fit_kmeans(points, [3], seed=5)
+    monkeypatch.setattr(kmeans, "FETCHED_POINTS", 10)
+    np.testing.assert_equal(tuple(kmeans.fit_kmeans(points, [3], seed=5)[0]), tuple(fetched))
+
+
+def test_feature_scores_are_the_points_that_were_clustered(spark, sample, segments):
+    expected = [(row.customer, *point, row.cluster) for row, point in zip(segments, z_scores(segments).tolist())]
+    assert_same_rows(reports.segment_feature_scores(spark, sample).collect(), expected, tolerance=1e-9)
+
+
 def test_an_empty_cluster_stays_empty_unless_it_is_offered_a_place(spark):
     points = spark.sql("VALUES (0D), (1D), (5D) AS t (x)")
     start = np.array([[0.0], [100.0]])
@@ -235,3 +262,15 @@ def test_the_scored_listing_is_the_listing_with_each_sold_products_score(spark,
     listing = sql_records(sample, "purchase_report")
     expected = [(*product.values(), *added.get(product["part_code"], (None,) * 3)) for product in listing]
     assert_same_rows(reports.scored_product_listing(spark, sample).collect(), expected)
+
+
+def test_a_reused_output_folder_loses_no_new_customer_or_product(spark, tables):
+    outputs, old = Outputs.of(spark, None), [line(amount=10)]
+    first = tables(invoice_lines=old, stock_items=[item()])
+    reports.customer_segmentation(spark, first, target=outputs)
+    reports.scored_product_listing(spark, first, target=outputs)
+    second = tables(invoice_lines=[*old, line(part=2, customer="New", amount=100_000)], stock_items=[item(), item(2)])
+    for _ in range(2):
+        listing = reports.scored_product_listing(spark, second, target=outputs)
+        assert dict(listing.select("part_code", "total_weighted_score").collect()) == {1: 100, 2: 500_000}
+        assert len(outputs.editions(LISTING).complete()) == 2
