@@ -40,6 +40,17 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
 LIVE_REPORTS: dict[str, Callable[..., LiveReport]] = {
     name: function for name, function in inspect.getmembers(live, inspect.isfunction) if name.startswith("live_")
 }
+# The histories that jobs build in the output folder, on which any report can then run.
+HISTORIES: dict[str, Callable[[Outputs], DataFrame]] = {
+    "typed": invoices.read_typed_history,
+    "accepted": invoices.read_accepted_lines,
+    "merged": invoices.read_merged_history,
+    "consolidated": invoices.read_consolidated_history,
+    "ingested": live.read_ingested_history,
+}
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -55,8 +66,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     inputs = Inputs(spark, options.input, dict(options.path))
     outputs = Outputs(spark, options.output, options.table_prefix, _database(options))
     try:
-        if options.typed_history:
-            inputs = inputs.with_history(invoices.read_typed_history(outputs))
+        if options.history:
+            inputs = inputs.with_history(HISTORIES[options.history](outputs))
         run = _run_live if options.inbox else _run_once
         run(options, inputs, settings_from(options), outputs)
     except (InputError, FileNotFoundError) as error:
@@ -75,6 +86,8 @@ def _run_once(options: argparse.Namespace, inputs: Inputs, settings: Settings, o
 
 def _run_live(options: argparse.Namespace, inputs: Inputs, settings: Settings, outputs: Outputs) -> None:
     """Keep watching the inbox, or catch up with it and publish the result as a table of the report's name."""
+    # No line is too late, so the state only grows. It must not be bound by the executors' memory.
+    inputs.spark.conf.set(_STATE_STORE, inputs.spark.conf.get(_STATE_STORE, _STATE_ON_DISK))
     report = LIVE_REPORTS[options.report](options.inbox, inputs, settings, outputs)
     if options.every:
         report.start(processingTime=f"{options.every} seconds").awaitTermination()
@@ -135,7 +148,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("--output", required=True, help="folder to publish to")
     add("--as-of", required=True, type=day, help="report date, as YYYY-MM-DD")
     add("--path", action="append", default=[], type=_input_path, metavar="INPUT=PATH", help="an input kept elsewhere")
-    add("--typed-history", action="store_true", help="read the lines that clean_invoice_lines has stored")
+    add("--history", choices=HISTORIES, help="instead of invoice_lines, read a history from the output folder")
+    add("--typed-history", action="store_const", dest="history", const="typed", help="short for --history typed")
 
     add = parser.add_argument_group("live reports").add_argument
     add("--inbox", help="folder in which new files arrive")

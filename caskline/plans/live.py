@@ -5,12 +5,15 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from caskline.operators.allowance_rules import listed_rules
+from caskline.operators.history import exported_history, in_booking_order
 from caskline.plans.inputs import Inputs
 from caskline.settings import Settings
 from caskline.sources.outputs import Outputs
 from caskline.streaming import reports
-from caskline.streaming.exports import ingest_exports
+from caskline.streaming.exports import ingest_exports, read_ingested_exports
 from caskline.streaming.live import LiveReport, read_line_stream
 from caskline.streaming.segments import customer_segments
 from caskline.streaming.weekly_demand import weekly_demand
@@ -21,6 +24,11 @@ def live_export_ingest(inbox: str, inputs: Inputs, settings: Settings, outputs:
     return ingest_exports(inbox, outputs)
 
 
+def read_ingested_history(outputs: Outputs) -> DataFrame:
+    """The typed lines of ``live_export_ingest``, ready for any report: each invoice as its latest export has it."""
+    return in_booking_order(exported_history(read_ingested_exports(outputs)))
+
+
 def live_weekly_revenue(inbox: str, inputs: Inputs, settings: Settings, outputs: Outputs) -> LiveReport:
     """Keep weekly revenue current, correcting old weeks when late lines come in."""
     return reports.weekly_revenue(read_line_stream(inputs.spark, inbox), outputs)

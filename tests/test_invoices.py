@@ -1,18 +1,22 @@
 """Consolidating, typing, checking and updating the invoice history."""
 
+import json
 from datetime import date
 
 import pytest
 
+from caskline import cli
 from caskline.functions.dates import DateRange
 from caskline.operators import exports
 from caskline.operators.cleaning import dated_within, type_invoice_lines
 from caskline.plans.inputs import Inputs
 from caskline.plans.invoices import reports
+from caskline.plans.sales import reports as sales
 from caskline.plans.statements import statement
-from caskline.schemas import INVOICE_LINES, InputError
+from caskline.schemas import INVOICE_LINES
 from caskline.sources.outputs import Outputs
 from caskline.sources.text import read_delimited
+from caskline.streaming.exports import ingest_exports
 from tests.rough_data import rough_tables
 from tests.support import (
     assert_matches_sql,
@@ -43,8 +47,9 @@ def test_the_consolidated_history_keeps_named_columns_and_serves_as_invoice_line
     returned = reports.consolidate_invoice_exports(spark, tables(invoice_exports=files), target=outputs)
     assert "ROUTE" not in returned.columns
     published = outputs.read(reports.CONSOLIDATED)
-    assert published.columns[2:] == [*exports.INVOICE_HEADERS.values(), "ROUTE"]
-    assert_same_rows(published.select("PART#", "ROUTE").collect(), [("5", "North"), ("6", None)])
+    assert published.columns[2:] == [*exports.INVOICE_HEADERS.values(), reports.FURTHER_FIELDS]
+    further = published.select("PART#", reports.FURTHER_FIELDS).collect()
+    assert_same_rows(further, [("5", '{"ROUTE":"North"}'), ("6", None)])
     history = read_delimited(spark, outputs.editions(reports.CONSOLIDATED).current().path, INVOICE_LINES)
     assert_same_rows(history.select("part_code", "qty_sold").collect(), [("5", -2), ("6", None)])
 
@@ -56,13 +61,20 @@ def test_further_columns_may_have_any_header(spark, tables):
     returned = reports.consolidate_invoice_exports(spark, tables(invoice_exports=files), target=outputs)
     assert [row.part_code for row in returned.collect()] == ["6"]
     published = outputs.read(reports.CONSOLIDATED).first()
-    assert [published[name] for name in names] == list("012345")
+    assert json.loads(published[reports.FURTHER_FIELDS]) == dict(zip(names, "012345"))
 
 
-def test_a_flood_of_unknown_headers_stops_the_job(spark, tables):
-    header = "\t".join(f"field {number}" for number in range(exports.MOST_FURTHER_HEADERS + 1))
-    with pytest.raises(InputError, match="unknown headers"):
-        reports.consolidate_invoice_exports(spark, tables(invoice_exports=export_lines("a", header)))
+def test_files_with_a_data_line_for_a_header_stop_nothing_and_lose_nothing(spark, tmp_path):
+    further = {f"bad{file}": {f"FIELD {file}-{field}": str(field) for field in range(15)} for file in range(100)}
+    rows = export_lines("good", HEADER, "1\t10")
+    for name, fields in further.items():
+        rows += export_lines(name, "\t".join(fields), "\t".join(fields.values()))
+    write_export_files(tmp_path / "invoice_exports", rows)
+    outputs = Outputs.of(spark, None)
+    consolidated = reports.consolidate_invoice_exports(spark, str(tmp_path), target=outputs).collect()
+    assert len(consolidated) == 101
+    assert_same_rows(consolidated, ingest_exports(str(tmp_path / "invoice_exports"), outputs).catch_up().collect())
+    assert {row[0]: json.loads(row[-1]) for row in outputs.read(reports.CONSOLIDATED).collect() if row[-1]} == further
 
 
 def test_a_period_of_the_typed_history_opens_only_its_months(spark, tiny):
@@ -105,3 +117,42 @@ def test_exports_replace_whole_invoices_whatever_their_order(spark, tables, orde
             ("4", "inserted", "a", 2, 2),
         ],
     )
+
+
+@pytest.mark.parametrize("last_row", [3, 2**63 - 1])
+def test_a_corrected_invoice_changes_the_scorecard_exactly_once(spark, tables, last_row):
+    header = f"{HEADER}\tBILL-TO\tINVOICE DATE\tSALESPERSON"
+    booked = [
+        line(invoice_number="1", amount=100),
+        line(invoice_number="2", amount=7, customer="Mistyped"),
+        line(invoice_number=None, amount=1, row_no=last_row),
+    ]
+    first = export_lines("a", header, "\t999\tCorner Shop", "1\t80\tCorner Shop\t8/6/25\tRep 2")
+    second = export_lines("b", header, "2\t7\tCorner Shop\t8/6/25\tRep 3")
+    outputs = Outputs.of(spark, None)
+    for files, expected in [
+        (first, [("Corner Shop", 81, "Rep 2", 2, 1), ("Mistyped", 7, "Rep 1", 1, 0)]),
+        (first + second, [("Corner Shop", 88, "Rep 3", 3, 2)]),
+    ]:
+        folder = tables(invoice_lines=booked, invoice_exports=files)
+        scorecard = sales.merged_history_scorecard(spark, folder, target=outputs)
+        shown = scorecard.select("customer", "year_to_date", "salesperson", "line_count", "exported_lines")
+        assert_same_rows(shown.collect(), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "history", "revenue"),
+    [
+        ("upsert_invoice_history", "merged", 21),
+        ("consolidate_invoice_exports", "consolidated", 30),
+        ("live_export_ingest", "ingested", 20),
+    ],
+)
+def test_any_report_runs_on_the_history_that_a_job_has_built(spark, tables, tmp_path, job, history, revenue):
+    write_export_files(tmp_path / "in", export_lines("a", HEADER, "1\t10") + export_lines("b", HEADER, "1\t20"))
+    common = ["--output", str(tmp_path / "out"), "--as-of", "2025-08-06", "--table-prefix", "built_"]
+    files = f"--inbox={tmp_path}/in" if job in cli.LIVE_REPORTS else f"--path=invoice_exports={tmp_path}/in"
+    cli.main([job, "--input", tables(invoice_lines=[line(amount=1)]), files, *common])
+    cli.main(["part_code_policy_totals", "--input", str(tmp_path), "--history", history, *common])
+    totals = Outputs(spark, str(tmp_path / "out")).read("part_code_policy_totals.csv")
+    assert float(totals.where("policy = 'sales'").first().revenue) == revenue
