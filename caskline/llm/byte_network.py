@@ -36,7 +36,7 @@ class ByteNetwork(NamedTuple):
     def untrained(cls, filters: int, width: int, hidden: int, random: np.random.Generator) -> ByteNetwork:
         """A network that gives every text a probability of one half."""
         weights = (
-            random.normal(scale=0.1, size=(width, 256, filters)),
+            random.normal(size=(width, 256, filters)),
             random.normal(scale=filters**-0.5, size=(filters, hidden)),
             np.zeros(hidden),
             np.zeros(hidden),
@@ -44,6 +44,10 @@ class ByteNetwork(NamedTuple):
         )
         return cls(*(weight.astype(np.float32) for weight in weights))
 
+    def centred_on(self, chunks: np.ndarray) -> ByteNetwork:
+        """With hidden units that rest on the average chunk, where they are most sensitive."""
+        return self._replace(hidden_bias=-self._responses(chunks).max(axis=0).mean(axis=0) @ self.hidden)
+
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         chunks, counts = cut_chunks(texts)
         starts = range(0, len(chunks), _CHUNKS_AT_ONCE)

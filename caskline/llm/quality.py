@@ -34,7 +34,8 @@ class Training:
     steps: int = 800
     documents_per_step: int = 48
     chunks_per_step: int = 3
-    learning_rate: float = 0.02
+    learning_rate: float = 0.01
+    filter_learning_rate: float = 0.002
     weight_decay: float = 0.05
     seed: int = 0
 
@@ -89,25 +90,27 @@ def train_network(examples: list[np.ndarray], labels: np.ndarray, training: Trai
     """Fit by Adam on random chunks of the examples.
 
     Both classes are drawn equally often, so that the rarer one is learnt from enough cases, and then weighted
-    back to their true shares, so that the scores remain probabilities.
+    back to their true shares, so that the scores remain probabilities. Steps are scaled per layer and not per
+    weight, and filters learn slowly; otherwise rare bytes would learn a few labels by heart.
     """
     random = np.random.default_rng(training.seed)
     network = ByteNetwork.untrained(training.filters, training.filter_width, training.hidden, random)
     if not examples:
         return network
     chunks, counts = np.concatenate(examples), np.array(list(map(len, examples)))
+    network = network.centred_on(chunks[:: max(1, len(chunks) // 200)])
     starts, chances = offsets_of(counts), 1 / (np.bincount(labels)[labels] * len(set(labels)))
     means, squares = ([np.zeros_like(weight) for weight in network] for _ in range(2))
     draws = random.choice(len(labels), (training.steps, training.documents_per_step), p=chances)
     for step, drawn in enumerate(draws, start=1):
         rows = starts[drawn, None] + random.integers(counts[drawn, None], size=(len(drawn), training.chunks_per_step))
         gradients = network.gradients(chunks[rows], labels[drawn], 1 / (chances[drawn] * len(labels) * len(drawn)))
-        rate = training.learning_rate * (1 - (step - 1) / training.steps)
         for weight, gradient, mean, square in zip(network, gradients, means, squares):
             mean += (1 - _MOMENTUM) * (gradient - mean)
-            square += (1 - _SMOOTHING) * (gradient**2 - square)
+            square += (1 - _SMOOTHING) * (np.mean(gradient**2) - square)
             direction = mean / (1 - _MOMENTUM**step) / (np.sqrt(square / (1 - _SMOOTHING**step)) + 1e-8)
-            weight -= rate * (direction + training.weight_decay * weight)
+            rate = training.filter_learning_rate if weight is network.filters else training.learning_rate
+            weight -= rate * (1 - (step - 1) / training.steps) * (direction + training.weight_decay * weight)
     return network
 
 
