@@ -13,14 +13,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caskline.functions.columns import named
+from caskline.functions.columns import evaluated_once, named
 from caskline.llm.components import group_buckets, with_least
+from caskline.llm.edit_distance import within_edits
 from caskline.llm.rows import carrying, restored
 from caskline.llm.simhash import BLOCKS, bucket_keys, fingerprints
 from caskline.llm.storage import stored
 from caskline.llm.tiles import in_tiles
 from caskline.session import shuffle_tasks
 
+_PLACE = ("doc_id", "version", "line_no")
 _TILE_LINES = 512
 
 
@@ -37,14 +39,13 @@ def dedupe_lines(documents: DataFrame, min_similarity: float = 0.9) -> DataFrame
     their text. An empty table gives no rows. Other columns are kept, but for those that the result replaces.
     """
     occurrences = stored(_occurrences(documents), "line-occurrences")
-    alike = [F.min(name).alias(name) for name in ("length", *BLOCKS)]
-    lines = stored(occurrences.groupBy("node").agg(*alike, *named(weight="count(*)", first="min(place)")), "lines")
+    lines = stored(_distinct_lines(occurrences), "lines")
     postings = _shared_postings(lines)
     contents = stored(_contents(documents, postings), "line-contents")
-    groups = group_buckets(postings.drop("first"), partial(_links, contents=contents, min_similarity=min_similarity))
+    groups = group_buckets(postings.drop(*_PLACE), partial(_links, contents=contents, min_similarity=min_similarity))
 
     removed = (
-        occurrences.join(_keepers(lines, groups), "node")
+        with_least(_repeated(occurrences, lines, groups), groups, "place", "keeper")
         .where("place != keeper")
         .groupBy("place.document")
         .agg(F.sort_array(F.collect_list("place.line_no")).alias("removed"))
@@ -61,39 +62,47 @@ def dedupe_lines(documents: DataFrame, min_similarity: float = 0.9) -> DataFrame
     )
 
 
-def normalised(line: Column) -> Column:
-    """The line in lower case, as its runs of letters, marks and digits between single spaces."""
-    return F.array_join(F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0), " ")
+def words_of(line: str) -> Column:
+    """The runs of letters, marks and digits in a line, in lower case. Between single spaces, they are its content."""
+    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 def _occurrences(documents: DataFrame) -> DataFrame:
-    """The ``place``, digest (``node``), normalised ``length`` and fingerprint of every line that has content."""
+    """The ``_PLACE``, digest (``node``), content ``length`` and fingerprint of every line that has content."""
     lines = documents.select(_document().alias("document"), F.posexplode(_lines()).alias("line_no", "line"))
-    contents = lines.select("document.*", "line_no", _once(normalised(F.col("line"))).alias("content"))
-    described = contents.where("content != ''").select(
-        "*", *named(node="unhex(md5(content))", length="length(content)")
-    )
-    return fingerprints(described, ["doc_id", "version", "line_no", "node", "length"]).selectExpr(
-        "struct(struct(doc_id, version) AS document, line_no) AS place", "node", "length", *BLOCKS
+    described = (
+        lines.select("document.*", "line_no", evaluated_once(words_of("line")).alias("words"))
+        .where("size(words) > 0")
+        .withColumn("content", F.concat_ws(" ", "words"))
+        .select(*_PLACE, "words", *named(node="unhex(md5(content))", length="length(content)"))
     )
+    return fingerprints(described, [*_PLACE, "node", "length"])
+
+
+def _distinct_lines(occurrences: DataFrame) -> DataFrame:
+    """Each ``node`` with how often it occurs, as its ``weight``, and the place of any one occurrence."""
+    example = {name: F.min_by(name, F.xxhash64(*_PLACE)) for name in _PLACE}
+    alike = {name: F.min(name) for name in ("length", *BLOCKS)}
+    return occurrences.groupBy("node").agg(*named(weight="count(*)", **example, **alike))
 
 
 def _shared_postings(lines: DataFrame) -> DataFrame:
     """Each line under those of its blocks that another line has too."""
-    postings = lines.select(F.explode(bucket_keys()).alias("bucket"), "node", "weight", "length", "first")
+    postings = lines.select(F.explode(bucket_keys()).alias("bucket"), "node", "weight", "length", *_PLACE)
     shared = stored(postings.groupBy("bucket").count().where("count > 1").select("bucket"), "shared-blocks")
     return stored(postings.join(shared.hint("shuffle_hash"), "bucket"), "line-postings")
 
 
 def _contents(documents: DataFrame, postings: DataFrame) -> DataFrame:
-    """The normalised text of each posted line, read from its first occurrence."""
-    wanted = postings.groupBy("first.document").agg(F.collect_set(F.struct("first.line_no", "node")).alias("wanted"))
+    """The normalised text of each posted line, read from one of its occurrences."""
+    by_document = postings.groupBy(F.struct("doc_id", "version").alias("document"))
+    wanted = by_document.agg(F.collect_set(F.struct("line_no", "node")).alias("wanted"))
     holders = documents.select(_document().alias("document"), "text")
     holders = holders.join(stored(wanted, "wanted-lines").hint("shuffle_hash"), "document")
     return (
-        holders.select("wanted", _once(_lines()).alias("lines"))
+        holders.select("wanted", evaluated_once(_lines()).alias("lines"))
         .selectExpr("inline(transform(wanted, one -> named_struct('node', one.node, 'line', lines[one.line_no])))")
-        .select("node", normalised(F.col("line")).alias("content"))
+        .select("node", F.concat_ws(" ", words_of("line")).alias("content"))
         .distinct()
     )
 
@@ -110,34 +119,16 @@ def _links(postings: DataFrame, contents: DataFrame, min_similarity: float) -> D
         .select("one", F.col("node").alias("other"), allowed.alias("allowed"))
         .distinct()
     )
-    pairs = candidates.join(contents.toDF("one", "one_content"), "one")
-    pairs = pairs.join(contents.toDF("other", "other_content"), "other")
+    pairs = candidates.join(contents.toDF("one", "a"), "one").join(contents.toDF("other", "b"), "other")
     # Comparing takes far longer than the size of a pair suggests, so the pairs are dealt out evenly first.
-    judged = pairs.repartition(shuffle_tasks(pairs), "one", "other").select(
-        "one", "other", _once(_is_within_allowed_edits()).alias("is_link")
-    )
-    return judged.where("is_link").select("one", "other")
-
-
-def _is_within_allowed_edits() -> Column:
-    """Rewriting the words that differ is one way to edit. Only where that costs too much is the best way sought."""
-    rewriting = """aggregate(
-        zip_with(split(one_content, ' '), split(other_content, ' '), (x, y) ->
-            CASE WHEN x = y THEN 0 ELSE greatest(length(x), length(y)) + int(x IS NULL OR y IS NULL) END),
-        0, (total, edits) -> total + edits)"""
-    return F.expr(f"{rewriting} <= allowed OR levenshtein(one_content, other_content, allowed) >= 0")
-
-
-def _keepers(lines: DataFrame, groups: DataFrame) -> DataFrame:
-    """For each line that repeats or has a near copy, the place of the one occurrence that its group keeps."""
-    repeated = lines.join(groups.hint("shuffle_hash"), "node", "left").where("weight > 1 OR component IS NOT NULL")
-    keepers = with_least(repeated.select("node", "first"), groups, "first", "keeper")
-    return stored(keepers.select("node", "keeper"), "line-keepers").hint("shuffle_hash")
+    return within_edits(pairs.repartition(shuffle_tasks(pairs), "one", "other")).select("one", "other")
 
 
-def _once(costly: Column) -> Column:
-    """The same value from a generator, which Spark neither copies into later expressions nor moves to a join."""
-    return F.explode(F.array(costly))
+def _repeated(occurrences: DataFrame, lines: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``node`` and ``place`` of each occurrence of a line that repeats or has a near copy."""
+    nodes = stored(lines.where("weight > 1").select("node").union(groups.select("node")), "repeated-lines")
+    place = "struct(struct(doc_id, version) AS document, line_no) AS place"
+    return occurrences.join(nodes.hint("shuffle_hash"), "node", "left_semi").selectExpr("node", place)
 
 
 def _document() -> Column:

@@ -30,19 +30,18 @@ _LANES = f"{1 | 1 << _LANE_BITS | 1 << 2 * _LANE_BITS}L"
 
 
 def fingerprints(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``BLOCKS`` of each ``content``, a non-empty text of words between single spaces, once for its ``keys``.
+    """The ``BLOCKS`` of each non-empty array of ``words``, once for its ``keys``.
 
-    Rows with equal keys must have equal content. They vote alike, which changes no majority.
+    Rows with equal keys must have equal words. They vote alike, which changes no majority.
     """
-    features = "IF(size(words) >= 3, words, regexp_extract_all(concat(' ', content, '  '), '(?=(...))'))"
+    features = "IF(size(words) >= 3, words, regexp_extract_all(concat_ws(' ', '', words, ' '), '(?=(...))'))"
     borders = [f"(size(features) * {third} DIV 3)" for third in range(4)]
     thirds = [
         f"array_distinct(slice(features, int({start} + 1), int({stop} - {start})))"
         for start, stop in zip(borders, borders[1:])
     ]
     voters = (
-        lines.select(*keys, "content", F.split("content", " ").alias("words"))
-        .select(*keys, *named(is_short=f"size(words) < {_SHORT_LINE_WORDS}", features=features))
+        lines.select(*keys, *named(is_short=f"size(words) < {_SHORT_LINE_WORDS}", features=features))
         .selectExpr(*keys, "is_short", f"inline_outer(arrays_zip({', '.join(thirds)})) AS (word_0, word_1, word_2)")
         .withColumns({f"hash_{n}": F.expr(f"IF(word_{n} IS NULL, 0L, xxhash64(word_{n}))") for n in _THIRDS})
     )

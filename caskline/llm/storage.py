@@ -21,6 +21,8 @@ _STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A written table is never computed again, so the shuffle files behind it can go at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # HotSpot does not compile larger methods, so very wide steps are faster without fused code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 _contexts_with_code: WeakSet[SparkContext] = WeakSet()
