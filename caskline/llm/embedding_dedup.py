@@ -52,7 +52,8 @@ def near_duplicate_vectors(
     rows = embeddings.where(takes_part).selectExpr("bigint(vec_id)", "string(label)", "embedding AS vector")
     points = rows.groupBy("label", "vector").agg(*named(weight="count(*)", first="min(vec_id)"))
     points = stored(points.withColumn("node", F.monotonically_increasing_id()), "points")
-    alone = embeddings.where(~takes_part).selectExpr("bigint(vec_id)", "0L AS n_links", "bigint(vec_id) AS component_id")
+    alone = embeddings.where(~takes_part).selectExpr("bigint(vec_id)", "0L AS n_links")
+    alone = alone.withColumn("component_id", F.col("vec_id"))
     total, longest = points.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not total:
         return _with_kept(alone)

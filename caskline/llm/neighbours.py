@@ -105,7 +105,7 @@ class _Router:
 
 def _points(rows: DataFrame) -> DataFrame:
     usable = rows.where(is_usable("embedding") & F.col("vec_id").isNotNull())
-    return usable.selectExpr("bigint(vec_id) AS node", "embedding").groupBy("node").agg(F.min("embedding").alias("vector"))
+    return usable.groupBy(F.col("vec_id").cast("long").alias("node")).agg(F.min("embedding").alias("vector"))
 
 
 def _with_leaves(points: DataFrame, tree: KMeansTree) -> DataFrame:
@@ -138,9 +138,8 @@ def _calibrated_visits(tree: KMeansTree, filed: DataFrame, trials: pa.RecordBatc
     leaves_by_query = dict(_grouped(answers["query_id"].to_numpy(), answers["leaf"].to_numpy()))
     if not leaves_by_query:
         return tree.leaf_count
-    turns = np.concatenate(
-        [np.argsort(list(tree.best_first(vector)))[leaves_by_query.get(query, [])] for query, vector in zip(ids, vectors)]
-    )
+    turn_by_leaf = (np.argsort(list(tree.best_first(vector))) for vector in vectors)
+    turns = np.concatenate([turn[leaves_by_query.get(query, [])] for query, turn in zip(ids, turn_by_leaf)])
     visits = 1
     while (recall := (turns < visits).mean()) < min(target, 1):
         visits = math.ceil(1.1 * visits)

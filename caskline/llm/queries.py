@@ -36,7 +36,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def mix_of(documents: DataFrame) -> DataFrame:
     """A mix as large as the corpus, in which no source is repeated more than three times."""
-    return plan_mix(documents, weights_in_turn(SOURCE_WEIGHTS), quality=plain_text_share(), budget_share=1, max_epochs=3)
+    weighting = weights_in_turn(SOURCE_WEIGHTS)
+    return plan_mix(documents, weighting, quality=plain_text_share(), budget_share=1, max_epochs=3)
 
 
 def packing_of(documents: DataFrame) -> DataFrame:
