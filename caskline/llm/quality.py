@@ -23,11 +23,11 @@ class Training:
     """The network's shape and how it is fitted.
 
     The fit sees at most ``sample_size`` labelled documents, and of each at most ``chunks_per_document`` chunks,
-    spread evenly over its whole text. By default that is 64 MB at most, however large the corpus.
+    spread evenly over its whole text. By default that is 16 MB at most, however large the corpus.
     """
 
-    sample_size: int = 8192
-    chunks_per_document: int = 64
+    sample_size: int = 4096
+    chunks_per_document: int = 32
     filters: int = 32
     filter_width: int = 5
     hidden: int = 32
