@@ -83,7 +83,7 @@ def _expressions(locations: DataFrame, rules: DataFrame, prefix_bytes: int) -> D
     """
     host, path = F.col("host"), F.col("path")
     shapes = rules.agg(F.collect_set("shape")).scalar()
-    digest = _digest(F.expr("substring_index(host, '.', labels)"), F.left(path, F.col("characters")))
+    digest = _digest(F.expr("substring_index(host, '.', -labels)"), F.left(path, F.col("characters")))
     return (
         locations.withColumn("shapes", shapes)
         .select(host, path, F.inline("shapes"))
