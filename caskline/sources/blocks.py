@@ -34,7 +34,7 @@ def with_places(tagged: DataFrame) -> DataFrame:
     return DataFrame(planned, spark)
 
 
-def survey_blocks(placed: DataFrame, **measures: Expression) -> dict[str, list[Row]]:
+def count_blocks(placed: DataFrame, **measures: Expression) -> dict[str, list[Row]]:
     """For each file in order of path, its blocks in order, with their ``first`` place, ``rows`` and ``measures``."""
     blocks = placed.groupBy("_file", "_start", "_block").agg(*named(first="min(_place)", rows="count(*)", **measures))
     return {file: list(own) for file, own in groupby(sorted(blocks.collect()), lambda block: block["_file"])}

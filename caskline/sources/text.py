@@ -14,7 +14,7 @@ from caskline.functions.parsing import parse_integer
 from caskline.functions.text import ends_inside_quotes, has_runaway_quote, printed_fields, unquoted
 from caskline.schemas import FLAG, NUMBER, InputError, Layout
 from caskline.session import materialize
-from caskline.sources.blocks import survey_blocks, with_block_values, with_origin, with_places
+from caskline.sources.blocks import count_blocks, with_block_values, with_origin, with_places
 
 # People edit these files, which makes the checksums that Hadoop keeps beside local files stale.
 _WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
@@ -28,7 +28,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def numbered_lines(tagged: DataFrame, folder: str) -> DataFrame:
     """A tagged text scan as ``file_name``, which is the path from ``folder`` on, ``line_no`` and ``line_text``."""
     lines, depth, values = with_places(tagged), len(_steps(qualified(tagged.sparkSession, folder))), []
-    for file, blocks in survey_blocks(lines).items():
+    for file, blocks in count_blocks(lines).items():
         name, line_no = "/".join(_steps(unquote(file))[depth:] or _steps(unquote(file))[-1:]), 1
         for block in blocks:
             values.append((block["_block"], name, line_no - block.first))
@@ -54,7 +54,7 @@ def read_delimited(
     sources = _match_headers(header.names, layout, path)
 
     is_header = (F.length("value") == len(header.value)) & (F.upper("value") == F.upper(F.lit(header.value)))
-    files = survey_blocks(
+    files = count_blocks(
         lines,
         header=F.min(F.when(is_header, F.col("_place"))),
         has_open_quote=F.bool_or(ends_inside_quotes(F.col("value"), separator)),
@@ -107,7 +107,7 @@ def _records_across_lines(spark: SparkSession, path: str, separator: str) -> Dat
     outcomes in order then tells which way was right.
     """
     lines = _lines_read_both_ways(spark, path, separator)
-    files = survey_blocks(lines, outcomes="max_by(ways, _place)")
+    files = count_blocks(lines, outcomes="max_by(ways, _place)")
     values, last_row = [], 0
     for file, blocks in files.items():
         header_row, next_row, is_inside = last_row, last_row, False
