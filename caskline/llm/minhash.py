@@ -92,7 +92,7 @@ def near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFr
 
 
 def drop_near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFrame:
-    """One whole row of each component of ``near_duplicates``. Of rows that repeat id and text, any one stays."""
+    """The rows that ``near_duplicates`` keeps, with all their columns. Of rows that repeat id and text, one stays."""
     kept = near_duplicates(documents, method).where("kept").groupBy(F.struct("doc_id", "text_hash").alias("document"))
     rows = carrying(documents, document=_document())
     return restored(one_row_each(rows, stored(kept.agg(F.count("*").alias("rows")), "kept")), documents)

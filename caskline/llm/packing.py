@@ -2,7 +2,7 @@
 
 Pieces are dealt into groups of bounded size, and each group is packed by best-fit decreasing. Bins that are
 nearly full are done. The others move up a tree as single items, where they meet the leftovers of neighbouring
-groups in another round of best fit. Only ids and lengths take part; the tokens are joined back once, at the end.
+groups and best fit runs again. Only ids and lengths take part; the tokens are joined back once, at the end.
 """
 
 from __future__ import annotations
