@@ -13,33 +13,30 @@ from caskline.llm.storage import stored
 # ``probing`` row with each row of its bucket that matches it and is either not probing or of a lower ``group``.
 Linker = Callable[[DataFrame], DataFrame]
 
+# Once contraction has left no more edges than this, one task finishes them faster than further shuffles would.
+_LAST_EDGES = 1500
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` that a link (``one``, ``other``) joins to another, with the least node of its ``component``.
+    """Each ``node`` that a link (``one``, ``other``) joins to another, with a node that names its ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the one with the lowest
     hash among itself and its neighbours. The graph shrinks by a constant factor per step, whatever its diameter.
     Neighbours are reduced on the map side, so a hub's links never meet in one task.
     """
     edges, steps = stored(_simple(links), "edges"), []
-    while not edges.isEmpty():
+    while edges.count() > _LAST_EDGES:
         # Two steps under the same order dissolve a star of any size, which is the usual shape of a group.
-        parents = stored(_parents(edges, seed=len(steps) // 2), "parents")
-        steps.append(parents)
+        steps.append(stored(_parents(edges, seed=len(steps) // 2), "parents"))
         for end in ("one", "other"):
-            edges = edges.join(parents.toDF(end, "parent"), end).withColumn(end, F.col("parent")).drop("parent")
+            edges = edges.join(steps[-1].toDF(end, "parent"), end).withColumn(end, F.col("parent")).drop("parent")
         edges = stored(_simple(edges), "edges")
-    if not steps:
-        return edges.toDF("node", "component")
 
-    roots = steps.pop().toDF("node", "root")
+    components = _merge_edge_by_edge(edges)
     for parents in reversed(steps):
-        later = roots.toDF("parent", "root")
-        roots = stored(
-            parents.join(later, "parent", "left").select("node", F.coalesce("root", "parent").alias("root")), "roots"
-        )
-    least = stored(roots.groupBy("root").agg(F.min("node").alias("component")), "least-nodes")
-    return stored(roots.join(least, "root").select("node", "component"), "components")
+        merged = parents.join(components.toDF("parent", "component"), "parent", "left")
+        components = merged.select("node", F.coalesce("component", "parent").alias("component"))
+    return stored(components, "components")
 
 
 def group_buckets(postings: DataFrame, link: Linker) -> DataFrame:
@@ -92,3 +89,16 @@ def _parents(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min_by("parent", "order").alias("parent"))
     )
+
+
+def _merge_edge_by_edge(edges: DataFrame) -> DataFrame:
+    """Every node starts with a label of its own, and each edge in turn replaces one end's label by the other's."""
+    labels = """aggregate(
+        transform(edges, edge -> transform(edge, node -> int(array_position(nodes, node)) - 1)),
+        transform(nodes, (node, place) -> place),
+        (labels, edge) -> transform(labels, label -> IF(label = labels[edge[1]], labels[edge[0]], label)))"""
+    return (
+        edges.agg(F.sort_array(F.collect_list(F.array("one", "other"))).alias("edges"))
+        .withColumn("nodes", F.array_distinct(F.flatten("edges")))
+        .selectExpr(f"inline(zip_with(nodes, {labels}, (node, label) -> (node, nodes[label]))) AS (node, component)")
+    )
