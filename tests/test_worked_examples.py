@@ -386,6 +386,20 @@ class TestAllowances:
             vendor_index=[{"vendor_code": 7, "vendor_name": name} for name in ("Ash", "Elm")],
         )
 
+    def test_rules_overlap_from_one_shared_day_and_null_terms_are_equal(self, check):
+        last = date(2025, 12, 31)
+        check(
+            "allowance_rule_overlaps",
+            [(1, 2, 1, JUNE, JUNE, "repeat"), (2, 3, 1, JULY, JULY, "conflict"), (3, 4, 1, last, last, "tiered")],
+            allowance_rules=[
+                rule(expiration="6/1/25", da_amount=None),
+                rule(part_code="1", date_active="6/1/25", expiration="7/1/25", da_amount=None, sell_price="$10"),
+                rule(date_active="7/1/25"),
+                rule(date_active="12/31/25", expiration="1/1/30", da_qty=None),
+                *(rule(date_active="2026-01-01"), rule(expiration=None), rule(part_code="2")),
+            ],
+        )
+
     def test_each_line_accrues_once_under_the_latest_rule_that_it_meets(self, check):
         newer = {"date_active": "2025-06-30", "expiration": "2025-07-01", "da_qty": 24}
         check(
