@@ -6,13 +6,16 @@
 3. Prefix filtering: with each node's lists ordered from the shortest, candidates must meet in one of the first
    few. The longer lists, such as those of common passages, are skipped, as are lists with a single entry.
 4. The remaining lists are merged in tiles. The merge skips over entries that are already connected with the
-   probe, and completes each count of collisions from a byte per coordinate that the entries carry.
+   probe, and completes each count of collisions from a byte per coordinate that the entries carry. A pair is
+   reported only by the first list in which it meets.
 5. Candidates are confirmed on their full sets of shingles.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -152,7 +155,8 @@ def _prefix_postings(signed: DataFrame, nodes: DataFrame, method: MinHash) -> tu
     """Each node under the shortest of its lists, and the ``document`` of each node that is posted at all.
 
     A node's ``weight`` is the length of all its lists, which is greatest for the original of a group of copies.
-    Its ``shelf`` is a bounded batch of texts with the same first coordinate, so near copies mostly share one.
+    Its ``shelf`` is a bounded batch of texts with the same ``home``: the lowest of their lists that are about as long
+    as most of them, on which nearly all of a group agrees. A posting also names the node's ``earlier`` lists.
     """
     entries = signed.join(nodes.hint("shuffle_hash"), "node").select("node", F.posexplode("signature"))
     entries = entries.select("node", F.xxhash64("pos", "col").alias("bucket"))
@@ -162,20 +166,27 @@ def _prefix_postings(signed: DataFrame, nodes: DataFrame, method: MinHash) -> tu
         .groupBy("node")
         .agg(*named(lists="sort_array(collect_list(struct(count, bucket)))", weight="sum(count)"))
         .where(F.size("lists") >= method.min_collisions)
-        .selectExpr("node", "weight", f"slice(lists.bucket, 1, size(lists) - {method.min_collisions} + 1) AS buckets")
+        .selectExpr(
+            "node",
+            "weight",
+            f"slice(lists.bucket, 1, size(lists) - {method.min_collisions} + 1) AS buckets",
+            "array_min(filter(lists, list -> 2 * list.count >= lists[int(size(lists) / 2)].count).bucket) AS home",
+        )
     )
-    details = signed.selectExpr("node", "document", "sketch", "n_bytes", "signature[0] AS home")
+    details = signed.select("node", "document", "sketch", "n_bytes")
     posted = stored(prefixes.join(details, "node"), "posted-nodes")
     shelves = posted.groupBy("home").agg(F.ceil(F.sum(F.col("n_bytes") + _NODE_BYTES) / _SHELF_BYTES).alias("shelves"))
-    postings = posted.join(stored(shelves, "shelves"), "home").selectExpr(
-        "explode(buckets) AS bucket", "node", "weight", "sketch", "xxhash64(home, pmod(hash(node), shelves)) AS shelf"
+    postings = (
+        posted.join(stored(shelves, "shelves"), "home")
+        .selectExpr("*", "posexplode(buckets) AS (place, bucket)", "xxhash64(home, pmod(hash(node), shelves)) AS shelf")
+        .selectExpr("bucket", "node", "weight", "sketch", "shelf", "slice(buckets, 1, place) AS earlier")
     )
     return stored(postings, "postings"), posted.select("node", "document")
 
 
 def _links(postings: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
     """Candidates are confirmed shelf against shelf, so a text travels once per shelf and not once per candidate."""
-    postings = postings.select("bucket", "node", "group", "probing", "sketch", "shelf", F.lit(1).alias("load"))
+    postings = postings.select("bucket", "node", "group", "probing", "sketch", "shelf", "earlier", *named(load="1"))
     candidates = compare_tiles(
         in_tiles(postings, ["bucket"], F.lit(True), F.col("probing"), _TILE_POSTINGS),
         ["bucket"],
@@ -183,27 +194,27 @@ def _links(postings: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
         "node long, lane long, band long, others array<long>",
         matrix="sketch",
     )
-    probes = candidates.groupBy("node", "lane", "band").agg(
-        *named(others="array_distinct(flatten(collect_list(others)))")
-    )
-    probes = stored(probes, "candidates")
-    members = probes.select(F.explode("others").alias("node"), "lane", "band").distinct()
+    all_others = F.expr("array_distinct(flatten(collect_list(others)))").alias("others")
+    probes = stored(candidates.groupBy("node", "lane", "band").agg(all_others), "candidates")
+    members = probes.groupBy("lane", "band").agg(all_others).select(F.explode("others").alias("node"), "lane", "band")
     sides = probes.unionByName(members, allowMissingColumns=True).withColumn("is_probe", F.col("others").isNotNull())
     return compare_tiles(sides.join(texts, "node"), [], partial(_confirm, method=method), "one long, other long")
 
 
-def _merge(members: Columns, probes: Columns, min_collisions: int) -> list[tuple]:
+def _merge(members: Columns, probes: Columns, min_collisions: int) -> Iterator[tuple]:
     """With resting entries first and the others by group, one binary search skips all that a probe need not meet."""
     ranks = np.where(members["probing"], members["group"], -1)
     order = np.argsort(ranks)
-    nodes, shelves, sketches = (members[name][order] for name in ("node", "shelf", "sketch"))
-    found = []
+    nodes, shelves = members["node"].tolist(), members["shelf"].tolist()
+    sketches, earlier = members["sketch"][order], [lists.tolist() for lists in members["earlier"]]
     for probe, stop in enumerate(np.searchsorted(ranks[order], probes["group"])):
-        close = np.flatnonzero((sketches[:stop] == probes["sketch"][probe]).sum(axis=1) >= min_collisions)
-        for shelf in set(shelves[close].tolist()):
-            others = nodes[close[shelves[close] == shelf]]
-            found.append((probes["node"].item(probe), probes["shelf"].item(probe), shelf, others))
-    return found
+        collisions = (sketches[:stop] == probes["sketch"][probe]).sum(axis=1)
+        passed, by_shelf = set(probes["earlier"][probe].tolist()), defaultdict(list)
+        for member in order[:stop][collisions >= min_collisions].tolist():
+            if passed.isdisjoint(earlier[member]):
+                by_shelf[shelves[member]].append(nodes[member])
+        for shelf, others in by_shelf.items():
+            yield probes["node"].item(probe), probes["shelf"].item(probe), shelf, others
 
 
 def _confirm(members: Columns, probes: Columns, method: MinHash) -> list[tuple[int, int]]:
