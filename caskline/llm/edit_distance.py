@@ -2,41 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caskline.functions.columns import evaluated_once
 
-# At most this many edits: rewrite each word that differs from the one in the same place.
-_REWRITING = """aggregate(
-    zip_with(split(rest_a, ' '), split(rest_b, ' '), (x, y) ->
-        IF(x = y, 0, greatest(length(x), length(y)) + int(x IS NULL OR y IS NULL))),
-    0, (total, edits) -> total + edits)"""
-# At least this many: one for each character that one text has more often than the other.
-_SURPLUS = """aggregate(
-    array_distinct(split(rest_a, '')), greatest(length(rest_b) - length(rest_a), 0), (total, letter) ->
-        total + greatest(length(replace(rest_b, letter)) - length(replace(rest_a, letter)) + difference, 0))"""
+def within_edits(a: Column, b: Column, allowed: Column) -> Column:
+    """Whether the Levenshtein distance is at most ``allowed``. A common start and end cost nothing and are cut off."""
 
+    def verdict(rests: Column) -> Column:
+        a, b = rests[0], rests[1]
+        return (
+            F.when(_cost_of_rewriting(a, b) <= allowed, True)
+            .when(_surplus_characters(a, b) > allowed, False)
+            .otherwise(F.call_function("levenshtein", a, b, allowed) >= 0)
+        )
 
-def within_edits(pairs: DataFrame) -> DataFrame:
-    """The rows whose texts ``a`` and ``b`` have a Levenshtein distance of at most ``allowed``.
+    pair = F.array(a, b).cast("array<binary>")
+    for from_start in (True, False):
+        pair = _given(pair, _without_common_end(from_start))
+    return _given(pair.cast("array<string>"), verdict)
 
-    A common start and end cost no edits, so they are cut off first.
-    """
-    rests = pairs.withColumns({"rest_a": F.col("a"), "rest_b": F.col("b"), "difference": F.length("a") - F.length("b")})
-    for cut, keep in (("left", "right"), ("right", "left")):
-        rests = rests.withColumn("common", F.expr(_common_length(cut))).withColumns(
-            {name: F.expr(f"{keep}({name}, length({name}) - common)") for name in ("rest_a", "rest_b")}
-        )
-    verdict = f"""CASE WHEN {_REWRITING} <= allowed THEN true
-                       WHEN {_SURPLUS} > allowed THEN false
-                       ELSE levenshtein(rest_a, rest_b, allowed) >= 0 END"""
-    return rests.withColumn("verdict", evaluated_once(F.expr(verdict))).where("verdict").select(*pairs.columns)
-
-
-def _common_length(end: str) -> str:
-    """A binary search for how many characters the rests share at their ``left`` or ``right`` end."""
-    shorter = "least(length(rest_a), length(rest_b))"
-    steps = f"transform(sequence(int(log2({shorter} + 1)), 0), power -> shiftleft(1, power))"
-    agree = f"{end}(rest_a, found + step) = {end}(rest_b, found + step)"
-    return f"aggregate({steps}, 0, (found, step) -> IF({agree}, found + step, found))"
+
+def _cost_of_rewriting(a: Column, b: Column) -> Column:
+    """At most this many edits are needed: rewrite each word that differs from the one in the same place."""
+
+    def cost(x: Column, y: Column) -> Column:
+        space = (x.isNull() | y.isNull()).cast("int")
+        return F.when(x == y, 0).otherwise(F.greatest(F.length(x), F.length(y)) + space)
+
+    return F.aggregate(F.zip_with(F.split(a, " "), F.split(b, " "), cost), F.lit(0), lambda total, more: total + more)
+
+
+def _surplus_characters(a: Column, b: Column) -> Column:
+    """At least this many edits are needed: one for each character that one text has more often than the other."""
+
+    def add(total: Column, letter: Column) -> Column:
+        in_a, in_b = (F.octet_length(text) - F.octet_length(F.replace(text, letter)) for text in (a, b))
+        return total + (F.greatest(in_a - in_b, F.lit(0)) / F.octet_length(letter)).cast("int")
+
+    letters = F.array_remove(F.array_distinct(F.split(a, "")), "")
+    return F.aggregate(letters, F.greatest(F.length(b) - F.length(a), F.lit(0)), add)
+
+
+def _without_common_end(from_start: bool) -> Callable[[Column], Column]:
+    """Cuts the whole characters that a pair of UTF-8 texts shares at one end. A binary search finds their bytes."""
+
+    def cut(pair: Column) -> Column:
+        def extend(found: Column, power: Column) -> Column:
+            size = found + F.call_function("shiftleft", F.lit(1), power)
+            a, b = (F.substring(pair[side], F.lit(1) if from_start else -size, size) for side in (0, 1))
+            return F.when((size <= F.length(pair[0])) & (a == b), size).otherwise(found)
+
+        def back_off(size: Column, _: Column) -> Column:
+            after_cut = F.substring(pair[0], size + 1 if from_start else -size, 1)
+            return size - ((size > 0) & after_cut.between(b"\x80", b"\xbf")).cast("int")
+
+        def rests(size: Column) -> Column:
+            start = size + 1 if from_start else F.lit(1)
+            return F.transform(pair, lambda text: F.substring(text, start, F.length(text) - size))
+
+        shared = F.aggregate(F.sequence(F.log2(F.length(pair[0]) + 1).cast("int"), F.lit(0)), F.lit(0), extend)
+        return _given(F.aggregate(F.lit([1, 2, 3]), shared, back_off), rests)
+
+    return cut
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once, however often it is used."""
+    return F.transform(F.array(value), use)[0]

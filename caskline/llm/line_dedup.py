@@ -3,7 +3,8 @@
 Lines are normalised, and equal ones become one node. Nodes whose SimHash fingerprints share a block are
 candidates, and edit similarity decides on the link. Each connected group keeps only its first occurrence.
 
-The search works on digests and fingerprints. Texts are fetched only for the lines that have a candidate.
+The search works on digests and fingerprints. Texts are fetched only for the lines that have a candidate, and
+are compared tile by tile, so the pairs of a crowded bucket are never listed or shuffled.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from caskline.llm.tiles import in_tiles
 from caskline.session import shuffle_tasks
 
 _PLACE = ("doc_id", "version", "line_no")
-_TILE_LINES = 512
+# Either side of a tile holds about this much text, each line counting for a little more than its own.
+_TILE_CHARACTERS, _LINE_CHARACTERS = 2**16, 2**8
 
 
 def dedupe_lines(documents: DataFrame, min_similarity: float = 0.9) -> DataFrame:
@@ -94,34 +96,59 @@ def _shared_postings(lines: DataFrame) -> DataFrame:
 
 
 def _contents(documents: DataFrame, postings: DataFrame) -> DataFrame:
-    """The normalised text of each posted line, read from one of its occurrences."""
-    by_document = postings.groupBy(F.struct("doc_id", "version").alias("document"))
-    wanted = by_document.agg(F.collect_set(F.struct("line_no", "node")).alias("wanted"))
+    """The ``buckets`` of each posted line in order, and its ``content``, read from one of its occurrences."""
+    wanted = (
+        postings.groupBy(*_PLACE, "node")
+        .agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
+        .groupBy(F.struct("doc_id", "version").alias("document"))
+        .agg(F.collect_list(F.struct("line_no", "node", "buckets")).alias("wanted"))
+    )
     holders = documents.select(_document().alias("document"), "text")
     holders = holders.join(stored(wanted, "wanted-lines").hint("shuffle_hash"), "document")
     return (
         holders.select("wanted", evaluated_once(_lines()).alias("lines"))
-        .selectExpr("inline(transform(wanted, one -> named_struct('node', one.node, 'line', lines[one.line_no])))")
-        .select("node", F.concat_ws(" ", words_of("line")).alias("content"))
+        .selectExpr("inline(transform(wanted, it -> (it.node, it.buckets, lines[it.line_no] AS line)))")
+        .select("node", "buckets", F.concat_ws(" ", words_of("line")).alias("content"))
         .distinct()
     )
 
 
 def _links(postings: DataFrame, contents: DataFrame, min_similarity: float) -> DataFrame:
-    tiled = in_tiles(postings.withColumn("load", F.lit(1)), ["bucket"], F.lit(True), F.col("probing"), _TILE_LINES)
-    tile = ["bucket", "band", "lane"]
-    probes = tiled.where("is_probe").select(*tile, *named(one="node", one_group="`group`", one_length="length"))
-    allowed = F.floor(F.greatest("length", "one_length") * (1 - min_similarity) + 1e-9).cast("int")
-    candidates = (
-        tiled.where("NOT is_probe")
-        .join(probes, tile)
-        .where(F.expr("NOT probing OR `group` < one_group") & (F.expr("abs(length - one_length)") <= allowed))
-        .select("one", F.col("node").alias("other"), allowed.alias("allowed"))
-        .distinct()
+    """Each probe goes through its tile's members group by group, and leaves a group at the first link with it."""
+
+    def links_of(probe: Column) -> Column:
+        def meet(found: Column, member: Column) -> Column:
+            is_open = (~member.probing | (member.group < probe.group)) & ~F.get(found, 0).group.eqNullSafe(member.group)
+            is_link = is_open & _are_linked_here(probe, member, min_similarity)
+            return F.when(is_link, F.array_prepend(found, member)).otherwise(found)
+
+        linked = F.aggregate("members", F.array().cast(tiles.schema["members"].dataType.simpleString()), meet)
+        return F.transform(linked, lambda member: F.struct(probe.node.alias("one"), member.node.alias("other")))
+
+    loaded = postings.withColumn("load", F.col("length") + _LINE_CHARACTERS)
+    tile, entry = ["bucket", "band", "lane"], F.struct("group", "probing", "node", "length", "buckets", "content")
+    tiles = (
+        in_tiles(loaded, ["bucket"], F.lit(True), F.col("probing"), _TILE_CHARACTERS)
+        .join(contents, "node")
+        # A tile is far more work than its bytes suggest, so Spark is not left to merge these partitions by size.
+        .repartition(shuffle_tasks(postings), *tile)
+        .groupBy(*tile)
+        .agg(
+            F.sort_array(F.collect_list(F.when(~F.col("is_probe"), entry))).alias("members"),
+            F.collect_list(F.when(F.col("is_probe"), entry)).alias("probes"),
+        )
+    )
+    return tiles.select(F.inline(F.flatten(F.transform("probes", links_of))))
+
+
+def _are_linked_here(one: Column, other: Column, min_similarity: float) -> Column:
+    """Lines that share several buckets are compared in just the first of them."""
+    allowed = F.floor(F.greatest(one.length, other.length) * (1 - min_similarity) + 1e-9).cast("int")
+    return (
+        (F.abs(one.length - other.length) <= allowed)
+        & (F.array_intersect(one.buckets, other.buckets)[0] == F.col("bucket"))
+        & within_edits(one.content, other.content, allowed)
     )
-    pairs = candidates.join(contents.toDF("one", "a"), "one").join(contents.toDF("other", "b"), "other")
-    # Comparing takes far longer than the size of a pair suggests, so the pairs are dealt out evenly first.
-    return within_edits(pairs.repartition(shuffle_tasks(pairs), "one", "other")).select("one", "other")
 
 
 def _repeated(occurrences: DataFrame, lines: DataFrame, groups: DataFrame) -> DataFrame:
