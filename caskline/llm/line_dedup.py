@@ -56,7 +56,7 @@ def dedupe_lines(documents: DataFrame, min_similarity: float = 0.9) -> DataFrame
     rows = rows.join(stored(removed, "removed-lines").hint("shuffle_hash"), "document", "left")
     remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])"
     return restored(
-        rows.withColumn("lines", _lines()),
+        rows.withColumn("lines", evaluated_once(_lines())),
         documents,
         text=rf"IF(removed IS NULL, text, array_join({remaining}, '\n'))",
         n_lines="IF(text != '', size(lines), 0)",
