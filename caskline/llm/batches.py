@@ -46,7 +46,11 @@ def text_runs(texts: pa.Array) -> Iterator[slice]:
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Batches:
     """The same rows, in batches with a bounded amount of ``text``."""
-    return (batch[run] for batch in batches for run in text_runs(batch["text"]))
+    for batch in batches:
+        for run in text_runs(batch["text"]):
+            yield batch[run]
+            # Arrow would keep the freed pages, which the executor's other processes may need.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

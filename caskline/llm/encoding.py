@@ -6,11 +6,11 @@ import json
 import os
 import string
 from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from caskline.llm.batches import binary_values, flat_bytes
@@ -18,8 +18,8 @@ from caskline.llm.batches import binary_values, flat_bytes
 # Columns of token ids are binary: little-endian unsigned 32-bit integers, ready for ``numpy.frombuffer``.
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED_WORD = 32
+# Room for about a million words with their ids. When it is full, the encoder starts afresh.
+_REMEMBERED_BYTES = 32 * 2**20
 _WORDS_PER_CALL = 512
 _CUT_BEFORE, _CUT_BETWEEN = 1, 2
 # The first bytes of the white space characters outside ASCII.
@@ -60,15 +60,14 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts = _safe_cuts(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts, each followed by ``end_id``, laid end to end, and their offsets."""
         data, offsets = flat_bytes(texts)
         borders = self._word_borders(data, offsets)
         words = binary_values(data, borders).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        id_bytes, id_offsets = flat_bytes(encoded.take(words.indices))
+        id_bytes, id_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         offsets = id_offsets[np.searchsorted(borders, offsets)] // TOKEN_ID.itemsize
         return np.insert(id_bytes.view(TOKEN_ID), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
@@ -80,24 +79,23 @@ class Encoder:
         is_border[:-1] |= cuts[1:] == _CUT_BEFORE
         return np.flatnonzero(is_border)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(self._known) + len(unknown) > _REMEMBERED_WORDS:
-            self._known.clear()
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._ask_library([words[place].decode() for place in places])):
-                encoded[place] = ids
-                if len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                    self._known[words[place]] = ids
-        return encoded
-
-    def _ask_library(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-        borders = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_ID.itemsize
-        return [ids[start:stop] for start, stop in pairwise(borders.tolist())]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._words = self._ids = pa.array([], pa.binary())
+        found, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(self._ask_library, calls)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(places)
+
+    def _ask_library(self, words: pa.Array) -> pa.Array:
+        texts = words.cast(pa.string()).to_numpy(False).tolist()
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        borders = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return binary_values(np.array(encoding.ids, TOKEN_ID), borders)
 
 
 @lru_cache(maxsize=1)
