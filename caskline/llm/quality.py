@@ -31,11 +31,11 @@ class Training:
     filters: int = 32
     filter_width: int = 5
     hidden: int = 32
-    steps: int = 800
+    steps: int = 1600
     documents_per_step: int = 48
     chunks_per_step: int = 3
     learning_rate: float = 0.01
-    filter_learning_rate: float = 0.002
+    filter_learning_rate: float = 0.004
     weight_decay: float = 0.05
     seed: int = 0
 
