@@ -52,7 +52,9 @@ class ByteNetwork(NamedTuple):
         chunks, counts = cut_chunks(texts)
         starts = range(0, len(chunks), _CHUNKS_AT_ONCE)
         pooled = np.concatenate([self._responses(chunks[at : at + _CHUNKS_AT_ONCE]).max(axis=0) for at in starts])
-        log_odds = self._activations(pooled.astype(np.float64)) @ self.output + self.output_bias
+        # Unlike a matrix product, these sums treat every row alike, so equal texts get exactly equal scores.
+        hidden_inputs = np.einsum("cf,fh->ch", pooled, self.hidden, dtype=np.float64) + self.hidden_bias
+        log_odds = (np.tanh(hidden_inputs) * self.output).sum(axis=1) + self.output_bias
         return _logistic(np.add.reduceat(log_odds, offsets_of(counts)[:-1]) / counts)
 
     def gradients(self, chunks: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> ByteNetwork:
@@ -61,7 +63,7 @@ class ByteNetwork(NamedTuple):
         chunks = chunks.reshape(texts * each, CHUNK_BYTES)
         responses = self._responses(chunks)
         pooled, strongest = responses.max(axis=0), responses.argmax(axis=0)
-        activations = self._activations(pooled)
+        activations = np.tanh(pooled @ self.hidden + self.hidden_bias)
         log_odds = (activations @ self.output).reshape(texts, each).mean(axis=1) + self.output_bias
 
         by_chunk = np.repeat((_logistic(log_odds) - labels) * weights / each, each)
@@ -84,9 +86,6 @@ class ByteNetwork(NamedTuple):
             responses += self.filters[place].take(by_place[place : place + windows], axis=0)
         return responses
 
-    def _activations(self, pooled: np.ndarray) -> np.ndarray:
-        return np.tanh(pooled @ self.hidden + self.hidden_bias)
-
 
 def cut_chunks(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The chunks of all texts as rows, and how many each text has. A text's last chunk ends where it ends."""
