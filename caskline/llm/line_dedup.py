@@ -66,7 +66,8 @@ def dedupe_lines(documents: DataFrame, min_similarity: float = 0.9) -> DataFrame
 
 def words_of(line: str) -> Column:
     """The runs of letters, marks and digits in a line, in lower case. Between single spaces, they are its content."""
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    # Naming a-z first spares most characters the lookup of their Unicode category.
+    return F.regexp_extract_all(F.lower(line), F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0)
 
 
 def _occurrences(documents: DataFrame) -> DataFrame:
@@ -82,17 +83,19 @@ def _occurrences(documents: DataFrame) -> DataFrame:
 
 
 def _distinct_lines(occurrences: DataFrame) -> DataFrame:
-    """Each ``node`` with how often it occurs, as its ``weight``, and the place of any one occurrence."""
+    """Each ``node`` with a ``row`` number, how often it occurs as its ``weight``, and the place of one occurrence."""
     example = {name: F.min_by(name, F.xxhash64(*_PLACE)) for name in _PLACE}
     alike = {name: F.min(name) for name in ("length", *BLOCKS)}
-    return occurrences.groupBy("node").agg(*named(weight="count(*)", **example, **alike))
+    lines = occurrences.groupBy("node").agg(*named(weight="count(*)", **example, **alike))
+    return lines.withColumn("row", F.monotonically_increasing_id())
 
 
 def _shared_postings(lines: DataFrame) -> DataFrame:
-    """Each line under those of its blocks that another line has too."""
-    postings = lines.select(F.explode(bucket_keys()).alias("bucket"), "node", "weight", "length", *_PLACE)
+    """Each line under those of its blocks that another line has too. Only its ``row`` travels once per block."""
+    postings = lines.select(F.explode(bucket_keys()).alias("bucket"), "row")
     shared = stored(postings.groupBy("bucket").count().where("count > 1").select("bucket"), "shared-blocks")
-    return stored(postings.join(shared.hint("shuffle_hash"), "bucket"), "line-postings")
+    postings = lines.join(postings.join(shared.hint("shuffle_hash"), "bucket").hint("shuffle_hash"), "row")
+    return stored(postings.select("bucket", "node", "weight", "length", *_PLACE), "line-postings")
 
 
 def _contents(documents: DataFrame, postings: DataFrame) -> DataFrame:

@@ -49,8 +49,10 @@ def fingerprints(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
         *named(**{f"voters_{n}": f"count(word_{n})" for n in _THIRDS}),
         *named(**{f"ones_{bit}_{n}": f"sum(shiftright(hash_{n}, {bit}) & {_LANES})" for n in _THIRDS for bit in _SUMS}),
     )
+    # Unlike the branches of an IF, the elements of an array share their common terms and get a method each.
     blocks = [_majority(_THIRDS)] + [
-        f"IF(is_short, {_majority([other for other in _THIRDS if other != n])}, {_majority([n])})" for n in _THIRDS
+        f"array({_majority([n])}, {_majority([other for other in _THIRDS if other != n])})[int(is_short)]"
+        for n in _THIRDS
     ]
     return votes.select(*keys, *named(**dict(zip(BLOCKS, blocks))))
 
