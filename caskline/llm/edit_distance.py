@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def allowed_edits(length: Column, min_similarity: float) -> Column:
+    """The most edits between two similar texts, given the length of the longer one."""
+    return F.floor(length * (1 - min_similarity) + 1e-9).cast("int")
+
+
 def within_edits(a: Column, b: Column, allowed: Column) -> Column:
     """Whether the Levenshtein distance is at most ``allowed``. A common start and end cost nothing and are cut off."""
 

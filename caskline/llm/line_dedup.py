@@ -1,10 +1,11 @@
 """Removing lines that repeat across a corpus, exactly or nearly. Only built-in Spark functions are used.
 
-Lines are normalised, and equal ones become one node. Nodes whose SimHash fingerprints share a block are
-candidates, and edit similarity decides on the link. Each connected group keeps only its first occurrence.
+Lines are normalised, and equal ones become one node. Edit similarity alone decides which nodes are linked, and each
+connected group keeps only its first occurrence.
 
-The search works on digests and fingerprints. Texts are fetched only for the lines that have a candidate, and
-are compared tile by tile, so the pairs of a crowded bucket are never listed or shuffled.
+Nodes whose SimHash fingerprints share a block are compared first, tile by tile, which connects a crowd of close
+copies without listing its pairs. Scattered edits can change every block, so an exact search then finds all the
+links that remain between those groups.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskline.functions.columns import evaluated_once, named
-from caskline.llm.components import group_buckets, with_least
-from caskline.llm.edit_distance import within_edits
+from caskline.llm.components import connected_components, group_buckets, with_least
+from caskline.llm.edit_distance import allowed_edits, within_edits
+from caskline.llm.edit_join import links_between_groups
 from caskline.llm.rows import carrying, restored
 from caskline.llm.simhash import BLOCKS, bucket_keys, fingerprints
 from caskline.llm.storage import stored
@@ -32,7 +34,7 @@ def dedupe_lines(documents: DataFrame, min_similarity: float = 0.9) -> DataFrame
     """Remove from each ``text`` the lines whose group occurs earlier, and add ``n_lines`` and ``removed_lines``.
 
     A line ends at a line feed. It is compared in lower case, as its runs of letters and digits; a line without
-    any is layout and always stays. Two candidates are linked if their edit distance is at most
+    any is layout and always stays. Any two lines are linked if their edit distance is at most
     ``1 - min_similarity`` of the longer one. Earlier means a lower ``doc_id``, null first, then a lower line
     number, so repeats within a document go too. ``removed_lines`` numbers the lines from 0.
 
@@ -40,11 +42,15 @@ def dedupe_lines(documents: DataFrame, min_similarity: float = 0.9) -> DataFrame
     in id and text are one document and get the same result. Rows that share only an id are ordered by a hash of
     their text. An empty table gives no rows. Other columns are kept, but for those that the result replaces.
     """
+    if min_similarity <= 0:
+        raise ValueError("min_similarity must be above 0")
     occurrences = stored(_occurrences(documents), "line-occurrences")
     lines = stored(_distinct_lines(occurrences), "lines")
     postings = _shared_postings(lines)
     contents = stored(_contents(documents, postings), "line-contents")
     groups = group_buckets(postings.drop(*_PLACE), partial(_links, contents=contents, min_similarity=min_similarity))
+    further = links_between_groups(stored(_grouped_texts(documents, lines, groups), "line-texts"), min_similarity)
+    groups = connected_components(groups.toDF("one", "other").unionByName(further))
 
     removed = (
         with_least(_repeated(occurrences, lines, groups), groups, "place", "keeper")
@@ -70,16 +76,20 @@ def words_of(line: str) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _occurrences(documents: DataFrame) -> DataFrame:
-    """The ``_PLACE``, digest (``node``), content ``length`` and fingerprint of every line that has content."""
+def _described(documents: DataFrame) -> DataFrame:
+    """The ``_PLACE``, ``words``, ``content``, digest (``node``) and ``length`` of every line that has content."""
     lines = documents.select(_document().alias("document"), F.posexplode(_lines()).alias("line_no", "line"))
-    described = (
+    return (
         lines.select("document.*", "line_no", evaluated_once(words_of("line")).alias("words"))
         .where("size(words) > 0")
         .withColumn("content", F.concat_ws(" ", "words"))
-        .select(*_PLACE, "words", *named(node="unhex(md5(content))", length="length(content)"))
+        .select(*_PLACE, "words", "content", *named(node="unhex(md5(content))", length="length(content)"))
     )
-    return fingerprints(described, [*_PLACE, "node", "length"])
+
+
+def _occurrences(documents: DataFrame) -> DataFrame:
+    """The ``_PLACE``, digest (``node``), content ``length`` and fingerprint of every line that has content."""
+    return fingerprints(_described(documents), [*_PLACE, "node", "length"])
 
 
 def _distinct_lines(occurrences: DataFrame) -> DataFrame:
@@ -146,7 +156,7 @@ def _links(postings: DataFrame, contents: DataFrame, min_similarity: float) -> D
 
 def _are_linked_here(one: Column, other: Column, min_similarity: float) -> Column:
     """Lines that share several buckets are compared in just the first of them."""
-    allowed = F.floor(F.greatest(one.length, other.length) * (1 - min_similarity) + 1e-9).cast("int")
+    allowed = allowed_edits(F.greatest(one.length, other.length), min_similarity)
     return (
         (F.abs(one.length - other.length) <= allowed)
         & (F.array_intersect(one.buckets, other.buckets)[0] == F.col("bucket"))
@@ -154,6 +164,14 @@ def _are_linked_here(one: Column, other: Column, min_similarity: float) -> Colum
     )
 
 
+def _grouped_texts(documents: DataFrame, lines: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``row``, ``content`` and ``length``, and the row that stands for its ``group``."""
+    rows = lines.select("node", "row")
+    numbered = groups.join(rows.toDF("component", "group"), "component").select("node", "group")
+    texts = _described(documents).select("node", "length", "content").repartition("node").distinct()
+    return texts.join(rows, "node").join(numbered, "node", "left").withColumn("group", F.coalesce("group", "row"))
+
+
 def _repeated(occurrences: DataFrame, lines: DataFrame, groups: DataFrame) -> DataFrame:
     """The ``node`` and ``place`` of each occurrence of a line that repeats or has a near copy."""
     nodes = stored(lines.where("weight > 1").select("node").union(groups.select("node")), "repeated-lines")

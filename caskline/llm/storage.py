@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from importlib.resources import files
 from importlib.resources.abc import Traversable
@@ -28,15 +28,16 @@ _STEP_SETTINGS = {
 _contexts_with_code: WeakSet[SparkContext] = WeakSet()
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, settings: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read them from there.
 
     Later steps read only the columns they need, and Spark knows the table's true size: it broadcasts the
     table only within the session's limit, and otherwise splits the hot keys of whatever is joined to it.
+    ``settings`` hold for this step alone.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    with _step_settings(spark):
+    with _step_settings(spark, {**_STEP_SETTINGS, **(settings or {})}):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -65,9 +66,9 @@ def _modules(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
 
 
 @contextmanager
-def _step_settings(spark: SparkSession) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
-    for name, value in _STEP_SETTINGS.items():
+def _step_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield

@@ -3,9 +3,10 @@
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from caskline.llm import line_dedup
+from caskline.llm import edit_join, line_dedup
 from caskline.llm.edit_distance import within_edits
 from caskline.llm.line_dedup import dedupe_lines
 from caskline.llm.simhash import BLOCKS, fingerprints
@@ -85,7 +86,7 @@ def test_hand_worked_documents(spark):
     )
 
 
-def test_crowded_buckets_give_the_groups_of_all_candidate_pairs(spark, monkeypatch):
+def test_crowded_buckets_give_the_groups_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_TILE_CHARACTERS", 2500)
     chance, lines = random.Random(6), []
     for family, size in enumerate((6, 11, 18)):
@@ -95,19 +96,60 @@ def test_crowded_buckets_give_the_groups_of_all_candidate_pairs(spark, monkeypat
             relatives.append(reworded(chance.choice(relatives), chance.randrange(size), word=word))
         lines += relatives + relatives[:1] * 10
     chance.shuffle(lines)
-    blocks = blocks_of(spark, set(lines))
+    distinct = set(lines)
     links = [
         (lines.index(one), lines.index(other))
-        for one, other in itertools.combinations(blocks, 2)
-        if share_a_block(blocks[one], blocks[other]) and 10 * edit_distance(one, other) <= max(len(one), len(other))
+        for one, other in itertools.combinations(distinct, 2)
+        if 10 * edit_distance(one, other) <= max(len(one), len(other))
     ]
     kept = set(least_reachable(map(lines.index, lines), links).values())
-    assert 3 < len(kept) < len(blocks) - 20
+    assert 3 < len(kept) < len(distinct) - 20
 
     cleaned = dedupe_lines(documents(spark, ["\n".join(lines[start : start + 3]) for start in range(0, len(lines), 3)]))
     removed = {3 * row.doc_id + number for row in cleaned.collect() for number in row.removed_lines}
     assert removed == set(range(len(lines))) - kept
 
 
+def test_near_copies_that_share_no_block_are_removed(spark):
+    # Made up for the test: a typo in every tenth character, which is just within the limit, and one typo more.
+    originals = [prose(size, size) for size in (9, 14, 15, 60)]
+    within = ["".join("é" if place % 10 == 9 else old for place, old in enumerate(line)) for line in originals]
+    beyond = ["ü" + line[1:].replace("é", "ü") for line in within]
+    blocks = blocks_of(spark, originals + within)
+    assert not any(share_a_block(blocks[one], blocks[other]) for one, other in zip(originals, within))
+
+    cleaned = dedupe_lines(documents(spark, ["\n".join(lines) for lines in (originals, within, beyond)]))
+    assert {row.doc_id: row.removed_lines for row in cleaned.collect()} == {0: [], 1: [0, 1, 2, 3], 2: []}
+
+
+@pytest.mark.parametrize("percent", [90, 70])
+def test_the_links_between_groups_are_those_of_all_pairs(spark, monkeypatch, percent):
+    monkeypatch.setattr(edit_join, "_TILE_PIECES", 20)
+    monkeypatch.setattr(edit_join, "_TURN_CHARACTERS", 8000)
+    chance, letters, texts = random.Random(percent), "abcé日𠀀 ", set()
+    # Made up for the test: random texts with about as many edits as are allowed, scattered or all at one end.
+    for length in (1, 4, 9, 10, 11, 19, 20, 30, 41, 59, 80, 90, 100, 150):
+        original = chance.choices(letters, k=length)
+        texts.add("".join(original))
+        for (cut, added), where in itertools.product([(1, 1), (1, 0), (0, 1)], [0, 1, None, None]):
+            copy = list(original)
+            for _ in range(length * (100 - percent) // 100 + chance.choice((0, 0, 1))):
+                place = chance.randrange(len(copy)) if where is None else where * (len(copy) - cut)
+                copy[place : place + cut] = chance.choices(letters, k=added)
+            texts.add("".join(copy))
+    rows = [(number, number, number // 2, text, len(text)) for number, text in enumerate(sorted(texts - {""}))]
+    expected = [
+        (one, other)
+        for (one, _, group, a, m), (other, _, other_group, b, n) in itertools.combinations(rows, 2)
+        if group != other_group and abs(m - n) <= (allowed := max(m, n) * (100 - percent) // 100)
+        if edit_distance(a, b) <= allowed
+    ]
+    assert len(expected) > 100
+
+    grouped = table(spark, rows, "node long, row long, group long, content string, length int")
+    links = edit_join.links_between_groups(grouped, percent / 100)
+    assert sorted(tuple(sorted(link)) for link in links.collect()) == expected
+
+
 def test_no_documents_give_no_rows(spark):
     assert dedupe_lines(documents(spark, [])).collect() == []
