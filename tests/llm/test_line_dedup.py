@@ -1,6 +1,7 @@
 """Fuzzy line removal against hand-worked cases and a comparison of all pairs."""
 
 import itertools
+import math
 import random
 
 import pytest
@@ -151,5 +152,34 @@ def test_the_links_between_groups_are_those_of_all_pairs(spark, monkeypatch, per
     assert sorted(tuple(sorted(link)) for link in links.collect()) == expected
 
 
+def test_texts_with_a_common_passage_keep_their_links_without_listing_their_pairs(spark, monkeypatch):
+    store, candidates = edit_join.stored, []
+
+    def counted(rows, purpose, *settings):
+        result = store(rows, purpose, *settings)
+        if purpose.startswith("candidate"):
+            candidates.append(result.count())
+        return result
+
+    monkeypatch.setattr(edit_join, "stored", counted)
+    # Made up for the test: two notices beside unrelated words, and copies with one typo or with typos throughout.
+    texts = [f"{prose('first', 20)[:80]} {prose(seed, 20)[: 36 + seed % 9]}" for seed in range(160)]
+    texts += [f"{prose(seed, 20)[: 36 + seed % 9]} {prose('last', 20)[:80]}" for seed in range(160, 320)]
+    originals = texts[::16]
+    texts += [text[:60] + "日" + text[60:] for text in originals]
+    for typo, text in itertools.product(("", "é", "{}ж"), originals):
+        texts.append("".join(typo.format(old) if place % 15 == 7 else old for place, old in enumerate(text)))
+    rows = [(number, number, number, text, len(text)) for number, text in enumerate(texts)]
+    grouped = table(spark, rows, "node long, row long, group long, content string, length int")
+    is_link = "a.node < b.node AND levenshtein(a.content, b.content, int(greatest(a.length, b.length) DIV 10)) >= 0"
+    expected = grouped.alias("a").join(grouped.alias("b"), F.expr(is_link)).select("a.node", "b.node").collect()
+    assert len(expected) >= 4 * len(originals)
+
+    links = edit_join.links_between_groups(grouped, 0.9)
+    assert sorted(tuple(sorted(link)) for link in links.collect()) == sorted(map(tuple, expected))
+    # Only the thirty copies of either notice that are mistyped throughout may still meet in pairs.
+    assert 0 < max(candidates) < len(texts) + 2 * math.comb(30, 2)
+
+
 def test_no_documents_give_no_rows(spark):
     assert dedupe_lines(documents(spark, [])).collect() == []
