@@ -14,6 +14,7 @@ from caskline.functions.aggregates import as_money_total, money_total, total
 from caskline.functions.columns import as_column, named
 from caskline.functions.parsing import is_blank, parse_code
 from caskline.operators.cleaning import AMOUNTS, CODE_POLICIES, LINE_FIELDS, type_invoice_lines
+from caskline.operators.grouping import bounded_tasks, group_in_tasks
 
 # By how much quantity times price may differ from the line's extension through rounding.
 EXTENSION_TOLERANCE = "0.01"
@@ -81,7 +82,7 @@ def check_invoice_lines(raw_lines: DataFrame) -> DataFrame:
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Each line that is in the history more than once, and what its extra copies add to units and revenue."""
     return (
-        lines.groupBy(*LINE_FIELDS)
+        group_in_tasks(lines, {name: name for name in LINE_FIELDS}, bounded_tasks(lines))
         .agg(*named(first_row_no="min(row_no)", last_row_no="max(row_no)", copies="count(*)"))
         .where("copies > 1")
         .select(
