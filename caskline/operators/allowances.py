@@ -16,6 +16,7 @@ from caskline.functions.dates import DateRange, month_start
 from caskline.functions.numeric import full_cases, ratio
 from caskline.operators.allowance_rules import RULE, with_rule_in_force
 from caskline.operators.cleaning import LINE_FIELDS, dated_within
+from caskline.operators.grouping import bounded_tasks, group_in_tasks
 from caskline.operators.joins import KeyCensus, join_lookup, mark_possible_matches
 from caskline.operators.selection import first_per_key
 from caskline.session import materialize
@@ -166,9 +167,9 @@ def unfunded_discounts(lines: DataFrame, rules: DataFrame, products: DataFrame)
         **{name: money_total(name) for name in ("list_value", "discount_total", "funded_total")},
     )
     funded = F.expr("lines * least(greatest(earned, 0), fundable)")
+    sales = sales.withColumns({"line_count": F.col("lines"), "funded_total": funded})
     return (
-        sales.withColumns({"line_count": F.col("lines"), "funded_total": funded})
-        .groupBy("product", "month_start", "salesperson")
+        group_in_tasks(sales, {name: name for name in ("product", "month_start", "salesperson")}, bounded_tasks(lines))
         .agg(*sums)
         .join(products.selectExpr("part_code AS product"), "product", "left_semi")
         .groupBy("month_start", "salesperson")
@@ -228,11 +229,14 @@ def _sales_with_earnings(lines: DataFrame, rules: DataFrame, by: Mapping[str, Ex
     """
     rules = materialize(rules.where("case_pack > 0"))
     terms = {name: f"IF(may_earn, {name}, NULL)" for name in ("part_code", "invoice_date", "qty_sold", "sold_for")}
+    keys, tasks = {**by, **terms}, bounded_tasks(lines)
+    if tasks:
+        # Lines without a rule may all agree in ``by``. Grouped by their origin too, they do not meet in one task.
+        keys["origin"] = "IF(may_earn, NULL, spark_partition_id())"
     sales = (
-        mark_possible_matches(lines, rules, "part_code", "may_earn")
-        .groupBy(*named(**by, **terms))
+        group_in_tasks(mark_possible_matches(lines, rules, "part_code", "may_earn"), keys, tasks)
         .agg(*named(lines="count(*)", **sums))
-        .withColumn("sale", F.xxhash64(*by, *terms))
+        .withColumn("sale", F.xxhash64(*keys))
     )
     ruled = with_rule_in_force(sales, rules, check_price=True, spread_by="sale", costly=True)
     return ruled.withColumn("cases", full_cases("qty_sold", "rule.case_pack")).withColumn(

@@ -32,3 +32,9 @@ def gets_whole_blocks(node):
 def test_repeated_lines_are_dealt_out_before_they_are_grouped(spark, rough, small_tasks, tmp_path):
     groupings = steps_of(spark, "repeated_invoice_lines", rough, tmp_path, "HashAggregate")
     assert groupings and not any(map(gets_whole_blocks, groupings))
+
+
+@pytest.mark.parametrize("name", ["unfunded_discounts", "monthly_allowance_accrual", "net_margin_after_allowances"])
+def test_sales_are_dealt_out_before_they_meet_the_rules(spark, rough, as_if_large, small_tasks, tmp_path, name):
+    groupings = steps_of(spark, name, rough, tmp_path, "HashAggregate")
+    assert groupings and not any(map(gets_whole_blocks, groupings))
