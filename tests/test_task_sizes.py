@@ -38,3 +38,9 @@ def test_repeated_lines_are_dealt_out_before_they_are_grouped(spark, rough, smal
 def test_sales_are_dealt_out_before_they_meet_the_rules(spark, rough, as_if_large, small_tasks, tmp_path, name):
     groupings = steps_of(spark, name, rough, tmp_path, "HashAggregate")
     assert groupings and not any(map(gets_whole_blocks, groupings))
+
+
+def test_lines_are_not_sorted_to_be_written_under_their_verdict(spark, rough, tmp_path):
+    sorts = steps_of(spark, "quarantine_invoice_lines", rough, tmp_path, "Sort")
+    assert not any(map(gets_whole_blocks, sorts))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
