@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caskline.llm import edit_join, line_dedup
-from caskline.llm.edit_distance import within_edits
+from caskline.llm.edit_distance import ends_within_edits, within_edits
 from caskline.llm.line_dedup import dedupe_lines
 from caskline.llm.simhash import BLOCKS, fingerprints
 from tests.llm.support import documents, least_reachable, prose, reworded, table, with_clashing_columns
@@ -62,6 +62,16 @@ def test_the_shortcuts_to_an_edit_distance_never_change_the_verdict(spark):
     assert_same_rows(rows.where(within_edits(rows.a, rows.b, rows.allowed)).collect(), pairs)
 
 
+def test_the_ends_of_two_texts_rule_out_only_dissimilar_ones(spark):
+    chance = random.Random(9)
+    texts = ["".join(chance.choices("aé日", weights=(9, 1, 1), k=chance.randrange(20))) for _ in range(60)]
+    similar = [(a, b, edit_distance(a, b)) for a, b in itertools.product(texts, repeat=2)]
+    passage, one, other = prose(1, 20), prose(2, 20)[:40], prose(3, 20)[:40]
+    unrelated = [(passage + one, passage + other, 14), (one + passage, other + passage, 14)]
+    rows = table(spark, similar + unrelated, "a string, b string, allowed int")
+    assert_same_rows(rows.where(ends_within_edits(rows.a, rows.b, rows.allowed)).collect(), similar)
+
+
 def test_hand_worked_documents(spark):
     notice = "Subscribe to our newsletter for weekly updates."
     typo, other = notice.replace("newsletter", "newsleter"), notice.replace("weekly updates", "a free umbrella")
