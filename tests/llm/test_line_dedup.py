@@ -5,6 +5,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from caskline.llm import edit_join, line_dedup
@@ -191,5 +192,21 @@ def test_texts_with_a_common_passage_keep_their_links_without_listing_their_pair
     assert 0 < max(candidates) < len(texts) + 2 * math.comb(30, 2)
 
 
+def test_the_lines_of_a_corpus_are_normalised_in_one_step(spark, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def recorded(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    checks_arithmetic = spark.conf.get("spark.sql.ansi.enabled")
+    spellings = ["one two é3", " One,two\tÉ3 ", "one  two - é3!", "(one) .two. é3", " ", "--", "onetwoé3"]
+    (cleaned,) = dedupe_lines(documents(spark, ["\n".join(spellings)])).collect()
+    assert cleaned.removed_lines == [1, 2, 3]
+    assert sum("lower(" in plan for plan in plans) == 1
+    assert spark.conf.get("spark.sql.ansi.enabled") == checks_arithmetic
+
+
 def test_no_documents_give_no_rows(spark):
     assert dedupe_lines(documents(spark, [])).collect() == []
