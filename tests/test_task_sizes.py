@@ -44,3 +44,18 @@ def test_lines_are_not_sorted_to_be_written_under_their_verdict(spark, rough, tm
     sorts = steps_of(spark, "quarantine_invoice_lines", rough, tmp_path, "Sort")
     assert not any(map(gets_whole_blocks, sorts))
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_lines_are_not_sorted_to_be_written_under_their_month(spark, rough, tmp_path):
+    assert steps_of(spark, "clean_invoice_lines", rough, tmp_path, "Sort") == []
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_more_months_than_open_files_are_stored_whole_and_tightly_packed(spark, tables):
+    dates = [f"{month}/1/{year}" for year in range(2020, 2024) for month in range(1, 13)]
+    folder = tables(invoice_lines=[{"invoice_date": printed} for printed in [*dates, None] * 2])
+    codec = spark.conf.get("spark.sql.parquet.compression.codec")
+    stored = REPORTS["clean_invoice_lines"](spark, folder)
+    assert_matches_sql(stored, folder, statement("clean_invoice_lines"))
+    assert [file.endswith(".zstd.parquet") for file in stored.inputFiles()] == [True] * (len(dates) + 1)
+    assert spark.conf.get("spark.sql.parquet.compression.codec") == codec
