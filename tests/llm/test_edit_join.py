@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from caskline.llm import edit_join
-from caskline.llm.edit_distance import counts_within_edits, letter_counts
+from caskline.llm.edit_distance import counts_within_edits, letter_counts, sections_within_edits, snippets_within_edits
+from caskline.llm.line_dedup import dedupe_lines
 from caskline.llm.storage import stored
-from tests.llm.support import table
+from tests.llm.support import documents, least_reachable, prose, table
 from tests.support import plan_of
 
 
@@ -34,6 +35,19 @@ def letters(seed, length):
     return "".join(random.Random(seed).choices(string.ascii_lowercase, k=length))
 
 
+def mistyped(chance, text, edits, typos):
+    """Made up for the tests: a text with so many characters changed, added or left out."""
+    for _ in range(edits):
+        place, (cut, added) = chance.randrange(len(text) + 1), chance.choice([(1, 1), (1, 0), (0, 1)])
+        text = text[:place] + chance.choice(typos) * added + text[place + cut :]
+    return text
+
+
+def with_distances(spark, pairs):
+    rows = table(spark, pairs, "a string, b string")
+    return stored(rows.withColumn("distance", F.levenshtein("a", "b")), "pairs")
+
+
 def numbered(spark, texts):
     rows = [(number, number, number, text, len(text)) for number, text in enumerate(texts)]
     return table(spark, rows, "node long, row long, group long, content string, length int")
@@ -88,3 +102,48 @@ def test_letter_counts_rule_out_only_dissimilar_texts(spark):
     counts = pairs.in_a, pairs.in_b, F.length("a") - F.length("b")
     assert pairs.where(~counts_within_edits(*counts, F.levenshtein("a", "b"))).collect() == []
     assert pairs.where(~counts_within_edits(*counts, F.lit(20))).select("a", "b").collect() == [("the " * 50, "and " * 50)]
+
+
+def test_sections_confirm_near_copies_and_nothing_beyond_the_limit(spark):
+    chance, pieces = random.Random(5), ["a", "é", "è", "©", "日", "旦", "𠀀", "ab ", " "]
+    texts = ["".join(chance.choices(pieces[: 1 + seed % 9], k=seed % 150)) for seed in range(900)]
+    pairs = with_distances(spark, [(text, mistyped(chance, text, chance.randrange(12), pieces)) for text in texts])
+    assert pairs.where(sections_within_edits(pairs.a, pairs.b, pairs.distance - 1)).collect() == []
+
+    texts = [prose(seed, 200).replace("e", "é") for seed in range(30)]
+    copies = with_distances(spark, [(text, mistyped(chance, text, 40, "x日")) for text in texts])
+    assert copies.where(~sections_within_edits(copies.a, copies.b, copies.distance)).collect() == []
+
+
+def test_snippets_rule_out_only_dissimilar_texts(spark):
+    chance = random.Random(6)
+    texts = [letters(seed, seed % 90) for seed in range(360)]
+    near = [(text, mistyped(chance, text, chance.randrange(8), "01")) for text in texts]
+    near += [(text, text[cut:] + "0" * added) for text in texts[80:90] for cut in range(6) for added in range(6)]
+    moved = prose(1, 40) + prose(2, 40), prose(2, 40) + prose(1, 40)
+    pairs = with_distances(spark, [*near, *[(b, a) for a, b in near], moved])
+    symbols = pairs.a.cast("binary"), pairs.b.cast("binary")
+    assert pairs.where(~snippets_within_edits(*symbols, pairs.distance)).collect() == []
+    assert pairs.where(~snippets_within_edits(*symbols, F.lit(48))).select("a", "b").collect() == [moved]
+
+
+def test_a_crowd_of_near_copies_is_connected_without_confirming_all_its_pairs(spark, steps):
+    # Made up for the test: copies of a notice with typos in each third, and some that resemble only one such copy.
+    chance, notice = random.Random(7), prose("notice", 60).split()
+
+    def copy_of(words, typos):
+        places = {third + place for third in (0, 20, 40) for place in chance.sample(range(8), 4)}
+        return [word + typos if place in places else word for place, word in enumerate(words)]
+
+    copies = [copy_of(notice, str(number % 10)) for number in range(200)]
+    copies += [copy_of(words, letter * size) for words, letter, size in zip(copies, "abcdefghijkl", [3, 5] * 6)]
+    texts = [" ".join(words) for words in copies]
+    rows = numbered(spark, texts)
+    is_link = "a.node < b.node AND levenshtein(a.content, b.content, int(greatest(a.length, b.length) DIV 10)) >= 0"
+    links = rows.alias("a").join(rows.alias("b"), F.expr(is_link)).select("a.node", "b.node").collect()
+    kept = set(least_reachable(range(len(texts)), links).values())
+    assert 1 < len(kept) < 13 and len(links) > 90 * len(texts)
+
+    assert {row.doc_id for row in dedupe_lines(documents(spark, texts)).collect() if row.text} == kept
+    confirmed = sum(rows.count() for purpose in steps if purpose.endswith("links") for rows in steps[purpose])
+    assert confirmed < 10 * len(texts)
