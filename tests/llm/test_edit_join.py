@@ -76,6 +76,14 @@ def test_texts_that_only_end_alike_are_no_candidates(spark, steps):
     assert [rows.count() for rows in steps["candidates"]] == [0]
 
 
+def test_a_shared_piece_followed_by_three_edits_makes_no_candidate(spark, steps):
+    # Made up for the test: the first piece is shared, the second has one typo and the third one in either half.
+    start = letters("start", 27)
+    changed = "".join("0" if place in (16, 19, 23) else old for place, old in enumerate(start))
+    assert links_of(numbered(spark, [start + letters(1, 103), changed + letters(2, 103)])) == []
+    assert [rows.count() for rows in steps["candidates"]] == [0]
+
+
 def test_no_link_is_lost_wherever_the_unchanged_pieces_lie(spark):
     chance, texts = random.Random(3), set()
     # Made up for the test: all allowed edits, one in every piece but a few, whose edits go to the first pieces.
