@@ -15,16 +15,13 @@ from caskline.operators.cleaning import LINE_FIELDS, apply_code_policy, dated_wi
 from caskline.operators.joins import join_lookup
 from caskline.operators.ordering import collapse_runs, rank_values
 from caskline.operators.selection import top_per_group
+from caskline.operators.subtotals import LINE_ORDER, are_subtotals, line_place, lines_behind
 from caskline.session import materialize
 
-# Date, then row number, as one number, so that an undated line never takes an account from a dated one. Unlike a
-# struct or a name it has a fixed width, which lets Spark aggregate the lines without sorting them.
-_LINE_ORDER = "coalesce(unix_date(invoice_date), -9999999) * 100000000000000000000BD + row_no"
-
 
 def current_salespeople(lines: DataFrame) -> DataFrame:
     """Each customer's salesperson, who is the one on their latest line that names any, and their ``account_lines``."""
-    return _per_customer(lines, account_lines=F.lit(1)).drop("invoice_date")
+    return _per_customer(lines, account_lines=F.expr(lines_behind(lines))).drop("invoice_date")
 
 
 def account_list(lines: DataFrame) -> DataFrame:
@@ -34,7 +31,7 @@ def account_list(lines: DataFrame) -> DataFrame:
         .groupBy("customer")
         .agg(
             *named(
-                salesperson=last_known("salesperson", _LINE_ORDER),
+                salesperson=last_known("salesperson", LINE_ORDER),
                 first_salesperson=first_known("salesperson", "struct(invoice_date IS NULL, invoice_date, row_no)"),
                 first_order_date="min(invoice_date)",
             )
@@ -42,26 +39,35 @@ def account_list(lines: DataFrame) -> DataFrame:
     )
 
 
-def sales_fact(lines: DataFrame) -> DataFrame:
-    """Every line that has a customer, credited to the salesperson who holds that account today."""
+def sales_fact(lines: DataFrame, by_account: DataFrame | None = None) -> DataFrame:
+    """Every line that has a customer, credited to the salesperson who holds that account today.
+
+    The lines' subtotals ``by_account`` save the pass that finds the salespeople.
+    """
     sales = apply_code_policy(lines, "sales").where("customer IS NOT NULL").drop("salesperson")
-    credited = join_lookup(sales, current_salespeople(lines), "customer", counted_in="account_lines")
+    salespeople = current_salespeople(lines if by_account is None else by_account)
+    credited = join_lookup(sales, salespeople, "customer", counted_in="account_lines")
     return credited.selectExpr("row_no", *LINE_FIELDS, "'' AS status")
 
 
-def customer_scorecard(lines: DataFrame, as_of: date, **counted: Column) -> DataFrame:
-    """Each customer's revenue this year and month against the same stretch of last year.
-
-    All periods are conditional sums of one pass, which also runs on a stream. Each of ``counted`` adds a last
-    column with the number of lines that meet it.
-    """
+def scorecard_periods(as_of: date) -> tuple[dict[str, DateRange], dict[str, DateRange]]:
+    """The years and the months that the ``customer_scorecard`` compares, by the column that shows each."""
     year, month = DateRange.year_to_date(as_of), DateRange.month_to_date(as_of)
     years = {
         "year_to_date": year,
         "last_year_to_date": year.year_earlier(),
         "last_year_total": DateRange.calendar_year(as_of.year - 1),
     }
-    months = {"current_month": month, "month_previous_year": month.year_earlier()}
+    return years, {"current_month": month, "month_previous_year": month.year_earlier()}
+
+
+def customer_scorecard(lines: DataFrame, as_of: date, **counted: Column) -> DataFrame:
+    """Each customer's revenue this year and month against the same stretch of last year.
+
+    All periods are conditional sums of one pass, which also runs on a stream. Each of ``counted`` adds a last
+    column with the number of lines that meet it.
+    """
+    years, months = scorecard_periods(as_of)
     revenues = {name: F.when(period.contains(), F.col("extended_price")) for name, period in (years | months).items()}
     counts = {name: condition.cast("int") for name, condition in counted.items()}
     amounts = {
@@ -233,8 +239,8 @@ def _per_customer(lines: DataFrame, **addends: Column) -> DataFrame:
     """Each customer's sums of the ``addends``, their latest ``invoice_date`` and their current ``salesperson``."""
     combined = {name: f"sum({name})" for name in addends} | {"invoice_date": "max(invoice_date)"}
     parts = lines.where("customer IS NOT NULL").select(
-        "customer", "salesperson", "invoice_date", *named(place=_LINE_ORDER, **addends)
+        "customer", "salesperson", "invoice_date", *named(place=line_place(lines), **addends)
     )
-    if not lines.isStreaming:
+    if not (lines.isStreaming or are_subtotals(lines)):
         parts = parts.groupBy("customer", "salesperson").agg(*named(**combined, place="max(place)"))
     return parts.groupBy("customer").agg(*named(salesperson=last_known("salesperson", "place"), **combined))

@@ -19,6 +19,7 @@ from caskline.operators.cleaning import apply_code_policy, dated_within
 from caskline.operators.kmeans import TOLERANCE, Clustering, cluster_means, fit_kmeans, nearest_centre, refine
 from caskline.operators.ordering import number_rows
 from caskline.operators.scaling import Spread, measure_spreads
+from caskline.operators.subtotals import count_lines, count_priced_lines
 from caskline.session import materialize
 
 # The customer features, and the name of each as a z-score.
@@ -191,8 +192,8 @@ def _purchase_totals(lines: DataFrame, period: DateRange, *keys: str) -> DataFra
         .groupBy(*keys)
         .agg(
             *named(
-                line_count="count(*)",
-                priced_lines="count(extended_price)",
+                line_count=count_lines(lines),
+                priced_lines=count_priced_lines(lines),
                 units=total("qty_sold"),
                 revenue=money_total("extended_price"),
                 last_date="max(invoice_date)",

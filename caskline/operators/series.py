@@ -11,6 +11,7 @@ from caskline.functions.aggregates import money_total, total
 from caskline.functions.columns import all_known, named
 from caskline.functions.dates import DateRange, week_ending
 from caskline.operators.cleaning import apply_code_policy, dated_within
+from caskline.operators.subtotals import count_lines
 from caskline.session import materialize
 
 
@@ -20,7 +21,7 @@ def revenue_by_week(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         apply_code_policy(lines, "purchasing")
         .where(all_known(*keys, "invoice_date"))
         .groupBy(*keys, week_ending().alias("ds"))
-        .agg(*named(y=money_total("extended_price"), line_count="count(*)"))
+        .agg(*named(y=money_total("extended_price"), line_count=count_lines(lines)))
     )
 
 

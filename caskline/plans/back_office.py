@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskline.filesystem import create_marker, exists
+from caskline.functions.dates import DateRange
+from caskline.operators.sales import scorecard_periods
+from caskline.operators.subtotals import line_subtotals
 from caskline.plans.allowances import reports as allowances
 from caskline.plans.forecasts import reports as forecasts
 from caskline.plans.inputs import Inputs, Source
@@ -20,7 +23,7 @@ from caskline.plans.sales import reports as sales
 from caskline.plans.segments import reports as segments
 from caskline.plans.stock import reports as stock
 from caskline.schemas import LAYOUTS
-from caskline.session import run_together
+from caskline.session import once, run_together
 from caskline.settings import DEFAULTS, Settings, fingerprint
 from caskline.sources.editions import COMPLETE, Edition
 from caskline.sources.outputs import Outputs, Target
@@ -36,6 +39,8 @@ class Job(NamedTuple):
     name: str
     publish: Callable[[SparkSession, Inputs, Settings, Outputs], DataFrame]
     output: str
+    shares: tuple[str, ...] = ()
+    """The ``_shared_results`` that the function takes as keyword arguments."""
 
 
 TYPING = Job("clean_invoice_lines", invoices.clean_invoice_lines, invoices.TYPED_HISTORY)
@@ -50,15 +55,20 @@ STAGES = (
     ),
     (
         Job("purchase_report", partial(purchasing.purchase_report, merge_register=False), purchasing.LISTING),
-        Job("customer_segmentation", segments.customer_segmentation, segments.CUSTOMER_SEGMENTS),
-        Job("sales_invoice_fact", sales.sales_invoice_fact, sales.SALES_TABLE),
-        Job("customer_sales_report", sales.customer_sales_report, sales.SCORECARD_TABLE),
+        Job("customer_segmentation", segments.customer_segmentation, segments.CUSTOMER_SEGMENTS, ("fitted",)),
+        Job("sales_invoice_fact", sales.sales_invoice_fact, sales.SALES_TABLE, ("subtotals",)),
+        Job("customer_sales_report", sales.customer_sales_report, sales.SCORECARD_TABLE, ("subtotals",)),
         Job("inventory_audit_sheet", stock.inventory_audit_sheet, stock.INVENTORY_TABLE),
-        Job("revenue_forecast_report", forecasts.revenue_forecast_report, forecasts.REVENUE_FORECAST_TABLE),
+        Job(
+            "revenue_forecast_report",
+            forecasts.revenue_forecast_report,
+            forecasts.REVENUE_FORECAST_TABLE,
+            ("subtotals",),
+        ),
     ),
     (
         Job("allowance_claim_report", allowances.allowance_claim_report, allowances.CLAIMS),
-        Job("scored_product_listing", segments.scored_product_listing, segments.SCORED_LISTING),
+        Job("scored_product_listing", segments.scored_product_listing, segments.SCORED_LISTING, ("fitted",)),
         Job("part_forecast_report", forecasts.part_forecast_report, forecasts.PART_FORECAST_TABLE),
     ),
 )
@@ -74,13 +84,14 @@ def back_office_run(
     """
     inputs, outputs = Inputs.of(spark, source, *LAYOUTS), Outputs.of(spark, target)
     run = _open_run(inputs, settings, outputs)
+    shared: dict[str, Callable[[], object]] = {}
 
     def run_once(job: Job, job_inputs: Inputs) -> None:
         marker = f"{run.path}/{job.name}"
         if exists(spark, marker):
             log.info("Skipping %s, which run %d has finished", job.name, run.number)
             return
-        job.publish(spark, job_inputs, settings, outputs)
+        job.publish(spark, job_inputs, settings, outputs, **{name: shared[name]() for name in job.shares})
         create_marker(spark, marker)
         log.info("Published %s", job.name)
 
@@ -88,6 +99,7 @@ def back_office_run(
         run_together(spark, [partial(run_once, job, inputs) for job in stage])
         if TYPING in stage:
             inputs = inputs.with_history(invoices.read_typed_history(outputs), is_copy=True)
+            shared = _shared_results(inputs, settings)
     create_marker(spark, f"{run.path}/{COMPLETE}")
 
     def row_count(job: Job) -> DataFrame:
@@ -97,6 +109,15 @@ def back_office_run(
     return reduce(DataFrame.union, run_together(spark, [partial(row_count, job) for job in reports]))
 
 
+def _shared_results(inputs: Inputs, settings: Settings) -> dict[str, Callable[[], object]]:
+    """What several jobs of a run need. Each is computed on demand, so a resumed run pays only for its open jobs."""
+    years, months = scorecard_periods(settings.as_of)
+    periods = [*years.values(), *months.values(), DateRange.since_year(settings.segments.first_year)]
+    subtotals = once(lambda: line_subtotals(inputs.lines, periods))
+    fitted = once(lambda: segments.fit_segments(inputs.with_history(subtotals().by_account), settings))
+    return {"subtotals": subtotals, "fitted": fitted}
+
+
 def _open_run(inputs: Inputs, settings: Settings, outputs: Outputs) -> Edition:
     """The folder in which this run records its finished jobs: a new one, or that of the run it resumes."""
     request = fingerprint(inputs.version(*LAYOUTS), settings)

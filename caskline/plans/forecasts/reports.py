@@ -11,6 +11,7 @@ from caskline.operators import revenue_forecast, series, unit_forecast
 from caskline.operators.forecasting import forecast_series
 from caskline.operators.selection import last_rows, value_counts
 from caskline.operators.stock import unposted_quantities
+from caskline.operators.subtotals import Subtotals
 from caskline.plans.inputs import Inputs, Source
 from caskline.plans.purchasing.reports import published_products
 from caskline.session import materialize, run_together
@@ -37,14 +38,20 @@ def weekly_revenue(
 
 
 def revenue_forecast_report(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: Target = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    target: Target = None,
+    *,
+    subtotals: Subtotals | None = None,
 ) -> DataFrame:
     """Predict company revenue for every week of the forecast year, and replace its CSV and table.
 
     Also publishes the weekly history and the full forecast, and logs the outlook and the in-sample error.
     """
     outputs, policy = Outputs.of(spark, target), settings.forecast
-    history = materialize(series.revenue_by_week(Inputs.of(spark, source).lines))
+    lines = subtotals.by_day if subtotals else Inputs.of(spark, source).lines
+    history = materialize(series.revenue_by_week(lines))
     forecast = materialize(forecast_series(history, [], policy.horizon))
     year = forecast.where(DateRange.calendar_year(policy.year).contains("ds")).selectExpr(
         "ds AS weeks", "yhat AS predicted_sales"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caskline.functions.dates import DateRange
 from caskline.operators import baskets, estimates, sales
+from caskline.operators.subtotals import Subtotals
 from caskline.plans.inputs import Inputs, Source
 from caskline.plans.invoices.reports import merge_exports, read_merged_history
 from caskline.settings import DEFAULTS, Settings
@@ -18,18 +19,29 @@ ACCOUNT_SUMMARIES = "vendor_month_summaries"
 
 
 def sales_invoice_fact(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: Target = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    target: Target = None,
+    *,
+    subtotals: Subtotals | None = None,
 ) -> DataFrame:
     """Replace the table of typed lines, with each customer's history credited to their current salesperson."""
-    fact = sales.sales_fact(Inputs.of(spark, source).spread_lines)
+    fact = sales.sales_fact(Inputs.of(spark, source).spread_lines, subtotals.by_account if subtotals else None)
     return Outputs.of(spark, target).replace_table(SALES_TABLE, fact)
 
 
 def customer_sales_report(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: Target = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    target: Target = None,
+    *,
+    subtotals: Subtotals | None = None,
 ) -> DataFrame:
     """Replace the scorecard of each customer's revenue this year and month against last year's."""
-    scorecard = sales.customer_scorecard(Inputs.of(spark, source).lines, settings.as_of)
+    lines = subtotals.by_account if subtotals else Inputs.of(spark, source).lines
+    scorecard = sales.customer_scorecard(lines, settings.as_of)
     return Outputs.of(spark, target).replace_table(SCORECARD_TABLE, scorecard)
 
 

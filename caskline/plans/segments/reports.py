@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,13 @@ SEGMENT_MODEL = "segment_model"
 SCORED_LISTING = "scored_product_listing.csv"
 
 
+class FittedSegments(NamedTuple):
+    """The customers' materialized features, and the model that was fitted to them."""
+
+    features: DataFrame
+    model: SegmentModel
+
+
 def customer_rfm(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: Target = None
 ) -> DataFrame:
@@ -39,10 +47,22 @@ def customer_rfm_standardized(spark: SparkSession, source: Source, settings: Set
 
 
 def customer_segmentation(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: Target = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    target: Target = None,
+    *,
+    fitted: FittedSegments | None = None,
 ) -> DataFrame:
     """Replace the CSV of customers with their k-means segment. Segment 0 spends the most."""
-    return Outputs.of(spark, target).replace(CUSTOMER_SEGMENTS, _segments(Inputs.of(spark, source), settings))
+    segments = _segments(Inputs.of(spark, source), settings, fitted)
+    return Outputs.of(spark, target).replace(CUSTOMER_SEGMENTS, segments)
+
+
+def fit_segments(inputs: Inputs, settings: Settings) -> FittedSegments:
+    """Fit the segment model. Jobs on the same lines and settings can share the result as ``fitted``."""
+    features = materialize(_features(inputs, settings))
+    return FittedSegments(features, _model(features, settings))
 
 
 def segment_feature_scores(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -90,12 +110,17 @@ def load_segment_model(outputs: Outputs) -> SegmentModel:
     return SegmentModel.from_table(outputs.read(SEGMENT_MODEL, MODEL_SCHEMA))
 
 
-def item_segment_sales(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def item_segment_sales(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, model: SegmentModel | None = None
+) -> DataFrame:
     """What each customer segment buys of each product."""
     period = DateRange.since_year(settings.segments.first_year)
     purchases = materialize(segmentation.purchases(Inputs.of(spark, source).lines, period))
-    features = materialize(segmentation.features_of_purchases(purchases, settings.as_of))
-    return item_scores.segment_sales(purchases, _model(features, settings).assign(features))
+    features = segmentation.features_of_purchases(purchases, settings.as_of)
+    if model is None:
+        features = materialize(features)
+        model = _model(features, settings)
+    return item_scores.segment_sales(purchases, model.assign(features))
 
 
 def item_priority_scores(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -120,7 +145,12 @@ def top_priority_items(spark: SparkSession, source: Source, settings: Settings =
 
 
 def scored_product_listing(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: Target = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    target: Target = None,
+    *,
+    fitted: FittedSegments | None = None,
 ) -> DataFrame:
     """Replace the CSV of the buyers' listing with each product's score and keep-or-reduce decision.
 
@@ -130,7 +160,7 @@ def scored_product_listing(
     inputs, outputs = Inputs.of(spark, source), Outputs.of(spark, target)
 
     def decide() -> DataFrame:
-        totals = _weighted_totals(spark, inputs, settings)
+        totals = _weighted_totals(spark, inputs, settings, fitted.model if fitted else None)
         return item_scores.with_decision(totals, "total_weighted_score", settings.segments)
 
     listing, scores = run_together(spark, [lambda: current_listing(inputs, settings, outputs), decide])
@@ -154,14 +184,16 @@ def _features(inputs: Inputs, settings: Settings) -> DataFrame:
     return segmentation.customer_features(inputs.lines, period, settings.as_of)
 
 
-def _segments(inputs: Inputs, settings: Settings) -> DataFrame:
-    features = materialize(_features(inputs, settings))
-    return _model(features, settings).assign(features)
+def _segments(inputs: Inputs, settings: Settings, fitted: FittedSegments | None = None) -> DataFrame:
+    features, model = fitted or fit_segments(inputs, settings)
+    return model.assign(features)
 
 
 def _model(features: DataFrame, settings: Settings) -> SegmentModel:
     return SegmentModel.fit(features, settings.segments.count, settings.segments.seed)
 
 
-def _weighted_totals(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
-    return item_scores.weighted_totals(item_segment_sales(spark, source, settings), settings.segments)
+def _weighted_totals(
+    spark: SparkSession, source: Source, settings: Settings, model: SegmentModel | None = None
+) -> DataFrame:
+    return item_scores.weighted_totals(item_segment_sales(spark, source, settings, model=model), settings.segments)
