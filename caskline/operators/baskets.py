products_bought_together: count pairs in tasks of bounded size

Symptom: Tasks held ever more product pairs as the history grew, until they spilled to disk.
Evidence: Pairs were hashed before and after their shuffle, in tasks not sized by their number. The largest task held 50 MB on 300,000 invoice lines and 185 MB on 3 million, where 201 MB were shuffled.
Fix: The number of tasks now follows the number of pairs. Baskets go to their products' tasks and are paired, counted and cut to the best there; the busiest products take their counts from their companions, so they crowd no task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 944 -> 745 s, shuffle 2.18 -> 1.65 GB, spill 0.94 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 33 -> 7 s, peak JVM execution memory of a task 906 -> 192 MB; at 6 GB of input CPU 4058 -> 3309 s, shuffle 17.34 -> 11.70 GB, spill 7.27 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 63 -> 13 s, peak JVM execution memory of a task 2584 -> 604 MB; with hot keys, at 1 GB of input CPU 621 -> 663 s, shuffle 1.81 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 839 -> 192 MB.

@@ -7,14 +7,22 @@ that holds the whole range adds a single pair. Every basket still counts in full
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caskline.functions.aggregates import total
 from caskline.functions.columns import named
 from caskline.operators.joins import join_lookup
-from caskline.session import materialize
+from caskline.session import materialize, shuffle_tasks
 
 ORDINARY_BASKET = 200
+# A task that counts and ranks pairs holds each several times over. One that gathers baskets only passes them on.
+_PAIRS_PER_COUNTING_TASK = 2**18
+_PAIRS_PER_GATHERING_TASK = 2**20
+# Busy products are named in the plan, and a task may hold all pairs among them.
+_MOST_BUSY_PRODUCTS = 1000
 
 
 def basket_items(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -36,19 +44,22 @@ def best_companions(items: DataFrame, count: int = 5, ordinary_basket: int = ORD
     in_ordinary, in_large = (
         join_lookup(items, large, "invoice_number", how, spread_by="part_code") for how in ("left_anti", "left_semi")
     )
-    pairs = (
-        in_ordinary.groupBy("invoice_number")
-        .agg(F.collect_list("part_code").alias("basket"))
-        .select(F.explode("basket").alias("part_code"), "basket")
-        .select("part_code", F.explode(F.array_remove("basket", F.col("part_code"))).alias("companion_code"))
-        .groupBy("part_code", "companion_code")
-        .agg(F.count("*").alias("shared_invoices"))
-    )
+    baskets = materialize(items.groupBy("part_code").agg(F.count("*").alias("own_baskets")))
+
+    ordinary_pairs = total("count * (count - 1)", F.col("count") <= ordinary_basket)
+    all_baskets, all_pairs = sizes.agg(F.count("*"), ordinary_pairs).first()
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    gathering = max(cores, math.ceil(all_pairs / _PAIRS_PER_GATHERING_TASK))
+    counting = max(shuffle_tasks(items), math.ceil(all_pairs / _PAIRS_PER_COUNTING_TASK))
+    # No more products than there are tasks can each have a task's share of the items.
+    busiest = baskets.dropna().orderBy(F.desc("own_baskets"), "part_code").head(min(counting, _MOST_BUSY_PRODUCTS))
+    busy = [product.part_code for product in busiest]
+
+    pairs = _count_pairs(in_ordinary.repartition(gathering, "invoice_number"), busy, counting)
     if not large.isEmpty():
-        pairs = _with_large_baskets(materialize(pairs), materialize(in_large), count)
+        pairs = _with_large_baskets(materialize(pairs), materialize(in_large), count, busy, counting)
 
     best = materialize(_best(pairs, "part_code", count))
-    baskets = materialize(items.groupBy("part_code").agg(F.count("*").alias("own_baskets")))
     companions = baskets.toDF("companion_code", "companion_baskets")
     confidence = F.col("shared_invoices") / F.col("own_baskets")
     return (
@@ -56,12 +67,42 @@ def best_companions(items: DataFrame, count: int = 5, ordinary_basket: int = ORD
         .join(baskets, "part_code")
         .select(
             *("part_code", "companion_rank", "companion_code", "shared_invoices"),
-            *named(confidence=confidence, lift=confidence / (F.col("companion_baskets") / max(sizes.count(), 1))),
+            *named(confidence=confidence, lift=confidence / (F.col("companion_baskets") / max(all_baskets, 1))),
+        )
+    )
+
+
+def _count_pairs(items: DataFrame, busy: list[int], tasks: int) -> DataFrame:
+    """The ``shared_invoices`` of each pair of products, in both directions.
+
+    Baskets are sent to the tasks of their products and only there turned into pairs, so ``_best`` can drop most pairs
+    unshuffled. A ``busy`` product would crowd its task, so its counts are mirrored from those of its companions. That
+    leaves the pairs of two busy products, which are few and combine before their shuffle.
+    """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        pairs = rows.withColumn("companion_code", F.explode(F.array_remove("basket", F.col("part_code"))))
+        return pairs.groupBy("part_code", "companion_code").agg(F.count("*").alias("shared_invoices"))
+
+    is_busy, with_busy = F.col("part_code").isin(busy), F.col("companion_code").isin(busy)
+    in_baskets = (
+        items.groupBy("invoice_number")
+        .agg(F.collect_list("part_code").alias("basket"))
+        .select(F.explode("basket").alias("part_code"), "basket")
+    )
+    return (
+        counted(in_baskets.where(~is_busy).repartition(tasks, "part_code"))
+        .withColumn("mirrored", F.explode(F.when(with_busy, F.lit([False, True])).otherwise(F.lit([False]))))
+        .selectExpr(
+            "IF(mirrored, companion_code, part_code) AS part_code",
+            "IF(mirrored, part_code, companion_code) AS companion_code",
+            "shared_invoices",
         )
+        .unionByName(counted(in_baskets.where(is_busy)).where(with_busy))
     )
 
 
-def _with_large_baskets(pairs: DataFrame, items: DataFrame, count: int) -> DataFrame:
+def _with_large_baskets(pairs: DataFrame, items: DataFrame, count: int, busy: list[int], tasks: int) -> DataFrame:
     """Add the large baskets to the counts of the ``pairs``, and add the pairs that could win through them alone.
 
     Without an ordinary basket in common, members of one cohort differ only in their code. So of each cohort just the
@@ -89,8 +130,12 @@ def _with_large_baskets(pairs: DataFrame, items: DataFrame, count: int) -> DataF
     return (
         known.selectExpr("part_code", "companion_code", "shared_invoices + zeroifnull(in_large) AS shared_invoices")
         .union(through_large.where("part_code != companion_code").select(*pairs.columns))
-        .groupBy("part_code", "companion_code")
+        # A product's pairs meet in one task again, unless it is busy.
+        .withColumn("lane", F.when(F.col("part_code").isin(busy), F.col("companion_code")))
+        .repartition(tasks, "part_code", "lane")
+        .groupBy("part_code", "lane", "companion_code")
         .agg(F.max("shared_invoices").alias("shared_invoices"))
+        .drop("lane")
     )
 
 
